@@ -1,0 +1,24 @@
+"""Plain DuckDB statements of what the queries return, written for clarity and not for scale.
+
+Each file in ``sql`` is named after its query, and may use the cleaned feeds of ``_feeds.sql``.
+"""
+
+from importlib.resources import files
+
+_FOLDER = files(__package__) / "sql"
+
+
+def names() -> list[str]:
+    """The queries that have a statement."""
+    stems = (file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
+    return sorted(stem for stem in stems if not stem.startswith("_"))
+
+
+def sql_for(name: str) -> str:
+    """The complete statement for the query `name`, over the raw tables."""
+    return over_feeds((_FOLDER / f"{name}.sql").read_text())
+
+
+def over_feeds(select: str) -> str:
+    """Make the cleaned feeds available to `select`."""
+    return f"{(_FOLDER / '_feeds.sql').read_text()}SELECT * FROM (\n{select.rstrip()}\n)"
