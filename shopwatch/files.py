@@ -1,10 +1,8 @@
-"""The few file operations that tables and checkpoints need, on any file system Spark can reach.
-
-Nothing here deletes anything.
-"""
+"""The few file operations that tables and checkpoints need, on any file system Spark reads."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -62,6 +63,15 @@ class Location:
         """A new path in this folder that Spark's readers ignore, to `publish_as` when complete."""
         return self / f"_draft-{uuid.uuid4().hex}"
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """A new, randomly named path in this folder, which is removed again after the block."""
+        own = self.draft()
+        try:
+            yield str(own)
+        finally:
+            self._system.delete(own._path, True)
+
     def publish_text(self, name: str, text: str) -> None:
         """Make the file `name` appear in this folder all at once, unless it is there already."""
         if not (self / name).exists():

@@ -1,11 +1,15 @@
 """Jobs that reconcile payments with the providers' receipts."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.analytics import payments
 from shopwatch.analytics.orders import PAYMENT_TIMEOUT
 from shopwatch.analytics.payments import MATCHED, TOLERANCE, UNMATCHED_PAY, UNMATCHED_RECEIPT
+from shopwatch.functions.times import shifted
 from shopwatch.sources.feeds import ORDER_EVENTS, PAY_RECEIPTS
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
 
@@ -26,14 +30,15 @@ def payment_receipt_match(
     wait: str = DEFAULT_WAIT,
 ) -> None:
     """Write each payment with every receipt from `lower` to `upper` after it to ``matched``."""
-    run.write("matched", payments.match_payments(*_feeds(run, orders, receipts, wait), lower, upper))
+    match = partial(payments.match_payments, lower=lower, upper=upper)
+    run.write("matched", _joined(run, orders, receipts, wait, match))
 
 
 def payment_reconciliation(
     run: JobRun, orders: str, receipts: str, *, tolerance: str = TOLERANCE, wait: str = DEFAULT_WAIT
 ) -> None:
     """Reconcile into the tables ``matched``, ``unmatched_payments`` and ``unmatched_receipts``."""
-    outcomes = payments.reconcile(*_feeds(run, orders, receipts, wait), tolerance)
+    outcomes = _joined(run, orders, receipts, wait, partial(payments.reconcile, tolerance=tolerance))
     outputs = {name: F.col("status") == status for name, status in OUTCOME_TABLES.items()}
     run.each_result(outcomes, lambda step: step.route(step.rows, outputs))
 
@@ -58,8 +63,25 @@ def settlement_ledger(
     run.write("ledger", ledger, ["status"])
 
 
-def _feeds(run: JobRun, orders: str, receipts: str, wait: str = DEFAULT_WAIT) -> list[DataFrame]:
-    return [
-        run.watermarked(run.read(feed, path, numbered=True), wait, feed.name)
-        for feed, path in ((ORDER_EVENTS, orders), (PAY_RECEIPTS, receipts))
-    ]
+def _feeds(run: JobRun, orders: str, receipts: str) -> tuple[DataFrame, DataFrame]:
+    read = partial(run.read, numbered=True)
+    return read(ORDER_EVENTS, orders), read(PAY_RECEIPTS, receipts)
+
+
+def _joined(
+    run: JobRun,
+    orders: str,
+    receipts: str,
+    wait: str,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply `join` to both feeds under a watermark.
+
+    A stream join drops rows at the watermark, and the first watermark is the epoch. So times run a
+    microsecond ahead during the join, which keeps events stamped zero.
+    """
+    sides = (
+        run.watermarked(events.withColumn("ts", shifted("ts", 1)), wait, name)
+        for name, events in zip(("orders", "receipts"), _feeds(run, orders, receipts), strict=True)
+    )
+    return join(*sides).withColumns({ts: shifted(ts, -1) for ts in ("pay_ts", "receipt_ts")})

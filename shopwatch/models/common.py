@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,9 +46,10 @@ def fit_classifier(
 def with_probability(
     rows: DataFrame, model: LogisticRegressionModel, features: Sequence[str], name: str
 ) -> DataFrame:
-    """Add the probability that `model` gives the positive class, as `name`."""
-    predicted = model.transform(rows.select("*", feature_vector(features)))
-    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    """Add the probability that `model` gives the positive class, as a plain expression `name`."""
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    margin = sum((F.col(feature) * weight for feature, weight in terms), F.lit(model.intercept))
+    return rows.withColumn(name, 1 / (1 + F.exp(-margin)))
 
 
 def classifier_quality(rows: DataFrame, score: str, positive: Column) -> DataFrame:

@@ -38,16 +38,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those of `settings` that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` to the session inside the block."""
+    originals = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, original in originals.items():
+            if original is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, original)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -1,18 +1,15 @@
 """A run of a job: how its input is read, and whether it executes as a batch or a stream."""
 
-import logging
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.files import Location
 from shopwatch.functions.times import Duration, Period, micros
-from shopwatch.session import fallback_settings, persisted
 from shopwatch.sinks.console import print_rows
 from shopwatch.sinks.tables import BatchId, Table
 from shopwatch.sources.feeds import Feed, OnError
@@ -24,27 +21,15 @@ from shopwatch.sources.readers import (
     read_parquet,
     read_text,
 )
+from shopwatch.streaming.queries import OutputMode, Progress, start_query, warn_of_late_rows
 from shopwatch.streaming.steps import Printer, Step
 from shopwatch.streaming.watermarks import END_OF_TIME, EndOfInput, settled, watermarked
 
 Mode = Literal["batch", "stream", "catch_up", "drain"]
-OutputMode = Literal["append", "update"]
 Publish = Callable[[Step], None]
 
 DEFAULT_WAIT = "1 minute"
 
-# Used where the session does not choose otherwise. RocksDB keeps large state off the heap.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-_log = logging.getLogger(__name__)
-
 
 @dataclass
 class JobRun:
@@ -72,7 +57,7 @@ class JobRun:
     files_per_batch: int | None = None
     label: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
-    _closable: bool = field(default=False, init=False)
+    _draining: bool = field(default=False, init=False)
 
     def __post_init__(self) -> None:
         if self.mode not in get_args(Mode):
@@ -117,7 +102,7 @@ class JobRun:
         text = read_text(self.spark, path, self.streaming, self.files_per_batch)
         if not self.streaming:
             return number_lines(text)
-        progress = _Progress(self._checkpoint / f"lines-{name}")
+        progress = Progress(self._checkpoint / f"lines-{name}")
         landed = str(progress.folder / "lines")
 
         def land(lines: DataFrame, batch: BatchId) -> None:
@@ -127,7 +112,7 @@ class JobRun:
 
         table = Table(self.spark, landed)
         if not table.exists():
-            table.replace(self._no_rows(NUMBERED_LINES_SCHEMA))
+            table.replace(self.spark.createDataFrame([], NUMBERED_LINES_SCHEMA).limit(0))
         self._start(text, land, progress)
         return table.stream()
 
@@ -181,16 +166,21 @@ class JobRun:
             return
         progress = self._progress
         clock = F.lit(None).cast("long") if clock is None else clock
-        # Even without rows, one step must create the tables. A drain always has a second one.
-        opening_batch = 1 if self._closable and self.mode == "drain" else 0
-
-        def handle(rows: DataFrame, batch: BatchId) -> None:
-            with persisted(rows):
-                count, newest = rows.agg(F.count("*"), F.max(clock)).first()
+        # Even without rows one step must create the tables: the first, unless a second is certain.
+        opening_batch = 1 if self._draining and output_mode == "append" else 0
+
+        def handle(micro_batch: DataFrame, batch: BatchId) -> None:
+            # Storing the rows runs the stateful operators exactly once. Reading them back also
+            # leaves the stream's copy of the session, in which adaptive execution is turned off.
+            with progress.folder.temporary() as path:
+                seen = Observation()
+                micro_batch.observe(seen, F.count("*"), F.max(clock)).write.parquet(path)
+                count, newest = seen.get.values()
                 since = progress.before(batch)
                 until = max((time for time in (since, newest) if time is not None), default=None)
                 progress.record(batch, until)
                 if count or batch.number == opening_batch:
+                    rows = self.spark.read.schema(micro_batch.schema).parquet(path)
                     real = rows.where(F.coalesce(clock < END_OF_TIME, F.lit(True)))
                     publish(self._step(real, batch, since, until))
 
@@ -233,8 +223,8 @@ class JobRun:
         return Location(self.spark, self.checkpoint or f"{self.output}/_checkpoint")
 
     @property
-    def _progress(self) -> "_Progress":
-        return _Progress(self._checkpoint / "job")
+    def _progress(self) -> Progress:
+        return Progress(self._checkpoint / "job")
 
     @property
     def _end(self) -> EndOfInput:
@@ -243,11 +233,11 @@ class JobRun:
     def _with_end(self, events: DataFrame) -> DataFrame:
         if self.mode != "drain" and self._end.signalled:
             raise ValueError(f"The stream at {self._checkpoint} was drained; use a new checkpoint.")
-        self._closable = True
+        self._draining = self.mode == "drain"
         return self._end.attach(events)
 
     def _run_to_end(self, start: Callable[[], None]) -> None:
-        if self._closable and self.mode == "drain":
+        if self._draining:
             if self.files_per_batch:
                 # The end must not overtake files that are still waiting for their micro-batch.
                 start()
@@ -272,55 +262,18 @@ class JobRun:
         self,
         stream: DataFrame,
         handle: Callable[[DataFrame, BatchId], None],
-        progress: "_Progress",
+        progress: Progress,
         output_mode: OutputMode = "append",
     ) -> None:
         query_id = progress.query_id()
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            # A micro-batch belongs to a copy of the session without adaptive execution. A union
-            # belongs to the session of its left side.
-            handle(self._no_rows(rows.schema).union(rows), BatchId(query_id, number))
-
-        trigger = {"processingTime": self.trigger} if self.mode == "stream" else {"availableNow": True}
-        settings = {
-            **_STREAM_SETTINGS,
-            "spark.sql.streaming.noDataMicroBatches.enabled": str(output_mode == "append").lower(),
-        }
-        writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
-        with fallback_settings(self.spark, settings):
-            query = writer.start(checkpointLocation=str(progress.folder / "spark"))
+            handle(rows, BatchId(query_id, number))
+
+        trigger = self.trigger if self.mode == "stream" else None
+        query = start_query(stream, on_batch, progress.folder / "spark", output_mode, trigger)
         if self.mode == "stream":
             self.queries.append(query)
             return
         query.awaitTermination()
-        _warn_of_late_rows(query)
-
-    def _no_rows(self, schema) -> DataFrame:
-        return self.spark.read.schema(schema).parquet().where("false")
-
-
-class _Progress:
-    """A streaming query's folder, with its identity and one number per micro-batch."""
-
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
-
-    def query_id(self) -> str:
-        self.folder.publish_text("id", uuid.uuid4().hex)
-        return (self.folder / "id").read_text()
-
-    def record(self, batch: BatchId, mark: int | None) -> None:
-        if mark is not None:
-            (self.folder / "marks").publish_text(str(batch.number), str(mark))
-
-    def before(self, batch: BatchId) -> int | None:
-        mark = self.folder / f"marks/{batch.number - 1}"
-        return int(mark.read_text()) if mark.exists() else None
-
-
-def _warn_of_late_rows(query: StreamingQuery) -> None:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if dropped:
-        _log.warning("At least %d rows came later than the wait allows and were dropped.", dropped)
+        warn_of_late_rows(query)
