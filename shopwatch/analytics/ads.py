@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.analytics.traffic import BUY
-from shopwatch.functions.times import ALL_TIME, Duration, Period, bucket_end, utc_date
+from shopwatch.functions.times import (
+    ALL_TIME,
+    Duration,
+    Period,
+    bucket_end,
+    elapsed_seconds,
+    utc_date,
+)
 from shopwatch.operators.ordered import EVENT_ORDER
-from shopwatch.operators.patterns import match_last_before
+from shopwatch.operators.patterns import match_last_before, match_next
 from shopwatch.operators.ranking import top_n, top_n_per_window
 from shopwatch.operators.windows import window_counts
 
@@ -109,6 +116,20 @@ def click_fraud_summary(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> Data
     )
 
 
+def province_hoppers(clicks: DataFrame, within: Duration = "10 minutes") -> DataFrame:
+    """Per user and day, the clicks that follow one from another province in under `within`.
+
+    Nobody travels that fast, so such ``hops`` point to proxies, even under the daily cap.
+    """
+    located = clicks.where(F.isnotnull("province")).select("user_id", "province", *EVENT_ORDER)
+    pairs = match_next(located, ["user_id"], F.lit(True), F.lit(True), within)
+    hops = pairs.where(F.col("first.province") != F.col("second.province"))
+    return hops.groupBy("second.user_id", utc_date("second.ts").alias("event_date")).agg(
+        F.count("*").alias("hops"),
+        F.min(elapsed_seconds("first.ts", "second.ts")).alias("fastest_hop_s"),
+    )
+
+
 def purchase_attribution(
     passed: DataFrame, actions: DataFrame, look_back: Duration = "1 hour"
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.functions.times import ALL_TIME, SECOND, Duration, Period, elapsed, micros
@@ -41,8 +41,9 @@ def failure_pattern(
     first: Column | None = None,
     second: Column | None = None,
 ) -> DataFrame:
-    """Both attempts of each match of "`first`, directly followed by `second`", two failures if
-    no conditions are given. Without `keys`, the attempts of all users form one sequence.
+    """Both attempts wherever `first` is directly followed by `second`, by default two failures.
+
+    Without `keys`, the attempts of all users form one sequence.
     """
     first, second = (failed() if condition is None else condition for condition in (first, second))
     return match_next(logins, keys, first, second, within).select(
@@ -65,31 +66,31 @@ def failure_bursts(
 
     A failure outside any burst opens one that lasts `within`, inclusive, and any other attempt in
     that time cancels it. Each burst thus begins where the last one ended, which no window frame
-    can express. So attempts are merged to one row per user and instant, and a constant-memory
-    walk finds the bursts.
+    can express. So Spark cuts the attempts into independent streaks with one row per instant, and
+    a constant-memory walk finds the bursts in them.
     """
-    length = micros(within)
-    instants = _failure_instants(logins, length)
+    length, names = micros(within), ["user_id", "first", "last", "fail_count"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def as_batch(bursts: list[tuple]) -> pa.RecordBatch:
             columns = [pa.array([burst[i] for burst in bursts], pa.int64()) for i in range(4)]
-            return pa.record_batch(columns, ["user_id", "first", "last", "fail_count"])
+            return pa.record_batch(columns, names)
 
-        user, first, last, count = None, 0, 0, 0
+        user, streak, first, last, count = None, None, 0, 0, 0
         for batch in batches:
             ended = []
-            for user_id, at, cancels, failures in zip(*batch.to_pydict().values(), strict=True):
-                if count and (user_id != user or at > first + length):
+            for *owner, at, failures in zip(*batch.to_pydict().values(), strict=True):
+                if count and (owner != [user, streak] or at > first + length):
                     ended.append((user, first, last, count))
                     count = 0
-                if cancels or not count:
-                    user, first, count = user_id, at, 0
-                last, count = at, count + failures
+                if not count:
+                    (user, streak), first = owner, at
+                last, count = at, count + failures if failures else 0
             yield as_batch(ended)
         yield as_batch([(user, first, last, count)] if count else [])
 
-    bursts = instants.mapInArrow(walk, "user_id long, first long, last long, fail_count long")
+    schema = ", ".join(f"{name} long" for name in names)
+    bursts = _failure_streaks(logins, length).mapInArrow(walk, schema)
     return bursts.where(F.col("fail_count") >= min_failures).select(
         "user_id",
         F.timestamp_micros("first").alias("first_fail_ts"),
@@ -98,23 +99,27 @@ def failure_bursts(
     )
 
 
-def _failure_instants(logins: DataFrame, length: int) -> DataFrame:
-    """Each user's instants that can touch a burst, together and in order.
+def _failure_streaks(logins: DataFrame, length: int) -> DataFrame:
+    """Streaks of adjacent failures at most `length` apart, each in one partition and in order.
 
-    An instant ``cancels`` if it has an attempt that did not fail, and counts the ``failures``
-    after the last such attempt.
+    A row has ``user_id``, ``streak``, the instant ``at`` and its number of ``failures``. A last
+    row without failures is another attempt that follows closely enough to cancel a burst.
     """
-    next_other = Running(F.min, F.when(~failed(), F.col("ts")), ahead=True)
-    attempts = Timeline.of(logins.drop("ip"), ["user_id"]).add(next_other=next_other).rows
-    stands = failed() & ~F.col("next_other").eqNullSafe(F.col("ts"))
-    instants = attempts.groupBy("user_id", F.unix_micros("ts").alias("at")).agg(
-        F.bool_or(~failed()).alias("cancels"), F.count_if(stands).alias("failures")
+    attempts = logins.select("user_id", "ts", "arrival_no", failed().alias("failed"))
+    timeline = Timeline.of(attempts, ["user_id"])
+    continues = (F.col("before.failed") & (elapsed("before.ts", "ts") <= length)).eqNullSafe(True)
+    starts = (~continues).cast("int")
+    linked = timeline.add(before=timeline.previous("failed"))
+    instants = (
+        linked.add(started=Running(F.sum, starts))
+        .rows.where(F.col("failed") | continues)
+        .withColumns({"streak": F.zeroifnull("started") + starts, "at": F.unix_micros("ts")})
+        .groupBy("user_id", "streak", "at", "failed")
+        .agg(F.count_if("failed").alias("failures"))
+        .drop("failed")
     )
-    has_failures = F.col("failures") > 0
-    in_order = Window.partitionBy("user_id").orderBy("at")
-    since_failure = F.col("at") - F.lag(F.when(has_failures, F.col("at"))).over(in_order)
-    relevant = instants.withColumn("relevant", has_failures | (since_failure <= length))
-    return relevant.where("relevant").drop("relevant").sortWithinPartitions("user_id", "at")
+    together = instants.repartition("user_id", "streak")
+    return together.sortWithinPartitions("user_id", "streak", "at", F.desc("failures"))
 
 
 def failure_runs(
@@ -136,8 +141,8 @@ def failure_runs(
         F.when(~failed(), F.struct("arrival_no", "event_type", "ip", "ts")).alias("ended_by"),
     )
     if open_runs is not None:
-        earlier = open_runs.withColumnRenamed("last_fail_ts", "ts").withColumn("arrival_no", F.lit(0))
-        pieces = pieces.unionByName(earlier)
+        earlier = open_runs.withColumnRenamed("last_fail_ts", "ts")
+        pieces = pieces.unionByName(earlier.withColumn("arrival_no", F.lit(0)))
     is_failure = F.isnull("ended_by")
     timeline = Timeline.of(pieces, ["user_id"])
     numbered = timeline.add(
@@ -159,7 +164,12 @@ def takeover_warnings(runs: DataFrame, within: Duration = "60 seconds") -> DataF
     succeeded = F.col("ended_by.event_type") == SUCCESS
     soon = elapsed("last_fail_ts", "ended_by.ts") <= micros(within)
     return runs.where(F.col("quick") & succeeded & soon).select(
-        "ended_by.arrival_no", "user_id", "ended_by.ip", "ended_by.ts", "first_fail_ts", "fail_count"
+        "ended_by.arrival_no",
+        "user_id",
+        "ended_by.ip",
+        "ended_by.ts",
+        "first_fail_ts",
+        "fail_count",
     )
 
 

@@ -88,10 +88,9 @@ def marketing_channel_funnel(messages: DataFrame) -> DataFrame:
 
 def install_attribution(messages: DataFrame, look_back: Duration = "24 hours") -> DataFrame:
     """Credit each install to the channel of its user's last click within `look_back`, if any."""
-    behavior = F.col("behavior")
+    clicks, installs = F.col("behavior") == CLICK, F.col("behavior") == INSTALL
     once = without_redeliveries(_identified(messages))
-    installs = match_last_before(once, ["user_id"], behavior == CLICK, behavior == INSTALL, look_back)
-    return installs.select(
+    return match_last_before(once, ["user_id"], clicks, installs, look_back).select(
         "second.arrival_no",
         "second.user_id",
         F.col("second.ts").alias("install_ts"),

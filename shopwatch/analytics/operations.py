@@ -1,9 +1,9 @@
 """The health of the shop and of its feeds."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.analytics.ads import cap_daily_clicks
@@ -18,8 +18,11 @@ from shopwatch.functions.times import (
     Duration,
     bucket_end,
     elapsed,
+    elapsed_seconds,
     floor_div,
     micros,
+    time_bucket,
+    utc_date,
 )
 from shopwatch.operators.ordered import with_latest_arrived
 from shopwatch.operators.totals import side_by_side
@@ -27,6 +30,8 @@ from shopwatch.operators.totals import side_by_side
 # How far each feed declares that it runs out of order; the others declare that they do not.
 DECLARED_DELAYS = {"login_events": "5 seconds"}
 
+CANDIDATE_WAITS = ("0 seconds", "5 seconds", "1 minute", "10 minutes", "1 hour", "6 hours")
+
 # The statuses of a delivered file.
 LOADED, REJECTED = "loaded", "rejected"
 
@@ -59,22 +64,72 @@ def disorder_audit(
 
     ``late_rows`` exceed the feed's `declared` delay. The result shows which wait a stream needs.
     """
-    tagged = (
-        events.select(
-            F.lit(name).alias("feed"),
-            F.lit(micros(declared.get(name, 0))).cast("long").alias("allowed"),
-            "arrival_no",
-            "ts",
+    allowed = F.lit(0)
+    for name, delay in declared.items():
+        allowed = F.when(F.col("feed") == name, micros(delay)).otherwise(allowed)
+    lag, hour = F.col("lag"), bucket_end("ts", HOUR).alias("window_end")
+    return (
+        _lags(feeds)
+        .groupBy("feed", hour)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(lag > allowed).alias("late_rows"),
+            F.count_if(lag > MINUTE).alias("over_minute_rows"),
+            floor_div(F.max(lag), SECOND).alias("max_lag_s"),
         )
-        for name, events in feeds.items()
     )
-    rows = with_latest_arrived(reduce(DataFrame.unionByName, tagged), "clock_ts", ["feed"])
-    lag = elapsed("ts", F.greatest("ts", "clock_ts"))
-    return rows.groupBy("feed", bucket_end("ts", HOUR).alias("window_end")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(lag > F.col("allowed")).alias("late_rows"),
-        F.count_if(lag > MINUTE).alias("over_minute_rows"),
-        floor_div(F.max(lag), SECOND).alias("max_lag_s"),
+
+
+def late_rows_by_wait(
+    feeds: Mapping[str, DataFrame], waits: Sequence[Duration] = CANDIDATE_WAITS
+) -> DataFrame:
+    """Per feed and candidate wait, the most rows that a stream with that wait would drop."""
+    late = (
+        F.struct(
+            F.lit(micros(wait) // SECOND).cast("long").alias("wait_s"),
+            F.count_if(F.col("lag") > micros(wait)).alias("late_rows"),
+        )
+        for wait in waits
+    )
+    by_feed = _lags(feeds).groupBy("feed")
+    totals = by_feed.agg(F.count("*").alias("rows"), F.array(*late).alias("late"))
+    listed = totals.select("feed", F.inline("late"), "rows")
+    return listed.withColumn("late_share", F.col("late_rows") / F.col("rows")).drop("rows")
+
+
+def feed_silences(
+    feeds: Mapping[str, DataFrame], longer_than: Duration = "30 minutes"
+) -> DataFrame:
+    """The pauses of over `longer_than` between a feed's events, which point to outages."""
+    # No such pause fits inside a stretch of that length, so only each stretch's ends matter.
+    stretches = (
+        _tagged(feeds)
+        .groupBy("feed", time_bucket("ts", longer_than))
+        .agg(F.min("ts").alias("resumed_ts"), F.max("ts").alias("last_ts"))
+    )
+    before = F.lag("last_ts").over(Window.partitionBy("feed").orderBy("last_ts"))
+    pauses = stretches.select("feed", before.alias("last_ts"), "resumed_ts")
+    silences = pauses.where(elapsed("last_ts", "resumed_ts") > micros(longer_than))
+    return silences.withColumn("silent_s", elapsed_seconds("last_ts", "resumed_ts"))
+
+
+def repeated_rows(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per feed and day, the rows that equal an earlier one in all but their arrival number.
+
+    The analyses count such repeats, so this bounds how much resending inflates them.
+    """
+    copies = (
+        events.groupBy(*(name for name in events.columns if name != "arrival_no"))
+        .count()
+        .select(F.lit(feed).alias("feed"), utc_date("ts").alias("event_date"), "count")
+        for feed, events in feeds.items()
+    )
+    rows, repeats = F.sum("count"), F.sum(F.col("count") - 1)
+    days = reduce(DataFrame.unionByName, copies).groupBy("feed", "event_date")
+    return days.agg(
+        rows.alias("row_count"),
+        repeats.alias("repeated_rows"),
+        (repeats / rows).alias("repeated_share"),
     )
 
 
@@ -87,3 +142,16 @@ def file_manifest(checked: DataFrame) -> DataFrame:
         F.min(F.when(bad, F.col("arrival_no"))).alias("first_bad_arrival_no"),
         F.when(F.bool_or(bad), REJECTED).otherwise(LOADED).alias("status"),
     )
+
+
+def _tagged(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    tagged = (
+        events.select(F.lit(feed).alias("feed"), "arrival_no", "ts")
+        for feed, events in feeds.items()
+    )
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def _lags(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    rows = with_latest_arrived(_tagged(feeds), "clock_ts", ["feed"])
+    return rows.withColumn("lag", elapsed("ts", F.greatest("ts", "clock_ts")))

@@ -89,17 +89,16 @@ def status_changes(times: DataFrame, timeout: Duration = PAYMENT_TIMEOUT) -> Dat
     """
     created, paid, deadline = F.col("create_ts"), F.col("pay_ts"), shifted("create_ts", timeout)
 
-    def history(*changes: tuple[str, Column]) -> Column:
-        steps = (
-            F.struct(F.lit(step).alias("step"), F.lit(status).alias("status"), ts.alias("status_ts"))
-            for step, (status, ts) in enumerate(changes, start=1)
-        )
-        return F.array(*steps)
+    def step(number: int, status: str, ts: Column) -> Column:
+        fields = {"step": F.lit(number), "status": F.lit(status), "status_ts": ts}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    paid_first = created.isNull() | (created > paid)
+    overdue = paid.isNull() | (paid >= deadline)
     changes = (
-        F.when(created.isNull() | (created > paid), history((PAY_WITHOUT_CREATE, paid), (PAID, created)))
-        .when(paid.isNull() | (paid >= deadline), history((TIMEOUT, deadline), (PAID_LATE, paid)))
-        .otherwise(history((PAID, paid)))
+        F.when(paid_first, F.array(step(1, PAY_WITHOUT_CREATE, paid), step(2, PAID, created)))
+        .when(overdue, F.array(step(1, TIMEOUT, deadline), step(2, PAID_LATE, paid)))
+        .otherwise(F.array(step(1, PAID, paid)))
     )
     return times.select("*", F.inline(changes)).where(F.isnotnull("status_ts"))
 
@@ -110,12 +109,10 @@ def open_orders_by_minute(times: DataFrame, timeout: Duration = PAYMENT_TIMEOUT)
     closed = F.least("pay_ts", deadline)
     first = time_bucket(shifted("create_ts", -1), MINUTE) + 1
     last = time_bucket(shifted(closed, -1), MINUTE)
-    ranges = (
-        times.groupBy(first.alias("first"), last.alias("last"))
-        .agg(F.count("*").alias("open_orders"), F.count_if(closed == deadline).alias("will_time_out"))
-        .where("first <= last")
+    ranges = times.groupBy(first.alias("first"), last.alias("last")).agg(
+        F.count("*").alias("open_orders"), F.count_if(closed == deadline).alias("will_time_out")
     )
-    minutes = window_totals(ranges, [], ["open_orders", "will_time_out"])
+    minutes = window_totals(ranges.where("first <= last"), [], ["open_orders", "will_time_out"])
     minute_ts = F.timestamp_micros(F.col("window") * MINUTE).alias("minute_ts")
     return minutes.select(minute_ts, "open_orders", "will_time_out")
 
@@ -126,7 +123,8 @@ def payment_wait_quantiles(times: DataFrame, accuracy: int = 2000) -> DataFrame:
     Each quantile is a real wait whose rank is off by at most 1 / `accuracy` of the hour's orders.
     """
     quantiles = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
-    waits = F.percentile_approx(elapsed_seconds("create_ts", "pay_ts"), [*quantiles.values()], accuracy)
+    wait = elapsed_seconds("create_ts", "pay_ts")
+    waits = F.percentile_approx(wait, list(quantiles.values()), accuracy)
     hours = (
         times.where(F.col("create_ts") <= F.col("pay_ts"))
         .groupBy(bucket_end("create_ts", HOUR).alias("window_end"))

@@ -76,19 +76,17 @@ def reconcile_one_to_one(
     close = elapsed(before.ts, "ts") <= micros(tolerance)
     linked = (F.isnotnull("tx_id") & (before.is_receipt != is_receipt) & close).eqNullSafe(True)
     position = F.zeroifnull("rows_before")
-    rows = (
-        timeline.add(
-            before=timeline.previous("order_id", "pay_channel"), rows_before=Running(F.sum, F.lit(1))
-        )
-        .add(
-            chain_start=Running(F.max, F.when(~linked, position)),
-            next_link=Running(F.min, F.when(linked, position), ahead=True),
-        )
-        .rows
+    numbered = timeline.add(
+        before=timeline.previous("order_id", "pay_channel"), rows_before=Running(F.sum, F.lit(1))
     )
+    rows = numbered.add(
+        chain_start=Running(F.max, F.when(~linked, position)),
+        next_link=Running(F.min, F.when(linked, position), ahead=True),
+    ).rows
     closes_pair = linked & ((position - F.col("chain_start")) % 2 == 1)
     awaits_partner = F.col("next_link").eqNullSafe(position + 1)
-    own, partner = F.struct(*_PAYMENTS_FIRST, "order_id", "pay_channel"), F.when(closes_pair, before)
+    own = F.struct(*_PAYMENTS_FIRST, "order_id", "pay_channel")
+    partner = F.when(closes_pair, before)
     pairs = rows.where(closes_pair | ~awaits_partner).select(
         "tx_id",
         F.when(is_receipt, partner).otherwise(own).alias("pay"),
@@ -259,7 +257,8 @@ def _sides(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame
 
 def _transactions(orders: DataFrame, receipts: DataFrame) -> Timeline:
     pays = payments(orders).drop("event_type").withColumn("is_receipt", F.lit(False))
-    both = pays.unionByName(receipts.withColumn("is_receipt", F.lit(True)), allowMissingColumns=True)
+    confirmations = receipts.withColumn("is_receipt", F.lit(True))
+    both = pays.unionByName(confirmations, allowMissingColumns=True)
     return Timeline.of(both, ["tx_id"], _PAYMENTS_FIRST)
 
 

@@ -66,7 +66,8 @@ def account_rings(logins: DataFrame) -> DataFrame:
     addresses.
     """
     links = materialize(login_links(logins), "links")
-    members = materialize(connected_members(links, "user_id", "ip").toDF("user_id", "ring_id"), "rings")
+    components = connected_members(links, "user_id", "ip")
+    members = materialize(components.withColumnRenamed("component", "ring_id"), "members")
     # An address belongs to one ring, so it can be counted under any one of its users.
     owners = links.groupBy("ip").agg(F.min("user_id").alias("user_id")).groupBy("user_id").count()
     sizes = (

@@ -11,10 +11,13 @@ from shopwatch.functions.times import (
     bucket_end,
     bucket_start,
     interval_text,
+    time_bucket,
     utc_date,
 )
-from shopwatch.operators.ordered import Running, Timeline
+from shopwatch.operators.ordered import EVENT_ORDER, Running, Timeline
+from shopwatch.operators.ranking import top_n
 from shopwatch.operators.windows import Windows, window_counts, window_totals
+from shopwatch.session import materialize
 
 # The behaviors of a user action.
 VIEW, CART, FAVOUR, BUY = "pv", "cart", "fav", "buy"
@@ -50,15 +53,13 @@ def bitmap_segments(
 ) -> DataFrame:
     """Hash each window's visitors into a bitmap: ``window_end``, ``segment``, ``bits_set``.
 
-    The bitmap is held in 4 KiB segments, so on a stream the state is spread over the cluster and
-    never exceeds `bits` per open window.
+    A segment is one 64-bit word. Only used words are kept, so on a stream the state is spread over
+    the cluster and stops growing at `bits` / 64 words per open window, however many users come.
     """
-    # Spark's bitmap functions number their bits from 1.
-    marked = only_views(actions).withColumn("bit", bitmap_offset("user_id", bits, multiplier) + 1)
-    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position("bit"))
+    marked = only_views(actions).withColumn("bit", bitmap_offset("user_id", bits, multiplier))
     segments = marked.groupBy(
-        F.window("ts", interval_text(size)), F.bitmap_bucket_number("bit").alias("segment")
-    ).agg(F.bitmap_count(bitmap).alias("bits_set"))
+        F.window("ts", interval_text(size)), F.expr("bit DIV 64").alias("segment")
+    ).agg(F.expr("bit_count(bit_or(shiftleft(1L, INT(bit % 64))))").alias("bits_set"))
     return segments.select(F.col("window.end").alias("window_end"), "segment", "bits_set")
 
 
@@ -75,24 +76,17 @@ def running_unique_visitors(
 ) -> DataFrame:
     """For every view, its window's bitmap visitor count ``uv`` up to and including that view.
 
-    The first view of each bit is found by aggregation and marked by an extra row, so the count is
-    a running sum of marks and needs no join on a user.
+    The first view of each bit is preceded by an extra row, a mark. The count is then a running sum
+    of marks, and needs no join on a user.
     """
     window_end = bucket_end("ts", size).alias("window_end")
     views = only_views(actions).select("arrival_no", "user_id", "ts", window_end)
-    marks = (
-        views.groupBy("window_end", bitmap_offset("user_id", bits, multiplier).alias("bit"))
-        .agg(F.min(F.struct("ts", "arrival_no")).alias("first_view"))
-        .select("window_end", "first_view.*", F.lit(1).alias("new"))
-    )
-    flagged = (
-        views.unionByName(marks, allowMissingColumns=True)
-        .groupBy("arrival_no", "ts", "window_end")
-        .agg(F.max("user_id").alias("user_id"), F.count("new").alias("new"))
-    )
-    timeline = Timeline(flagged, ["window_end"], ("ts", "arrival_no"), sliced=F.lit(True))
-    counted = timeline.add(before=Running(F.sum, F.col("new"))).rows
-    return counted.select(*views.columns, (F.zeroifnull("before") + F.col("new")).alias("uv"))
+    hashed = views.withColumn("bit", bitmap_offset("user_id", bits, multiplier))
+    marks = top_n(hashed, ["bit", "window_end"], EVENT_ORDER, 1, "mark").drop("bit")
+    rows = views.withColumn("mark", F.lit(0)).unionByName(marks).withColumn("after", -F.col("mark"))
+    timeline = Timeline.of(rows, ["window_end"], (*EVENT_ORDER, "after"), like=views)
+    counted = timeline.add(uv=Running(F.sum, F.col("mark"))).rows
+    return counted.where(F.col("mark") == 0).select(*views.columns, "uv")
 
 
 def sliding_unique_visitors(
@@ -131,6 +125,31 @@ def traffic_rollup(actions: DataFrame) -> DataFrame:
     return totals.select("grain", period_start, "pv", "uv", per_visitor)
 
 
+def traffic_alarms(actions: DataFrame, factor: float = 2.0, min_change: int = 50) -> DataFrame:
+    """The hours with a ``surge`` or a ``drop`` in views, such as a flash sale or an outage.
+
+    ``pv`` must differ from ``usual_pv``, the median of that hour of the day over all days with a
+    view, by more than `factor` and by at least `min_change` views. An empty hour counts as zero if
+    it lies between the first and the last view.
+    """
+    counts = only_views(actions).groupBy(time_bucket("ts", HOUR).alias("hour")).count()
+    counts = materialize(counts, "hours")
+    first, last = counts.agg(F.min("hour"), F.max("hour")).first()
+    hour, pv, usual = F.col("hour"), F.col("pv"), F.col("usual_pv")
+    midnights = counts.select((hour - F.pmod(hour, 24)).alias("hour")).distinct()
+    hours = (
+        midnights.select(F.explode(F.sequence(hour, hour + 23)).alias("hour"))
+        .where(hour.between(F.lit(first), F.lit(last)))
+        .join(counts, "hour", "left")
+        .withColumn("pv", F.zeroifnull("count"))
+        .withColumn("usual_pv", F.median(pv).over(Window.partitionBy(F.pmod(hour, 24))))
+    )
+    alarm = F.when(pv > usual * factor, "surge").when(pv * factor < usual, "drop")
+    unusual = hours.where(alarm.isNotNull() & (F.abs(pv - usual) >= min_change))
+    window_end = F.timestamp_micros((hour + 1) * HOUR).alias("window_end")
+    return unusual.select(window_end, pv, usual, alarm.alias("alarm"))
+
+
 def daily_visits(actions: DataFrame) -> DataFrame:
     """Each user's ``view_count`` per ``event_date``."""
     day = utc_date("ts").alias("event_date")

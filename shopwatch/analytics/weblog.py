@@ -37,7 +37,8 @@ def with_log_clock(requests: DataFrame, earlier: int | None = None) -> DataFrame
     clocked = with_latest_arrived(requests, "clock_ts")
     if earlier is None:
         return clocked
-    return clocked.withColumn("clock_ts", F.greatest("clock_ts", F.timestamp_micros(F.lit(earlier))))
+    start = F.timestamp_micros(F.lit(earlier))
+    return clocked.withColumn("clock_ts", F.greatest("clock_ts", start))
 
 
 def hot_urls(
@@ -61,13 +62,17 @@ def hot_urls(
     return ranking.select(windows.end(), "rank", "url", "view_count")
 
 
+def page_of(url: Column | str) -> Column:
+    """`url` without its query string and fragment."""
+    return F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+
+
 def hot_pages(
     requests: DataFrame, n: int = 5, size: Duration = "10 minutes", slide: Duration = "5 seconds"
 ) -> DataFrame:
     """`hot_urls` for each ``page``: a URL without query or fragment that is no static file."""
-    page = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
     real = (F.col("url") != "") & ~F.col("url").rlike(STATIC_FILE_PATTERN)
-    pages = requests.withColumn("url", page).where(real)
+    pages = requests.withColumn("url", page_of("url")).where(real)
     return hot_urls(pages, n, size, slide).withColumnRenamed("url", "page")
 
 
@@ -133,7 +138,8 @@ def approx_hot_urls(requests: DataFrame, share: float = 0.01, error: float = 0.0
     days = requests.groupBy(utc_date("ts").alias("event_date")).agg(
         F.count("*").alias("day_requests"), frequent.alias("frequent")
     )
-    urls = days.select("event_date", F.inline("frequent").alias("url", "view_count"), "day_requests")
+    estimates = F.inline("frequent").alias("url", "view_count")
+    urls = days.select("event_date", estimates, "day_requests")
     return urls.where(F.col("view_count") >= (share - error) * F.col("day_requests"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 BITMAP_BITS = 2**29
 HASH_MULTIPLIER = 61
 
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 _MOST_BITS = 2**48
 
 
@@ -16,14 +16,24 @@ def bitmap_offset(
 ) -> Column:
     """The polynomial hash, modulo `bits`, of a 64-bit id written in decimal.
 
-    The polynomial is spelled out with its powers reduced beforehand. Unlike a fold over the
-    characters, that is compiled by Spark's code generation, and it cannot overflow.
+    The polynomial is spelled out digit by digit, with its powers reduced beforehand. Unlike a fold
+    over the characters, that is compiled by Spark's code generation, and it cannot overflow.
     """
     if not 0 < bits <= _MOST_BITS:
         raise ValueError(f"The bitmap needs between 1 and {_MOST_BITS} bits, got {bits}.")
-    decimal = f"CAST(`{id_column}` AS STRING)"
-    terms = (
-        f"ascii(substr({decimal}, {-place - 1}, 1)) * {pow(multiplier, place, bits)}L"
-        for place in range(_LONGEST_ID)
+    number = f"`{id_column}`"
+    powers = [pow(multiplier, place, bits) for place in range(_MOST_DIGITS + 1)]
+    digits = (
+        f"abs({number} DIV {10**place}L % 10) * {powers[place]}L" for place in range(_MOST_DIGITS)
     )
-    return F.expr(f"({' + '.join(terms)}) % {bits}L")
+    # To the digits' values come the code of "0" for each digit, and that of a leading "-".
+    lengths = range(1, _MOST_DIGITS + 1)
+    unsigned = [ord("0") * sum(powers[:length]) for length in lengths]
+    signed = [0] + [unsigned[length - 1] + ord("-") * powers[length] for length in lengths]
+
+    def by_length(codes: list[int]) -> str:
+        choices = ", ".join(f"{code % bits}L" for code in codes)
+        return f"element_at(array({choices}), length(string({number})))"
+
+    codes = f"IF({number} < 0, {by_length(signed)}, {by_length(unsigned)})"
+    return F.expr(f"({' + '.join(digits)} + {codes}) % {bits}L")

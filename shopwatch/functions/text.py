@@ -20,7 +20,8 @@ def trimmed(text: Column | str) -> Column:
 
 def strict_long(text: Column) -> Column:
     """An optional sign and ASCII digits, maybe padded, as a 64-bit integer; otherwise null."""
-    return F.regexp_extract(text, r"\A[\x00- ]*([+-]?\d+)[\x00- ]*\z", 1).try_cast("long")
+    # Spark's own cast is that strict, except that it also takes U+007F for padding.
+    return F.when(~text.contains("\x7f"), text.try_cast("long"))
 
 
 def log_time(text: Column, time_zone: str = "UTC") -> Column:

@@ -5,6 +5,7 @@ Nothing here depends on the session's time zone: hours and days are always those
 
 import re
 from dataclasses import dataclass
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column
@@ -112,6 +113,12 @@ class Period:
     since: int | None = None
     until: int | None = None
 
+    @classmethod
+    def of_day(cls, day: date) -> "Period":
+        """One UTC day."""
+        midnight = (day - date(1970, 1, 1)).days * DAY
+        return cls(midnight, midnight + DAY)
+
     def shifted(self, by: Duration) -> "Period":
         """The period moved by a possibly negative length of time."""
         ends = (self.since, self.until)

@@ -2,6 +2,7 @@
 
 from shopwatch.jobs import (
     corrections,
+    general,
     learning,
     loading,
     logins,
@@ -19,13 +20,14 @@ JOBS = (
     loading.load_marketing_events,
     loading.quarantine_bad_lines,
     loading.strict_file_load,
+    general.window_counts,
+    general.event_pattern,
     traffic.hot_items,
     traffic.hot_items_report,
     traffic.page_views,
     traffic.unique_visitors,
     traffic.approx_unique_visitors,
     traffic.bitmap_visitors,
-    traffic.window_counts,
     traffic.user_sessions,
     traffic.category_reach,
     traffic.returning_visitors,
@@ -33,6 +35,7 @@ JOBS = (
     marketing.marketing_by_channel,
     marketing.marketing_total,
     marketing.app_install_state,
+    marketing.capped_ad_clicks,
     marketing.click_blacklist,
     marketing.ad_clicks_by_province,
     logins.login_failure_alerts,

@@ -29,7 +29,8 @@ def build_order_statuses(run: JobRun, orders: str, *, timeout: str = PAYMENT_TIM
     run.require_batch()
     times = order_rules.order_times(run.read(ORDER_EVENTS, orders))
     statuses = order_rules.with_payment_status(times, timeout)
-    run.table("statuses").replace(statuses.withColumn("previous_status", F.col("status")), ["order_id"])
+    uncorrected = statuses.withColumn("previous_status", F.col("status"))
+    run.table("statuses").replace(uncorrected, ["order_id"])
 
 
 def merge_order_statuses(run: JobRun, delivery: str, *, timeout: str = PAYMENT_TIMEOUT) -> None:

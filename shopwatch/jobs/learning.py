@@ -25,13 +25,9 @@ def item_recommendations(run: JobRun, actions: str, *, n: int = 10, train: bool
     run.require_batch()
     dated = run.read(USER_ACTIONS, actions).withColumn("event_date", utc_date("ts"))
     held_out = F.col("event_date") == day_literal(last_day(dated))
-
-    def save(path: str) -> None:
-        for name, rows in recommendations.train(dated.where(~held_out))._asdict().items():
-            rows.write.parquet(f"{path}/{name}")
-
-    folder = add_edition(_models(run), save) if train else _saved_model(run)
-    model = Recommender(*(run.spark.read.parquet(f"{folder}/{name}") for name in Recommender._fields))
+    if train:
+        add_edition(_models(run), recommendations.train(dated.where(~held_out)).save)
+    model = Recommender.load(run.spark, str(_saved_model(run)))
     run.write("recommendations", recommendations.recommend(model, n))
     lists = run.table("recommendations").read()
     run.write("quality", recommendations.hit_counts(model, lists, dated.where(held_out), n))
@@ -60,7 +56,8 @@ def abusive_account_scores(
         run.read(USER_ACTIONS, actions),
     )
     accounts = materialize(features, "accounts")
-    run.write("scores", abuse.score(_classifier(run, train, lambda: abuse.train(accounts)), accounts))
+    model = _classifier(run, train, lambda: abuse.train(accounts))
+    run.write("scores", abuse.score(model, accounts))
     held_out = run.table("scores").read().where(F.col("split") == abuse.TEST)
     run.write("quality", classifier_quality(held_out, "score", F.col("label") == 1))
 

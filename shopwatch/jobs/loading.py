@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from shopwatch.analytics.operations import LOADED, file_manifest
 from shopwatch.functions.times import utc_date
 from shopwatch.operators.skew import HotKeys
-from shopwatch.session import materialize
+from shopwatch.session import concurrently, materialize
 from shopwatch.sources.feeds import (
     APP_MARKETING,
     DELIVERED_FEEDS,
     DELIVERY_SCHEMA,
-    FEEDS,
     AccessLog,
     Feed,
     check_delivery,
+    feed_named,
     good_rows,
 )
 from shopwatch.streaming.runs import JobRun
@@ -26,10 +26,11 @@ def load_feed(run: JobRun, lines: str, feed: str) -> None:
 
     `lines` is a delivery table, of which the feed's own rows are taken, or the feed's text files.
     """
+    layout = feed_named(feed)
     if run.input_format == "text":
-        _load(run, FEEDS[feed], run.read_lines(lines, feed))
+        _load(run, layout, run.read_lines(lines, feed))
     else:
-        _load(run, FEEDS[feed], run.read_table(lines, DELIVERY_SCHEMA).where(F.col("feed") == feed))
+        _load(run, layout, run.read_table(lines, DELIVERY_SCHEMA).where(F.col("feed") == feed))
 
 
 def load_access_log(run: JobRun, log: str, *, time_zone: str = "UTC") -> None:
@@ -70,13 +71,17 @@ def strict_file_load(run: JobRun, delivery: str) -> None:
     lines, file_key = run.read_table(delivery, DELIVERY_SCHEMA), ["feed", "file_name"]
     manifest = materialize(file_manifest(check_delivery(lines)), "manifest")
     by_file = HotKeys(lines, file_key)
-    for feed in DELIVERED_FEEDS:
+
+    def load(feed: Feed) -> None:
         table, own = run.table(feed.name), F.col("feed") == feed.name
         files = manifest.where(own & (F.col("status") == LOADED)).select(file_key)
         if table.exists():
-            files = files.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+            loaded = table.read().select("file_name").distinct()
+            files = files.join(loaded, "file_name", "left_anti")
         events = feed.check_lines(by_file.join(lines.where(own), files, "left_semi"))
         table.append(_dated(events.select(*feed.columns, "file_name")), ["event_date"])
+
+    concurrently(run.spark, load, DELIVERED_FEEDS)
     run.table("manifest").upsert(manifest, file_key)
 
 

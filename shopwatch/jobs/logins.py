@@ -1,15 +1,16 @@
 """Jobs on login attempts. Each writes its findings to the table ``warnings``."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from shopwatch.analytics import logins as rules
 from shopwatch.functions.times import shifted
 from shopwatch.operators.skew import salted_join
-from shopwatch.operators.windows import Windows
 from shopwatch.sources.feeds import LOGIN_EVENTS
 from shopwatch.streaming.runs import JobRun
+from shopwatch.streaming.sliding import write_sliding
 from shopwatch.streaming.steps import Step
 
 LOGIN_WAIT = "5 seconds"
@@ -100,10 +101,5 @@ def password_spray_addresses(
 ) -> None:
     """Warn of each address that fails against many accounts within a sliding window."""
     attempts = run.read(LOGIN_EVENTS, logins).drop("arrival_no")
-
-    def publish(step: Step) -> None:
-        panes = step.with_recent("panes", step.rows, size)
-        sprays = rules.password_sprays(panes, min_users, size, slide, weight="weight", period=step.period)
-        step.append("warnings", sprays)
-
-    run.each_settled(attempts, wait, publish, Windows(size, slide).pane)
+    rule = partial(rules.password_sprays, min_users=min_users)
+    write_sliding(run, "warnings", attempts, rule, size, slide, wait)

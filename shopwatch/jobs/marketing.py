@@ -9,6 +9,7 @@ from shopwatch.operators.windows import Windows
 from shopwatch.session import persisted
 from shopwatch.sources.feeds import AD_CLICKS, APP_MARKETING
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
+from shopwatch.streaming.sliding import write_sliding
 from shopwatch.streaming.steps import Step
 
 
@@ -21,15 +22,8 @@ def marketing_by_channel(
     wait: str = DEFAULT_WAIT,
 ) -> None:
     """Write marketing events per sliding window, channel and behavior to the table ``counts``."""
-    kept = marketing.without_uninstalls(run.read(APP_MARKETING, messages))
-
-    def publish(step: Step) -> None:
-        panes = step.with_recent("panes", step.rows, size)
-        counts = marketing.marketing_by_channel(panes, size, slide, weight="weight", period=step.period)
-        step.append("counts", counts)
-
-    pane = Windows(size, slide).pane
-    run.each_settled(kept.select("channel", "behavior", "ts"), wait, publish, pane)
+    events = run.read(APP_MARKETING, messages).select("channel", "behavior", "ts")
+    write_sliding(run, "counts", events, marketing.marketing_by_channel, size, slide, wait)
 
 
 def marketing_total(
@@ -41,14 +35,8 @@ def marketing_total(
     wait: str = DEFAULT_WAIT,
 ) -> None:
     """Write marketing events per sliding window, over all channels, to the table ``counts``."""
-    kept = marketing.without_uninstalls(run.read(APP_MARKETING, messages))
-
-    def publish(step: Step) -> None:
-        panes = step.with_recent("panes", step.rows, size)
-        counts = marketing.marketing_total(panes, size, slide, weight="weight", period=step.period)
-        step.append("counts", counts)
-
-    run.each_settled(kept.select("behavior", "ts"), wait, publish, Windows(size, slide).pane)
+    events = run.read(APP_MARKETING, messages).select("behavior", "ts")
+    write_sliding(run, "counts", events, marketing.marketing_total, size, slide, wait)
 
 
 def app_install_state(run: JobRun, messages: str, *, wait: str | None = None) -> None:
@@ -62,6 +50,18 @@ def app_install_state(run: JobRun, messages: str, *, wait: str | None = None) ->
     run.write("installs", marketing.install_state(events), key=["user_id"])
 
 
+def capped_ad_clicks(
+    run: JobRun, clicks: str, *, max_clicks: int = ads.MAX_CLICKS, wait: str = DEFAULT_WAIT
+) -> None:
+    """Write the billable clicks, each user's first on an ad per day, to the table ``clicks``."""
+
+    def publish(step: Step) -> None:
+        passed = ads.passed_clicks(_numbered_clicks(step, max_clicks), max_clicks)
+        step.append("clicks", passed.drop("weight"))
+
+    run.each_settled(run.read(AD_CLICKS, clicks, numbered=True), wait, publish)
+
+
 def click_blacklist(
     run: JobRun, clicks: str, *, max_clicks: int = ads.MAX_CLICKS, wait: str = DEFAULT_WAIT
 ) -> None:
@@ -83,7 +83,7 @@ def ad_clicks_by_province(
     slide: str = "5 seconds",
     wait: str = DEFAULT_WAIT,
 ) -> None:
-    """Write clicks under the daily cap per province to ``counts``, and warnings to ``blacklist``."""
+    """Write billable clicks per province to ``counts``, and warnings to ``blacklist``."""
     events = run.read(AD_CLICKS, clicks, numbered=True).drop("city")
     pane = bucket_start("ts", Windows(size, slide).pane).alias("ts")
 

@@ -12,7 +12,8 @@ from shopwatch.analytics.operations import hourly_summary
 from shopwatch.analytics.orders import TIMEOUT, order_timeouts
 from shopwatch.analytics.payments import unmatched_payments, unmatched_receipts
 from shopwatch.analytics.risk import as_alerts
-from shopwatch.functions.times import HOUR, shifted, utc_date
+from shopwatch.functions.times import ALL_TIME, HOUR, Period, shifted, utc_date
+from shopwatch.session import concurrently
 from shopwatch.sources.feeds import (
     AD_CLICKS,
     APP_MARKETING,
@@ -60,11 +61,14 @@ def route_alerts(
     needed = {feed.name for kind in kinds for feed in DETECTORS[kind][1]}
     if missing := sorted(name for name in needed if locations[name] is None):
         raise ValueError(f"The chosen detectors also need the location of {missing}.")
-    for kind in kinds:
+
+    def route(kind: str) -> None:
         detect, feeds, subject, ts = DETECTORS[kind]
         findings = detect(*(run.read(feed, locations[feed.name], numbered=True) for feed in feeds))
         run.write(kind, as_alerts(findings, kind, subject, ts))
 
+    concurrently(run.spark, route, set(kinds))
+
 
 def hourly_operations_summary(
     run: JobRun,
@@ -78,17 +82,15 @@ def hourly_operations_summary(
 ) -> None:
     """Write the hourly dashboard to the table ``summary``. With `day`, replace only that day."""
     run.require_batch()
-    feeds = [
-        run.read(USER_ACTIONS, actions),
-        run.read(APP_MARKETING, messages),
-        run.read(AD_CLICKS, clicks),
-        run.read(LOGIN_EVENTS, logins),
-    ]
-    if day is not None:
-        feeds = [events.where(utc_date("ts") == date.fromisoformat(day)) for events in feeds]
-    # An order's first create and first pay can lie on any day.
-    hours = hourly_summary(*feeds, run.read(ORDER_EVENTS, orders))
-    summary = hours.withColumn("event_date", utc_date(shifted("window_end", -HOUR)))
-    if day is not None:
-        summary = summary.where(F.col("event_date") == date.fromisoformat(day))
+    period = ALL_TIME if day is None else Period.of_day(date.fromisoformat(day))
+    hours = hourly_summary(
+        run.read(USER_ACTIONS, actions, period=period),
+        run.read(APP_MARKETING, messages, period=period),
+        run.read(AD_CLICKS, clicks, period=period),
+        run.read(LOGIN_EVENTS, logins, period=period),
+        # An order's first create and first pay can lie on any day.
+        run.read(ORDER_EVENTS, orders),
+    )
+    start = shifted("window_end", -HOUR)
+    summary = hours.where(period.holds(start)).withColumn("event_date", utc_date(start))
     run.table("summary").upsert(summary, ["event_date"], partition_by=["event_date"])

@@ -38,7 +38,8 @@ def payment_reconciliation(
     run: JobRun, orders: str, receipts: str, *, tolerance: str = TOLERANCE, wait: str = DEFAULT_WAIT
 ) -> None:
     """Reconcile into the tables ``matched``, ``unmatched_payments`` and ``unmatched_receipts``."""
-    outcomes = _joined(run, orders, receipts, wait, partial(payments.reconcile, tolerance=tolerance))
+    reconcile = partial(payments.reconcile, tolerance=tolerance)
+    outcomes = _joined(run, orders, receipts, wait, reconcile)
     outputs = {name: F.col("status") == status for name, status in OUTCOME_TABLES.items()}
     run.each_result(outcomes, lambda step: step.route(step.rows, outputs))
 

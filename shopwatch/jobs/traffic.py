@@ -1,18 +1,24 @@
 """Jobs on user actions: traffic, popular items and visits."""
 
-from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from shopwatch.analytics import items, reach, shoppers, traffic
 from shopwatch.files import Location
 from shopwatch.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER
-from shopwatch.functions.times import micros
-from shopwatch.operators import bloom, windows
+from shopwatch.operators.bloom import BloomFilter
 from shopwatch.session import materialize
-from shopwatch.sinks.reports import print_reports, ranking_printer, ranking_report, write_report_files
-from shopwatch.sources.feeds import FEEDS, USER_ACTIONS
+from shopwatch.sinks.reports import (
+    print_reports,
+    ranking_printer,
+    ranking_report,
+    write_report_files,
+)
+from shopwatch.sources.feeds import USER_ACTIONS
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
+from shopwatch.streaming.sliding import write_sliding
 from shopwatch.streaming.steps import Step
 
 
@@ -27,13 +33,8 @@ def hot_items(
 ) -> None:
     """Write the most viewed items of each sliding window to the table ``rankings``."""
     views = traffic.only_views(run.read(USER_ACTIONS, actions)).select("item_id", "behavior", "ts")
-
-    def publish(step: Step) -> None:
-        panes = step.with_recent("panes", step.rows, size)
-        ranking = items.hot_items(panes, n, size, slide, weight="weight", period=step.period)
-        step.append("rankings", ranking, printer=ranking_printer("item_id", "item"))
-
-    run.each_settled(views, wait, publish, windows.Windows(size, slide).pane)
+    rule, printer = partial(items.hot_items, n=n), ranking_printer("item_id", "item")
+    write_sliding(run, "rankings", views, rule, size, slide, wait, printer)
 
 
 def hot_items_report(
@@ -46,7 +47,9 @@ def hot_items_report(
     write_report_files(run.table("reports").read(), f"{run.output}/files")
 
 
-def page_views(run: JobRun, actions: str, *, size: str = "1 hour", wait: str = DEFAULT_WAIT) -> None:
+def page_views(
+    run: JobRun, actions: str, *, size: str = "1 hour", wait: str = DEFAULT_WAIT
+) -> None:
     """Write each window's number of views to the table ``counts`` once the window has closed."""
     events = run.watermarked(run.read(USER_ACTIONS, actions), wait)
     run.write("counts", traffic.page_views(events, size))
@@ -92,35 +95,9 @@ def bitmap_visitors(
             both = segments.unionByName(earlier).groupBy("window_end", "segment")
             segments = both.agg(F.max("bits_set").alias("bits_set"))
         step.upsert("counts", traffic.bitmap_visitors(segments), ["window_end"])
-        step.carry("segments", segments.where(step.period.reaches_back_to("window_end", wait)))
+        step.carry("segments", segments.where(~step.period.ends_after("window_end")))
 
-    window_start = F.unix_micros("window_end") - micros(size)
-    segments = traffic.bitmap_segments(events, size, bits, multiplier)
-    run.each_result(segments, publish, "update", clock=window_start)
-
-
-def window_counts(
-    run: JobRun,
-    events: str,
-    *,
-    feed: str = "user_actions",
-    keys: Sequence[str] = ("category_id", "behavior"),
-    size: str = "1 hour",
-    slide: str | None = None,
-    wait: str = DEFAULT_WAIT,
-) -> None:
-    """Count any feed's events per key and tumbling or sliding window into the table ``counts``."""
-    rows = run.read(FEEDS[feed], events).select(*keys, "ts")
-    if slide is None:
-        run.write("counts", windows.window_counts(run.watermarked(rows, wait), keys, size))
-        return
-
-    def publish(step: Step) -> None:
-        panes = step.with_recent("panes", step.rows, size)
-        counts = windows.window_counts(panes, keys, size, slide, weight="weight", period=step.period)
-        step.append("counts", counts)
-
-    run.each_settled(rows, wait, publish, windows.Windows(size, slide).pane)
+    run.each_result(traffic.bitmap_segments(events, size, bits, multiplier), publish, "update")
 
 
 def user_sessions(
@@ -146,12 +123,17 @@ def returning_visitors(run: JobRun, actions: str) -> None:
     visitors so far. So a daily run needs only that day's actions.
     """
     run.require_batch()
-    visits = materialize(traffic.daily_visits(run.read(USER_ACTIONS, actions)), "visits", "event_date")
+    visits = traffic.daily_visits(run.read(USER_ACTIONS, actions))
+    visits = materialize(visits, "visits", "event_date")
     for day in sorted(visits.agg(F.collect_set("event_date")).first()[0]):
-        recorded = Location(run.spark, f"{run.output}/record").names()
-        tables = (run.table(f"record/{name}") for name in reversed(recorded) if name < str(day))
-        record = next((table.read() for table in tables if table.exists()), None)
-        today = visits.where(F.col("event_date") == day)
-        run.write(f"visitors/{day}", bloom.with_membership(today, "user_id", record, "seen_before"))
+        record, today = _record_before(run, day), visits.where(F.col("event_date") == day)
+        run.write(f"visitors/{day}", record.with_membership(today, "user_id", "seen_before"))
         newcomers = run.table(f"visitors/{day}").read().where(~F.col("seen_before"))
-        run.table(f"record/{day}").replace(bloom.with_keys_added(record, newcomers, "user_id"))
+        run.table(f"record/{day}").replace(record.words_with(newcomers, "user_id"))
+
+
+def _record_before(run: JobRun, day: date) -> BloomFilter:
+    for name in reversed(Location(run.spark, f"{run.output}/record").names()):
+        if name < str(day) and (table := run.table(f"record/{name}")).exists():
+            return BloomFilter(table.read())
+    return BloomFilter()

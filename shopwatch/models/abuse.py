@@ -30,10 +30,11 @@ FEATURES = [
 
 def account_labels(reviews: DataFrame) -> DataFrame:
     """Each checked user's latest verdict as ``label``; the newest third has the split ``test``."""
+    verdict = F.struct("epoch_s", F.col("abusive").cast("int").alias("label"))
     verdicts = (
         reviews.where(F.col("abusive").isin(0, 1))
         .groupBy("user_id")
-        .agg(F.max(F.struct("epoch_s", F.col("abusive").cast("int").alias("label"))).alias("latest"))
+        .agg(F.max(verdict).alias("latest"))
         .select("user_id", "latest.*")
     )
     count = verdicts.count()

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwatch.analytics.weblog import STATIC_FILE_PATTERN
+from shopwatch.analytics.weblog import STATIC_FILE_PATTERN, page_of
 from shopwatch.functions.times import utc_date
 
 FEATURES = [
@@ -69,7 +69,7 @@ def client_features(requests: DataFrame) -> DataFrame:
         .agg(
             (F.count("*") / total).alias("url_variety"),
             (F.max(count) / total).alias("top_url_share"),
-            share(F.substring_index("url", "?", 1).rlike(STATIC_FILE_PATTERN)).alias("static_share"),
+            share(page_of("url").rlike(STATIC_FILE_PATTERN)).alias("static_share"),
             share(F.col("method") != "GET").alias("non_get_share"),
         )
     )
@@ -93,7 +93,7 @@ def anomaly_scores(clients: DataFrame, baseline: Baseline) -> DataFrame:
     spreads = np.sqrt(np.diag(baseline.covariance))
     signals = (
         F.struct((F.abs(F.expr(offset)) / float(spread)).alias("size"), F.lit(name).alias("name"))
-        for name, offset, spread in zip(FEATURES, _offsets(baseline), spreads, strict=True)
+        for name, offset, spread in zip(FEATURES, _offsets(baseline.mean), spreads, strict=True)
     )
     return clients.select(
         *_CLIENT_DAY,
@@ -106,8 +106,8 @@ def anomaly_scores(clients: DataFrame, baseline: Baseline) -> DataFrame:
 def _fit(clients: DataFrame) -> Baseline:
     """A feature that a client lacks is taken to be at its mean."""
     mean = np.nan_to_num(np.array(clients.agg(*map(F.avg, FEATURES)).first(), dtype=float))
-    offsets = F.array(*map(F.expr, _offsets(Baseline(mean, np.empty(0)))))
-    products = clients.select(offsets.alias("offsets"), F.posexplode(offsets).alias("row", "offset"))
+    offsets = F.array(*map(F.expr, _offsets(mean))).alias("offsets")
+    products = clients.select(offsets).select("*", F.posexplode("offsets").alias("row", "offset"))
     columns = (F.avg(F.col("offset") * F.col("offsets")[i]) for i in range(len(FEATURES)))
     covariance = np.zeros((len(FEATURES), len(FEATURES)))
     for row, *values in products.groupBy("row").agg(*columns).collect():
@@ -116,15 +116,14 @@ def _fit(clients: DataFrame) -> Baseline:
     return Baseline(mean, covariance + np.diag(0.05 * np.diag(covariance) + 1e-3))
 
 
-def _offsets(baseline: Baseline) -> list[str]:
-    return [
-        f"coalesce({name} - {mean:.17e}, 0D)"
-        for name, mean in zip(FEATURES, baseline.mean, strict=True)
-    ]
+def _offsets(means: np.ndarray) -> list[str]:
+    pairs = zip(FEATURES, means, strict=True)
+    return [f"coalesce({name} - {mean:.17e}, 0D)" for name, mean in pairs]
 
 
 def _distance(baseline: Baseline) -> Column:
-    whitening, offsets = np.linalg.inv(np.linalg.cholesky(baseline.covariance)), _offsets(baseline)
+    whitening = np.linalg.inv(np.linalg.cholesky(baseline.covariance))
+    offsets = _offsets(baseline.mean)
     axes = (
         " + ".join(f"{weight:.17e} * {offset}" for weight, offset in zip(row, offsets, strict=True))
         for row in whitening

@@ -8,7 +8,7 @@ shop. No user is ever compared with every item.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwatch.analytics.traffic import only_views
@@ -20,6 +20,8 @@ from shopwatch.session import materialize
 PRIOR_ITEMS = 10.0
 """Everyone's taste counts as much as this many items that the user viewed."""
 
+_WHOLE_SHOP = ""
+
 
 class Recommender(NamedTuple):
     """A learned model.
@@ -33,8 +35,13 @@ class Recommender(NamedTuple):
     viewed: DataFrame
     shelves: DataFrame
 
+    def save(self, path: str) -> None:
+        for name, rows in self._asdict().items():
+            rows.write.parquet(f"{path}/{name}")
 
-_WHOLE_SHOP = ""
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Recommender":
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls._fields))
 
 
 def train(actions: DataFrame) -> Recommender:
@@ -69,14 +76,23 @@ def recommend(model: Recommender, n: int = 10, personal: bool = True) -> DataFra
     """
     shelves = F.array("shelf", F.lit(_WHOLE_SHOP)) if personal else F.lit([_WHOLE_SHOP])
     tastes = model.viewed.select("user_id", F.explode(shelves).alias("shelf"))
-    # Among a shelf's first n + count items, at least n are new to the user.
-    positions = F.sequence(F.lit(0), F.col("count") + (n - 1))
-    wanted = tastes.groupBy("user_id", "shelf").count().withColumn("position", F.explode(positions))
     liking = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("count") * F.col("share")).otherwise(0.0)
+    score = liking + PRIOR_ITEMS * F.col("shop_share")
+    place = ["shelf", "position"]
+
+    # Among a shelf's first n + count items, at least n are new to the user. So no later item is
+    # needed, nor any item that scores below the last of those.
+    deepest = F.col("count") + (n - 1)
+    depths = tastes.groupBy("user_id", "shelf").count().withColumn("position", deepest)
+    bar = F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("bar")
+    barred = salted_join(depths, model.shelves, place, "left").select(*depths.columns, bar)
+    positions = F.explode(F.sequence(F.lit(0), "position"))
+    wanted = materialize(barred, "tastes").withColumn("position", positions)
     candidates = (
-        salted_join(wanted, model.shelves, ["shelf", "position"])
+        salted_join(wanted, model.shelves, place)
+        .where(score >= F.col("bar"))
         .groupBy("user_id", "item_id")
-        .agg(F.max(liking + PRIOR_ITEMS * F.col("shop_share")).alias("score"))
+        .agg(F.max(score).alias("score"))
         .join(model.viewed, ["user_id", "item_id"], "left_anti")
     )
     best = top_n(candidates, ["user_id"], [F.desc("score"), "item_id"], n)
@@ -84,16 +100,16 @@ def recommend(model: Recommender, n: int = 10, personal: bool = True) -> DataFra
 
 
 def hit_counts(model: Recommender, lists: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
-    """One row: the known ``users`` with views in `later` actions, and how many of them viewed an
-    item of their `lists` (``hits``) or of the `n` most popular ones (``popularity_hits``).
+    """One row that tells how well `lists` foresaw the views in `later` actions.
+
+    Of the known ``users`` with such views, ``hits`` viewed an item of their list, and
+    ``popularity_hits`` one of the `n` most popular items that were new to them.
     """
     pair = ["user_id", "item_id"]
+    offers = {"hits": lists, "popularity_hits": recommend(model, n, personal=False)}
     marked = only_views(later).select(pair).distinct()
-    for name, offered in (("hits", lists), ("popularity_hits", recommend(model, n, personal=False))):
+    for name, offered in offers.items():
         marked = marked.join(offered.select(*pair, F.lit(1).alias(name)), pair, "left")
-    users = marked.groupBy("user_id").max("hits", "popularity_hits").toDF("user_id", "own", "popular")
-    return users.join(model.viewed.select("user_id").distinct(), "user_id").agg(
-        F.count("*").alias("users"),
-        F.count("own").alias("hits"),
-        F.count("popular").alias("popularity_hits"),
-    )
+    users = marked.groupBy("user_id").agg(*(F.max(name).alias(name) for name in offers))
+    known = users.join(model.viewed.select("user_id").distinct(), "user_id")
+    return known.agg(F.count("*").alias("users"), *(F.count(name).alias(name) for name in offers))

@@ -1,11 +1,4 @@
-"""A growing Bloom filter kept as a table, so that it is joined and never broadcast.
-
-Each key sets a few bits of one 64-bit word. Whenever the number of keys doubles, a ``generation``
-with twice the words is begun; a key is known if any generation knows it. The table has one row
-per used word: ``generation``, ``word``, ``bits``, and the number of ``keys`` that went into it.
-"""
-
-from functools import reduce
+"""A growing Bloom filter kept as a table, so that it is joined and never has to be broadcast."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,25 +11,43 @@ _FIRST_GENERATION = 8
 _SLOT = ["generation", "word"]
 
 
-def with_membership(rows: DataFrame, key: str, record: DataFrame | None, name: str) -> DataFrame:
-    """Add `name` to distinct `rows`: true if `key` is in `record`, and rarely true otherwise."""
-    generations = record.agg(F.collect_set("generation")).first()[0] if record else []
-    if not generations:
-        return rows.withColumn(name, F.lit(False))
-    probes = rows.withColumn("generation", F.explode(F.lit(generations))).withColumn("word", _word(key))
-    known = F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
-    return probes.join(record, _SLOT, "left").groupBy(rows.columns).agg(F.bool_or(known).alias(name))
-
-
-def with_keys_added(record: DataFrame | None, rows: DataFrame, key: str) -> DataFrame:
-    """`record` with the `key` of each of `rows` added."""
-    stored = record.agg(F.zeroifnull(F.sum("keys"))).first()[0] if record else 0
-    generation = max(_FIRST_GENERATION, (stored + rows.count()).bit_length())
-    words = rows.withColumn("generation", F.lit(generation)).select(
-        "generation", _word(key).alias("word"), _bits(key).alias("bits"), F.lit(1).alias("keys")
-    )
-    merged = words.unionByName(record) if record else words
-    return merged.groupBy(_SLOT).agg(F.bit_or("bits").alias("bits"), F.sum("keys").alias("keys"))
+class BloomFilter:
+    """The filter stored in `words`, or an empty one.
+
+    Each key sets a few bits of one 64-bit word. Whenever the number of keys doubles, a generation
+    with twice the words is begun; a key is known if any generation knows it. `words` has one row
+    per used word: ``generation``, ``word``, ``bits``, and the number of ``keys`` that went into it.
+    """
+
+    def __init__(self, words: DataFrame | None = None) -> None:
+        self._words = words
+        self._sizes = {} if words is None else dict(
+            words.groupBy("generation").sum("keys").collect()
+        )
+
+    def with_membership(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Add `name` to distinct `rows`: true if `key` is in the filter, and rarely otherwise."""
+        if not self._sizes:
+            return rows.withColumn(name, F.lit(False))
+        known = F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
+        return (
+            rows.withColumn("generation", F.explode(F.lit(list(self._sizes))))
+            .withColumn("word", _word(key))
+            .join(self._words, _SLOT, "left")
+            .groupBy(rows.columns)
+            .agg(F.bool_or(known).alias(name))
+        )
+
+    def words_with(self, rows: DataFrame, key: str) -> DataFrame:
+        """The filter's words after adding the `key` of each of `rows`."""
+        keys = sum(self._sizes.values()) + rows.count()
+        generation = max(_FIRST_GENERATION, keys.bit_length())
+        words = rows.withColumn("generation", F.lit(generation)).select(
+            "generation", _word(key).alias("word"), _bits(key).alias("bits"), F.lit(1).alias("keys")
+        )
+        if self._words is not None:
+            words = words.unionByName(self._words)
+        return words.groupBy(_SLOT).agg(F.bit_or("bits").alias("bits"), F.sum("keys").alias("keys"))
 
 
 def _word(key: str) -> Column:
@@ -46,8 +57,5 @@ def _word(key: str) -> Column:
 
 def _bits(key: str) -> Column:
     # Each bit's position is another six bits of one hash.
-    bits = (
-        F.expr(f"shiftleft(1L, CAST(shiftright(xxhash64(`{key}`), {6 * draw}) & 63 AS INT))")
-        for draw in range(_BITS_SET)
-    )
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+    positions = (f"INT(shiftright(xxhash64(`{key}`), {6 * n}) & 63)" for n in range(_BITS_SET))
+    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))

@@ -79,8 +79,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     edges = materialize(edges, "edges")
     node, weight = F.col("node"), F.col("weight")
     ends = F.stack(F.lit(2), "source", weight * 0, weight, "target", weight, weight * 0)
-    degrees = edges.select(ends.alias("node", "weight_in", "weight_out")).groupBy("node")
-    nodes = materialize(degrees.agg(*(F.sum(n).alias(n) for n in ("weight_in", "weight_out"))), "nodes")
+    degrees = ["weight_in", "weight_out"]
+    by_node = edges.select(ends.alias("node", *degrees)).groupBy("node")
+    nodes = materialize(by_node.agg(*(F.sum(name).alias(name) for name in degrees)), "nodes")
     node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))

@@ -36,23 +36,38 @@ class Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """The `rows` of each key in `order`, which starts with a time and ends with a unique number."""
+    """The `rows` of each key in `order`, which starts with ``ts`` and includes ``arrival_no``."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    sliced: Column | None
+    slices: Sequence[Column]
     derived: bool = False
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = EVENT_ORDER,
+        like: DataFrame | None = None,
     ) -> "Timeline":
-        """Slice the hot keys only. Without keys, all rows form one sliced sequence."""
-        if not keys:
-            return cls(rows, keys, order, F.lit(True))
-        hot = HotKeys(rows, keys)
-        return cls(rows, keys, order, hot.is_hot if hot else None)
+        """Slice hot keys by the minute and, if even a minute is hot, by instant and arrival too.
+
+        Without keys, all rows form one hot sequence. `like` is sampled in place of `rows`, where
+        it has the same hot keys and is cheaper to read.
+        """
+        sample, is_hot = rows if like is None else like, F.lit(True)
+        if keys:
+            hot = HotKeys(sample, keys)
+            if not hot:
+                return cls(rows, keys, order, [])
+            is_hot = hot.is_hot
+        cuts = [time_bucket("ts", MINUTE)]
+        if HotKeys(sample.withColumn("_minute", cuts[0]), [*keys, "_minute"]):
+            instant = order[: order.index("arrival_no")]
+            cuts.append(F.struct(*instant, F.shiftright("arrival_no", SLICE_BITS).alias("block")))
+        return cls(rows, keys, order, [F.when(is_hot, cut) for cut in cuts])
 
     def previous(self, *columns: str, where: Column | None = None) -> Running:
         """A struct of the order and `columns` of the closest earlier row that meets `where`."""
@@ -64,14 +79,9 @@ class Timeline:
 
     def add(self, **totals: Running) -> "Timeline":
         """Add one column per total. Later calls may use the columns of earlier ones."""
-        if self.sliced is None:
-            return replace(self, rows=with_running(self.rows, totals, self.keys, self.order, []))
         # Slicing reads its input twice, which would otherwise compound from call to call.
-        rows = materialize(self.rows, "timeline") if self.derived else self.rows
-        *leading, number = self.order
-        finest = F.struct(*leading, F.shiftright(number, SLICE_BITS).alias("block"))
-        slices = [F.when(self.sliced, cut) for cut in (time_bucket(leading[0], MINUTE), finest)]
-        rows = with_running(rows, totals, self.keys, self.order, slices)
+        rows = materialize(self.rows, "timeline") if self.slices and self.derived else self.rows
+        rows = with_running(rows, totals, self.keys, self.order, self.slices)
         return replace(self, rows=rows, derived=True)
 
     def _marker(self, columns: Sequence[str], where: Column | None) -> Column:
@@ -98,11 +108,13 @@ def with_running(
     """
     cuts = {f"_slice{depth}": cut for depth, cut in enumerate(slices)}
     valued = rows.withColumns({**cuts, **{name: total.value for name, total in totals.items()}})
-    return _accumulate(valued, totals, keys, list(cuts), order).drop(*cuts)
+    sliced = valued.dropna(subset=list(cuts)) if cuts else valued
+    return _accumulate(valued, sliced, totals, keys, list(cuts), order).drop(*cuts)
 
 
 def _accumulate(
     rows: DataFrame,
+    sliced: DataFrame,
     totals: dict[str, Running],
     keys: Sequence[str],
     cuts: list[str],
@@ -110,12 +122,9 @@ def _accumulate(
 ) -> DataFrame:
     rows = rows.withColumn("_seed", F.lit(False))
     if cuts:
-        summaries = (
-            rows.where(F.isnotnull(cuts[-1]))
-            .groupBy(*keys, *cuts)
-            .agg(*(total.merge(name).alias(name) for name, total in totals.items()))
-        )
-        seeds = _accumulate(summaries, totals, keys, cuts[:-1], cuts[-1:])
+        merged = (total.merge(name).alias(name) for name, total in totals.items())
+        summaries = sliced.groupBy(*keys, *cuts).agg(*merged)
+        seeds = _accumulate(summaries, summaries, totals, keys, cuts[:-1], cuts[-1:])
         rows = rows.unionByName(seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True)
 
     def accumulated(name: str, total: Running) -> Column:

@@ -71,3 +71,8 @@ def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad with the purchases made within an hour of a billable click on it."""
     actions = Shop(spark, data_dir).read("user_actions")
     return ads.purchase_attribution(capped_ad_clicks(spark, data_dir), actions)
+
+
+def click_province_hoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose ad clicks change province within ten minutes, per day."""
+    return ads.province_hoppers(Shop(spark, data_dir).read("ad_clicks"))

@@ -30,8 +30,22 @@ def hourly_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_disorder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feed breaks its declared time order, per hour."""
-    shop = Shop(spark, data_dir)
-    return operations.disorder_audit({feed.name: shop.read(feed.name) for feed in DELIVERED_FEEDS})
+    return operations.disorder_audit(_ordered_feeds(spark, data_dir))
+
+
+def late_rows_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each feed's rows a stream would drop, for several lengths of its wait."""
+    return operations.late_rows_by_wait(_ordered_feeds(spark, data_dir))
+
+
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses of over half an hour in each feed."""
+    return operations.feed_silences(_ordered_feeds(spark, data_dir))
+
+
+def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each feed's rows per day repeat an earlier one."""
+    return operations.repeated_rows(_ordered_feeds(spark, data_dir))
 
 
 def user_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +63,7 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts linked to blacklisted clickers through login addresses, and how closely."""
     shop = Shop(spark, data_dir)
     return risk.blacklist_link_distance(shop.read("ad_clicks"), shop.read("login_events"))
+
+
+def _ordered_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {feed.name: Shop(spark, data_dir).read(feed.name) for feed in DELIVERED_FEEDS}

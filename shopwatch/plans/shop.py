@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwatch.session import scratch_path
-from shopwatch.sources.feeds import FEEDS
+from shopwatch.sources.feeds import feed_named
 from shopwatch.sources.readers import read_feed
 from shopwatch.streaming.runs import JobRun, Mode
 
@@ -24,7 +24,7 @@ class Shop:
 
     def read(self, feed: str) -> DataFrame:
         """A feed's typed events, without its bad rows."""
-        return read_feed(self.spark, FEEDS[feed], self.path(feed), on_error="skip")
+        return read_feed(self.spark, feed_named(feed), self.path(feed), on_error="skip")
 
     def new_run(self, mode: Mode = "batch") -> JobRun:
         """A run that skips bad rows and writes to a new shared folder."""

@@ -1,14 +1,5 @@
 SELECT feed, date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, count(*) AS row_count,
     count(*) FILTER (lag_s > if(feed = 'login_events', 5, 0)) AS late_rows,
     count(*) FILTER (lag_s > 60) AS over_minute_rows, max(lag_s) AS max_lag_s
-FROM (
-    SELECT feed, ts, max(t) OVER (PARTITION BY feed ORDER BY arrival_no) - t AS lag_s
-    FROM (
-        SELECT 'user_actions' AS feed, arrival_no, t, ts FROM actions
-        UNION ALL SELECT 'ad_clicks', arrival_no, t, ts FROM clicks
-        UNION ALL SELECT 'login_events', arrival_no, t, ts FROM logins
-        UNION ALL SELECT 'order_events', arrival_no, t, ts FROM order_rows
-        UNION ALL SELECT 'pay_receipts', arrival_no, t, ts FROM receipts
-    )
-)
+FROM feed_rows
 GROUP BY feed, window_end

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwatch.analytics import shoppers, traffic
 from shopwatch.files import Location
+from shopwatch.jobs import general
 from shopwatch.jobs import traffic as jobs
 from shopwatch.operators.windows import window_counts
 from shopwatch.plans.shop import Shop, combined
@@ -36,7 +37,7 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actions per category, behavior and hour, streamed."""
-    run = Shop(spark, data_dir).stream(jobs.window_counts, "user_actions")
+    run = Shop(spark, data_dir).stream(general.window_counts, "user_actions")
     return run.table("counts").read()
 
 
@@ -101,3 +102,8 @@ def cart_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the users who viewed it, then put it in a cart, then bought it."""
     return shoppers.purchase_funnel(Shop(spark, data_dir).read("user_actions"))
+
+
+def traffic_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours whose views are far above or below the usual for that time of day."""
+    return traffic.traffic_alarms(Shop(spark, data_dir).read("user_actions"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwatch.analytics import weblog
 from shopwatch.jobs import weblog as jobs
 from shopwatch.plans.shop import Shop
+from shopwatch.sinks.reports import ranking_report
 
 
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +37,9 @@ def client_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs with at least 1% of their day's requests, found in bounded memory."""
     return weblog.approx_hot_urls(Shop(spark, data_dir).read("access_log"))
+
+
+def hot_urls_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored log's five most requested URLs as one block of text every five seconds."""
+    ranking = weblog.hot_urls(Shop(spark, data_dir).read("access_log"))
+    return ranking_report(ranking, "url", "url")

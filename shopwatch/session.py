@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,8 +39,21 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for stages that must not be coalesced by input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of stages that adaptive execution does not size, such as those that hold state.
+
+    This is the session's setting, or the number of cores on a single machine that has none.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and _is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def concurrently(spark: SparkSession, action: Callable[[T], object], items: Iterable[T]) -> None:
+    """Run the independent Spark `action` for each of a few `items` at the same time."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    for run in runs:
+        run.result()
 
 
 @contextmanager
@@ -54,8 +73,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path inside the cluster's shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/shopwatch/{name}-{uuid.uuid4().hex}"
+    """A new path in this application's part of the cluster's shared checkpoint folder."""
+    folder = f"{_shared_folder(spark).rstrip('/')}/shopwatch/{spark.sparkContext.applicationId}"
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
@@ -80,12 +100,16 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shopwatch-"))
     return context.getCheckpointDir()

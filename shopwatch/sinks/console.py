@@ -21,4 +21,4 @@ def print_text(rows: DataFrame, text: Column | str, label: Column | str | None =
     """Print the `text` of every row in order, fetching one partition at a time."""
     prefix = F.concat(F.nullif(F.lit(label).cast("string"), F.lit("")), F.lit("> "))
     for (line,) in rows.select(F.concat_ws("", prefix, text)).toLocalIterator():
-        print(line, flush=True)
+        print(f"{line}\n", end="", flush=True)

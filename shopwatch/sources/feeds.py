@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.functions.text import log_time, strict_long, trimmed
-from shopwatch.functions.times import LAST_EPOCH_SECOND, event_time
+from shopwatch.functions.times import LAST_EPOCH_SECOND, MILLISECOND, SECOND, Period, event_time
 
 OnError = Literal["fail", "skip"]
 
@@ -43,6 +43,10 @@ class Feed(ABC):
     def check_lines(self, lines: DataFrame) -> DataFrame:
         """Parse and check the ``line`` column, keeping the input's columns."""
 
+    def may_hold(self, period: Period) -> Column:
+        """A test on the raw table that may let the scan skip data outside `period`."""
+        return F.lit(True)
+
     def from_table(self, rows: DataFrame, on_error: OnError = "fail") -> DataFrame:
         """The typed events in the feed's raw table."""
         return good_rows(self.check_table(rows), self, on_error)
@@ -58,9 +62,13 @@ class CsvFeed(Feed):
 
     name: str
     fields: dict[str, str]
-    time_field: Literal["epoch_s", "epoch_ms"] = "epoch_s"
+    time_unit: Literal["s", "ms"] = "s"
     trims_stored_text: bool = True
 
+    @property
+    def time_field(self) -> str:
+        return f"epoch_{self.time_unit}"
+
     @property
     def layout(self) -> dict[str, str]:
         return {**self.fields, self.time_field: "long"}
@@ -69,6 +77,14 @@ class CsvFeed(Feed):
     def table_schema(self) -> str:
         return ", ".join(["arrival_no long", *map(" ".join, self.layout.items())])
 
+    def may_hold(self, period: Period) -> Column:
+        time, test = F.col(self.time_field), F.lit(True)
+        if period.since is not None:
+            test &= time >= period.since // self._tick
+        if period.until is not None:
+            test &= time <= period.until // self._tick
+        return test
+
     def from_table(self, rows: DataFrame, on_error: OnError = "fail") -> DataFrame:
         if on_error != "skip":
             return super().from_table(rows, on_error)
@@ -85,15 +101,24 @@ class CsvFeed(Feed):
         return rows.select("arrival_no", *self._typed(values), self._fault(values).alias("reason"))
 
     def check_lines(self, lines: DataFrame) -> DataFrame:
-        values = self._parsed_values(F.col("_parts"))
-        fault = self.line_fault(F.col("line"), F.col("_parts")).alias("reason")
-        return _split(lines, ",").select(*lines.columns, _once(*self._typed(values), fault))
+        values = (value.alias(name) for name, value in self._parsed_values().items())
+        parsed = _split(lines, ",").select("*", _once(*values))
+        named = {name: F.col(name) for name in self.layout}
+        fault = self._line_fault(named).alias("reason")
+        return parsed.select(*lines.columns, *self._typed(named), fault)
+
+    def split_line_fault(self) -> Column:
+        """The first rule that ``line`` breaks, given its comma-separated fields in ``_parts``."""
+        return self._line_fault(self._parsed_values())
 
-    def line_fault(self, line: Column, parts: Column) -> Column:
-        """The first rule broken by `line`, whose comma-separated fields are `parts`."""
-        short = F.coalesce(F.array_size(parts), F.lit(0)) < len(self.layout)
-        why_short = F.when(trimmed(line).isNull(), "empty").otherwise("too_few_fields")
-        return F.when(short, why_short).otherwise(self._fault(self._parsed_values(parts)))
+    def _line_fault(self, values: dict[str, Column]) -> Column:
+        short = F.zeroifnull(F.array_size("_parts")) < len(self.layout)
+        why_short = F.when(trimmed("line").isNull(), "empty").otherwise("too_few_fields")
+        return F.when(short, why_short).otherwise(self._fault(values))
+
+    @property
+    def _tick(self) -> int:
+        return SECOND if self.time_unit == "s" else MILLISECOND
 
     @property
     def _numbers(self) -> list[str]:
@@ -105,8 +130,8 @@ class CsvFeed(Feed):
             for name, kind in self.layout.items()
         }
 
-    def _parsed_values(self, parts: Column) -> dict[str, Column]:
-        texts = (F.get(parts, position) for position in range(len(self.layout)))
+    def _parsed_values(self) -> dict[str, Column]:
+        texts = (F.get("_parts", position) for position in range(len(self.layout)))
         return {
             name: strict_long(text) if kind == "long" else trimmed(text)
             for (name, kind), text in zip(self.layout.items(), texts, strict=True)
@@ -123,11 +148,10 @@ class CsvFeed(Feed):
         return F.when(missing, "bad_number").when(bad_time, "bad_time")
 
     def _in_range(self, time: Column) -> Column:
-        per_second = 1 if self.time_field == "epoch_s" else 1000
-        return time.between(0, (LAST_EPOCH_SECOND + 1) * per_second - 1)
+        return time.between(0, (LAST_EPOCH_SECOND + 1) * SECOND // self._tick - 1)
 
     def _as_ts(self, time: Column) -> Column:
-        return event_time(time, "s" if self.time_field == "epoch_s" else "ms")
+        return event_time(time, self.time_unit)
 
 
 @dataclass(frozen=True)
@@ -180,7 +204,7 @@ PAY_RECEIPTS = CsvFeed("pay_receipts", {"tx_id": "string", "pay_channel": "strin
 APP_MARKETING = CsvFeed(
     "app_marketing",
     {"user_id": "string", "behavior": "string", "channel": "string"},
-    time_field="epoch_ms",
+    time_unit="ms",
     trims_stored_text=False,
 )
 ACCESS_LOG = AccessLog()
@@ -188,15 +212,21 @@ ACCESS_LOG = AccessLog()
 DELIVERED_FEEDS = (USER_ACTIONS, AD_CLICKS, LOGIN_EVENTS, ORDER_EVENTS, PAY_RECEIPTS)
 """The feeds that relays deliver as CSV files."""
 
-FEEDS = {feed.name: feed for feed in (*DELIVERED_FEEDS, APP_MARKETING, ACCESS_LOG)}
+_FEEDS = {feed.name: feed for feed in (*DELIVERED_FEEDS, APP_MARKETING, ACCESS_LOG)}
+
+
+def feed_named(name: str) -> Feed:
+    """The feed whose table is called `name`."""
+    if name not in _FEEDS:
+        raise ValueError(f"Unknown feed {name!r}; choose from {list(_FEEDS)}.")
+    return _FEEDS[name]
 
 
 def check_delivery(lines: DataFrame) -> DataFrame:
     """Check a delivery of mixed feeds in one pass, each line by the rules of its ``feed``."""
     fault = F.when(F.isnull("feed"), "unknown_feed")
     for feed in DELIVERED_FEEDS:
-        broken_rule = feed.line_fault(F.col("line"), F.col("_parts"))
-        fault = fault.when(F.col("feed") == feed.name, broken_rule)
+        fault = fault.when(F.col("feed") == feed.name, feed.split_line_fault())
     reason = fault.otherwise("unknown_feed").alias("reason")
     return _split(lines, ",").select(*lines.columns, _once(reason))
 

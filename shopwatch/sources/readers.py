@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from shopwatch.files import Location
-from shopwatch.functions.times import from_utc_wall_clock
+from shopwatch.functions.times import ALL_TIME, Period, from_utc_wall_clock
 from shopwatch.sinks.tables import Table
 from shopwatch.sources.feeds import Feed, OnError
 
@@ -28,8 +28,9 @@ def read_feed(
     on_error: OnError = "fail",
     streaming: bool = False,
     files_per_batch: int | None = None,
+    period: Period = ALL_TIME,
 ) -> DataFrame:
-    """The typed events of `feed` at `path`.
+    """The typed events of `feed` at `path` that lie in `period`.
 
     Text files carry no arrival numbers, so ``arrival_no`` is null for them. Where the order of
     simultaneous events matters, pass the lines through `number_lines` first, as the jobs do.
@@ -37,15 +38,16 @@ def read_feed(
     if input_format == "loaded":
         table = Table(spark, path)
         events = table.stream(**_pacing(files_per_batch)) if streaming else table.read()
-        return events.select(feed.columns)
-    if input_format == "text":
+    elif input_format == "text":
         lines = read_text(spark, path, streaming, files_per_batch)
         unnumbered = lines.select(F.lit(None).cast("long").alias("arrival_no"), "file_name", "line")
-        return feed.from_lines(unnumbered, on_error)
-    if input_format == "table":
+        events = feed.from_lines(unnumbered, on_error)
+    elif input_format == "table":
         rows = read_parquet(spark, path, feed.table_schema, streaming, files_per_batch)
-        return feed.from_table(rows, on_error)
-    raise ValueError(f"Unknown input format {input_format!r}.")
+        events = feed.from_table(rows.where(feed.may_hold(period)), on_error)
+    else:
+        raise ValueError(f"Unknown input format {input_format!r}.")
+    return events.where(period.holds("ts")).select(feed.columns)
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:

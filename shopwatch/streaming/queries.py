@@ -1,5 +1,6 @@
 """Starting streaming queries, and what a job notes beside Spark's own checkpoint."""
 
+import json
 import logging
 import threading
 import uuid
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.files import Location
-from shopwatch.session import overridden
+from shopwatch.functions.times import MILLISECOND, Period
+from shopwatch.session import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
 from shopwatch.sinks.tables import BatchId
 
 OutputMode = Literal["append", "update"]
+Handle = Callable[[DataFrame, BatchId], None]
 
 _ENGINE = "org.apache.spark.sql.execution.streaming"
 
@@ -38,25 +41,66 @@ _STARTING = threading.Lock()
 _log = logging.getLogger(__name__)
 
 
+class Progress:
+    """A streaming query's `folder`: its checkpoint, its identity and a mark per micro-batch."""
+
+    def __init__(self, folder: Location) -> None:
+        self.folder = folder
+        self.checkpoint = folder / "spark"
+
+    def watermarks(self, batch: BatchId) -> Period:
+        """From the watermark of the micro-batch before to that of `batch`.
+
+        A sink is not told the watermark. But Spark logs it with the offsets before it runs a
+        micro-batch, and takes it from there when it repeats one.
+        """
+
+        def logged(number: int) -> int:
+            metadata = (self.checkpoint / f"offsets/{number}").read_text().splitlines()[1]
+            return json.loads(metadata)["batchWatermarkMs"] * MILLISECOND
+
+        return Period(logged(batch.number - 1) if batch.number else 0, logged(batch.number))
+
+    def query_id(self) -> str:
+        """A name that stays the same for as long as the query resumes from this folder."""
+        self.folder.publish_text("id", uuid.uuid4().hex)
+        return (self.folder / "id").read_text()
+
+    def record(self, batch: BatchId, mark: int | None) -> None:
+        """Note how far `batch` has come."""
+        if mark is not None:
+            (self.folder / "marks").publish_text(str(batch.number), str(mark))
+
+    def before(self, batch: BatchId) -> int | None:
+        """How far the micro-batch before `batch` had come."""
+        mark = self.folder / f"marks/{batch.number - 1}"
+        return int(mark.read_text()) if mark.exists() else None
+
+
 def start_query(
     stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    checkpoint: Location,
+    handle: Handle,
+    progress: Progress,
     output_mode: OutputMode,
     trigger: str | None,
 ) -> StreamingQuery:
     """Start `stream`, to run every `trigger` or, without one, until it has caught up."""
-    spark = stream.sparkSession
-    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if checkpoint.is_local() else {})
+    spark, query_id = stream.sparkSession, progress.query_id()
+
+    def on_batch(rows: DataFrame, number: int) -> None:
+        handle(rows, BatchId(query_id, number))
+
+    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if progress.folder.is_local() else {})
     timing = {"processingTime": trigger} if trigger else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**timing).foreachBatch(on_batch)
     # A query copies the session's settings as it starts, so they are changed for that moment only.
     with _STARTING:
         settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+        settings[SHUFFLE_PARTITIONS] = str(shuffle_partitions(spark))
         # Only in append mode can a batch without data have output: what the watermark releases.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(output_mode == "append")
         with overridden(spark, settings):
-            return writer.start(checkpointLocation=str(checkpoint))
+            return writer.start(checkpointLocation=str(progress.checkpoint))
 
 
 def warn_of_late_rows(query: StreamingQuery) -> None:
@@ -65,25 +109,3 @@ def warn_of_late_rows(query: StreamingQuery) -> None:
     dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
     if dropped:
         _log.warning("About %d rows came later than the wait allows and were dropped.", dropped)
-
-
-class Progress:
-    """A streaming query's `folder`, with its identity and one number per micro-batch."""
-
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
-
-    def query_id(self) -> str:
-        """A name that stays the same for as long as the query resumes from this folder."""
-        self.folder.publish_text("id", uuid.uuid4().hex)
-        return (self.folder / "id").read_text()
-
-    def record(self, batch: BatchId, mark: int | None) -> None:
-        """Note how far `batch` has come."""
-        if mark is not None:
-            (self.folder / "marks").publish_text(str(batch.number), str(mark))
-
-    def before(self, batch: BatchId) -> int | None:
-        """How far the micro-batch before `batch` had come."""
-        mark = self.folder / f"marks/{batch.number - 1}"
-        return int(mark.read_text()) if mark.exists() else None

@@ -1,15 +1,17 @@
 """A run of a job: how its input is read, and whether it executes as a batch or a stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Literal, get_args
+from functools import cached_property
+from typing import Any, Literal, get_args
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.files import Location
-from shopwatch.functions.times import Duration, Period, micros
+from shopwatch.functions.times import ALL_TIME, Duration, Period
 from shopwatch.sinks.console import print_rows
 from shopwatch.sinks.tables import BatchId, Table
 from shopwatch.sources.feeds import Feed, OnError
@@ -21,7 +23,7 @@ from shopwatch.sources.readers import (
     read_parquet,
     read_text,
 )
-from shopwatch.streaming.queries import OutputMode, Progress, start_query, warn_of_late_rows
+from shopwatch.streaming.queries import Handle, OutputMode, Progress, start_query, warn_of_late_rows
 from shopwatch.streaming.steps import Printer, Step
 from shopwatch.streaming.watermarks import END_OF_TIME, EndOfInput, settled, watermarked
 
@@ -75,10 +77,13 @@ class JobRun:
         if self.streaming:
             raise ValueError(f"This job runs as a batch only, not in mode {self.mode!r}.")
 
-    def read(self, feed: Feed, path: str, *, numbered: bool = False) -> DataFrame:
+    def read(
+        self, feed: Feed, path: str, *, numbered: bool = False, period: Period = ALL_TIME
+    ) -> DataFrame:
         """The events of `feed`. With `numbered`, those from text files get arrival numbers."""
         if numbered and self.input_format == "text":
-            return feed.from_lines(self.read_lines(path, feed.name), self.on_error)
+            events = feed.from_lines(self.read_lines(path, feed.name), self.on_error)
+            return events.where(period.holds("ts"))
         return read_feed(
             self.spark,
             feed,
@@ -87,6 +92,7 @@ class JobRun:
             on_error=self.on_error,
             streaming=self.streaming,
             files_per_batch=self.files_per_batch,
+            period=period,
         )
 
     def read_table(self, path: str, schema: str) -> DataFrame:
@@ -113,7 +119,7 @@ class JobRun:
         table = Table(self.spark, landed)
         if not table.exists():
             table.replace(self.spark.createDataFrame([], NUMBERED_LINES_SCHEMA).limit(0))
-        self._start(text, land, progress)
+        self._start(text, land, progress=progress)
         return table.stream()
 
     def watermarked(self, events: DataFrame, wait: Duration, name: str = "events") -> DataFrame:
@@ -135,7 +141,7 @@ class JobRun:
     ) -> None:
         """Make `result` the table `name`.
 
-        A stream appends rows once they are final or, given their `key`, upserts them as they change.
+        A stream appends rows once they are final or, given a `key`, upserts them as they change.
         """
 
         def publish(step: Step) -> None:
@@ -146,64 +152,62 @@ class JobRun:
     def each_input(self, rows: DataFrame, publish: Publish) -> None:
         """Call `publish` with the new `rows`, for work that needs neither state nor event time."""
         if not self.streaming:
-            publish(self._step(rows))
+            publish(self._whole(rows))
             return
-        self._start(rows, lambda new, batch: publish(self._step(new, batch)), self._progress)
+        self._start(rows, lambda new, batch: publish(self._step(new, batch, ALL_TIME)))
 
     def each_result(
-        self,
-        result: DataFrame,
-        publish: Publish,
-        output_mode: OutputMode = "append",
-        clock: Column | None = None,
+        self, result: DataFrame, publish: Publish, output_mode: OutputMode = "append"
     ) -> None:
-        """Call `publish` with the new or changed rows of a stateful `result`.
-
-        A step's period ends at the greatest `clock`, in epoch microseconds, of the rows so far.
-        """
+        """Call `publish` with the new or changed rows of a stateful `result`."""
         if not self.streaming:
-            publish(self._step(result))
+            publish(self._whole(result))
             return
-        progress = self._progress
-        clock = F.lit(None).cast("long") if clock is None else clock
-        # Even without rows one step must create the tables: the first, unless a second is certain.
-        opening_batch = 1 if self._draining and output_mode == "append" else 0
 
         def handle(micro_batch: DataFrame, batch: BatchId) -> None:
-            # Storing the rows runs the stateful operators exactly once. Reading them back also
-            # leaves the stream's copy of the session, in which adaptive execution is turned off.
-            with progress.folder.temporary() as path:
-                seen = Observation()
-                micro_batch.observe(seen, F.count("*"), F.max(clock)).write.parquet(path)
-                count, newest = seen.get.values()
-                since = progress.before(batch)
-                until = max((time for time in (since, newest) if time is not None), default=None)
-                progress.record(batch, until)
-                if count or batch.number == opening_batch:
-                    rows = self.spark.read.schema(micro_batch.schema).parquet(path)
-                    real = rows.where(F.coalesce(clock < END_OF_TIME, F.lit(True)))
-                    publish(self._step(real, batch, since, until))
-
-        self._run_to_end(lambda: self._start(result, handle, progress, output_mode))
+            with self._stored(micro_batch, F.count("*")) as (rows, count):
+                if count or self._opens_tables(batch, output_mode):
+                    publish(self._step(rows, batch, self._progress.watermarks(batch)))
+
+        self._run_to_end(result, handle, output_mode)
 
     def each_settled(
         self, events: DataFrame, wait: Duration, publish: Publish, pane: Duration = 1
     ) -> None:
-        """Call `publish` with all `events` of each period that the watermark has passed.
+        """Call `publish` with all `events`, if any, of each period that the watermark passes.
 
         This lets a job apply order-dependent batch operators to a stream. Rows that are equal
         within a `pane` may come merged; the added column ``weight`` counts them.
         """
         if not self.streaming:
-            publish(self._step(events.withColumn("weight", F.lit(1).cast("long"))))
+            publish(self._whole(events.withColumn("weight", F.lit(1).cast("long"))))
             return
-        rows = settled(watermarked(self._with_end(events), wait), pane)
-        self.each_result(rows, publish, clock=F.unix_micros("ts") + micros(pane))
+
+        def handle(micro_batch: DataFrame, batch: BatchId) -> None:
+            period = self._progress.watermarks(batch)
+            if period.since == period.until and not self._opens_tables(batch):
+                # Nothing is released, but the new rows still have to go into the state.
+                micro_batch.write.save(format="noop", mode="append")
+                return
+            with self._stored(micro_batch, F.count("*")) as (rows, _):
+                publish(self._step(rows, batch, period))
+
+        self._run_to_end(settled(self.watermarked(events, wait), pane), handle)
 
     def each_arrival(self, events: DataFrame, publish: Publish) -> None:
         """Call `publish` with `events` as they come. Periods end at the newest event so far."""
-        rows = self._with_end(events) if self.streaming else events
-        self.each_result(rows, publish, clock=F.unix_micros("ts"))
+        if not self.streaming:
+            publish(self._whole(events))
+            return
+        time = F.unix_micros("ts")
+
+        def handle(micro_batch: DataFrame, batch: BatchId) -> None:
+            since = self._progress.before(batch)
+            with self._stored(micro_batch, F.greatest(F.max(time), F.lit(since))) as (rows, until):
+                self._progress.record(batch, until)
+                publish(self._step(rows.where(time < END_OF_TIME), batch, Period(since, until)))
+
+        self._run_to_end(self._with_end(events), handle)
 
     def await_termination(self) -> None:
         """Block while the job's streams run. If one ends, stop the rest and raise its error."""
@@ -218,15 +222,15 @@ class JobRun:
         for query in self.queries:
             query.stop()
 
-    @property
+    @cached_property
     def _checkpoint(self) -> Location:
         return Location(self.spark, self.checkpoint or f"{self.output}/_checkpoint")
 
-    @property
+    @cached_property
     def _progress(self) -> Progress:
         return Progress(self._checkpoint / "job")
 
-    @property
+    @cached_property
     def _end(self) -> EndOfInput:
         return EndOfInput(self.spark, self._checkpoint / "end")
 
@@ -236,44 +240,52 @@ class JobRun:
         self._draining = self.mode == "drain"
         return self._end.attach(events)
 
-    def _run_to_end(self, start: Callable[[], None]) -> None:
+    def _opens_tables(self, batch: BatchId, output_mode: OutputMode = "append") -> bool:
+        """Even without rows one step creates the tables: the first, unless a second is certain."""
+        return batch.number == (1 if self._draining and output_mode == "append" else 0)
+
+    @contextmanager
+    def _stored(self, micro_batch: DataFrame, measure: Column) -> Iterator[tuple[DataFrame, Any]]:
+        """The micro-batch's rows, kept in the checkpoint folder for the block, and their `measure`.
+
+        Storing them runs the stateful operators exactly once. Reading them back also leaves the
+        stream's copy of the session, in which adaptive execution is turned off.
+        """
+        seen = Observation()
+        with self._checkpoint.temporary() as path:
+            micro_batch.observe(seen, measure.alias("measure")).write.parquet(path)
+            yield self.spark.read.schema(micro_batch.schema).parquet(path), seen.get["measure"]
+
+    def _whole(self, rows: DataFrame) -> Step:
+        return Step(rows, self.output, self.label)
+
+    def _step(self, rows: DataFrame, batch: BatchId, period: Period) -> Step:
+        final = (period.until or 0) >= END_OF_TIME
+        period = Period(period.since, None) if final else period
+        memory = str(self._checkpoint / "memory")
+        return Step(rows, self.output, self.label, period, final, batch, memory)
+
+    def _run_to_end(
+        self, stream: DataFrame, handle: Handle, output_mode: OutputMode = "append"
+    ) -> None:
         if self._draining:
             if self.files_per_batch:
                 # The end must not overtake files that are still waiting for their micro-batch.
-                start()
+                self._start(stream, handle, output_mode)
             self._end.signal()
-        start()
-
-    def _step(
-        self,
-        rows: DataFrame,
-        batch: BatchId | None = None,
-        since: int | None = None,
-        until: int | None = None,
-    ) -> Step:
-        if batch is None:
-            return Step(rows, self.output, self.label)
-        final = until is not None and until >= END_OF_TIME
-        period = Period(since, None if final else until)
-        memory = str(self._checkpoint / "memory")
-        return Step(rows, self.output, self.label, period, final, batch, memory)
+        self._start(stream, handle, output_mode)
 
     def _start(
         self,
         stream: DataFrame,
-        handle: Callable[[DataFrame, BatchId], None],
-        progress: Progress,
+        handle: Handle,
         output_mode: OutputMode = "append",
+        progress: Progress | None = None,
     ) -> None:
-        query_id = progress.query_id()
-
-        def on_batch(rows: DataFrame, number: int) -> None:
-            handle(rows, BatchId(query_id, number))
-
         trigger = self.trigger if self.mode == "stream" else None
-        query = start_query(stream, on_batch, progress.folder / "spark", output_mode, trigger)
+        query = start_query(stream, handle, progress or self._progress, output_mode, trigger)
         if self.mode == "stream":
             self.queries.append(query)
-            return
-        query.awaitTermination()
-        warn_of_late_rows(query)
+        else:
+            query.awaitTermination()
+            warn_of_late_rows(query)

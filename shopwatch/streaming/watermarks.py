@@ -58,13 +58,12 @@ class EndOfInput:
         return (self._folder / self._SIGNAL).exists()
 
     def attach(self, events: DataFrame) -> DataFrame:
-        """Add the control rows, which have a ``ts`` beyond `END_OF_TIME` and nothing else."""
+        """Add the control row, which has a ``ts`` beyond `END_OF_TIME` and nothing else."""
         self._folder.make_folder()
         control = self._spark.readStream.schema("at long").json(str(self._folder))
         rows = control.select(F.timestamp_micros("at").alias("ts"))
         return events.unionByName(rows, allowMissingColumns=True)
 
     def signal(self) -> None:
-        """Send two rows: the later moves the watermark, so that the earlier reaches the sink."""
-        rows = (json.dumps({"at": times * END_OF_TIME}) for times in (2, 4))
-        self._folder.publish_text(self._SIGNAL, "\n".join(rows))
+        """Send the one control row, late enough that no wait keeps the watermark short."""
+        self._folder.publish_text(self._SIGNAL, json.dumps({"at": 2 * END_OF_TIME}))

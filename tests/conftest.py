@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from shopwatch.session import build_session
+from shopwatch.session import build_session, overridden
 from tests import odd_data
 from tests.support import splitting_everything
 
@@ -18,7 +18,7 @@ def spark():
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         # Tests compile thousands of tiny plans and run each once.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",
@@ -42,6 +42,13 @@ def odd_shop(tmp_path_factory) -> Path:
     return odd_data.write_tables(tmp_path_factory.mktemp("odd-shop"), odd_data.tables())
 
 
+@pytest.fixture(scope="module")
+def few_state_stores(spark):
+    """For modules that start many streams, each of which opens a state store per partition."""
+    with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture(params=["whole keys", "split keys"])
 def either_plan(request):
     """Run a test once as small data would, and once with its keys taken for hot."""

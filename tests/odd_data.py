@@ -16,7 +16,21 @@ from tests.support import T0
 _MOMENTS = [T0 + gap for gap in (-900, -3, 0, 5, 60, 600, 897, 900, 1800, 3600, 5400, 86_400)]
 _EXTREME_MOMENTS = [0, 253_402_200_000]
 _IDS = [7, 7, 7, 7, 7, 10, 23, 99, -5, 0, 2**63 - 1, -(2**63)]
-_URLS = ["/", "/", "/", "/a", "/A", "/a?x=1", "/a#top", "?q", "/s.CSS", "/s.js?v=2", "/é", "/😀", "/\uffee"]
+_URLS = [
+    "/",
+    "/",
+    "/",
+    "/a",
+    "/A",
+    "/a?x=1",
+    "/a#top",
+    "?q",
+    "/s.CSS",
+    "/s.js?v=2",
+    "/é",
+    "/😀",
+    "/\uffee",
+]
 _BAD_NUMBERS = ["", "x", "1.0", "1e3", "+", "--1", "1 2", "١", "5\x7f", "5\u2028", str(2**63)]
 _BAD_TIMES = ["-1", "253402300800", "1704067200000"]
 _BAD_LOG_TIMES = [
@@ -113,7 +127,12 @@ class _Shop:
     def login(self, time: int) -> dict:
         user, kind = self.id(40), self.text("fail", "fail", "fail", "fail", "success")
         host = (user + self.pick([0, 1])) % 250 if "success" in kind else self.pick([1, 2])
-        return {"user_id": user, "ip": self.text(f"192.0.2.{host}"), "event_type": kind, "epoch_s": time}
+        return {
+            "user_id": user,
+            "ip": self.text(f"192.0.2.{host}"),
+            "event_type": kind,
+            "epoch_s": time,
+        }
 
     def order_event(self, time: int) -> dict:
         kind = self.text("create", "create", "pay", "pay", "refund")
@@ -122,7 +141,11 @@ class _Shop:
         return {"order_id": order, "event_type": kind, "tx_id": tx_id, "epoch_s": time}
 
     def receipt(self, time: int) -> dict:
-        return {"tx_id": self.transaction(), "pay_channel": self.text("card", "wallet"), "epoch_s": time}
+        return {
+            "tx_id": self.transaction(),
+            "pay_channel": self.text("card", "wallet"),
+            "epoch_s": time,
+        }
 
     def message(self, time: int) -> dict:
         return {
@@ -136,7 +159,8 @@ class _Shop:
         stamp = f"{datetime.fromtimestamp(time - 3, UTC):%d/%m/%Y:%H:%M:%S}"
         stamp = self.pick(_BAD_LOG_TIMES) if self.rarely() else stamp
         address, url = self.text("192.0.2.1", "192.0.2.2", "2001:db8::1"), self.text(*_URLS)
-        line = f"{address} {self.text('-', 'u7')} - {stamp} +0800 GET {url}{self.pick(['', ' 200'])}"
+        user, extra = self.text("-", "u7"), self.pick(["", " 200"])
+        line = f"{address} {user} - {stamp} +0800 GET {url}{extra}"
         return {"line": line[: self.random.randrange(len(line))] if self.rarely() else line}
 
     def delivered_line(self, time: int) -> dict:
@@ -158,4 +182,8 @@ class _Shop:
         return {"event_id": number // 2, "ts": None if self.rarely() else ts, "event_type": kind}
 
     def review(self) -> dict:
-        return {"user_id": self.id(20), "abusive": self.pick([0, 1, 2, None]), "epoch_s": self.time()}
+        return {
+            "user_id": self.id(20),
+            "abusive": self.pick([0, 1, 2, None]),
+            "epoch_s": self.time(),
+        }

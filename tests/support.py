@@ -37,9 +37,10 @@ def events(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of `result`, nulls first, with times as seconds after `T0`."""
     result = result.select(*columns) if columns else result
+    result = result.toDF(*(f"c{position}" for position in range(len(result.columns))))
     plain = [
-        (F.unix_micros(result[position]) - T0 * 10**6) / 1e6 if kind == "timestamp" else result[position]
-        for position, (_, kind) in enumerate(result.dtypes)
+        (F.unix_micros(name) - T0 * 10**6) / 1e6 if kind == "timestamp" else name
+        for name, kind in result.dtypes
     ]
     return in_order(map(tuple, result.select(plain).collect()))
 

@@ -76,7 +76,8 @@ def test_hot_urls_are_found_among_far_more_urls_than_the_sketch_holds(spark):
 
 
 def test_returning_visitors(compare):
-    select = """SELECT ts::DATE, user_id, count(*), ts::DATE > min(ts::DATE) OVER (PARTITION BY user_id)
+    select = """SELECT ts::DATE, user_id, count(*),
+            ts::DATE > min(ts::DATE) OVER (PARTITION BY user_id)
         FROM views GROUP BY 1, 2"""
     new, mistaken = Counter(), Counter()
     for estimated, exact in zip(*compare("approx_returning_visitors", select), strict=True):
@@ -101,7 +102,9 @@ def test_payment_wait_quantiles(compare):
     select = f"""SELECT epoch(date_trunc('hour', create_ts)) + 3600 - {T0},
             list_sort(list(epoch(pay_ts) - epoch(create_ts)))
         FROM order_statuses WHERE pay_ts >= create_ts GROUP BY 1"""
-    for estimated, (end, waits) in zip(*compare("approx_payment_wait_quantiles", select), strict=True):
+    for estimated, (end, waits) in zip(
+        *compare("approx_payment_wait_quantiles", select), strict=True
+    ):
         assert estimated[:2] == (end, len(waits))
         for quantile, wait in zip((0.5, 0.9, 0.99), estimated[2:], strict=True):
             lowest = max(1, math.floor((quantile - 0.005) * len(waits)))

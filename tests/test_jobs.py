@@ -9,10 +9,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shopwatch.jobs import corrections, loading, logins, operations, orders, payments, traffic, weblog
+from shopwatch.jobs import (
+    corrections,
+    loading,
+    logins,
+    operations,
+    orders,
+    payments,
+    traffic,
+    weblog,
+)
 from shopwatch.streaming.runs import JobRun
 from tests.support import T0, assert_same_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 class TextJob:
     """A job on a folder of text files that grows between its runs."""
@@ -153,7 +164,9 @@ def test_the_log_is_loaded_in_its_own_time_zone(spark, tmp_path):
 def test_report_files_have_a_folder_per_day_and_blocks_in_order(spark, tmp_path):
     job = TextJob(spark, tmp_path, traffic.hot_items_report, slide="20 minutes")
     run = job.run(view(1, 86_400 - 1500, item=42), mode="batch")
-    files = {path.parent.name: path.read_text() for path in Path(run.output).glob("files/*/*/*.txt")}
+    files = {
+        path.parent.name: path.read_text() for path in Path(run.output).glob("files/*/*/*.txt")
+    }
     block = "2024-01-{}:00\nNo1: item=42 views=1\n\n".format
     assert files == {
         "day=2024-01-01": block("01 23:40"),
@@ -196,7 +209,9 @@ def test_a_strict_load_takes_all_rows_of_good_files_and_no_others(spark, tmp_pat
     manifest = run.table("manifest").read().where("feed = 'ad_clicks'")
     assert rows_of(manifest.select("status").distinct()) == [("loaded",), ("rejected",)]
     loaded = run.table("ad_clicks").read().groupBy("file_name").count()
-    assert rows_of(loaded) == rows_of(manifest.where("status = 'loaded'"), "file_name", "line_count")
+    assert rows_of(loaded) == rows_of(
+        manifest.where("status = 'loaded'"), "file_name", "line_count"
+    )
 
 
 def test_only_the_chosen_detectors_run_and_a_rerun_doubles_nothing(spark, tmp_path, capsys):
@@ -229,7 +244,9 @@ def test_rerunning_a_day_of_the_summary_replaces_only_that_day(spark, tmp_path,
     operations.hourly_operations_summary(run, actions, *others)
     before = stored(run, "summary", "window_end", "pv", "orders_paid")
     pq.write_table(pq.read_table(actions).slice(0, 0), tmp_path / "none.parquet")
-    operations.hourly_operations_summary(run, str(tmp_path / "none.parquet"), *others, day="2024-01-01")
+    operations.hourly_operations_summary(
+        run, str(tmp_path / "none.parquet"), *others, day="2024-01-01"
+    )
     expected = [(end, 0 if 0 < end <= 86_400 else pv, paid) for end, pv, paid in before]
     assert stored(run, "summary", "window_end", "pv", "orders_paid") == expected != before
 

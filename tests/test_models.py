@@ -31,7 +31,9 @@ def other_last_day(spark, shop, tmp_path_factory):
     folder = tmp_path_factory.mktemp("other-last-day")
     select = f"""SELECT * EXCLUDE (t, ts), t AS epoch_s FROM actions WHERE t // 86400 < {LAST_DAY}
         UNION ALL SELECT 0, 1, 2, 3, 'buy', {LAST_DAY} * 86400"""
-    database(shop.data_dir).sql(over_feeds(select)).write_parquet(str(folder / "user_actions.parquet"))
+    database(shop.data_dir).sql(over_feeds(select)).write_parquet(
+        str(folder / "user_actions.parquet")
+    )
     return Shop(spark, folder)
 
 
@@ -51,7 +53,9 @@ def auc(scored):
 
 def viewing(shop):
     earlier, later, views = defaultdict(set), defaultdict(set), Counter()
-    for user, item, held_out in exact(shop, f"SELECT user_id, item_id, t // 86400 = {LAST_DAY} FROM views"):
+    for user, item, held_out in exact(
+        shop, f"SELECT user_id, item_id, t // 86400 = {LAST_DAY} FROM views"
+    ):
         (later if held_out else earlier)[user].add(item)
         views[item] += not held_out
     return earlier, later, +views
@@ -75,7 +79,9 @@ def test_recommendations_beat_the_most_viewed_items(shop, other_last_day):
     earlier, later, views = viewing(shop)
     offered, users = checked_lists(run, earlier, views), earlier.keys() & later.keys()
     popular = sorted(views, key=lambda item: (-views[item], item))
-    baseline = {user: [item for item in popular if item not in earlier[user]][:10] for user in users}
+    baseline = {
+        user: [item for item in popular if item not in earlier[user]][:10] for user in users
+    }
     hits = sum(bool(later[user] & offered[user]) for user in users)
     assert hits > 1.3 * sum(bool(later[user] & set(baseline[user])) for user in users)
     assert stored(run, "quality", "users", "hits") == [(len(users), hits)]
@@ -90,7 +96,9 @@ def test_recommendations_beat_the_most_viewed_items(shop, other_last_day):
 def test_lists_are_short_only_where_items_run_out(spark, odd_shop):
     shop = Shop(spark, odd_shop)
     earlier, _, views = viewing(shop)
-    offered = checked_lists(shop.batch(learning.item_recommendations, "user_actions"), earlier, views)
+    offered = checked_lists(
+        shop.batch(learning.item_recommendations, "user_actions"), earlier, views
+    )
     assert min(map(len, offered.values())) < 10
 
 
@@ -99,7 +107,9 @@ def test_purchase_propensity_ranks_and_is_calibrated(shop, other_last_day):
     select = f"""SELECT user_id, count(*) FILTER (behavior = 'buy' AND t // 86400 = {LAST_DAY}) > 0
         FROM actions GROUP BY 1 HAVING min(t) // 86400 < {LAST_DAY}"""
     assert stored(run, "scores", "user_id", "bought") == sorted(exact(shop, select))
-    scored, quality = stored(run, "scores", "probability", "bought"), run.table("quality").read().first()
+    scored, quality = stored(
+        run, "scores", "probability", "bought"
+    ), run.table("quality").read().first()
     assert quality.auc == pytest.approx(auc(scored), abs=1e-3) and quality.auc >= 0.7
     assert [quality.mean_score, quality.positive_share] == pytest.approx(np.mean(scored, axis=0))
     assert abs(quality.mean_score - quality.positive_share) <= 0.1
@@ -146,7 +156,9 @@ def test_abuse_scores_separate_held_out_accounts_without_their_labels(shop, tmp_
     verdicts = sorted(exact(shop, select))
     held_out = {user for _, user, _ in verdicts[len(verdicts) - len(verdicts) // 3 :]}
     scores = stored(run, "scores")
-    labelled = [(user, label, "test" if user in held_out else "train") for _, user, label in verdicts]
+    labelled = [
+        (user, label, "test" if user in held_out else "train") for _, user, label in verdicts
+    ]
     assert [row[:3] for row in scores if row[2] != "unlabelled"] == sorted(labelled)
     quality = auc([(score, label) for user, label, _, score in scores if user in held_out])
     assert quality >= 0.7 and stored(run, "quality", "auc") == [(pytest.approx(quality, abs=1e-3),)]
@@ -164,12 +176,20 @@ def test_abuse_scores_separate_held_out_accounts_without_their_labels(shop, tmp_
 def test_segments_are_stable_and_hold_their_nearest_users(shop):
     run = shop.batch(learning.user_segments, "user_actions")
     users = stored(run, "users")
-    counts = ", ".join(f"count(*) FILTER (behavior = '{kind}')" for kind in ("pv", "cart", "fav", "buy"))
-    assert [row[:5] for row in users] == sorted(exact(shop, f"SELECT user_id, {counts} FROM actions GROUP BY 1"))
+    counts = ", ".join(
+        f"count(*) FILTER (behavior = '{kind}')" for kind in ("pv", "cart", "fav", "buy")
+    )
+    assert [row[:5] for row in users] == sorted(
+        exact(shop, f"SELECT user_id, {counts} FROM actions GROUP BY 1")
+    )
     points, segments = np.log1p([row[1:5] for row in users]), np.array([row[5] for row in users])
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
-    assert (np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == segments).mean() >= 0.95
-    assert np.array(stored(run, "centres")) == pytest.approx(np.c_[range(5), np.bincount(segments), centres])
+    assert (
+        np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == segments
+    ).mean() >= 0.95
+    assert np.array(stored(run, "centres")) == pytest.approx(
+        np.c_[range(5), np.bincount(segments), centres]
+    )
     assert stored(shop.batch(learning.user_segments, "user_actions"), "users") == users
 
 
@@ -180,7 +200,9 @@ def test_a_crawler_and_a_slow_poller_score_above_all_people(spark, tmp_path):
         time = pick.randrange(7 * 3600, 22 * 3600)
         for _ in range(pick.randrange(1, 60)):
             time += int(pick.expovariate(1 / 40))
-            visits.append((f"192.0.2.{person}", time, pick.choice(["/", "/a.css", f"/{time % 97}"])))
+            visits.append(
+                (f"192.0.2.{person}", time, pick.choice(["/", "/a.css", f"/{time % 97}"]))
+            )
     visits += [("crawler", time, f"/{time}") for time in range(0, 86_400, 30)]
     visits += [("poller", time, "/stock") for time in range(30_000, 54_000, 600)]
     lines = (

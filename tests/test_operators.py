@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwatch.functions.times import SECOND, Period
-from shopwatch.operators import bloom
+from shopwatch.operators.bloom import BloomFilter
 from shopwatch.operators.graphs import connected_members, hops_from, page_rank
 from shopwatch.operators.joins import full_key_join, interval_join
 from shopwatch.operators.ordered import Running, Timeline, with_latest_arrived
@@ -36,8 +36,12 @@ def window_ends(time, size, slide):
 def test_window_counts(spark, either_plan, size, slide):
     rows = random_rows(1)
     counts = Counter((end, key) for key, _, time in rows for end in window_ends(time, size, slide))
-    result = window_counts(events(spark, "key string, n long", rows), ["key"], size * SECOND, slide * SECOND)
-    assert rows_of(result) == in_order((end - size, end, key, n) for (end, key), n in counts.items())
+    result = window_counts(
+        events(spark, "key string, n long", rows), ["key"], size * SECOND, slide * SECOND
+    )
+    assert rows_of(result) == in_order(
+        (end - size, end, key, n) for (end, key), n in counts.items()
+    )
 
 
 def test_one_event_lies_in_720_default_windows(spark):
@@ -47,16 +51,22 @@ def test_one_event_lies_in_720_default_windows(spark):
 
 def test_a_period_keeps_the_windows_that_it_completes(spark):
     period = Period((T0 + 10) * SECOND, (T0 + 20) * SECOND)
-    result = window_counts(events(spark, "key string", [("a", 0)]), [], "1 hour", "5 seconds", period=period)
+    result = window_counts(
+        events(spark, "key string", [("a", 0)]), [], "1 hour", "5 seconds", period=period
+    )
     assert rows_of(result, "window_end") == [(15,), (20,)]
 
 
 @pytest.mark.parametrize(("size", "slide"), SHAPES)
 def test_distinct_members_per_window(spark, size, slide):
     rows, windows = random_rows(2), Windows(size * SECOND, slide * SECOND)
-    seen = {(end, key, member) for key, member, time in rows for end in window_ends(time, size, slide)}
+    seen = {
+        (end, key, member) for key, member, time in rows for end in window_ends(time, size, slide)
+    }
     counts = Counter((end, key) for end, key, _ in seen)
-    ranges = windows.presence(events(spark, "key string, member long", rows), ["key"], "member", "n")
+    ranges = windows.presence(
+        events(spark, "key string, member long", rows), ["key"], "member", "n"
+    )
     result = window_totals(ranges, ["key"], ["n"]).select(windows.end(), "key", "n")
     assert rows_of(result) == in_order((*group, n) for group, n in counts.items())
 
@@ -112,12 +122,16 @@ def test_timeline_looks_both_ways(spark, either_plan, keys, span):
         previous=timeline.previous(),
         zero=timeline.following(where=F.col("n") == 0),
     ).rows
-    assert rows_of(result, "arrival_no", "total", "previous.arrival_no", "zero.arrival_no") == sorted(expected)
+    assert rows_of(
+        result, "arrival_no", "total", "previous.arrival_no", "zero.arrival_no"
+    ) == sorted(expected)
 
 
 def test_latest_arrived_spans_the_whole_range_of_arrival_numbers(spark):
     rows = [(-(2**63), 5), (-1, 3), (0, 9), (2**30, 1), (2**50, 12), (2**63 - 1, 2)]
-    timed = frame(spark, "arrival_no long, t long", rows).withColumn("ts", F.timestamp_seconds(F.col("t") + T0))
+    timed = frame(spark, "arrival_no long, t long", rows).withColumn(
+        "ts", F.timestamp_seconds(F.col("t") + T0)
+    )
     result = rows_of(with_latest_arrived(timed, "latest"), "arrival_no", "latest")
     assert [latest for _, latest in result] == [None, 5, 5, 9, 9, 12]
 
@@ -127,15 +141,21 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     rows = spark.range(300_000).withColumn("key", key)
     hot = HotKeys(rows, ["key"])
     assert rows.where(hot.is_hot).count() == 100_000
-    assert hot.scattered(rows).groupBy(hot.join_keys).count().agg(F.max("count")).first()[0] < 14_000
+    assert hot.scattered(rows).groupBy(hot.join_keys).count().agg(F.max("count")).first()[
+        0
+    ] < 14_000
     assert not HotKeys(rows, ["id"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, either_plan, how):
     rows = events(spark, "key string, n long", random_rows(5))
-    other = frame(spark, "key string, m long", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)])
-    assert rows_of(salted_join(rows, other, ["key"], how)) == rows_of(rows.join(other, ["key"], how))
+    other = frame(
+        spark, "key string, m long", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)]
+    )
+    assert rows_of(salted_join(rows, other, ["key"], how)) == rows_of(
+        rows.join(other, ["key"], how)
+    )
 
 
 def two_sides(spark, bounds):
@@ -194,7 +214,9 @@ def test_hops_prefer_the_nearest_and_then_the_smallest_source(spark, either_plan
 
 def test_page_rank_solves_the_linear_system(spark, either_plan):
     pick, size = random.Random(9), 60
-    weights = Counter((pick.choice([0, pick.randrange(40)]), pick.randrange(5, 50)) for _ in range(200))
+    weights = Counter(
+        (pick.choice([0, pick.randrange(40)]), pick.randrange(5, 50)) for _ in range(200)
+    )
     # Two nodes that only lead to each other converge slowest, and some nodes have no edge at all.
     weights.update({(1, 50): 3, (50, 51): 1, (51, 50): 1})
     edges = [(*pair, n) for pair, n in weights.items()] + [(node, node, 0) for node in range(size)]
@@ -204,17 +226,19 @@ def test_page_rank_solves_the_linear_system(spark, either_plan):
     handed_on = np.where(moves.sum(1, keepdims=True) > 0, moves, 1.0)
     handed_on /= handed_on.sum(1, keepdims=True)
     solution = np.linalg.solve(np.eye(size) - 0.85 * handed_on.T, np.full(size, 0.15 / size))
-    result = np.array(rows_of(page_rank(frame(spark, "source long, target long, weight long", edges))))
+    result = np.array(
+        rows_of(page_rank(frame(spark, "source long, target long, weight long", edges)))
+    )
     assert result[:, 1:3].tolist() == np.c_[moves.sum(0), moves.sum(1)].tolist()
     assert result[:, 3] == pytest.approx(solution, rel=1e-3)
     assert result[:, 3].sum() == pytest.approx(1)
 
 
 def test_bloom_filter_stays_small_and_accurate_as_it_grows(spark):
-    record = None
+    words = None
     for start, end in [(0, 250), (250, 4000), (4000, 30_000)]:
-        record = materialize(bloom.with_keys_added(record, spark.range(start, end), "id"), "record")
-    known = bloom.with_membership(spark.range(80_000), "id", record, "known").where("known")
+        words = materialize(BloomFilter(words).words_with(spark.range(start, end), "id"), "words")
+    known = BloomFilter(words).with_membership(spark.range(80_000), "id", "known").where("known")
     assert known.where("id < 30000").count() == 30_000
     assert known.where("id >= 30000").count() < 0.01 * 50_000
-    assert record.count() < 30_000 / 2
+    assert words.count() < 30_000 / 2

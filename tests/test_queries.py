@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, database, run_together, selected, sp
 
 
 def results(request, spark, data_dir):
-    return run_together(lambda name: QUERIES[name](spark, str(data_dir)).toArrow(), selected(request))
+    return run_together(
+        lambda name: QUERIES[name](spark, str(data_dir)).toArrow(), selected(request)
+    )
 
 
 def expected(name, data_dir):

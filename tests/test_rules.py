@@ -3,7 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shopwatch.analytics import ads, items, logins, marketing, orders, payments, shoppers, traffic, weblog
+from shopwatch.analytics import (
+    ads,
+    items,
+    logins,
+    marketing,
+    orders,
+    payments,
+    shoppers,
+    traffic,
+    weblog,
+)
 from shopwatch.sinks.reports import ranking_report
 from tests.support import events, rows_of
 
@@ -66,16 +76,23 @@ def test_a_late_request_counts_only_in_windows_still_open(spark, clock, counted_
     ranking = weblog.hot_urls(weblog.with_log_clock(requests), grace="61 seconds")
     assert rows_of(ranking.where("url = '/late'"), "window_end") == counted_in
     revised = len(counted_in)
-    assert rows_of(weblog.late_requests(requests)) == [(1, "/late", 0, clock, revised, 120 - revised)]
+    assert rows_of(weblog.late_requests(requests)) == [
+        (1, "/late", 0, clock, revised, 120 - revised)
+    ]
 
 
 def test_a_pause_of_exactly_the_gap_continues_the_session(spark):
     rows = actions(spark, (1, 1, "pv", 0), (1, 1, "buy", 1800), (1, 1, None, 3601))
-    assert rows_of(shoppers.user_sessions(rows)) == [(1, 0, 1800, 2, 1, 1), (1, 3601, 3601, 1, 0, 0)]
+    assert rows_of(shoppers.user_sessions(rows)) == [
+        (1, 0, 1800, 2, 1, 1),
+        (1, 3601, 3601, 1, 0, 0),
+    ]
 
 
 def test_shopping_patterns_take_other_keys_conditions_and_limits(spark):
-    rows = actions(spark, (1, 1, "fav", 0), (1, 2, "cart", 9), (1, 3, "fav", 20), (1, 3, "cart", 30))
+    rows = actions(
+        spark, (1, 1, "fav", 0), (1, 2, "cart", 9), (1, 3, "fav", 20), (1, 3, "cart", 30)
+    )
     pattern = ("10 seconds", ["user_id"], F.col("behavior") == "fav", F.col("behavior") == "cart")
     assert rows_of(shoppers.direct_purchases(rows, *pattern), "view_ts", "buy_ts") == [(0, 9)]
     timeouts = shoppers.cart_timeouts(rows, *pattern)
@@ -134,7 +151,13 @@ def test_bursts_of_an_unbroken_streak_span_arrow_batches(spark):
     [
         ([("create", 0), ("pay", 899)], ["paid"], "paid", ["paid"], ["paid"]),
         ([("pay", 0), ("create", 0)], ["paid"], "paid", ["paid"], ["paid"]),
-        ([("create", 0), ("pay", 900)], ["timeout"], "paid_late", ["paid"], ["timeout", "paid_late"]),
+        (
+            [("create", 0), ("pay", 900)],
+            ["timeout"],
+            "paid_late",
+            ["paid"],
+            ["timeout", "paid_late"],
+        ),
         ([("create", 0), ("refund", 1)], ["timeout"], "timeout", ["timeout"], ["timeout"]),
         ([("pay", 0)], [], "pay_without_create", [], ["pay_without_create"]),
         ([("pay", 0), ("create", 1)], ["timeout"], "paid", [], ["pay_without_create", "paid"]),

@@ -21,7 +21,11 @@ from tests.support import T0, frame, rows_of
         (feeds.ORDER_EVENTS, f"1,create,,{T0}", (1, "create", None, 0)),
         (feeds.PAY_RECEIPTS, f"007,card,{T0 + 3}", ("007", "card", 3)),
         (feeds.APP_MARKETING, f"u7,INSTALL,store,{T0}250", ("u7", "INSTALL", "store", 0.25)),
-        (feeds.ACCESS_LOG, "::1 - - 01/01/2024:00:00:03 +0800 GET /a", ("::1", "-", 3, "GET", "/a")),
+        (
+            feeds.ACCESS_LOG,
+            "::1 - - 01/01/2024:00:00:03 +0800 GET /a",
+            ("::1", "-", 3, "GET", "/a"),
+        ),
     ],
     ids=lambda value: getattr(value, "name", ""),
 )

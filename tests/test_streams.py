@@ -8,8 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shopwatch.jobs import loading, logins, marketing, orders, payments, traffic, weblog
-from shopwatch.session import overridden
+from shopwatch.jobs import general, loading, logins, marketing, orders, payments, traffic, weblog
 from shopwatch.streaming import steps
 from shopwatch.streaming.runs import JobRun
 from tests import odd_data
@@ -36,14 +35,17 @@ CASES = {
     "unique_visitors": case(traffic.unique_visitors, "user_actions"),
     "approx_unique_visitors": case(traffic.approx_unique_visitors, "user_actions"),
     "bitmap_visitors": case(traffic.bitmap_visitors, "user_actions"),
-    "tumbling_counts": case(traffic.window_counts, "user_actions"),
-    "uneven_sliding_counts": case(traffic.window_counts, "user_actions", slide="25 minutes"),
+    "tumbling_counts": case(general.window_counts, "user_actions"),
+    "uneven_sliding_counts": case(general.window_counts, "user_actions", slide="25 minutes"),
+    "followed_by_pattern": case(general.event_pattern, "user_actions"),
+    "adjacent_pattern": case(general.event_pattern, "user_actions", adjacent=True),
     "user_sessions": case(traffic.user_sessions, "user_actions"),
     "hot_urls": case(weblog.hot_urls, "access_log", wait=None),
     "marketing_by_channel": case(marketing.marketing_by_channel, "app_marketing"),
     "marketing_total": case(marketing.marketing_total, "app_marketing"),
     "install_state": case(marketing.app_install_state, "app_marketing", wait=None),
     "install_state_with_watermark": case(marketing.app_install_state, "app_marketing"),
+    "capped_ad_clicks": case(marketing.capped_ad_clicks, "ad_clicks"),
     "click_blacklist": case(marketing.click_blacklist, "ad_clicks"),
     "ad_clicks_by_province": case(marketing.ad_clicks_by_province, "ad_clicks", max_clicks=7),
     "failure_alerts": case(logins.login_failure_alerts, "login_events"),
@@ -118,12 +120,13 @@ def stream_and_batch(spark, folder: Path, example: Case) -> tuple[dict, dict]:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, tmp_path_factory):
+def outcomes(request, spark, few_state_stores, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in selected(request)}
-    few_state_stores = overridden(spark, {"spark.sql.shuffle.partitions": "2"})
-    with few_state_stores, pytest.MonkeyPatch.context() as patch:
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(steps, "COMPACT_AFTER", 2)
-        return run_together(lambda name: stream_and_batch(spark, folders[name], CASES[name]), folders)
+        return run_together(
+            lambda name: stream_and_batch(spark, folders[name], CASES[name]), folders
+        )
 
 
 @pytest.mark.parametrize("name", CASES)
