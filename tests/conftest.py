@@ -9,6 +9,15 @@ from shopwatch.session import build_session, overridden
 from tests import odd_data
 from tests.support import splitting_everything
 
+# Tests compile thousands of tiny plans and run each once, so the optimising compiler never pays.
+QUICK_START_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xms1g",
+]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +26,8 @@ def spark():
         # Results must not depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
-        # Tests compile thousands of tiny plans and run each once.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START_OPTIONS),
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "1m",

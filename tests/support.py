@@ -65,13 +65,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _row_counts(table: pa.Table) -> Counter:
+    table = table.flatten()
     columns = (c.cast(pa.int64()) if pa.types.is_timestamp(c.type) else c for c in table.columns)
     return Counter(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
 def run_together(work: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
     """Do `work` for several names at once. Small Spark jobs mostly wait, so this saves minutes."""
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         return {name: pool.submit(work, name) for name in names}
 
 

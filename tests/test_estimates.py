@@ -12,17 +12,20 @@ from shopwatch.jobs.traffic import returning_visitors
 from shopwatch.plans.catalog import QUERIES
 from shopwatch.plans.cross_checks import over_feeds
 from shopwatch.streaming.runs import JobRun
-from tests.support import T0, database, in_order, rows_of
+from tests.support import T0, database, in_order, rows_of, run_together
 
+ESTIMATES = [name for name in QUERIES if name.startswith("approx_")] + ["item_navigation_rank"]
 
-@pytest.fixture(params=["shop", "odd rows"])
+
+@pytest.fixture(scope="module", params=["shop", "odd rows"])
 def compare(request, spark, data_root, odd_shop):
     data_dir = data_root / "sf0.01" if request.param == "shop" else odd_shop
+    estimates = run_together(lambda name: rows_of(QUERIES[name](spark, str(data_dir))), ESTIMATES)
 
     def estimated_and_exact(name, select):
         exact = in_order(database(data_dir).sql(over_feeds(select)).fetchall())
         assert exact
-        return rows_of(QUERIES[name](spark, str(data_dir))), exact
+        return estimates[name].result(), exact
 
     return estimated_and_exact
 

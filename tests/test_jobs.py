@@ -19,8 +19,9 @@ from shopwatch.jobs import (
     traffic,
     weblog,
 )
+from shopwatch.plans.shop import Shop
 from shopwatch.streaming.runs import JobRun
-from tests.support import T0, assert_same_rows, rows_of
+from tests.support import T0, assert_same_rows, rows_of, run_together, selected
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
 
@@ -174,27 +175,46 @@ def test_report_files_have_a_folder_per_day_and_blocks_in_order(spark, tmp_path)
     }
 
 
-@pytest.mark.parametrize(
-    ("build", "inputs", "job"),
-    [
-        (None, [], loading.quarantine_bad_lines),
-        (None, [], loading.strict_file_load),
-        (corrections.build_order_statuses, ["order_events"], corrections.merge_order_statuses),
-        (corrections.build_hourly_traffic, ["user_actions"], corrections.backfill_hourly_traffic),
-        (
-            corrections.build_pending_payments,
-            ["order_events", "pay_receipts"],
-            corrections.clear_pending_payments,
-        ),
-    ],
-)
-def test_the_same_delivery_again_changes_nothing(spark, tmp_path, odd_shop, build, inputs, job):
-    run = JobRun(spark, str(tmp_path), on_error="skip")
-    if build:
-        build(run, *(str(odd_shop / f"{name}.parquet") for name in inputs))
-    for _ in range(2):
-        job(run, str(odd_shop / "feed_lines.parquet"))
-    for folder in tmp_path.iterdir():
+# Each job that takes a delivery, after the job that builds its table and that job's inputs.
+DELIVERY_JOBS = {
+    "quarantine": (None, [], loading.quarantine_bad_lines),
+    "strict_load": (None, [], loading.strict_file_load),
+    "orders": (
+        corrections.build_order_statuses,
+        ["order_events"],
+        corrections.merge_order_statuses,
+    ),
+    "traffic": (
+        corrections.build_hourly_traffic,
+        ["user_actions"],
+        corrections.backfill_hourly_traffic,
+    ),
+    "payments": (
+        corrections.build_pending_payments,
+        ["order_events", "pay_receipts"],
+        corrections.clear_pending_payments,
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def delivered_twice(request, spark, odd_shop):
+    shop = Shop(spark, odd_shop)
+
+    def deliver(name):
+        build, inputs, job = DELIVERY_JOBS[name]
+        run = shop.batch(build, *inputs) if build else shop.new_run()
+        for _ in range(2):
+            job(run, shop.path("feed_lines"))
+        return run
+
+    return run_together(deliver, selected(request))
+
+
+@pytest.mark.parametrize("name", DELIVERY_JOBS)
+def test_the_same_delivery_again_changes_nothing(name, delivered_twice):
+    run = delivered_twice[name].result()
+    for folder in Path(run.output.removeprefix("file:")).iterdir():
         table = run.table(folder.name)
         assert table.read().count() > 0
         if folder.name == "manifest":

@@ -14,9 +14,10 @@ from shopwatch.plans.catalog import QUERIES
 from shopwatch.plans.cross_checks import over_feeds
 from shopwatch.plans.shop import Shop
 from shopwatch.streaming.runs import JobRun
-from tests.support import T0, database, rows_of
+from tests.support import T0, database, rows_of, run_together, selected
 
 LAST_DAY = "(SELECT max(t) // 86400 FROM actions)"
+HOLDING_OUT_A_DAY = ["item_recommendations", "purchase_propensity", "page_view_forecast"]
 ABUSE_TABLES = ["account_reviews", "ad_clicks", "login_events", "user_actions"]
 
 
@@ -37,6 +38,29 @@ def other_last_day(spark, shop, tmp_path_factory):
     return Shop(spark, folder)
 
 
+def train_all(shop, names):
+    def train(name):
+        tables = ABUSE_TABLES if name == "abusive_account_scores" else ["user_actions"]
+        return shop.batch(getattr(learning, name), *tables)
+
+    return {name: run.result() for name, run in run_together(train, names).items()}
+
+
+@pytest.fixture(scope="module")
+def runs(shop):
+    return train_all(shop, [*HOLDING_OUT_A_DAY, "abusive_account_scores", "user_segments"])
+
+
+@pytest.fixture(scope="module")
+def blind_runs(other_last_day):
+    return train_all(other_last_day, HOLDING_OUT_A_DAY)
+
+
+@pytest.fixture(scope="module")
+def odd_scores(request, spark, odd_shop):
+    return run_together(lambda name: QUERIES[name](spark, str(odd_shop)), selected(request))
+
+
 def exact(shop, select):
     return database(shop.data_dir).sql(over_feeds(select)).fetchall()
 
@@ -74,8 +98,8 @@ def checked_lists(run, earlier, views):
     return offered
 
 
-def test_recommendations_beat_the_most_viewed_items(shop, other_last_day):
-    run = shop.batch(learning.item_recommendations, "user_actions")
+def test_recommendations_beat_the_most_viewed_items(shop, runs, blind_runs):
+    run = runs["item_recommendations"]
     earlier, later, views = viewing(shop)
     offered, users = checked_lists(run, earlier, views), earlier.keys() & later.keys()
     popular = sorted(views, key=lambda item: (-views[item], item))
@@ -87,7 +111,7 @@ def test_recommendations_beat_the_most_viewed_items(shop, other_last_day):
     assert stored(run, "quality", "users", "hits") == [(len(users), hits)]
 
     lists = stored(run, "recommendations")
-    blind = other_last_day.batch(learning.item_recommendations, "user_actions")
+    blind = blind_runs["item_recommendations"]
     assert stored(blind, "recommendations") == lists
     learning.item_recommendations(run, shop.path("user_actions"), train=False)
     assert stored(run, "recommendations") == lists
@@ -102,8 +126,8 @@ def test_lists_are_short_only_where_items_run_out(spark, odd_shop):
     assert min(map(len, offered.values())) < 10
 
 
-def test_purchase_propensity_ranks_and_is_calibrated(shop, other_last_day):
-    run = shop.batch(learning.purchase_propensity, "user_actions")
+def test_purchase_propensity_ranks_and_is_calibrated(shop, runs, blind_runs):
+    run = runs["purchase_propensity"]
     select = f"""SELECT user_id, count(*) FILTER (behavior = 'buy' AND t // 86400 = {LAST_DAY}) > 0
         FROM actions GROUP BY 1 HAVING min(t) // 86400 < {LAST_DAY}"""
     assert stored(run, "scores", "user_id", "bought") == sorted(exact(shop, select))
@@ -115,7 +139,7 @@ def test_purchase_propensity_ranks_and_is_calibrated(shop, other_last_day):
     assert abs(quality.mean_score - quality.positive_share) <= 0.1
 
     scores = pytest.approx(dict(stored(run, "scores", "user_id", "probability")))
-    blind = other_last_day.batch(learning.purchase_propensity, "user_actions")
+    blind = blind_runs["purchase_propensity"]
     assert dict(stored(blind, "scores", "user_id", "probability")) == scores
     learning.purchase_propensity(run, shop.path("user_actions"), train=False)
     assert dict(stored(run, "scores", "user_id", "probability")) == scores
@@ -126,8 +150,8 @@ def test_scoring_needs_a_trained_model(shop):
         shop.batch(learning.purchase_propensity, "user_actions", train=False)
 
 
-def test_the_forecast_beats_both_baselines(shop, other_last_day):
-    run = shop.batch(learning.page_view_forecast, "user_actions")
+def test_the_forecast_beats_both_baselines(shop, runs, blind_runs):
+    run = runs["page_view_forecast"]
     select = f"SELECT category_id, t // 3600 - {LAST_DAY} * 24 FROM views"
     views = Counter(exact(shop, select))
     earlier = Counter(category for category, hour in views.elements() if hour < 0)
@@ -145,12 +169,12 @@ def test_the_forecast_beats_both_baselines(shop, other_last_day):
     errors = ((np.array(guesses) - [views[cell] for cell in cells]) ** 2).sum(axis=1)
     assert errors[0] < min(errors[1:])
     assert stored(run, "quality")[0] == pytest.approx(errors)
-    blind = stored(other_last_day.batch(learning.page_view_forecast, "user_actions"), "forecast")
+    blind = stored(blind_runs["page_view_forecast"], "forecast")
     assert [row[:3] for row in blind] == [row[:3] for row in forecast]
 
 
-def test_abuse_scores_separate_held_out_accounts_without_their_labels(shop, tmp_path):
-    run = shop.batch(learning.abusive_account_scores, *ABUSE_TABLES)
+def test_abuse_scores_separate_held_out_accounts_without_their_labels(shop, runs, tmp_path):
+    run = runs["abusive_account_scores"]
     select = """SELECT max(epoch_s), user_id, last(abusive ORDER BY epoch_s, abusive)
         FROM account_reviews WHERE abusive IN (0, 1) GROUP BY user_id"""
     verdicts = sorted(exact(shop, select))
@@ -173,8 +197,8 @@ def test_abuse_scores_separate_held_out_accounts_without_their_labels(shop, tmp_
     assert [row[3] for row in stored(run, "scores")] == pytest.approx([row[3] for row in scores])
 
 
-def test_segments_are_stable_and_hold_their_nearest_users(shop):
-    run = shop.batch(learning.user_segments, "user_actions")
+def test_segments_are_stable_and_hold_their_nearest_users(shop, runs):
+    run = runs["user_segments"]
     users = stored(run, "users")
     counts = ", ".join(
         f"count(*) FILTER (behavior = '{kind}')" for kind in ("pv", "cart", "fav", "buy")
@@ -227,6 +251,6 @@ def test_a_crawler_and_a_slow_poller_score_above_all_people(spark, tmp_path):
         ("client_anomaly_scores", "score", 1000),
     ],
 )
-def test_models_stay_in_range_on_odd_rows(spark, odd_shop, name, column, highest):
-    values = rows_of(QUERIES[name](spark, str(odd_shop)), column)
+def test_models_stay_in_range_on_odd_rows(odd_scores, name, column, highest):
+    values = rows_of(odd_scores[name].result(), column)
     assert values and all(0 <= value <= highest for (value,) in values)

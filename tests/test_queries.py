@@ -4,6 +4,7 @@ import pytest
 
 from shopwatch.plans import cross_checks
 from shopwatch.plans.catalog import QUERIES
+from shopwatch.session import SHUFFLE_PARTITIONS, overridden
 from tests import odd_data
 from tests.support import assert_same_rows, database, run_together, selected, splitting_everything
 
@@ -20,7 +21,8 @@ def expected(name, data_dir):
 
 @pytest.fixture(scope="module")
 def shop_results(request, spark, data_root):
-    return results(request, spark, data_root / "sf0.001")
+    with overridden(spark, {SHUFFLE_PARTITIONS: "3"}):
+        return results(request, spark, data_root / "sf0.001")
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +34,9 @@ def odd_results(request, spark, odd_shop):
 @pytest.fixture(scope="module")
 def empty_results(request, spark, tmp_path_factory):
     nothing = {name: table.slice(0, 0) for name, table in odd_data.tables().items()}
-    return results(request, spark, odd_data.write_tables(tmp_path_factory.mktemp("empty"), nothing))
+    folder = odd_data.write_tables(tmp_path_factory.mktemp("empty"), nothing)
+    with overridden(spark, {SHUFFLE_PARTITIONS: "1"}):
+        return results(request, spark, folder)
 
 
 @pytest.mark.parametrize("name", cross_checks.names())
