@@ -16,6 +16,7 @@ from shopwatch.operators.ordered import EVENT_ORDER
 from shopwatch.operators.patterns import match_last_before, match_next
 from shopwatch.operators.ranking import top_n, top_n_per_window
 from shopwatch.operators.windows import window_counts
+from shopwatch.session import materialize
 
 # The daily cap, and the warning for a user who exceeds it.
 MAX_CLICKS = 100
@@ -139,7 +140,7 @@ def purchase_attribution(
     """
     common = ["user_id", "ts", "arrival_no"]
     buys = actions.where(F.col("behavior") == BUY).select(*common, F.lit(True).alias("is_buy"))
-    clicks = passed.select(*common, F.lit(False).alias("is_buy"), "ad_id")
+    clicks = materialize(passed.select(*common, F.lit(False).alias("is_buy"), "ad_id"), "clicks")
     events = clicks.unionByName(buys, allowMissingColumns=True)
     is_buy, order = F.col("is_buy"), ("ts", "is_buy", "arrival_no")
     credits = (
@@ -154,5 +155,5 @@ def purchase_attribution(
             F.count("*").alias("converting_clicks"),
         )
     )
-    ads = passed.groupBy("ad_id").agg(F.count("*").alias("click_count"))
+    ads = clicks.groupBy("ad_id").agg(F.count("*").alias("click_count"))
     return ads.join(credits, "ad_id", "left").fillna(0)

@@ -89,14 +89,15 @@ def marketing_channel_funnel(messages: DataFrame) -> DataFrame:
 def install_attribution(messages: DataFrame, look_back: Duration = "24 hours") -> DataFrame:
     """Credit each install to the channel of its user's last click within `look_back`, if any."""
     clicks, installs = F.col("behavior") == CLICK, F.col("behavior") == INSTALL
-    once = without_redeliveries(_identified(messages))
-    return match_last_before(once, ["user_id"], clicks, installs, look_back).select(
+    pairs = match_last_before(_identified(messages), ["user_id"], clicks, installs, look_back)
+    # Every delivery of an install earns the same credit, so redeliveries can be dropped last.
+    return pairs.select(
         "second.arrival_no",
         "second.user_id",
         F.col("second.ts").alias("install_ts"),
         F.col("first.ts").alias("click_ts"),
         F.col("first.channel").alias("credited_channel"),
-    )
+    ).distinct()
 
 
 def install_state(messages: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def build_parser() -> argparse.ArgumentParser:
         options = add(job, partial(_run_job, job)).add_argument_group("how to run")
         for name, settings in _RUN_OPTIONS.items():
             options.add_argument(_flag(name), default=argparse.SUPPRESS, **settings)
-    for tool in (query, list_queries, show, compact):
+    for tool in (query, list_queries, show, compact, list_superseded):
         add(tool, tool)
     return parser
 
@@ -88,10 +88,13 @@ def show(spark: SparkSession, table: str, *, rows: int = 20) -> None:
 
 
 def compact(spark: SparkSession, table: str) -> None:
-    """Rewrite a table that no job is writing as one version; list folders it no longer needs."""
-    stored = Table(spark, table)
-    stored.compact()
-    for folder in stored.superseded_folders():
+    """Rewrite a table as one version, while no job writes to it or streams from it."""
+    Table(spark, table).compact()
+
+
+def list_superseded(spark: SparkSession, table: str) -> None:
+    """List the folders of a table that are no longer needed and can be deleted."""
+    for folder in Table(spark, table).superseded_folders():
         print(folder)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopwatch.analytics import ads, marketing
 from shopwatch.functions.times import DAY, bucket_start
 from shopwatch.operators.windows import Windows
-from shopwatch.session import persisted
+from shopwatch.session import stored
 from shopwatch.sources.feeds import AD_CLICKS, APP_MARKETING
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
 from shopwatch.streaming.sliding import write_sliding
@@ -88,7 +88,7 @@ def ad_clicks_by_province(
     pane = bucket_start("ts", Windows(size, slide).pane).alias("ts")
 
     def publish(step: Step) -> None:
-        with persisted(_numbered_clicks(step, max_clicks)) as numbered:
+        with stored(_numbered_clicks(step, max_clicks)) as numbered:
             _warn(step, numbered, max_clicks)
             fresh = ads.passed_clicks(numbered, max_clicks).groupBy("province", pane).count()
             panes = step.with_recent("panes", fresh, size)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shopwatch.analytics import orders as rules
 from shopwatch.analytics.orders import PAID, PAYMENT_TIMEOUT
 from shopwatch.functions.times import micros, shifted
-from shopwatch.session import persisted
+from shopwatch.session import stored
 from shopwatch.sources.feeds import ORDER_EVENTS
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
 from shopwatch.streaming.steps import Step
@@ -46,7 +46,7 @@ def order_payment_status(
     """Keep each order's status in the table ``statuses``, and append problems to ``alerts``."""
 
     def publish(step: Step, times: DataFrame) -> None:
-        with persisted(_changes(step, times, timeout)) as changes:
+        with stored(_changes(step, times, timeout)) as changes:
             changed = changes.select(times.columns).distinct()
             step.upsert("statuses", rules.with_payment_status(changed, timeout), ["order_id"])
             step.append("alerts", changes.where(F.col("status") != PAID).select(_CHANGE_COLUMNS))

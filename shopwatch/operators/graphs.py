@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopwatch.operators.skew import HotKeys, salted_join
-from shopwatch.session import materialize, persisted, shuffle_partitions
+from shopwatch.operators.totals import side_by_side
+from shopwatch.session import materialize, shuffle_partitions
 
 STEPS_PER_PASS = 8
 """PageRank steps between two checks for convergence."""
@@ -77,38 +78,48 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     within the relative `tolerance` of the solution.
     """
     edges = materialize(edges, "edges")
-    node, weight = F.col("node"), F.col("weight")
-    ends = F.stack(F.lit(2), "source", weight * 0, weight, "target", weight, weight * 0)
-    degrees = ["weight_in", "weight_out"]
-    by_node = edges.select(ends.alias("node", *degrees)).groupBy("node")
-    nodes = materialize(by_node.agg(*(F.sum(name).alias(name) for name in degrees)), "nodes")
-    node_count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
-    if not node_count:
-        return nodes.withColumn("score", F.lit(0.0))
-
-    hot = HotKeys(edges, ["source"])
+    nodes = materialize(_degrees(edges), "nodes")
+    hot, weight = HotKeys(edges, ["source"]), F.col("weight")
     outgoing = hot.join(edges.where(weight > 0), nodes.withColumnRenamed("node", "source"))
     shares = outgoing.select("source", "target", (weight / F.col("weight_out")).alias("share"))
     # A loop that carries nothing keeps a node in the scores when no edge leads to it.
-    shares = hot.scattered(shares.union(nodes.select(node, node, F.lit(0.0))))
-    shares = shares.repartition(shuffle_partitions(edges.sparkSession), *hot.join_keys)
+    shares = hot.scattered(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    # Cached in the layout of the join, the edges stay in place while only scores are shuffled.
+    shares = shares.repartition(shuffle_partitions(edges.sparkSession), *hot.join_keys).persist()
+    try:
+        return _converged_scores(nodes, shares, hot, damping, tolerance)
+    finally:
+        shares.unpersist()
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    leaving = edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out"))
+    arriving = edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in"))
+    return side_by_side(["node"], arriving, leaving)
 
+
+def _converged_scores(
+    nodes: DataFrame, shares: DataFrame, hot: HotKeys, damping: float, tolerance: float
+) -> DataFrame:
+    score, dead_end = F.col("score"), F.col("weight_out") == 0
+    node_count, stranded = nodes.agg(F.count("*"), F.count_if(dead_end)).first()
+    scores, total = nodes.withColumn("score", F.lit(1.0)), node_count
+    if not node_count:
+        return scores
     # A relative change of at most c in one step leaves an error of at most c times this.
     amplification = (math.log(node_count / (1 - damping)) + 1) / (1 - damping)
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    total, stranded, change = 1.0, dead_ends / node_count, math.inf
-    with persisted(shares):
-        while change * amplification > tolerance:
-            floor = (1 - damping + damping * stranded / total) / node_count
-            start = scores.withColumn("score", F.col("score") / total)
-            stepped = nodes.join(_rank_steps(start, shares, hot, floor, damping), "node")
-            scores = materialize(stepped, "scores")
-            total, stranded, change = scores.agg(
-                F.sum("score"),
-                F.sum(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0.0)),
-                F.max(F.abs(F.col("previous") / F.col("score") - 1)),
-            ).first()
-    return scores.select(*nodes.columns, (F.col("score") / total).alias("score"))
+    change = math.inf
+    while change * amplification > tolerance:
+        floor = (1 - damping + damping * stranded / total) / node_count
+        normalised = scores.withColumn("score", score / total)
+        stepped = _rank_steps(normalised, shares, hot, floor, damping)
+        scores = materialize(nodes.join(stepped, "node"), "scores")
+        total, stranded, change = scores.agg(
+            F.sum(score),
+            F.sum(F.when(dead_end, score).otherwise(0.0)),
+            F.max(F.abs(F.col("previous") / score - 1)),
+        ).first()
+    return scores.select(*nodes.columns, (score / total).alias("score"))
 
 
 def _rank_steps(

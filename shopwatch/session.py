@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwatch.files import Location
+
 T = TypeVar("T")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -74,8 +76,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path in this application's part of the cluster's shared checkpoint folder."""
-    folder = f"{_shared_folder(spark).rstrip('/')}/shopwatch/{spark.sparkContext.applicationId}"
-    return f"{folder}/{name}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
@@ -84,26 +85,30 @@ def materialize(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, and it gives Spark the true
     size of the rows, which it checks before it chooses to broadcast them.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, name)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return _written(rows, scratch_path(rows.sparkSession, name), partition_by)
 
 
 @contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache `rows` for the duration of the block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` `rows` for the duration of the block only."""
+    spark = rows.sparkSession
+    with Location(spark, _scratch_folder(spark)).temporary() as path:
+        yield _written(rows, path, ())
+
+
+def _written(rows: DataFrame, path: str, partition_by: Iterable[str]) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/shopwatch/{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()

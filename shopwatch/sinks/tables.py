@@ -44,6 +44,10 @@ class Version:
     def live(self) -> range:
         return range(self.first_live, self.number + 1)
 
+    @property
+    def writer(self) -> BatchId | None:
+        return BatchId(self.query, self.batch) if self.query else None
+
     def includes(self, batch: BatchId | None) -> bool:
         return batch is not None and self.query == batch.query and self.batch >= batch.number
 
@@ -68,11 +72,14 @@ class Table:
         name = self._root.last_match(f"{VERSION}=*")
         return self._version(int(name.partition("=")[2])) if name else None
 
+    def belongs_to_another_run(self) -> bool:
+        """Whether the last write was not by the streaming query of this table's micro-batch."""
+        latest = self.latest()
+        return latest is not None and latest.query != self._batch.query
+
     def before_batch(self) -> Version | None:
         """The newest version written by an earlier micro-batch of the same streaming query."""
-        version = self.latest()
-        if version and version.includes(self._batch):
-            version = self._version(version.number - 1) if version.number else None
+        version = self._without(self._batch)
         return version if version and version.query == self._batch.query else None
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -92,7 +99,7 @@ class Table:
         return self.read(replace(version, first_live=version.number))
 
     def stream(self, **options: str) -> DataFrame:
-        """The current rows and all rows written from now on, as a stream."""
+        """The current rows and all later writes, as a stream. For tables that only grow."""
         version = self._required()
         reader = self._spark.readStream.schema(_stored_schema(version)).options(**options)
         rows = reader.parquet(str(self._root)).where(F.col(VERSION) >= version.first_live)
@@ -121,20 +128,22 @@ class Table:
         self.append(rows, partition_by)
 
     def compact(self) -> None:
-        """Rewrite the live versions as one. A stopped stream can resume on the result."""
+        """Rewrite the live versions as one. A stopped stream can resume writing to the result."""
         version = self._required()
-        batch = BatchId(version.query, version.batch) if version.query else None
         number = version.number + 1
-        self._publish(self.read(version), number, number, version.key, version.partition_by, batch)
+        self._publish(self.read(version), replace(version, number=number, first_live=number))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a restarted stream need, for a retention tool."""
-        folders = map(self._folder, range(self._oldest_needed()))
+        needed = self._without(self._required().writer)
+        folders = map(self._folder, range(needed.first_live if needed else 0))
         return [str(folder) for folder in folders if folder.exists()]
 
-    def _oldest_needed(self) -> int:
-        latest = self._required()
-        return self._version(latest.number - 1).first_live if latest.number else 0
+    def _without(self, batch: BatchId | None) -> Version | None:
+        version = self.latest()
+        while version and version.includes(batch):
+            version = self._version(version.number - 1) if version.number else None
+        return version
 
     def _write(
         self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str], supersede: bool
@@ -152,25 +161,16 @@ class Table:
                 f"{self._root} has key {latest.key} and partitions {latest.partition_by}, "
                 f"not key {list(key)} and partitions {list(partition_by)}."
             )
-        self._publish(rows, number, first_live, key, partition_by, self._batch)
+        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        layout, writer = (schema.jsonValue(), [*key], [*partition_by]), self._batch or (None, None)
+        self._publish(rows, Version(number, first_live, *layout, *writer))
         return True
 
-    def _publish(
-        self,
-        rows: DataFrame,
-        number: int,
-        first_live: int,
-        key: Sequence[str],
-        partition_by: Sequence[str],
-        batch: BatchId | None,
-    ) -> None:
-        schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-        writer = batch or (None, None)
-        info = Version(number, first_live, schema.jsonValue(), [*key], [*partition_by], *writer)
+    def _publish(self, rows: DataFrame, version: Version) -> None:
         draft = self._root.draft()
-        rows.write.partitionBy(*partition_by).parquet(str(draft))
-        (draft / _INFO_FILE).write_text(json.dumps(asdict(info)))
-        draft.publish_as(self._folder(number))
+        rows.write.partitionBy(*version.partition_by).parquet(str(draft))
+        (draft / _INFO_FILE).write_text(json.dumps(asdict(version)))
+        draft.publish_as(self._folder(version.number))
 
     def _required(self) -> Version:
         version = self.latest()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from shopwatch.functions.times import ALL_TIME, Duration, Period
-from shopwatch.session import persisted
+from shopwatch.session import concurrently, stored
 from shopwatch.sinks.console import print_rows
 from shopwatch.sinks.tables import BatchId, Table
 
@@ -54,6 +54,10 @@ class Step:
     ) -> bool:
         """Like `append`, but `rows` take the place of earlier steps' rows with the same `key`."""
         table = self._table(self.output, name)
+        if self.period.since and table.belongs_to_another_run():
+            raise ValueError(
+                f"Another run has replaced {self.output}/{name}; use a new checkpoint."
+            )
         write = table.upsert if self.batch else table.replace
         written = write(rows, key=key, partition_by=partition_by)
         if written and self.label is not None:
@@ -62,9 +66,13 @@ class Step:
 
     def route(self, rows: DataFrame, outputs: Mapping[str, Column]) -> None:
         """Compute `rows` once, and append to each named table those that meet its condition."""
-        with persisted(rows):
-            for name, condition in outputs.items():
-                self.append(name, rows.where(condition))
+        on_disk = self.batch is not None and rows is self.rows
+        with nullcontext(rows) if on_disk else stored(rows) as results:
+
+            def send(name: str) -> None:
+                self.append(name, results.where(outputs[name]))
+
+            concurrently(rows.sparkSession, send, outputs)
 
     def with_recent(self, name: str, rows: DataFrame, look_back: Duration) -> DataFrame:
         """`rows`, and those of earlier steps whose ``ts`` is within `look_back` of the period."""
@@ -103,8 +111,8 @@ class Step:
             self._table(self.memory, name).replace(rows)
 
     def shared(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Cache `rows` that feed both an output and `carry`, unless nothing will be carried."""
-        return nullcontext(rows) if self.final else persisted(rows)
+        """Store `rows` that feed both an output and `carry`, unless nothing will be carried."""
+        return nullcontext(rows) if self.final else stored(rows)
 
     def _table(self, folder: str, name: str) -> Table:
         return Table(self.rows.sparkSession, f"{folder}/{name}", self.batch)

@@ -105,6 +105,14 @@ def test_a_delayed_success_still_separates_two_failures(spark, tmp_path):
     assert stored(job.run(mode="batch"), "warnings") == expected
 
 
+def test_a_stream_does_not_resume_into_a_table_that_was_replaced(spark, tmp_path):
+    job = TextJob(spark, tmp_path, traffic.approx_unique_visitors)
+    job.run(view(1, 0))
+    job.run(mode="batch")
+    with pytest.raises(StreamingQueryException, match="Another run has replaced"):
+        job.run(view(2, 7200))
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     job = TextJob(spark, tmp_path, logins.login_failure_alerts)
     run = job.run(mode="stream", trigger="100 milliseconds")
