@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +15,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text

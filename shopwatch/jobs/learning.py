@@ -83,7 +83,7 @@ def client_anomaly_scores(run: JobRun, log: str, *, time_zone: str = "UTC") -> N
     """Write how unusual each address's day of requests is to the table ``scores``."""
     run.require_batch()
     clients = materialize(anomalies.client_features(run.read(AccessLog(time_zone), log)), "clients")
-    run.write("scores", anomalies.anomaly_scores(clients, anomalies.learn_baseline(clients)))
+    run.write("scores", anomalies.anomaly_scores(clients, anomalies.learn_norms(clients)))
 
 
 def _classifier(

@@ -1,38 +1,44 @@
-"""Finding bot-like web clients without labels, by their distance from the usual client."""
+"""Finding bot-like web clients without labels.
 
+What is usual depends on a client's volume: an office gateway is active all day and repeats many
+URLs, and the shares of a client with five requests are mostly chance. So each feature's mean and
+variance are learned as functions of the number of requests, and only deviations in a bot's
+direction count.
+"""
+
+from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.analytics.weblog import STATIC_FILE_PATTERN, page_of
 from shopwatch.functions.times import utc_date
 
-FEATURES = [
-    "volume",
-    "active_hours",
-    "night_share",
-    "pace",
-    "pace_spread",
-    "url_variety",
-    "top_url_share",
-    "static_share",
-    "non_get_share",
-]
+# Each feature, with 1 if bots have more of it and -1 if they have less.
+BOT_DIRECTIONS = {
+    "active_hours": 1,
+    "night_share": 1,
+    "pause_length": -1,
+    "pause_spread": -1,
+    "url_variety": 1,
+    "top_url_share": 1,
+    "static_share": -1,
+    "non_get_share": 1,
+}
 
 _CLIENT_DAY = ["ip", "event_date"]
 _NIGHT_ENDS_S = 6 * 3600
 _LONGEST_PAUSE_S = 1800
-_TYPICAL_SHARE = 0.9
-_PRIOR_REQUESTS = 20
+_TYPICAL_SHARE = 0.98
+_SMALLEST_VARIANCE = 0.05**2
 
 
-class Baseline(NamedTuple):
-    """The mean and covariance of the usual client's features."""
+class Norm(NamedTuple):
+    """A feature's mean as a line in ln(requests), and its variance as a line in 1 / requests."""
 
-    mean: np.ndarray
-    covariance: np.ndarray
+    mean: tuple[float, float]
+    variance: tuple[float, float]
 
 
 def client_features(requests: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def client_features(requests: DataFrame) -> DataFrame:
     def share(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0)) / total
 
-    second = F.col("second")
+    second, hour_bit = F.col("second"), F.expr("shiftleft(1, INT(second DIV 3600))")
     seconds = requests.groupBy(*_CLIENT_DAY, F.pmod(F.unix_seconds("ts"), 86_400).alias("second"))
     pause = second - F.lag(second).over(Window.partitionBy(_CLIENT_DAY).orderBy(second))
     timing = (
@@ -55,11 +61,10 @@ def client_features(requests: DataFrame) -> DataFrame:
         .groupBy(_CLIENT_DAY)
         .agg(
             total.alias("request_count"),
-            F.log(total).alias("volume"),
-            F.expr("bit_count(bit_or(shiftleft(1, INT(second DIV 3600))))").alias("active_hours"),
+            F.log(F.bit_count(F.bit_or(hour_bit))).alias("active_hours"),
             share(second < _NIGHT_ENDS_S).alias("night_share"),
-            F.avg("log_pause").alias("pace"),
-            F.stddev("log_pause").alias("pace_spread"),
+            F.avg("log_pause").alias("pause_length"),
+            F.stddev("log_pause").alias("pause_spread"),
         )
     )
     mix = (
@@ -76,56 +81,44 @@ def client_features(requests: DataFrame) -> DataFrame:
     return timing.join(mix, _CLIENT_DAY)
 
 
-def learn_baseline(clients: DataFrame) -> Baseline:
-    """Fit a Gaussian, then again without its farthest tenth, so that bots do not shape it."""
-    distances = clients.withColumn("distance", _distance(_fit(clients)))
-    cutoff = distances.agg(F.percentile_approx("distance", _TYPICAL_SHARE)).first()[0]
-    return _fit(distances.where(F.col("distance") <= F.lit(cutoff)))
+def learn_norms(clients: DataFrame) -> dict[str, Norm]:
+    """Fit all clients, then again without the most unusual, so that bots do not set the norm."""
+    scored = clients.withColumn("score", reduce(F.hypot, _deviations(_fit(clients)).values()))
+    cutoff = scored.agg(F.percentile_approx("score", _TYPICAL_SHARE)).first()[0]
+    return _fit(scored.where(F.col("score") <= F.lit(cutoff)))
 
 
-def anomaly_scores(clients: DataFrame, baseline: Baseline) -> DataFrame:
-    """Each client's ``score`` and the feature that is its ``strongest_signal``.
+def anomaly_scores(clients: DataFrame, norms: dict[str, Norm]) -> DataFrame:
+    """Each client's ``score``, in standard deviations, and its ``strongest_signal``, if any."""
+    deviations = clients.withColumns(_deviations(norms))
+    score = reduce(F.hypot, map(F.col, norms))
+    signals = (F.struct(F.col(name).alias("size"), F.lit(name).alias("feature")) for name in norms)
+    strongest = F.when(score > 0, F.greatest(*signals)["feature"]).alias("strongest_signal")
+    return deviations.select(*_CLIENT_DAY, "request_count", score.alias("score"), strongest)
 
-    The score is the Mahalanobis distance from the baseline, shrunk for clients with too few
-    requests to judge.
-    """
-    count = F.col("request_count")
-    spreads = np.sqrt(np.diag(baseline.covariance))
-    signals = (
-        F.struct((F.abs(F.expr(offset)) / float(spread)).alias("size"), F.lit(name).alias("name"))
-        for name, offset, spread in zip(FEATURES, _offsets(baseline.mean), spreads, strict=True)
-    )
-    return clients.select(
-        *_CLIENT_DAY,
-        count,
-        (_distance(baseline) * count / (count + _PRIOR_REQUESTS)).alias("score"),
-        F.greatest(*signals)["name"].alias("strongest_signal"),
-    )
 
+def _fit(clients: DataFrame) -> dict[str, Norm]:
+    def lines(targets: list[Column], x: Column) -> list[tuple[float, float]]:
+        fits = (
+            F.struct(F.coalesce(F.regr_intercept(y, x), F.avg(y)), F.regr_slope(y, x))
+            for y in targets
+        )
+        return [(start or 0.0, slope or 0.0) for start, slope in clients.agg(*fits).first()]
 
-def _fit(clients: DataFrame) -> Baseline:
-    """A feature that a client lacks is taken to be at its mean."""
-    mean = np.nan_to_num(np.array(clients.agg(*map(F.avg, FEATURES)).first(), dtype=float))
-    offsets = F.array(*map(F.expr, _offsets(mean))).alias("offsets")
-    products = clients.select(offsets).select("*", F.posexplode("offsets").alias("row", "offset"))
-    columns = (F.avg(F.col("offset") * F.col("offsets")[i]) for i in range(len(FEATURES)))
-    covariance = np.zeros((len(FEATURES), len(FEATURES)))
-    for row, *values in products.groupBy("row").agg(*columns).collect():
-        covariance[row] = values
-    # A small ridge keeps constant and correlated features from making the matrix singular.
-    return Baseline(mean, covariance + np.diag(0.05 * np.diag(covariance) + 1e-3))
+    means = lines([F.col(name) for name in BOT_DIRECTIONS], F.log("request_count"))
+    squares = [_residual(name, mean) ** 2 for name, mean in zip(BOT_DIRECTIONS, means, strict=True)]
+    variances = lines(squares, 1 / F.col("request_count"))
+    return dict(zip(BOT_DIRECTIONS, map(Norm, means, variances), strict=True))
 
 
-def _offsets(means: np.ndarray) -> list[str]:
-    pairs = zip(FEATURES, means, strict=True)
-    return [f"coalesce({name} - {mean:.17e}, 0D)" for name, mean in pairs]
+def _residual(name: str, mean: tuple[float, float]) -> Column:
+    return F.col(name) - (mean[0] + mean[1] * F.log("request_count"))
 
 
-def _distance(baseline: Baseline) -> Column:
-    whitening = np.linalg.inv(np.linalg.cholesky(baseline.covariance))
-    offsets = _offsets(baseline.mean)
-    axes = (
-        " + ".join(f"{weight:.17e} * {offset}" for weight, offset in zip(row, offsets, strict=True))
-        for row in whitening
-    )
-    return F.expr(f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})")
+def _deviations(norms: dict[str, Norm]) -> dict[str, Column]:
+    def deviation(name: str, norm: Norm) -> Column:
+        lasting, by_chance = max(norm.variance[0], _SMALLEST_VARIANCE), max(norm.variance[1], 0.0)
+        spread = F.sqrt(lasting + by_chance / F.col("request_count"))
+        return F.greatest(BOT_DIRECTIONS[name] * _residual(name, norm.mean) / spread, F.lit(0.0))
+
+    return {name: deviation(name, norm) for name, norm in norms.items()}

@@ -90,7 +90,10 @@ class Timeline:
 
 
 def with_latest_arrived(events: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add, as `name`, the greatest ``ts`` among the key's events with a smaller ``arrival_no``."""
+    """Add, as `name`, the greatest ``ts`` among the key's events with a smaller ``arrival_no``.
+
+    Two levels of slices leave at most 2**SLICE_BITS rows in any sorted group, the topmost too.
+    """
     slices = [F.shiftright("arrival_no", bits) for bits in (2 * SLICE_BITS, SLICE_BITS)]
     return with_running(events, {name: Running(F.max, F.col("ts"))}, keys, ["arrival_no"], slices)
 
