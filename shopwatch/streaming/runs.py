@@ -262,9 +262,16 @@ class JobRun:
 
     def _step(self, rows: DataFrame, batch: BatchId, period: Period) -> Step:
         final = (period.until or 0) >= END_OF_TIME
-        period = Period(period.since, None) if final else period
-        memory = str(self._checkpoint / "memory")
-        return Step(rows, self.output, self.label, period, final, batch, memory)
+        return Step(
+            rows,
+            self.output,
+            self.label,
+            period=Period(period.since, None) if final else period,
+            final=final,
+            batch=batch,
+            memory=str(self._checkpoint / "memory"),
+            continues=batch.number > 0 and not self._opens_tables(batch),
+        )
 
     def _run_to_end(
         self, stream: DataFrame, handle: Handle, output_mode: OutputMode = "append"

@@ -19,11 +19,21 @@ Printer = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class Step:
-    """The new `rows`, the `period` of event time that they complete, and where results go.
-
-    A batch run is a single `final` step over all time that starts its tables afresh, so a job
-    states its work once for both. Every write happens exactly once, also when Spark repeats a
-    micro-batch after a failure.
+    """What a job's work receives, and how it writes results and remembers rows.
+
+    A batch run is a single final step over all time that starts its tables afresh, so a job states
+    its work once for both. Every write happens exactly once, also when Spark repeats a micro-batch
+    after a failure.
+
+    Attributes:
+        rows: The new rows.
+        output: The folder of the job's tables.
+        label: If given, what is written is also printed, under this label.
+        period: The event time that this step completes.
+        final: Whether no step follows, so that nothing needs remembering.
+        batch: The micro-batch, if the run streams.
+        memory: The folder of the tables in which a stream remembers rows.
+        continues: Whether earlier steps have written to the tables.
     """
 
     rows: DataFrame
@@ -33,6 +43,7 @@ class Step:
     final: bool = True
     batch: BatchId | None = None
     memory: str | None = None
+    continues: bool = False
 
     def append(
         self,
@@ -54,7 +65,7 @@ class Step:
     ) -> bool:
         """Like `append`, but `rows` take the place of earlier steps' rows with the same `key`."""
         table = self._table(self.output, name)
-        if self.period.since and table.belongs_to_another_run():
+        if self.continues and table.belongs_to_another_run():
             raise ValueError(
                 f"Another run has replaced {self.output}/{name}; use a new checkpoint."
             )
