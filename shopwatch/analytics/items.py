@@ -1,6 +1,6 @@
 """Item popularity, from user actions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.analytics.traffic import only_views
@@ -11,6 +11,7 @@ from shopwatch.functions.times import (
     bucket_end,
     elapsed,
     micros,
+    shifted,
     utc_date,
 )
 from shopwatch.operators.graphs import page_rank
@@ -90,17 +91,35 @@ def hot_items_by_visitors(
 def hot_item_spells(ranking: DataFrame, slide: Duration = "5 seconds") -> DataFrame:
     """Condense a `hot_items` ranking into each item's unbroken series of ranked windows.
 
-    An item has at most one row per window, so its group does not grow with the traffic.
+    Spells are found within each day first, and only those at a day's edge are looked at again. So
+    an item that leads for years is not sorted in one task.
     """
-    position = F.row_number().over(Window.partitionBy("item_id").orderBy("window_end"))
-    spell = F.unix_micros("window_end") - position.cast("long") * micros(slide)
-    spells = ranking.withColumn("spell", spell).groupBy("item_id", "spell")
-    return spells.agg(
-        F.min("window_end").alias("first_window_end"),
-        F.max("window_end").alias("last_window_end"),
-        F.min("rank").alias("best_rank"),
-        F.max("view_count").alias("peak_views"),
-    ).drop("spell")
+    first, last = F.col("first_window_end"), F.col("last_window_end")
+
+    def joined_up(pieces: DataFrame, part: Column) -> DataFrame:
+        in_order = Window.partitionBy("item_id", "part").orderBy(first)
+        interrupted = elapsed(F.lag(last).over(in_order), first) > micros(slide)
+        spells = (
+            pieces.withColumn("part", part)
+            .withColumn("spell", F.count_if(interrupted).over(in_order))
+            .groupBy("item_id", "part", "spell")
+        )
+        return spells.agg(
+            F.min(first).alias("first_window_end"),
+            F.max(last).alias("last_window_end"),
+            F.min("best_rank").alias("best_rank"),
+            F.max("peak_views").alias("peak_views"),
+        ).drop("part", "spell")
+
+    windows = ranking.select(
+        "item_id",
+        F.col("window_end").alias("first_window_end"),
+        F.col("window_end").alias("last_window_end"),
+        F.col("rank").alias("best_rank"),
+        F.col("view_count").alias("peak_views"),
+    )
+    inside_a_day = utc_date(shifted(first, -micros(slide))) == utc_date(shifted(last, slide))
+    return joined_up(joined_up(windows, utc_date(first)), F.when(inside_a_day, first))
 
 
 def rising_items(actions: DataFrame, n: int = 3, size: Duration = "1 hour") -> DataFrame:

@@ -40,7 +40,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv`, or in the process's arguments."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
-    command(SparkSession.getActiveSession() or build_session(), **arguments)
+    try:
+        command(SparkSession.getActiveSession() or build_session(), **arguments)
+    except (ValueError, FileNotFoundError) as mistake:
+        raise SystemExit(f"shopwatch: {mistake}") from mistake
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
     """Run a ready-made query over a folder of tables; write it to a table, or show its start."""
     if name not in QUERIES:
-        raise SystemExit(f"There is no query {name!r}; see the command list-queries.")
+        raise ValueError(f"There is no query {name!r}; see the command list-queries.")
     result = QUERIES[name](spark, data_dir)
     if output:
         Table(spark, output).replace(result)

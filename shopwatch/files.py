@@ -74,7 +74,7 @@ class Location:
     @contextmanager
     def temporary(self) -> Iterator[str]:
         """A new, randomly named path in this folder, which is removed again after the block."""
-        own = self.draft()
+        own = self / f"temporary-{uuid.uuid4().hex}"
         try:
             yield str(own)
         finally:

@@ -1,6 +1,6 @@
 """Jobs that turn raw lines and messages into validated, typed tables."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.analytics.operations import LOADED, file_manifest
@@ -98,17 +98,12 @@ def quarantine(run: JobRun, checked: DataFrame) -> None:
 
 
 def _load(run: JobRun, feed: Feed, lines: DataFrame) -> None:
-    counts = F.count_if(F.isnull("reason")).alias("loaded"), F.count("reason").alias("skipped")
-
     def publish(step: Step) -> None:
-        checked, seen = feed.check_lines(step.rows), Observation()
-        events = good_rows(checked.observe(seen, *counts), feed, run.on_error)
-        # The write counts the lines in passing. Only a repeated step has to read them for it.
-        if step.append("events", _dated(events), ["event_date"]):
-            observed = (F.lit(count).cast("long").alias(name) for name, count in seen.get.items())
-            step.append("load_counts", run.spark.range(0, 1, 1, 1).select(*observed))
-        else:
-            step.append("load_counts", checked.agg(*counts))
+        step.append("events", _dated(feed.from_lines(step.rows, run.on_error)), ["event_date"])
+        # Counting what went in and what came out spares parsing the lines a second time.
+        loaded = F.lit(run.table("events").read_last_write().count()).cast("long")
+        counts = step.rows.agg(loaded.alias("loaded"), (F.count("*") - loaded).alias("skipped"))
+        step.append("load_counts", counts)
 
     run.each_input(lines, publish)
 

@@ -3,7 +3,7 @@
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.operators.skew import HotKeys, salted_join
@@ -24,7 +24,8 @@ def connected_members(links: DataFrame, member: str, hub: str) -> DataFrame:
     stars = salted_join(links, centres, [hub]).select(F.col(member).alias("high"), "low")
     edges, moved = materialize(stars.where("high != low"), "components"), True
     while moved:
-        edges, moved = _measured(_star_steps(edges), "components", F.bool_or("moved"))
+        edges = materialize(_star_steps(edges), "components")
+        moved = edges.agg(F.bool_or("moved")).first()[0]
     roots = edges.select(F.col("high").alias(member), "low")
     members = links.select(member).distinct().join(roots, member, "left")
     return members.select(member, F.coalesce("low", member).alias("component"))
@@ -58,10 +59,9 @@ def hops_from(sources: DataFrame, links: DataFrame, member: str, hub: str) -> Da
     frontier = sources.select(member, F.col(member).alias("source")).distinct()
     levels: list[DataFrame] = []
     while True:
-        labelled = frontier.withColumn("hops", F.lit(len(levels)))
-        level, found = _measured(labelled, "hops", F.count("*"))
+        level = materialize(frontier.withColumn("hops", F.lit(len(levels))), "hops")
         levels.append(level)
-        if not found:
+        if level.isEmpty():
             return reduce(DataFrame.unionByName, levels)
         hubs = by_member.join(links, level).groupBy(hub).agg(nearest)
         reached = by_hub.join(links, hubs).groupBy(member).agg(nearest)
@@ -136,10 +136,3 @@ def _rank_steps(
             .agg((floor + damping * received).alias("score"), previous.alias("previous"))
         )
     return scores
-
-
-def _measured(rows: DataFrame, name: str, measure: Column) -> tuple[DataFrame, bool]:
-    """Materialize `rows`, and tell from the same pass whether `measure` is true or non-zero."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")), name)
-    return stored, bool(observation.get["measure"])

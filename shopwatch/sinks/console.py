@@ -8,13 +8,13 @@ from shopwatch.functions.times import utc_text
 
 
 def print_rows(rows: DataFrame, label: Column | str | None = None) -> None:
-    """Print one ``label> name=value ...`` line per row. `label` is a text or an expression."""
+    """Print the sorted rows as ``label> name=value ...``. `label` is a text or an expression."""
     parts = []
     for field in rows.schema:
         is_time = isinstance(field.dataType, TimestampType)
         value = utc_text(field.name) if is_time else F.col(field.name).cast("string")
         parts.append(F.concat(F.lit(f"{field.name}="), F.coalesce(value, F.lit("null"))))
-    print_text(rows, F.concat_ws(" ", *parts), label)
+    print_text(rows.orderBy(rows.columns), F.concat_ws(" ", *parts), label)
 
 
 def print_text(rows: DataFrame, text: Column | str, label: Column | str | None = None) -> None:

@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Any, Literal, get_args
+from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -165,8 +165,8 @@ class JobRun:
             return
 
         def handle(micro_batch: DataFrame, batch: BatchId) -> None:
-            with self._stored(micro_batch, F.count("*")) as (rows, count):
-                if count or self._opens_tables(batch, output_mode):
+            with self._stored(micro_batch) as rows:
+                if self._opens_tables(batch, output_mode) or not rows.isEmpty():
                     publish(self._step(rows, batch, self._progress.watermarks(batch)))
 
         self._run_to_end(result, handle, output_mode)
@@ -189,7 +189,7 @@ class JobRun:
                 # Nothing is released, but the new rows still have to go into the state.
                 micro_batch.write.save(format="noop", mode="append")
                 return
-            with self._stored(micro_batch, F.count("*")) as (rows, _):
+            with self._stored(micro_batch) as rows:
                 publish(self._step(rows, batch, period))
 
         self._run_to_end(settled(self.watermarked(events, wait), pane), handle)
@@ -203,7 +203,8 @@ class JobRun:
 
         def handle(micro_batch: DataFrame, batch: BatchId) -> None:
             since = self._progress.before(batch)
-            with self._stored(micro_batch, F.greatest(F.max(time), F.lit(since))) as (rows, until):
+            with self._stored(micro_batch) as rows:
+                until = rows.agg(F.greatest(F.max(time), F.lit(since))).first()[0]
                 self._progress.record(batch, until)
                 publish(self._step(rows.where(time < END_OF_TIME), batch, Period(since, until)))
 
@@ -246,16 +247,15 @@ class JobRun:
         return batch.number == (1 if self._draining and output_mode == "append" else 0)
 
     @contextmanager
-    def _stored(self, micro_batch: DataFrame, measure: Column) -> Iterator[tuple[DataFrame, Any]]:
-        """The micro-batch's rows, kept in the checkpoint folder for the block, and their `measure`.
+    def _stored(self, micro_batch: DataFrame) -> Iterator[DataFrame]:
+        """The micro-batch's rows, kept in the checkpoint folder for the duration of the block.
 
         Storing them runs the stateful operators exactly once. Reading them back also leaves the
         stream's copy of the session, in which adaptive execution is turned off.
         """
-        seen = Observation()
         with self._checkpoint.temporary() as path:
-            micro_batch.observe(seen, measure.alias("measure")).write.parquet(path)
-            yield self.spark.read.schema(micro_batch.schema).parquet(path), seen.get["measure"]
+            micro_batch.write.parquet(path)
+            yield self.spark.read.schema(micro_batch.schema).parquet(path)
 
     def _whole(self, rows: DataFrame) -> Step:
         return Step(rows, self.output, self.label)

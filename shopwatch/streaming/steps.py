@@ -51,9 +51,9 @@ class Step:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         printer: Printer = print_rows,
-    ) -> bool:
-        """Add `rows` to the output table `name`, and tell whether that was still to be done."""
-        return self.upsert(name, rows, (), partition_by, printer)
+    ) -> None:
+        """Add `rows` to the output table `name`."""
+        self.upsert(name, rows, (), partition_by, printer)
 
     def upsert(
         self,
@@ -62,7 +62,7 @@ class Step:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         printer: Printer = print_rows,
-    ) -> bool:
+    ) -> None:
         """Like `append`, but `rows` take the place of earlier steps' rows with the same `key`."""
         table = self._table(self.output, name)
         if self.continues and table.belongs_to_another_run():
@@ -73,7 +73,6 @@ class Step:
         written = write(rows, key=key, partition_by=partition_by)
         if written and self.label is not None:
             printer(table.read_last_write(), f"{self.label} {name}".strip())
-        return written
 
     def route(self, rows: DataFrame, outputs: Mapping[str, Column]) -> None:
         """Compute `rows` once, and append to each named table those that meet its condition."""

@@ -25,6 +25,12 @@ def test_a_job_runs_with_its_options(spark, tmp_path, capsys):
     assert rows_of(Table(spark, str(tmp_path / "out/rankings")).read()) == [(3600, 1, 6, 2)]
 
 
+def test_a_mistyped_duration_is_explained(spark, tmp_path, odd_shop):
+    locations = [str(odd_shop / "user_actions.parquet"), "--output", str(tmp_path)]
+    with pytest.raises(SystemExit, match="such as '5 seconds'"):
+        main(["page-views", *locations, "--size", "1h"])
+
+
 def test_a_query_is_listed_written_and_shown(spark, tmp_path, odd_shop, capsys):
     main(["list-queries"])
     assert "traffic_rollup: Views and exact visitors" in capsys.readouterr().out
