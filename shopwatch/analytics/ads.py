@@ -142,7 +142,8 @@ def purchase_attribution(
     buys = actions.where(F.col("behavior") == BUY).select(*common, F.lit(True).alias("is_buy"))
     clicks = materialize(passed.select(*common, F.lit(False).alias("is_buy"), "ad_id"), "clicks")
     events = clicks.unionByName(buys, allowMissingColumns=True)
-    is_buy, order = F.col("is_buy"), ("ts", "is_buy", "arrival_no")
+    is_buy = F.col("is_buy")
+    order = ("ts", "is_buy", "arrival_no")
     credits = (
         match_last_before(events, ["user_id"], ~is_buy, is_buy, look_back, order)
         .where(F.isnotnull("first"))

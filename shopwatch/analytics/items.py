@@ -48,7 +48,8 @@ def hot_items(
 
     Columns: ``window_end``, ``rank``, ``item_id``, ``view_count``. Ties go to the lower id.
     """
-    windows, views = Windows(size, slide, period), only_views(actions)
+    windows = Windows(size, slide, period)
+    views = only_views(actions)
     ranges = windows.ranges(views, ["item_id"], {"view_count": events_per_row(weight)})
     ranking = top_totals(ranges, "item_id", "view_count", n)
     return ranking.select(windows.end(), "rank", "item_id", "view_count")
@@ -77,7 +78,7 @@ def hot_items_by_visitors(
     """
     user_day = ["user_id", "event_date"]
     day = utc_date("ts").alias("event_date")
-    dated = only_views(actions).select("user_id", "item_id", "ts", day)
+    dated = only_views(actions).select("arrival_no", "user_id", "item_id", "ts", day)
     views = salted_join(dated, banned.select(user_day).distinct(), user_day, "left_anti")
     windows = Windows(size, slide)
     ranges = windows.ranges(views, ["item_id"], {"view_count": F.lit(1)}).unionByName(

@@ -1,18 +1,19 @@
 """Signs of password guessing, from login attempts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.functions.times import ALL_TIME, SECOND, Duration, Period, elapsed, micros
+from shopwatch.operators.anchored import anchored_windows
 from shopwatch.operators.ordered import Running, Timeline
 from shopwatch.operators.patterns import match_next
 from shopwatch.operators.windows import Windows, each_window, events_per_row, steady_spans
 
 # The event types of a login attempt, and the messages of the two failure warnings.
-FAIL, SUCCESS = "fail", "success"
+FAIL = "fail"
+SUCCESS = "success"
 ALERT_MESSAGE = "login fail in {seconds:g} seconds."
 PATTERN_MESSAGE = "login fail"
 
@@ -65,63 +66,21 @@ def failure_bursts(
     """Bursts of failures: ``user_id``, ``first_fail_ts``, ``last_fail_ts``, ``fail_count``.
 
     A failure outside any burst opens one that lasts `within`, inclusive, and any other attempt in
-    that time cancels it. Each burst thus begins where the last one ended, which no window frame
-    can express. So Spark cuts the attempts into independent streaks with one row per instant, and
-    a constant-memory walk finds the bursts in them.
+    that time cancels it.
     """
-    length, names = micros(within), ["user_id", "first", "last", "fail_count"]
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def as_batch(bursts: list[tuple]) -> pa.RecordBatch:
-            columns = [pa.array([burst[i] for burst in bursts], pa.int64()) for i in range(4)]
-            return pa.record_batch(columns, names)
-
-        user, streak, first, last, count = None, None, 0, 0, 0
-        for batch in batches:
-            ended = []
-            for *owner, at, failures in zip(*batch.to_pydict().values(), strict=True):
-                if count and (owner != [user, streak] or at > first + length):
-                    ended.append((user, first, last, count))
-                    count = 0
-                if not count:
-                    (user, streak), first = owner, at
-                last, count = at, count + failures if failures else 0
-            yield as_batch(ended)
-        yield as_batch([(user, first, last, count)] if count else [])
-
-    schema = ", ".join(f"{name} long" for name in names)
-    bursts = _failure_streaks(logins, length).mapInArrow(walk, schema)
-    return bursts.where(F.col("fail_count") >= min_failures).select(
+    timeline = Timeline.of(logins.drop("ip"), ["user_id"])
+    # A run is a stretch of failures with the other attempt that ends it. Each starts afresh.
+    attempts = timeline.add(run=Running(F.sum, F.when(~failed(), 1))).rows.fillna({"run": 0})
+    counts = {"fail_count": failed(), "others": ~failed()}
+    bursts = anchored_windows(attempts, ["user_id", "run"], within, counts)
+    return bursts.where((F.col("others") == 0) & (F.col("fail_count") >= min_failures)).select(
         "user_id",
-        F.timestamp_micros("first").alias("first_fail_ts"),
-        F.timestamp_micros("last").alias("last_fail_ts"),
+        F.col("first_ts").alias("first_fail_ts"),
+        F.col("last_ts").alias("last_fail_ts"),
         "fail_count",
     )
 
 
-def _failure_streaks(logins: DataFrame, length: int) -> DataFrame:
-    """Streaks of adjacent failures at most `length` apart, each in one partition and in order.
-
-    A row has ``user_id``, ``streak``, the instant ``at`` and its number of ``failures``. A last
-    row without failures is another attempt that follows closely enough to cancel a burst.
-    """
-    attempts = logins.select("user_id", "ts", "arrival_no", failed().alias("failed"))
-    timeline = Timeline.of(attempts, ["user_id"])
-    continues = (F.col("before.failed") & (elapsed("before.ts", "ts") <= length)).eqNullSafe(True)
-    starts = (~continues).cast("int")
-    linked = timeline.add(before=timeline.previous("failed"))
-    instants = (
-        linked.add(started=Running(F.sum, starts))
-        .rows.where(F.col("failed") | continues)
-        .withColumns({"streak": F.zeroifnull("started") + starts, "at": F.unix_micros("ts")})
-        .groupBy("user_id", "streak", "at", "failed")
-        .agg(F.count_if("failed").alias("failures"))
-        .drop("failed")
-    )
-    together = instants.repartition("user_id", "streak")
-    return together.sortWithinPartitions("user_id", "streak", "at", F.desc("failures"))
-
-
 def failure_runs(
     logins: DataFrame, gap: Duration = "2 seconds", open_runs: DataFrame | None = None
 ) -> DataFrame:

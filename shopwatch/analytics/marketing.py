@@ -8,10 +8,14 @@ from shopwatch.operators.patterns import match_last_before, with_funnel_stage
 from shopwatch.operators.windows import window_counts
 
 # The behaviors of a marketing message, in the order of the funnel.
-CLICK, DOWNLOAD, INSTALL, UNINSTALL = "CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL"
+CLICK = "CLICK"
+DOWNLOAD = "DOWNLOAD"
+INSTALL = "INSTALL"
+UNINSTALL = "UNINSTALL"
 
 # The channel and behavior under which the count over all channels is reported.
-ALL_CHANNELS, ALL_BEHAVIORS = "app marketing", "total"
+ALL_CHANNELS = "app marketing"
+ALL_BEHAVIORS = "total"
 
 
 def without_uninstalls(messages: DataFrame) -> DataFrame:
@@ -88,7 +92,8 @@ def marketing_channel_funnel(messages: DataFrame) -> DataFrame:
 
 def install_attribution(messages: DataFrame, look_back: Duration = "24 hours") -> DataFrame:
     """Credit each install to the channel of its user's last click within `look_back`, if any."""
-    clicks, installs = F.col("behavior") == CLICK, F.col("behavior") == INSTALL
+    clicks = F.col("behavior") == CLICK
+    installs = F.col("behavior") == INSTALL
     pairs = match_last_before(_identified(messages), ["user_id"], clicks, installs, look_back)
     # Every delivery of an install earns the same credit, so redeliveries can be dropped last.
     return pairs.select(

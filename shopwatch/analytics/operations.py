@@ -33,7 +33,8 @@ DECLARED_DELAYS = {"login_events": "5 seconds"}
 CANDIDATE_WAITS = ("0 seconds", "5 seconds", "1 minute", "10 minutes", "1 hour", "6 hours")
 
 # The statuses of a delivered file.
-LOADED, REJECTED = "loaded", "rejected"
+LOADED = "loaded"
+REJECTED = "rejected"
 
 
 def hourly_summary(
@@ -45,7 +46,8 @@ def hourly_summary(
         measures = (count.alias(name) for name, count in counts.items())
         return rows.select(bucket_end(ts, HOUR).alias("window_end"), *measures)
 
-    one, paid = F.lit(1), (F.col("status") == PAID).cast("int")
+    one = F.lit(1)
+    paid = (F.col("status") == PAID).cast("int")
     created = with_payment_status(order_times(orders)).where(F.isnotnull("create_ts"))
     return side_by_side(
         ["window_end"],
@@ -67,7 +69,8 @@ def disorder_audit(
     allowed = F.lit(0)
     for name, delay in declared.items():
         allowed = F.when(F.col("feed") == name, micros(delay)).otherwise(allowed)
-    lag, hour = F.col("lag"), bucket_end("ts", HOUR).alias("window_end")
+    lag = F.col("lag")
+    hour = bucket_end("ts", HOUR).alias("window_end")
     return (
         _lags(feeds)
         .groupBy("feed", hour)

@@ -16,11 +16,15 @@ from shopwatch.operators.patterns import match_followed_by
 from shopwatch.operators.windows import window_totals
 
 # The event types that open and settle an order, and the time allowed between them.
-CREATE, PAY = "create", "pay"
+CREATE = "create"
+PAY = "pay"
 PAYMENT_TIMEOUT = "15 minutes"
 
 # The statuses of an order.
-PAID, PAID_LATE, TIMEOUT, PAY_WITHOUT_CREATE = "paid", "paid_late", "timeout", "pay_without_create"
+PAID = "paid"
+PAID_LATE = "paid_late"
+TIMEOUT = "timeout"
+PAY_WITHOUT_CREATE = "pay_without_create"
 
 
 def creates_and_pays(orders: DataFrame) -> DataFrame:
@@ -35,7 +39,8 @@ def order_timeouts(orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT) -> Da
     """
     is_pay = (F.col("event_type") == PAY).alias("is_pay")
     events = creates_and_pays(orders).select("order_id", "ts", is_pay, "arrival_no")
-    pays, order = F.col("is_pay"), ("ts", "is_pay", "arrival_no")
+    pays = F.col("is_pay")
+    order = ("ts", "is_pay", "arrival_no")
     return match_followed_by(events, ["order_id"], ~pays, pays, timeout, order).select(
         "first.arrival_no",
         "first.order_id",
@@ -75,7 +80,9 @@ def deadline_verdicts(times: DataFrame, timeout: Duration = PAYMENT_TIMEOUT) ->
 
     An order that was paid before it was created, or never created, gets none.
     """
-    created, paid, deadline = F.col("create_ts"), F.col("pay_ts"), shifted("create_ts", timeout)
+    created = F.col("create_ts")
+    paid = F.col("pay_ts")
+    deadline = shifted("create_ts", timeout)
     status = F.when(paid <= deadline, PAID).otherwise(TIMEOUT)
     judged = times.where(created <= F.coalesce(paid, created))
     return judged.select("order_id", deadline.alias("deadline_ts"), status.alias("status"))
@@ -87,7 +94,9 @@ def status_changes(times: DataFrame, timeout: Duration = PAYMENT_TIMEOUT) -> Dat
     An alert is superseded by a second step if the missing event still comes. A step depends only
     on events up to its own time, so a stream can publish it as soon as that time has settled.
     """
-    created, paid, deadline = F.col("create_ts"), F.col("pay_ts"), shifted("create_ts", timeout)
+    created = F.col("create_ts")
+    paid = F.col("pay_ts")
+    deadline = shifted("create_ts", timeout)
 
     def step(number: int, status: str, ts: Column) -> Column:
         fields = {"step": F.lit(number), "status": F.lit(status), "status_ts": ts}

@@ -13,8 +13,11 @@ from shopwatch.operators.skew import salted_join
 TOLERANCE = "5 seconds"
 
 # The outcomes of a reconciliation, and the statuses of a payment that waits for its receipt.
-MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
-OPEN, CLEARED = "open", "cleared"
+MATCHED = "matched"
+UNMATCHED_PAY = "unmatched_pay"
+UNMATCHED_RECEIPT = "unmatched_receipt"
+OPEN = "open"
+CLEARED = "cleared"
 
 PAIR_COLUMNS = [
     "pay_arrival_no",
@@ -107,7 +110,8 @@ def with_nearest_counterpart(orders: DataFrame, receipts: DataFrame) -> DataFram
     Both are null if there is none. No pairs are formed, so repeats cost no more than their rows.
     """
     is_receipt, ts = F.col("is_receipt"), F.col("ts")
-    pay_ts, receipt_ts = F.when(~is_receipt, ts), F.when(is_receipt, ts)
+    pay_ts = F.when(~is_receipt, ts)
+    receipt_ts = F.when(is_receipt, ts)
     timeline = _transactions(orders, receipts)
     rows = timeline.add(
         pay_before=Running(F.max, pay_ts),

@@ -20,7 +20,10 @@ from shopwatch.operators.windows import Windows, window_counts, window_totals
 from shopwatch.session import materialize
 
 # The behaviors of a user action.
-VIEW, CART, FAVOUR, BUY = "pv", "cart", "fav", "buy"
+VIEW = "pv"
+CART = "cart"
+FAVOUR = "fav"
+BUY = "buy"
 
 
 def only_views(actions: DataFrame) -> DataFrame:

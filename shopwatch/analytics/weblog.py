@@ -133,7 +133,8 @@ def approx_hot_urls(requests: DataFrame, share: float = 0.01, error: float = 0.0
     if not 0 < 2 * error < share:
         raise ValueError(f"Need 0 < 2 * error < share, got error {error} and share {share}.")
     # A sketch that tracks m items errs by at most 3.5 / m of what it has counted.
-    tracked, listed = math.ceil(4 / error), math.ceil(1 / (share - 2 * error))
+    tracked = math.ceil(4 / error)
+    listed = math.ceil(1 / (share - 2 * error))
     frequent = F.expr(f"approx_top_k(url, {listed}, {max(tracked, listed)})")
     days = requests.groupBy(utc_date("ts").alias("event_date")).agg(
         F.count("*").alias("day_requests"), frequent.alias("frequent")

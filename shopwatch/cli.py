@@ -52,7 +52,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(function: Callable[..., None], command: Callable[..., None]) -> argparse.ArgumentParser:
         description = inspect.getdoc(function).replace("`", "")
-        name, summary = function.__name__.replace("_", "-"), description.splitlines()[0]
+        name = function.__name__.replace("_", "-")
+        summary = description.splitlines()[0]
         subparser = commands.add_parser(name, help=summary, description=description)
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:

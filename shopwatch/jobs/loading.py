@@ -68,12 +68,14 @@ def strict_file_load(run: JobRun, delivery: str) -> None:
     A feed's table names the file of every row, and so itself tells which files are loaded already.
     """
     run.require_batch()
-    lines, file_key = run.read_table(delivery, DELIVERY_SCHEMA), ["feed", "file_name"]
+    lines = run.read_table(delivery, DELIVERY_SCHEMA)
+    file_key = ["feed", "file_name"]
     manifest = materialize(file_manifest(check_delivery(lines)), "manifest")
     by_file = HotKeys(lines, file_key)
 
     def load(feed: Feed) -> None:
-        table, own = run.table(feed.name), F.col("feed") == feed.name
+        table = run.table(feed.name)
+        own = F.col("feed") == feed.name
         files = manifest.where(own & (F.col("status") == LOADED)).select(file_key)
         if table.exists():
             loaded = table.read().select("file_name").distinct()

@@ -33,7 +33,8 @@ def hot_items(
 ) -> None:
     """Write the most viewed items of each sliding window to the table ``rankings``."""
     views = traffic.only_views(run.read(USER_ACTIONS, actions)).select("item_id", "behavior", "ts")
-    rule, printer = partial(items.hot_items, n=n), ranking_printer("item_id", "item")
+    rule = partial(items.hot_items, n=n)
+    printer = ranking_printer("item_id", "item")
     write_sliding(run, "rankings", views, rule, size, slide, wait, printer)
 
 
@@ -126,7 +127,8 @@ def returning_visitors(run: JobRun, actions: str) -> None:
     visits = traffic.daily_visits(run.read(USER_ACTIONS, actions))
     visits = materialize(visits, "visits", "event_date")
     for day in sorted(visits.agg(F.collect_set("event_date")).first()[0]):
-        record, today = _record_before(run, day), visits.where(F.col("event_date") == day)
+        record = _record_before(run, day)
+        today = visits.where(F.col("event_date") == day)
         run.write(f"visitors/{day}", record.with_membership(today, "user_id", "seen_before"))
         newcomers = run.table(f"visitors/{day}").read().where(~F.col("seen_before"))
         run.table(f"record/{day}").replace(record.words_with(newcomers, "user_id"))

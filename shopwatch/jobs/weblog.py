@@ -30,11 +30,13 @@ def hot_urls(
     line by line in arrival order, and not by Spark's watermark, which moves only between
     micro-batches and would make the result depend on where they fall.
     """
-    publish_after, grace = micros(disorder), micros(disorder) + micros(lateness)
+    publish_after = micros(disorder)
+    grace = micros(disorder) + micros(lateness)
     requests = run.read(AccessLog(time_zone), log, numbered=True).select("arrival_no", "url", "ts")
 
     def publish(step: Step) -> None:
-        closing, published = step.period.shifted(-grace), step.period.shifted(-publish_after)
+        closing = step.period.shifted(-grace)
+        published = step.period.shifted(-publish_after)
         clocked = weblog.with_log_clock(step.rows, step.period.since)
         recent = step.with_recent("requests", clocked, micros(size) + grace)
         open_period = Period(closing.since, published.until)

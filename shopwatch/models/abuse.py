@@ -12,7 +12,9 @@ from shopwatch.models.common import fit_classifier, with_probability
 from shopwatch.operators.ordered import Running, with_running
 from shopwatch.operators.totals import side_by_side
 
-TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
+TRAIN = "train"
+TEST = "test"
+UNLABELLED = "unlabelled"
 
 FEATURES = [
     "clicks",

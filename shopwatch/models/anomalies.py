@@ -52,7 +52,8 @@ def client_features(requests: DataFrame) -> DataFrame:
     def share(condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0)) / total
 
-    second, hour_bit = F.col("second"), F.expr("shiftleft(1, INT(second DIV 3600))")
+    second = F.col("second")
+    hour_bit = F.expr("shiftleft(1, INT(second DIV 3600))")
     seconds = requests.groupBy(*_CLIENT_DAY, F.pmod(F.unix_seconds("ts"), 86_400).alias("second"))
     pause = second - F.lag(second).over(Window.partitionBy(_CLIENT_DAY).orderBy(second))
     timing = (
@@ -117,7 +118,8 @@ def _residual(name: str, mean: tuple[float, float]) -> Column:
 
 def _deviations(norms: dict[str, Norm]) -> dict[str, Column]:
     def deviation(name: str, norm: Norm) -> Column:
-        lasting, by_chance = max(norm.variance[0], _SMALLEST_VARIANCE), max(norm.variance[1], 0.0)
+        lasting = max(norm.variance[0], _SMALLEST_VARIANCE)
+        by_chance = max(norm.variance[1], 0.0)
         spread = F.sqrt(lasting + by_chance / F.col("request_count"))
         return F.greatest(BOT_DIRECTIONS[name] * _residual(name, norm.mean) / spread, F.lit(0.0))
 

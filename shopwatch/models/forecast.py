@@ -28,7 +28,8 @@ def forecast(hourly: DataFrame, day: date | None) -> DataFrame:
     categories removes most of their noise. Two baselines come with it: ``day_before_pv`` and
     ``mean_pv``.
     """
-    age, pv = F.datediff(day_literal(day), "event_date"), F.col("pv")
+    age = F.datediff(day_literal(day), "event_date")
+    pv = F.col("pv")
     history = hourly.where(age > 0)
     days, views = history.agg(F.count_distinct("event_date"), F.sum(pv)).first()
     curve = F.lit(_daily_curve(history, days))

@@ -22,7 +22,8 @@ def connected_members(links: DataFrame, member: str, hub: str) -> DataFrame:
     """
     centres = links.groupBy(hub).agg(F.min(member).alias("low"))
     stars = salted_join(links, centres, [hub]).select(F.col(member).alias("high"), "low")
-    edges, moved = materialize(stars.where("high != low"), "components"), True
+    edges = materialize(stars.where("high != low"), "components")
+    moved = True
     while moved:
         edges = materialize(_star_steps(edges), "components")
         moved = edges.agg(F.bool_or("moved")).first()[0]
@@ -54,7 +55,11 @@ def hops_from(sources: DataFrame, links: DataFrame, member: str, hub: str) -> Da
 
     ``hops`` counts the fewest hubs on the way, and ``source`` is the smallest source that near.
     """
-    by_member, by_hub = HotKeys(links, [member]), HotKeys(links, [hub])
+    by_member = HotKeys(links, [member])
+    by_hub = HotKeys(links, [hub])
+    # Most hubs have a single member and lead nowhere, so no pass needs to read them.
+    shared = links.groupBy(hub).count().where(F.col("count") > 1)
+    links = materialize(by_hub.join(links, shared, "left_semi"), "shared-links")
     nearest = F.min("source").alias("source")
     frontier = sources.select(member, F.col(member).alias("source")).distinct()
     levels: list[DataFrame] = []
@@ -103,7 +108,8 @@ def _converged_scores(
 ) -> DataFrame:
     score, dead_end = F.col("score"), F.col("weight_out") == 0
     node_count, stranded = nodes.agg(F.count("*"), F.count_if(dead_end)).first()
-    scores, total = nodes.withColumn("score", F.lit(1.0)), node_count
+    scores = nodes.withColumn("score", F.lit(1.0))
+    total = node_count
     if not node_count:
         return scores
     # A relative change of at most c in one step leaves an error of at most c times this.

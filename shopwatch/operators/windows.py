@@ -56,16 +56,20 @@ class Windows:
         return -(-self.size // self.slide)
 
     def first_ending_after(self, ts: Column | str) -> Column:
+        """The number of the first window that holds `ts`."""
         return floor_div(F.unix_micros(ts) - self.size, self.slide) + 1
 
     def last_starting_by(self, ts: Column | str) -> Column:
+        """The number of the last window that holds `ts`."""
         return time_bucket(ts, self.slide)
 
-    def start(self, number: str = "window") -> Column:
-        return F.timestamp_micros(F.col(number) * self.slide).alias("window_start")
+    def start(self) -> Column:
+        """The ``window_start`` of the window whose number is in the column ``window``."""
+        return F.timestamp_micros(F.col("window") * self.slide).alias("window_start")
 
-    def end(self, number: str = "window") -> Column:
-        return F.timestamp_micros(F.col(number) * self.slide + self.size).alias("window_end")
+    def end(self) -> Column:
+        """The ``window_end`` of the window whose number is in the column ``window``."""
+        return F.timestamp_micros(F.col("window") * self.slide + self.size).alias("window_end")
 
     def ranges(
         self,
@@ -117,7 +121,7 @@ class Windows:
         )
 
 
-def cut_into_blocks(ranges: DataFrame, width: int) -> DataFrame:
+def _cut_into_blocks(ranges: DataFrame, width: int) -> DataFrame:
     """Cut ranges at every multiple of `width`, numbering the pieces in the column ``block``."""
     blocks = F.sequence(floor_div(F.col("first"), width), floor_div(F.col("last"), width))
     start = F.col("block") * width
@@ -134,7 +138,7 @@ def steady_spans(ranges: DataFrame, keys: Sequence[str], weights: Sequence[str])
     at = F.when(F.col("_sign") == 1, F.col("first")).otherwise(F.col("last") + 1)
     steps = [(F.zeroifnull(name) * F.col("_sign")).alias(name) for name in weights]
     changes = (
-        cut_into_blocks(ranges, WINDOWS_PER_BLOCK)
+        _cut_into_blocks(ranges, WINDOWS_PER_BLOCK)
         # A fixed width, because few spans can unfold into very many windows further on.
         .repartition(shuffle_partitions(ranges.sparkSession), *keys, "block")
         .withColumn("_sign", F.explode(F.lit([1, -1])))

@@ -79,7 +79,7 @@ def approx_returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     days = Location(spark, f"{run.output}/visitors").names()
     if not days:
         columns = "event_date date, user_id long, view_count long, seen_before boolean"
-        return spark.createDataFrame([], columns)
+        return spark.createDataFrame([], columns).limit(0)
     return combined(run, (f"visitors/{day}" for day in days))
 
 

@@ -162,7 +162,8 @@ class Table:
                 f"not key {list(key)} and partitions {list(partition_by)}."
             )
         schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-        layout, writer = (schema.jsonValue(), [*key], [*partition_by]), self._batch or (None, None)
+        layout = (schema.jsonValue(), [*key], [*partition_by])
+        writer = self._batch or (None, None)
         self._publish(rows, Version(number, first_live, *layout, *writer))
         return True
 

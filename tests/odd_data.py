@@ -125,7 +125,8 @@ class _Shop:
         }
 
     def login(self, time: int) -> dict:
-        user, kind = self.id(40), self.text("fail", "fail", "fail", "fail", "success")
+        user = self.id(40)
+        kind = self.text("fail", "fail", "fail", "fail", "success")
         host = (user + self.pick([0, 1])) % 250 if "success" in kind else self.pick([1, 2])
         return {
             "user_id": user,
@@ -158,13 +159,16 @@ class _Shop:
     def log_line(self, time: int) -> dict:
         stamp = f"{datetime.fromtimestamp(time - 3, UTC):%d/%m/%Y:%H:%M:%S}"
         stamp = self.pick(_BAD_LOG_TIMES) if self.rarely() else stamp
-        address, url = self.text("192.0.2.1", "192.0.2.2", "2001:db8::1"), self.text(*_URLS)
-        user, extra = self.text("-", "u7"), self.pick(["", " 200"])
+        address = self.text("192.0.2.1", "192.0.2.2", "2001:db8::1")
+        url = self.text(*_URLS)
+        user = self.text("-", "u7")
+        extra = self.pick(["", " 200"])
         line = f"{address} {user} - {stamp} +0800 GET {url}{extra}"
         return {"line": line[: self.random.randrange(len(line))] if self.rarely() else line}
 
     def delivered_line(self, time: int) -> dict:
-        feed, relay = self.pick(list(self.csv_feeds)), self.pick(["clean", "messy", "other messy"])
+        feed = self.pick(list(self.csv_feeds))
+        relay = self.pick(["clean", "messy", "other messy"])
         fields = [str(value) for value in self.csv_feeds[feed][0](time).values()]
         fields[-1] = self.pick(["{}", "{}", "+{}", " 00{}\r", "{},extra"]).format(time)
         line = ",".join(fields)

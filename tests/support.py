@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shopwatch.operators import ordered, skew, windows
+from shopwatch.functions.times import SECOND
+from shopwatch.operators import anchored, ordered, skew, windows
 
 T0 = 1_704_067_200
 """2024-01-01 00:00:00 UTC. Tests state times as seconds after it."""
@@ -90,4 +91,5 @@ def splitting_everything() -> Iterator[None]:
         patch.setattr(skew, "FEWEST_SIGHTINGS", 1)
         patch.setattr(ordered, "SLICE_BITS", 3)
         patch.setattr(windows, "WINDOWS_PER_BLOCK", 32)
+        patch.setattr(anchored, "PIECE_LENGTH", 5 * SECOND)
         yield

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopwatch.analytics.weblog import url_view_counts
 from shopwatch.jobs import (
     corrections,
     loading,
@@ -20,7 +21,10 @@ from shopwatch.jobs import (
     weblog,
 )
 from shopwatch.plans.shop import Shop
+from shopwatch.sources.feeds import ACCESS_LOG
+from shopwatch.sources.readers import read_feed
 from shopwatch.streaming.runs import JobRun
+from shopwatch.streaming.watermarks import watermarked
 from tests.support import T0, assert_same_rows, rows_of, run_together, selected
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
@@ -135,6 +139,18 @@ def test_a_late_request_replaces_the_ranking_of_its_window_only(spark, tmp_path,
     assert capsys.readouterr().out == "urls rankings> 2024-01-01 00:00:10\nNo1: url=/a views=1\n"
 
 
+def test_url_counts_of_a_plain_stream_take_late_rows_within_the_wait(spark, tmp_path):
+    job = TextJob(spark, tmp_path, job=None)
+    requests = read_feed(spark, ACCESS_LOG, str(job.inbox), input_format="text", streaming=True)
+    counts = url_view_counts(watermarked(requests, "61 seconds"), "10 seconds", "5 seconds")
+    writer = counts.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    for lines in ([request("/a", 0), request("/b", 60)], [request("/a", 5), request("/b", 80)]):
+        job.deliver(*lines)
+        writer.trigger(availableNow=True).start(str(tmp_path / "out")).awaitTermination()
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(written) == [("/a", 5, 1), ("/a", 10, 2), ("/a", 15, 1)]
+
+
 def test_a_verdict_waits_for_its_deadline(spark, tmp_path):
     job = TextJob(spark, tmp_path, orders.order_deadline_verdicts, wait="0 seconds")
     run = job.run(order(1, "create", 0), order(1, "pay", 5), order(2, "create", 900))
@@ -237,9 +253,8 @@ def test_a_strict_load_takes_all_rows_of_good_files_and_no_others(spark, tmp_pat
     manifest = run.table("manifest").read().where("feed = 'ad_clicks'")
     assert rows_of(manifest.select("status").distinct()) == [("loaded",), ("rejected",)]
     loaded = run.table("ad_clicks").read().groupBy("file_name").count()
-    assert rows_of(loaded) == rows_of(
-        manifest.where("status = 'loaded'"), "file_name", "line_count"
-    )
+    accepted = manifest.where("status = 'loaded'")
+    assert rows_of(loaded) == rows_of(accepted, "file_name", "line_count")
 
 
 def test_only_the_chosen_detectors_run_and_a_rerun_doubles_nothing(spark, tmp_path, capsys):

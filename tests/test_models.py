@@ -76,7 +76,9 @@ def auc(scored):
 
 
 def viewing(shop):
-    earlier, later, views = defaultdict(set), defaultdict(set), Counter()
+    earlier = defaultdict(set)
+    later = defaultdict(set)
+    views = Counter()
     for user, item, held_out in exact(
         shop, f"SELECT user_id, item_id, t // 86400 = {LAST_DAY} FROM views"
     ):
@@ -101,7 +103,8 @@ def checked_lists(run, earlier, views):
 def test_recommendations_beat_the_most_viewed_items(shop, runs, blind_runs):
     run = runs["item_recommendations"]
     earlier, later, views = viewing(shop)
-    offered, users = checked_lists(run, earlier, views), earlier.keys() & later.keys()
+    offered = checked_lists(run, earlier, views)
+    users = earlier.keys() & later.keys()
     popular = sorted(views, key=lambda item: (-views[item], item))
     baseline = {
         user: [item for item in popular if item not in earlier[user]][:10] for user in users
@@ -203,17 +206,15 @@ def test_segments_are_stable_and_hold_their_nearest_users(shop, runs):
     counts = ", ".join(
         f"count(*) FILTER (behavior = '{kind}')" for kind in ("pv", "cart", "fav", "buy")
     )
-    assert [row[:5] for row in users] == sorted(
-        exact(shop, f"SELECT user_id, {counts} FROM actions GROUP BY 1")
-    )
-    points, segments = np.log1p([row[1:5] for row in users]), np.array([row[5] for row in users])
+    profiles = exact(shop, f"SELECT user_id, {counts} FROM actions GROUP BY 1")
+    assert [row[:5] for row in users] == sorted(profiles)
+    points = np.log1p([row[1:5] for row in users])
+    segments = np.array([row[5] for row in users])
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
-    assert (
-        np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1) == segments
-    ).mean() >= 0.95
-    assert np.array(stored(run, "centres")) == pytest.approx(
-        np.c_[range(5), np.bincount(segments), centres]
-    )
+    nearest = np.linalg.norm(points[:, None] - centres, axis=2).argmin(axis=1)
+    assert (nearest == segments).mean() >= 0.95
+    described = np.c_[range(5), np.bincount(segments), centres]
+    assert np.array(stored(run, "centres")) == pytest.approx(described)
     assert stored(shop.batch(learning.user_segments, "user_actions"), "users") == users
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwatch.functions.times import SECOND, Period
+from shopwatch.operators.anchored import anchored_windows
 from shopwatch.operators.bloom import BloomFilter
 from shopwatch.operators.graphs import connected_members, hops_from, page_rank
 from shopwatch.operators.joins import full_key_join, interval_join
@@ -59,7 +60,8 @@ def test_a_period_keeps_the_windows_that_it_completes(spark):
 
 @pytest.mark.parametrize(("size", "slide"), SHAPES)
 def test_distinct_members_per_window(spark, size, slide):
-    rows, windows = random_rows(2), Windows(size * SECOND, slide * SECOND)
+    rows = random_rows(2)
+    windows = Windows(size * SECOND, slide * SECOND)
     seen = {
         (end, key, member) for key, member, time in rows for end in window_ends(time, size, slide)
     }
@@ -74,7 +76,8 @@ def test_distinct_members_per_window(spark, size, slide):
 @pytest.mark.parametrize(("size", "slide"), SHAPES)
 @pytest.mark.parametrize("popularity", ["flat", "all tied", "steep"])
 def test_top_totals(spark, size, slide, popularity):
-    pick, windows = random.Random(3), Windows(size * SECOND, slide * SECOND)
+    pick = random.Random(3)
+    windows = Windows(size * SECOND, slide * SECOND)
     draw = {
         "flat": lambda: pick.randrange(25),
         "all tied": lambda: pick.randrange(10**9),
@@ -95,6 +98,20 @@ def test_top_totals(spark, size, slide, popularity):
     assert rows_of(result) == sorted(expected)
 
 
+@pytest.mark.parametrize("length", [0, 2, 7, 40])
+def test_anchored_windows(spark, either_plan, length):
+    rows = [row for row in random_rows(10, count=900) if row[0] is not None]
+    expected = []
+    for key, time, n in sorted((key, time, n) for key, n, time in rows):
+        if not expected or key != expected[-1][0] or time > expected[-1][1] + length:
+            expected.append([key, time, time, 0])
+        expected[-1][2] = time
+        expected[-1][3] += n < 10
+    typed = events(spark, "key string, n long", rows)
+    result = anchored_windows(typed, ["key"], length * SECOND, {"small": F.col("n") < 10})
+    assert rows_of(result) == list(map(tuple, expected))
+
+
 @pytest.mark.parametrize("n", [2, 1500])
 def test_top_n_below_and_above_the_map_side_limit(spark, n):
     rows = spark.range(4000).withColumn("group", F.col("id") >= 3990)
@@ -107,13 +124,15 @@ def test_top_n_below_and_above_the_map_side_limit(spark, n):
 @pytest.mark.parametrize("keys", [["key"], []])
 @pytest.mark.parametrize("span", [1, 700])
 def test_timeline_looks_both_ways(spark, either_plan, keys, span):
-    rows, sequences = random_rows(4, span=span), defaultdict(list)
+    rows = random_rows(4, span=span)
+    sequences = defaultdict(list)
     for arrival_no, (key, n, time) in enumerate(rows):
         sequences[key if keys else None].append((time, arrival_no, n))
     expected = []
     for sequence in map(sorted, sequences.values()):
         for at, (_, arrival_no, _) in enumerate(sequence):
-            before, zeros = sequence[:at], [row[1] for row in sequence[at + 1 :] if row[2] == 0]
+            before = sequence[:at]
+            zeros = [row[1] for row in sequence[at + 1 :] if row[2] == 0]
             total, previous = (sum(row[2] for row in before), before[-1][1]) if at else (None, None)
             expected.append((arrival_no, total, previous, zeros[0] if zeros else None))
     timeline = Timeline.of(events(spark, "key string, n long", rows), keys)
@@ -122,9 +141,8 @@ def test_timeline_looks_both_ways(spark, either_plan, keys, span):
         previous=timeline.previous(),
         zero=timeline.following(where=F.col("n") == 0),
     ).rows
-    assert rows_of(
-        result, "arrival_no", "total", "previous.arrival_no", "zero.arrival_no"
-    ) == sorted(expected)
+    columns = ["arrival_no", "total", "previous.arrival_no", "zero.arrival_no"]
+    assert rows_of(result, *columns) == sorted(expected)
 
 
 def test_latest_arrived_spans_the_whole_range_of_arrival_numbers(spark):
@@ -141,9 +159,8 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark):
     rows = spark.range(300_000).withColumn("key", key)
     hot = HotKeys(rows, ["key"])
     assert rows.where(hot.is_hot).count() == 100_000
-    assert hot.scattered(rows).groupBy(hot.join_keys).count().agg(F.max("count")).first()[
-        0
-    ] < 14_000
+    groups = hot.scattered(rows).groupBy(hot.join_keys).count()
+    assert groups.agg(F.max("count")).first()[0] < 14_000
     assert not HotKeys(rows, ["id"])
 
 
@@ -153,13 +170,13 @@ def test_salted_join_equals_the_plain_join(spark, either_plan, how):
     other = frame(
         spark, "key string, m long", [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("z", 5)]
     )
-    assert rows_of(salted_join(rows, other, ["key"], how)) == rows_of(
-        rows.join(other, ["key"], how)
-    )
+    expected = rows_of(rows.join(other, ["key"], how))
+    assert rows_of(salted_join(rows, other, ["key"], how)) == expected
 
 
 def two_sides(spark, bounds):
-    left, right = random_rows(6, 150) + [("left only", 0, 0)] * 30, random_rows(7, 150)
+    left = random_rows(6, 150) + [("left only", 0, 0)] * 30
+    right = random_rows(7, 150)
     right += [(f"rare {n}", 0, n) for n in range(40)] + [("right only", 0, 0)] * 30
     left += [(f"rare {n}", 0, n) for n in range(20, 60)]
     pairs = [
@@ -205,11 +222,8 @@ def test_hops_prefer_the_nearest_and_then_the_smallest_source(spark, either_plan
     links = [(member, at + side) for at, member in enumerate(chain) for side in (0, 1)] + [(30, 99)]
     sources = frame(spark, "member long", [(9,), (5,), (5,), (1,)])
     result = hops_from(sources, frame(spark, "member long, hub long", links), "member", "hub")
-    hops = {member: rest for member, *rest in rows_of(result, "member", "hops", "source")}
-    assert [hops.pop(member) for member in chain] == [
-        [0, 9], [1, 9], [2, 5], [1, 5], [0, 5], [1, 5], [2, 5], [3, 5]
-    ]
-    assert hops == {1: [0, 1]}
+    along_the_chain = zip(chain, [0, 1, 2, 1, 0, 1, 2, 3], [9, 9, 5, 5, 5, 5, 5, 5], strict=True)
+    assert rows_of(result, "member", "hops", "source") == sorted([(1, 0, 1), *along_the_chain])
 
 
 def test_page_rank_solves_the_linear_system(spark, either_plan):

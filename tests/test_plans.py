@@ -44,7 +44,8 @@ def test_hot_items_copies_no_event_and_ranks_before_it_shuffles(spark, odd_shop)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, odd_shop, capsys):
-    path, period = str(odd_shop / "user_actions.parquet"), Period(100 * SECOND, 200 * SECOND)
+    path = str(odd_shop / "user_actions.parquet")
+    period = Period(100 * SECOND, 200 * SECOND)
     events = read_feed(spark, USER_ACTIONS, path, on_error="skip", period=period)
     events.select("user_id").explain("formatted")
     scan = dict(re.findall("(PushedFilters|ReadSchema): (.*)", capsys.readouterr().out))

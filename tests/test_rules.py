@@ -141,7 +141,7 @@ def test_bursts(spark, rows, bursts):
     assert rows_of(logins.failure_bursts(attempts(spark, *rows))) == bursts
 
 
-def test_bursts_of_an_unbroken_streak_span_arrow_batches(spark):
+def test_bursts_keep_their_rhythm_through_hours_of_unbroken_failures(spark):
     bursts = logins.failure_bursts(attempts(spark, *failures(*range(30_000))))
     assert rows_of(bursts) == [(1, start, start + 2, 3) for start in range(0, 30_000, 3)]
 
