@@ -51,7 +51,7 @@ def hot_items(
     windows = Windows(size, slide, period)
     views = only_views(actions)
     ranges = windows.ranges(views, ["item_id"], {"view_count": events_per_row(weight)})
-    ranking = top_totals(ranges, "item_id", "view_count", n)
+    ranking = top_totals(ranges, windows, "item_id", "view_count", n)
     return ranking.select(windows.end(), "rank", "item_id", "view_count")
 
 

@@ -58,7 +58,7 @@ def hot_urls(
     windows = Windows(size, slide, period)
     still_open = None if grace is None else _first_open(windows, grace)
     ranges = windows.ranges(requests, ["url"], {"view_count": F.lit(1)}, not_before=still_open)
-    ranking = top_totals(ranges, "url", "view_count", n)
+    ranking = top_totals(ranges, windows, "url", "view_count", n)
     return ranking.select(windows.end(), "rank", "url", "view_count")
 
 

@@ -10,7 +10,7 @@ from shopwatch.operators.skew import HotKeys, salted_join
 from shopwatch.operators.totals import side_by_side
 from shopwatch.session import materialize, shuffle_partitions
 
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 4
 """PageRank steps between two checks for convergence."""
 
 
@@ -88,9 +88,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     outgoing = hot.join(edges.where(weight > 0), nodes.withColumnRenamed("node", "source"))
     shares = outgoing.select("source", "target", (weight / F.col("weight_out")).alias("share"))
     # A loop that carries nothing keeps a node in the scores when no edge leads to it.
-    shares = hot.scattered(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))), "shares")
     # Cached in the layout of the join, the edges stay in place while only scores are shuffled.
-    shares = shares.repartition(shuffle_partitions(edges.sparkSession), *hot.join_keys).persist()
+    partitions = shuffle_partitions(edges.sparkSession)
+    shares = hot.scattered(shares).repartition(partitions, *hot.join_keys).persist()
     try:
         return _converged_scores(nodes, shares, hot, damping, tolerance)
     finally:

@@ -22,12 +22,16 @@ from shopwatch.functions.times import (
     time_bucket,
 )
 from shopwatch.operators.ranking import top_n
-from shopwatch.session import shuffle_partitions
+from shopwatch.session import estimated_bytes, shuffle_partitions
 
 WINDOWS_PER_BLOCK = 2048
-"""Running sums restart after this many windows, which bounds every sorted group."""
+"""Running sums restart after this power of two of windows, which bounds every sorted group."""
 
+# Up to this many windows per event, copying the event is cheaper than running sums.
 _FEW_WINDOWS = 4
+# From this many windows per event and this much input, it pays to drop hopeless keys early.
+_MANY_WINDOWS = 256
+LARGE_INPUT_BYTES = 4 * 2**20
 
 
 class Windows:
@@ -121,15 +125,21 @@ class Windows:
         )
 
 
-def _cut_into_blocks(ranges: DataFrame, width: int) -> DataFrame:
-    """Cut ranges at every multiple of `width`, numbering the pieces in the column ``block``."""
-    blocks = F.sequence(floor_div(F.col("first"), width), floor_div(F.col("last"), width))
-    start = F.col("block") * width
-    return ranges.withColumn("block", F.explode(blocks)).withColumns(
+def _cut(ranges: DataFrame, width: int, name: str) -> DataFrame:
+    """Cut ranges at every multiple of `width`, numbering the pieces in the column `name`."""
+    numbers = F.sequence(floor_div(F.col("first"), width), floor_div(F.col("last"), width))
+    start = F.col(name) * width
+    return ranges.withColumn(name, F.explode(numbers)).withColumns(
         {"first": F.greatest("first", start), "last": F.least("last", start + (width - 1))}
     )
 
 
+def _spread_by_block(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A fixed number of partitions, because few ranges can unfold into very many windows.
+    partitions = shuffle_partitions(ranges.sparkSession)
+    return _cut(ranges, WINDOWS_PER_BLOCK, "block").repartition(partitions, *keys, "block")
+
+
 def steady_spans(ranges: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Turn overlapping ranges into disjoint ones that carry each key's total `weights`.
 
@@ -138,9 +148,7 @@ def steady_spans(ranges: DataFrame, keys: Sequence[str], weights: Sequence[str])
     at = F.when(F.col("_sign") == 1, F.col("first")).otherwise(F.col("last") + 1)
     steps = [(F.zeroifnull(name) * F.col("_sign")).alias(name) for name in weights]
     changes = (
-        _cut_into_blocks(ranges, WINDOWS_PER_BLOCK)
-        # A fixed width, because few spans can unfold into very many windows further on.
-        .repartition(shuffle_partitions(ranges.sparkSession), *keys, "block")
+        _spread_by_block(ranges, keys)
         .withColumn("_sign", F.explode(F.lit([1, -1])))
         .select(*keys, "block", at.alias("first"), *steps)
     )
@@ -165,19 +173,60 @@ def window_totals(ranges: DataFrame, keys: Sequence[str], weights: Sequence[str]
     return each_window(steady_spans(ranges, keys, weights))
 
 
-def top_totals(ranges: DataFrame, key: str, weight: str, n: int) -> DataFrame:
-    """The `n` keys with the highest total `weight` per ``window`` number, with their ``rank``.
+def top_totals(ranges: DataFrame, windows: Windows, key: str, weight: str, n: int) -> DataFrame:
+    """The `n` non-null keys with the highest total `weight` per ``window``, with their ``rank``.
 
     Listing every key in every window only to keep a few would dwarf the input. Instead each span
     is tiled with aligned runs of 1, 2, 4, ... windows. A key that `n` others beat throughout a tile
     ranks in none of its windows, so only each tile's winners are unfolded. That leaves at most
     `n` rows per window and tile size, however many keys there are and however they tie.
     """
+    ranges = ranges.where(F.isnotnull(key))
+    if _tail_is_costly(ranges, windows):
+        ranges = _without_long_tail(ranges, windows, key, weight, n)
     best_first = [F.desc(weight), key]
     winners = top_n(_tiles(steady_spans(ranges, [key], [weight])), ["first", "last"], best_first, n)
     return top_n(each_window(winners.drop("rank")), ["window"], best_first, n)
 
 
+def _tail_is_costly(ranges: DataFrame, windows: Windows) -> bool:
+    """Whether `_without_long_tail` repays its stages. A stream's short steps fill no block."""
+    if windows.per_event < _MANY_WINDOWS or windows.period.until is not None:
+        return False
+    return estimated_bytes(ranges) >= LARGE_INPUT_BYTES
+
+
+def _without_long_tail(
+    ranges: DataFrame, windows: Windows, key: str, weight: str, n: int
+) -> DataFrame:
+    """Drop a key from each block in which it provably cannot rank, which spares tiling it.
+
+    No window gives a key more than all of its weight in the block. And every window of a stretch
+    gives it at least the weight of the ranges that cover that whole stretch.
+    """
+    # The longest power of two within half a window, so that every range covers a stretch.
+    width = min(WINDOWS_PER_BLOCK, 1 << (windows.per_event.bit_length() - 2))
+    slot = [key, "block"]
+    pieces = _spread_by_block(ranges, [key])
+    floors = (
+        _cut(pieces, width, "stretch")
+        .where(F.col("last") - F.col("first") == width - 1)
+        .groupBy(*slot, "stretch")
+        .agg(F.sum(weight).alias("floor"))
+        .groupBy(slot)
+        .agg(F.min("floor").alias("floor"), F.count("*").alias("stretches"))
+        .where(F.col("stretches") == WINDOWS_PER_BLOCK // width)
+    )
+    bars = top_n(floors, ["block"], [F.desc("floor")], n).where(F.col("rank") == n)
+    contenders = (
+        pieces.groupBy(slot)
+        .agg(F.sum(weight).alias("ceiling"))
+        .join(bars.select("block", "floor"), "block", "left")
+        .where(F.col("ceiling") >= F.zeroifnull("floor"))
+    )
+    return pieces.join(contenders, slot, "left_semi").drop("block")
+
+
 def _tiles(spans: DataFrame) -> DataFrame:
     """Cover each span with the fewest runs whose length is a power of two that divides their start.
 

@@ -75,7 +75,10 @@ def test_distinct_members_per_window(spark, size, slide):
 
 @pytest.mark.parametrize(("size", "slide"), SHAPES)
 @pytest.mark.parametrize("popularity", ["flat", "all tied", "steep"])
-def test_top_totals(spark, size, slide, popularity):
+def test_top_totals(spark, monkeypatch, size, slide, popularity):
+    # Short blocks, so that some have leaders throughout and lose their long tail, and others not.
+    monkeypatch.setattr("shopwatch.operators.windows.WINDOWS_PER_BLOCK", 256)
+    monkeypatch.setattr("shopwatch.operators.windows.LARGE_INPUT_BYTES", 0)
     pick = random.Random(3)
     windows = Windows(size * SECOND, slide * SECOND)
     draw = {
@@ -94,10 +97,17 @@ def test_top_totals(spark, size, slide, popularity):
         for rank, (n, key) in enumerate(sorted((n, key) for key, n in keys.items())[:3], start=1)
     ]
     ranges = windows.ranges(events(spark, "key long", rows), ["key"], {"n": F.lit(1)})
-    result = top_totals(ranges, "key", "n", 3).select(windows.end(), "rank", "key", "n")
+    result = top_totals(ranges, windows, "key", "n", 3).select(windows.end(), "rank", "key", "n")
     assert rows_of(result) == sorted(expected)
 
 
+def test_dropping_the_tail_keeps_a_key_that_wins_by_the_tie_break_alone(spark, either_plan):
+    rows = [("leader", 0, 4095, 5), ("equal", 10, 12, 5), ("beaten", 10, 700, 4)]
+    ranges = frame(spark, "key string, first long, last long, n long", rows)
+    winners = top_totals(ranges, Windows("1 hour", "5 seconds"), "key", "n", 1)
+    assert rows_of(winners.groupBy("key").count()) == [("equal", 3), ("leader", 4093)]
+
+
 @pytest.mark.parametrize("length", [0, 2, 7, 40])
 def test_anchored_windows(spark, either_plan, length):
     rows = [row for row in random_rows(10, count=900) if row[0] is not None]
