@@ -88,5 +88,5 @@ def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]
     return F.aggregate(
         items,
         F.array(start),
-        lambda states, item: F.array_append(states, step(F.element_at(states, -1), item)),
+        lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item))),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopwatch.analytics import reach, weblog
 from shopwatch.jobs.traffic import returning_visitors
 from shopwatch.plans.catalog import QUERIES
-from shopwatch.plans.cross_checks import over_feeds
+from shopwatch.plans.plain_sql import over_feeds
 from shopwatch.streaming.runs import JobRun
 from tests.support import T0, database, in_order, rows_of, run_together
 

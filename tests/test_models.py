@@ -11,7 +11,7 @@ import pytest
 
 from shopwatch.jobs import learning
 from shopwatch.plans.catalog import QUERIES
-from shopwatch.plans.cross_checks import over_feeds
+from shopwatch.plans.plain_sql import over_feeds
 from shopwatch.plans.shop import Shop
 from shopwatch.streaming.runs import JobRun
 from tests.support import T0, database, rows_of, run_together, selected

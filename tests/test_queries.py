@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopwatch.plans import cross_checks
+from shopwatch.plans import plain_sql
 from shopwatch.plans.catalog import QUERIES
 from shopwatch.session import SHUFFLE_PARTITIONS, overridden
 from tests import odd_data
@@ -16,7 +16,7 @@ def results(request, spark, data_dir):
 
 
 def expected(name, data_dir):
-    return database(data_dir).sql(cross_checks.sql_for(name)).to_arrow_table()
+    return database(data_dir).sql(plain_sql.sql_for(name)).to_arrow_table()
 
 
 @pytest.fixture(scope="module")
@@ -39,12 +39,12 @@ def empty_results(request, spark, tmp_path_factory):
         return results(request, spark, folder)
 
 
-@pytest.mark.parametrize("name", cross_checks.names())
+@pytest.mark.parametrize("name", plain_sql.names())
 def test_query_matches_its_sql(name, shop_results, data_root):
     assert_same_rows(shop_results[name].result(), expected(name, data_root / "sf0.001"))
 
 
-@pytest.mark.parametrize("name", cross_checks.names())
+@pytest.mark.parametrize("name", plain_sql.names())
 def test_query_matches_its_sql_on_odd_rows_with_hot_keys(name, odd_results, odd_shop):
     wanted = expected(name, odd_shop)
     assert wanted.num_rows > 0
