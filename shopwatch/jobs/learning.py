@@ -1,12 +1,15 @@
 """Jobs that train models and score with them.
 
-The input's last day is held out where a model predicts a day. Held-out results go to the table
-``quality``, and a saved ``model`` lets a later run score with `train` turned off.
+A model that predicts a `day` learns from earlier days only. By default that is the input's last
+day, so that the table ``quality`` shows held-out results; name the day after to look ahead. A saved
+``model`` lets a later run score with `train` turned off.
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.files import Location, add_edition, latest_edition
@@ -20,26 +23,32 @@ from shopwatch.sources.readers import read_reviews
 from shopwatch.streaming.runs import JobRun
 
 
-def item_recommendations(run: JobRun, actions: str, *, n: int = 10, train: bool = True) -> None:
+def item_recommendations(
+    run: JobRun, actions: str, *, n: int = 10, day: str | None = None, train: bool = True
+) -> None:
     """Write each user's `n` best new items to the table ``recommendations``."""
     run.require_batch()
     dated = run.read(USER_ACTIONS, actions).withColumn("event_date", utc_date("ts"))
-    held_out = F.col("event_date") == day_literal(last_day(dated))
+    target = day_literal(_target_day(day, dated))
+    earlier = dated.where(F.col("event_date") < target)
+    held_out = dated.where(F.col("event_date") == target)
     if train:
-        add_edition(_models(run), recommendations.train(dated.where(~held_out)).save)
+        add_edition(_models(run), recommendations.train(earlier).save)
     model = Recommender.load(run.spark, str(_saved_model(run)))
     run.write("recommendations", recommendations.recommend(model, n))
     lists = run.table("recommendations").read()
-    run.write("quality", recommendations.hit_counts(model, lists, dated.where(held_out), n))
+    run.write("quality", recommendations.hit_counts(model, lists, held_out, n))
 
 
-def purchase_propensity(run: JobRun, actions: str, *, train: bool = True) -> None:
-    """Write how likely each known user is to buy on the last day to the table ``scores``."""
+def purchase_propensity(
+    run: JobRun, actions: str, *, day: str | None = None, train: bool = True
+) -> None:
+    """Write how likely each known user is to buy on `day` to the table ``scores``."""
     run.require_batch()
     activity = materialize(propensity.daily_activity(run.read(USER_ACTIONS, actions)), "activity")
-    day = last_day(activity)
-    model = _classifier(run, train, lambda: propensity.train(activity, before=day))
-    run.write("scores", propensity.predict(model, activity, day))
+    target = _target_day(day, activity)
+    model = _classifier(run, train, lambda: propensity.train(activity, before=target))
+    run.write("scores", propensity.predict(model, activity, target))
     scores = run.table("scores").read()
     run.write("quality", classifier_quality(scores, "probability", F.col("bought")))
 
@@ -62,11 +71,11 @@ def abusive_account_scores(
     run.write("quality", classifier_quality(held_out, "score", F.col("label") == 1))
 
 
-def page_view_forecast(run: JobRun, actions: str) -> None:
-    """Write the last day's forecast hourly views per category to the table ``forecast``."""
+def page_view_forecast(run: JobRun, actions: str, *, day: str | None = None) -> None:
+    """Write each category's expected hourly views on `day` to the table ``forecast``."""
     run.require_batch()
     hourly = materialize(forecast.hourly_views(run.read(USER_ACTIONS, actions)), "hourly")
-    forecasts = forecast.forecast(hourly, last_day(hourly))
+    forecasts = forecast.forecast(hourly, _target_day(day, hourly))
     run.write("forecast", forecasts.select(forecast.COLUMNS))
     run.write("quality", forecast.forecast_quality(forecasts))
 
@@ -86,6 +95,10 @@ def client_anomaly_scores(run: JobRun, log: str, *, time_zone: str = "UTC") -> N
     run.write("scores", anomalies.anomaly_scores(clients, anomalies.learn_norms(clients)))
 
 
+def _target_day(day: str | None, dated: DataFrame) -> date | None:
+    return last_day(dated) if day is None else date.fromisoformat(day)
+
+
 def _classifier(
     run: JobRun, train: bool, fit: Callable[[], LogisticRegressionModel]
 ) -> LogisticRegressionModel:

@@ -176,6 +176,15 @@ def test_the_forecast_beats_both_baselines(shop, runs, blind_runs):
     assert [row[:3] for row in blind] == [row[:3] for row in forecast]
 
 
+def test_a_day_after_the_data_is_forecast_without_its_flash_sale(spark, tmp_path):
+    hours = [hour for hour in range(72) for _ in range(500 if hour == 36 else 4)]
+    (tmp_path / "views.csv").write_text("".join(f"1,1,9,pv,{T0 + 3600 * h}\n" for h in hours))
+    run = JobRun(spark, str(tmp_path / "out"), input_format="text")
+    learning.page_view_forecast(run, str(tmp_path / "views.csv"), day="2024-01-04")
+    expected = [(9, 3600 * end, pytest.approx(4), 0) for end in range(73, 97)]
+    assert stored(run, "forecast") == expected
+
+
 def test_abuse_scores_separate_held_out_accounts_without_their_labels(shop, runs, tmp_path):
     run = runs["abusive_account_scores"]
     select = """SELECT max(epoch_s), user_id, last(abusive ORDER BY epoch_s, abusive)
