@@ -30,6 +30,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self._text}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same to libraries that don't read Hadoop's settings."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -14,20 +14,30 @@ STEPS_PER_PASS = 4
 """PageRank steps between two checks for convergence."""
 
 
-def connected_members(links: DataFrame, member: str, hub: str) -> DataFrame:
-    """Give each `member` the smallest member, ``component``, that shared hubs connect it with.
+def smallest_reachable(pairs: DataFrame) -> DataFrame:
+    """For edges in two columns, each node ``high`` that reaches a smaller, and the least, ``low``.
 
-    A hub becomes a star around its smallest member, never all pairs. Alternating large-star and
-    small-star steps (Kiveris et al., 2014) then need about the logarithm of the longest chain.
+    Alternating large-star and small-star steps (Kiveris et al., 2014) need about the logarithm of
+    the longest chain. Loops and edges with a null end are ignored.
     """
-    centres = links.groupBy(hub).agg(F.min(member).alias("low"))
-    stars = salted_join(links, centres, [hub]).select(F.col(member).alias("high"), "low")
-    edges = materialize(stars.where("high != low"), "components")
+    ends = pairs.toDF("one", "other").where("one != other")
+    edges = ends.select(F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low"))
+    edges = materialize(edges, "components")
     moved = True
     while moved:
         edges = materialize(_star_steps(edges), "components")
         moved = edges.agg(F.bool_or("moved")).first()[0]
-    roots = edges.select(F.col("high").alias(member), "low")
+    return edges.drop("moved")
+
+
+def connected_members(links: DataFrame, member: str, hub: str) -> DataFrame:
+    """Give each `member` the smallest member, ``component``, that shared hubs connect it with.
+
+    A hub becomes a star around its smallest member, never all pairs.
+    """
+    centres = links.groupBy(hub).agg(F.min(member).alias("low"))
+    stars = salted_join(links, centres, [hub]).select(member, "low")
+    roots = smallest_reachable(stars).toDF(member, "low")
     members = links.select(member).distinct().join(roots, member, "left")
     return members.select(member, F.coalesce("low", member).alias("component"))
 
