@@ -12,7 +12,8 @@ Nothing is compressed, so a memory-mapped shard gives any sequence without a cop
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, count, islice
+from itertools import chain, groupby
+from operator import itemgetter
 from pathlib import Path
 from uuid import uuid4
 
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwatch.files import Location
+from shopwatch.llm.arrays import runs
 from shopwatch.llm.encoding import Encoder
 from shopwatch.llm.frames import Batches, batch_portions, parts_for, text_bytes, tuples_of
 from shopwatch.session import shuffle_partitions
@@ -32,6 +34,9 @@ _TOKENS_PER_BATCH = 1 << 20
 _TEXT_AT_ONCE = 16 << 20
 _MANIFEST = "shard string, n_sequences long, n_tokens long, n_documents long"
 
+_Documents = tuple[pa.Array, np.ndarray, np.ndarray]
+"""The ids of some documents, all their tokens, and where each document's tokens end."""
+
 
 def write_token_files(
     docs: DataFrame,
@@ -45,9 +50,9 @@ def write_token_files(
     """Encode each text, append `end_id`, and write the ids to the new `folder` by ``doc_id``.
 
     `tokenizer_file` is a JSON file of the ``tokenizers`` library. No special tokens are added;
-    their strings inside a text become their ids, unless `special_strings_as_text`. A shard holds
-    about `shard_tokens` ids at most. Executors must reach `folder` through PyArrow. A shard appears
-    under its name only when complete, so a retried task does no harm.
+    their strings inside a text become their ids, unless `special_strings_as_text`. A shard ends with
+    the document that takes it to `shard_tokens` ids. Executors must reach `folder` through PyArrow.
+    A shard appears under its name only when complete, so a retried task does no harm.
 
     A null or empty text is just `end_id`. Every row is written: equal ids in the order of their
     texts, and null ids last. Other columns are ignored. An empty table gives an empty manifest.
@@ -61,8 +66,7 @@ def write_token_files(
     target.make_folder()
     address = target.uri()
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    batch_rows = max(1, min(_TOKENS_PER_BATCH, shard_tokens) // sequence_length)
-    shard_batches = max(1, shard_tokens // (batch_rows * sequence_length))
+    batch_rows = max(1, _TOKENS_PER_BATCH // sequence_length)
 
     def write(batches: Batches) -> Batches:
         portions = batch_portions(batches, _TEXT_AT_ONCE)
@@ -70,10 +74,10 @@ def write_token_files(
             return
         encoder = Encoder(definition.value, end_id, special_strings_as_text)
         encoded = ((p["doc_id"], *encoder.encode(p["text"])) for p in chain([first], portions))
-        sequences = _sequences(encoded, sequence_length, batch_rows)
-        for number, head in zip(count(), sequences):
-            name = f"tokens-{TaskContext.get().partitionId():07d}-{number:05d}.arrow"
-            yield _write_shard(address, name, head, islice(sequences, shard_batches - 1))
+        for number, parts in groupby(_by_shard(encoded, shard_tokens), itemgetter(0)):
+            sequences = _sequences((part for _, part in parts), sequence_length, batch_rows)
+            name = f"tokens-{TaskContext.get().partitionId():07d}-{number:07d}.arrow"
+            yield _write_shard(address, name, next(sequences), sequences)
 
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     # The start of the text lets the range of a much repeated id be split as well.
@@ -122,10 +126,22 @@ class TokenShard:
         return map(self._file.get_batch, range(self._file.num_record_batches))
 
 
+def _by_shard(encoded: Iterable[_Documents], shard_tokens: int) -> Iterator[tuple[int, _Documents]]:
+    """Number the shard in which each document starts. It ends there too, however long it is."""
+    written = 0
+    for doc_ids, tokens, ends in encoded:
+        starts = np.append(0, ends[:-1])
+        numbers = (written + starts) // shard_tokens
+        for first, count in zip(*runs(numbers)):
+            own, start = slice(first, first + count), starts[first]
+            yield numbers[first], (doc_ids[own], tokens[start : ends[own][-1]], ends[own] - start)
+        written += len(tokens)
+
+
 def _sequences(
-    encoded: Iterable[tuple[pa.Array, np.ndarray, np.ndarray]], length: int, batch_rows: int
+    encoded: Iterable[_Documents], length: int, batch_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut documents, given as their ids, tokens and ends, into batches of `batch_rows` rows."""
+    """Cut documents into batches of `batch_rows` sequences."""
     size = length * batch_rows
     doc_ids, tokens, ends = pa.array([], pa.int64()), np.empty(0, np.uint8), np.empty(0, np.int64)
     for more_ids, more_tokens, more_ends in encoded:
