@@ -209,11 +209,13 @@ def _contenders(
     records = np.frombuffer(data, _layout(width))
     order = [records["key"], records["size"], records["sum"], *records["line"].T]
     records = records.take(_sort_order(order))
+    records["crowded"] = any_in_run(records["crowded"], *runs(records["key"]))
+    # Repeated rows and crowds post a line twice, and it must not be taken for its own repeat.
+    records = records[changes(records["key"], *records["line"].T)]
     repeats = ~changes(records["key"], records["size"], records["sum"])
     postings, repeated = records[~repeats], records[repeats & (records["position"] == 0)]
     best, n_earlier, is_paired, cut_short = _search(postings, jaccard, neighbours)
-    incomplete = any_in_run(records["crowded"], *runs(records["key"]))[~repeats]
-    incomplete |= any_in_run(cut_short, *runs(postings["key"]))
+    incomplete = postings["crowded"] | any_in_run(cut_short, *runs(postings["key"]))
     matters = is_paired | incomplete
     rows = np.concatenate([postings[matters], repeated])
     best = np.pad(best[matters], (0, len(repeated)), constant_values=-1)
