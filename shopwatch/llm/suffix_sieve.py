@@ -6,12 +6,15 @@ few suffixes and never lose one that matters; a collision of their keys only let
 1. Each window of the least length picks an anchor inside itself by content alone, so equal windows
    pick equal anchors. Neighbouring windows with one anchor form a piece. A piece is shared if its
    anchor occurs twice, and a repeat can start in it only if the text before that anchor varies.
-2. Of the windows of those pieces, the ones that occur twice after different bytes remain.
+2. Of the windows of those pieces, the ones that occur twice after different bytes remain. Texts ask
+   about their windows in blocks, so a window that many share is sent once per block.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shopwatch.llm import buckets
-from shopwatch.llm.arrays import any_in_run, changes, octets_at, ranges, runs, scramble
+from shopwatch.llm.arrays import any_in_run, changes, look_up, octets_at, ranges, runs, scramble
 from shopwatch.llm.frames import Batches, batch_portions, map_tuples, parts_for, tuples_of
 
 SUFFIXES = "data binary, before int, restart boolean, text_id binary, starts array<int>"
@@ -29,11 +32,12 @@ SUFFIXES = "data binary, before int, restart boolean, text_id binary, starts arr
 VARIED = 256
 """Stands for the byte before a suffix where there is none, or more than one."""
 
-_PORTION_BYTES = 1 << 20
 _TEXT_PER_BUCKET = 8 << 20
+_BLOCKS_PER_BUCKET = 4
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_PLACE = [("text_id", "<u8", 2), ("start", "<i4"), ("end", "<i4")]
-_SIGHTING = np.dtype([*buckets.KEY_FIELDS, ("before", "<u8"), *_PLACE])
+_PIECE = [("text_id", "<u8", 2), ("start", "<i4"), ("stop", "<i4")]
+_ANCHOR = np.dtype([*buckets.KEY_FIELDS, ("before", "<u8"), *_PIECE])
+_WINDOW = np.dtype([*buckets.KEY_FIELDS, ("before", "<i2"), ("twice", "?"), ("block", "<i4")])
 
 
 def sparse_suffixes(
@@ -50,61 +54,75 @@ def sparse_suffixes(
         raise ValueError("min_length must be at least 2, and depth must exceed it.")
     sizes = {"min_length": min_length, "depth": depth}
     n_buckets = parts_for(texts, _TEXT_PER_BUCKET)
-
-    def sieve(rows: DataFrame, sightings: Callable[..., np.ndarray]) -> DataFrame:
-        deal = partial(_deal, sightings=partial(sightings, **sizes), n_buckets=n_buckets)
-        schema = "text_id binary, start int, end int, varied boolean"
-        return buckets.map_buckets(rows.mapInArrow(deal, buckets.PACKED), _shared, schema)
-
-    def by_text(shared: DataFrame) -> DataFrame:
-        spans = F.collect_set(F.array("start", "end", F.col("varied").cast("int")))
-        gathered = shared.groupBy("text_id").agg(
-            F.flatten(F.sort_array(spans)).alias("spans"), F.bool_or("varied").alias("varied")
-        )
-        return gathered.where("varied").drop("varied")
-
     texts = texts.where(F.length("text") >= min_length).select("text_id", "text")
-    pieces = by_text(sieve(texts, _anchor_sightings))
-    suspects = keep(texts.dropDuplicates(["text_id"]).join(pieces, "text_id"))
-    starts = by_text(sieve(suspects, _window_sightings).where("varied"))
-    located = suspects.drop("spans").join(starts, "text_id")
-    return map_tuples(located, partial(_suffixes, **sizes), SUFFIXES)
 
+    anchors = texts.mapInArrow(partial(_post_anchors, n_buckets=n_buckets, **sizes), buckets.PACKED)
+    schema = "text_id binary, start int, stop int, varied int"
+    shared = buckets.map_buckets(anchors, _shared_pieces, schema).groupBy("text_id")
+    listed = F.flatten(F.sort_array(F.collect_set(F.array("start", "stop", "varied"))))
+    pieces = shared.agg(listed.alias("pieces"), F.max("varied").alias("varied")).where("varied = 1")
+    block = F.pmod(F.xxhash64("text_id"), n_buckets * _BLOCKS_PER_BUCKET).cast("int")
+    suspects = texts.dropDuplicates(["text_id"]).join(pieces, "text_id")
+    suspects = keep(suspects.select(block.alias("block"), "text_id", "text", "pieces"))
 
-def _deal(batches: Batches, sightings: Callable[..., np.ndarray], n_buckets: int) -> Batches:
-    for batch in batch_portions(batches, _PORTION_BYTES):
-        distinct_texts = {row[0]: row for row in tuples_of([batch])}
-        found = [sightings(*row).view(np.uint8) for row in distinct_texts.values()]
-        yield buckets.pack(np.concatenate(found).view(_SIGHTING), n_buckets)
+    def post_windows(rows: pa.Table) -> pa.Table:
+        return pa.table(buckets.pack(_distinct_windows(rows, **sizes), n_buckets))
 
+    windows = suspects.groupBy("block").applyInArrow(post_windows, buckets.PACKED)
+    starting = buckets.map_buckets(windows, _starting_windows, "block int, key long")
+    keys = starting.groupBy("block").agg(F.collect_list("key").alias("keys"))
+    both = suspects.unionByName(keys, allowMissingColumns=True).repartition("block")
+    keys_first = both.sortWithinPartitions("block", F.isnull("keys"))
+    return map_tuples(keys_first, partial(_suffixes, **sizes), SUFFIXES)
 
-def _sightings(text_id: bytes, keys, befores, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    records = np.zeros(len(starts), _SIGHTING)
-    records["key"], records["before"] = keys, befores
-    records["text_id"] = np.frombuffer(text_id, "<u8")
-    records["start"], records["end"] = starts, ends
-    return records
+
+def _post_anchors(batches: Batches, n_buckets: int, min_length: int, depth: int) -> Batches:
+    for batch in batch_portions(batches):
+        texts = dict(tuples_of([batch])).items()
+        found = [_anchors(*each, min_length, depth).view(np.uint8) for each in texts]
+        yield buckets.pack(np.concatenate(found).view(_ANCHOR), n_buckets)
 
 
-def _anchor_sightings(text_id: bytes, text: bytes, min_length: int, depth: int) -> np.ndarray:
+def _anchors(text_id: bytes, text: bytes, min_length: int, depth: int) -> np.ndarray:
     """Each piece's anchor, the text from just before the piece up to it, and its window starts."""
     size = min_length // 2
     order = _gram_hashes(text, min(size, 8))[: len(text) - size + 1]
     picked = _minimisers(order, min_length - size + 1)
     starts = np.flatnonzero(changes(picked))
     pieces = list(zip(starts.tolist(), picked[starts].tolist()))
-    keys = [xxh3_64_intdigest(text[anchor : anchor + size]) for _, anchor in pieces]
-    befores = [VARIED, *(xxh3_64_intdigest(text[at - 1 : anchor]) for at, anchor in pieces[1:])]
-    records = _sightings(text_id, keys, befores, starts, np.append(starts[1:], len(picked)))
+    records = np.zeros(len(pieces), _ANCHOR)
+    records["key"] = [xxh3_64_intdigest(text[anchor : anchor + size]) for _, anchor in pieces]
+    records["before"][1:] = [xxh3_64_intdigest(text[at - 1 : anchor]) for at, anchor in pieces[1:]]
     restarting = np.searchsorted(starts, _restarts(text, min_length, depth), "right") - 1
-    records["before"][restarting] = VARIED
+    records["before"][0] = records["before"][restarting] = VARIED
+    records["text_id"] = np.frombuffer(text_id, "<u8")
+    records["start"], records["stop"] = starts, np.append(starts[1:], len(picked))
     return records
 
 
-def _window_sightings(
-    text_id: bytes, text: bytes, pieces: list[int], min_length: int, depth: int
-) -> np.ndarray:
-    """Each window of the varied pieces, the byte before it, and how far shared pieces follow."""
+def _shared_pieces(_: int, data: bytes) -> pa.Table:
+    """The pieces whose anchor occurs in two places, and whether what precedes it may be varied."""
+    records = buckets.by_key(data, _ANCHOR)
+    keys = runs(records["key"])
+    elsewhere = changes(*records["text_id"].T, records["start"])
+    elsewhere[keys[0]] = False
+    crowded = any_in_run(records["crowded"], *keys)
+    shared = crowded | any_in_run(elsewhere, *keys)
+    varied = crowded | np.repeat(_merged_befores(records["before"], keys[0]) == VARIED, keys[1])
+    found = records[shared]
+    columns = {name: np.ascontiguousarray(found[name]) for name in ("start", "stop")}
+    text_ids = buckets.binary_column(found["text_id"])
+    return pa.table({"text_id": text_ids, **columns, "varied": varied[shared].astype(np.int32)})
+
+
+def _merged_befores(befores: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each run that begins at one of `starts`, its one value or else `VARIED`."""
+    lowest = np.minimum.reduceat(befores, starts)
+    return np.where(lowest == np.maximum.reduceat(befores, starts), lowest, VARIED)
+
+
+def _windows(text: bytes, pieces: list[int], min_length: int) -> tuple[np.ndarray, ...]:
+    """The hash and start of each window of the varied pieces, and where shared pieces end."""
     first, stop, varied = np.reshape(pieces, (-1, 3)).T
     chain_stops = stop[np.append(first[1:] != stop[:-1], True)]
     counts = (stop - first) * varied
@@ -112,40 +130,53 @@ def _window_sightings(
     ends = np.repeat(chain_stops[np.searchsorted(chain_stops, stop)] - 1 + min_length, counts)
     size = min(min_length, 8)
     sums = np.cumulative_sum(scramble(_gram_hashes(text, size)), include_initial=True)
-    keys = sums[starts + min_length - size + 1] - sums[starts]
-    befores = np.append(VARIED, np.frombuffer(text, np.uint8))
-    befores[_restarts(text, min_length, depth)] = VARIED
-    return _sightings(text_id, keys, befores[starts], starts, ends)
-
-
-def _shared(_: int, data: bytes) -> pa.Table:
-    """The sightings whose key occurs in two places, and whether what precedes it is varied."""
-    records = buckets.by_key(data, _SIGHTING)
-    keys = runs(records["key"])
-    crowded = any_in_run(records["crowded"], *keys)
+    return sums[starts + min_length - size + 1] - sums[starts], starts, ends
+
+
+def _distinct_windows(block: pa.Table, min_length: int, depth: int) -> np.ndarray:
+    """One record for each different window of a block, however many of its texts hold that."""
+    hashes, befores = [], []
+    for _, _, text, pieces in tuples_of(block.to_batches()):
+        own_hashes, starts, _ = _windows(text, pieces, min_length)
+        before = np.append(np.int16(VARIED), np.frombuffer(text, np.uint8))
+        before[_restarts(text, min_length, depth)] = VARIED
+        hashes.append(own_hashes)
+        befores.append(before[starts])
+    hashes = np.concatenate(hashes)
+    order = np.argsort(hashes)
+    starts, counts = runs(hashes[order])
+    records = np.zeros(len(starts), _WINDOW)
+    records["key"], records["twice"] = hashes[order[starts]], counts > 1
+    records["before"] = _merged_befores(np.concatenate(befores)[order], starts)
+    records["block"] = block["block"][0].as_py()
+    return records
 
-    def differ(*columns: np.ndarray) -> np.ndarray:
-        changed = changes(*columns)
-        changed[keys[0]] = False
-        return any_in_run(changed, *keys) | crowded
 
-    shared = differ(*records["text_id"].T, records["start"])
-    varied = differ(records["before"]) | any_in_run(records["before"] == VARIED, *keys)
-    found = records[shared]
-    columns = {name: np.ascontiguousarray(found[name]) for name in ("start", "end")}
-    text_ids = buckets.binary_column(found["text_id"])
-    return pa.table({"text_id": text_ids, **columns, "varied": varied[shared]})
+def _starting_windows(_: int, data: bytes) -> pa.Table:
+    """Tell each block which of its windows occur twice after different bytes."""
+    records = buckets.by_key(data, _WINDOW)
+    starts, counts = runs(records["key"])
+    twice = (counts > 1) | records["twice"][starts]
+    varied = _merged_befores(records["before"], starts) == VARIED
+    found = records[np.repeat(twice & varied, counts)]
+    return pa.table({"block": found["block"].copy(), "key": found["key"].astype(np.int64)})
 
 
 def _suffixes(rows: Iterator[tuple], min_length: int, depth: int) -> Iterator[tuple]:
-    for text_id, text, spans in rows:
-        restarts = set(_restarts(text, min_length, depth).tolist())
-        equal = defaultdict(list)
-        for start, end in zip(spans[::3], spans[1::3]):
-            before = text[start - 1] if start else VARIED
-            equal[text[start : min(end, start + depth)], before, start in restarts].append(start)
-        for suffix, starts in equal.items():
-            yield *suffix, text_id, starts
+    for _, block in groupby(rows, itemgetter(0)):
+        *_, keys = next(block)
+        if keys is None:
+            continue
+        starting = np.sort(np.array(keys).view(np.uint64))
+        for _, text_id, text, pieces, _ in block:
+            hashes, starts, ends = _windows(text, pieces, min_length)
+            _, chosen = look_up(starting, hashes)
+            restarts, equal = set(_restarts(text, min_length, depth).tolist()), defaultdict(list)
+            for at, end in zip(starts[chosen].tolist(), ends[chosen].tolist()):
+                before = text[at - 1] if at else VARIED
+                equal[text[at : min(end, at + depth)], before, at in restarts].append(at)
+            for suffix, places in equal.items():
+                yield *suffix, text_id, places
 
 
 def _restarts(text: bytes, min_length: int, depth: int) -> np.ndarray:
