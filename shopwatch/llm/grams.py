@@ -26,9 +26,3 @@ def byte_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
 def shortened(grams: np.ndarray, order: int) -> np.ndarray:
     """`grams` with only the last `order` bytes of their context."""
     return grams & ((1 << 8 * (order + 1)) - 1)
-
-
-def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of `wanted`, a place in the sorted, non-empty `keys`, and whether it is there."""
-    places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-    return places, keys[places] == wanted

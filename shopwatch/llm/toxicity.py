@@ -1,16 +1,20 @@
-"""Toxicity from two Kneser-Ney models of bytes, one of toxic and one of ordinary text.
+"""Toxicity from two Kneser-Ney models of words, one of toxic and one of ordinary text.
 
-A text's evidence is the difference of its two log-likelihoods per byte. Bytes carry over from one
-spelling of an insult to the next, and need no word boundaries.
+A text's evidence is the difference of its two log-likelihoods per word. Toxic examples are few, so
+two separate models would mostly differ by chance. They therefore share what is rare:
 
-Toxic examples are few, so two separate models would mostly differ by chance. An n-gram therefore
-keeps its own count in each class only if a likelihood-ratio test finds that the classes differ in
-it. All other n-grams, the rare ones among them, give both models the same pooled count, and with
-it the same continuation counts to back off to. A logistic curve, fitted to evidence from models
-that have not seen the example, turns evidence into a probability.
+- A word has a symbol of its own only if a likelihood-ratio test finds that the classes differ in
+  it. Otherwise it backs off to the longest stem that passes the test, and at last to one symbol for
+  all other words. Which word a symbol stands for is taken to be equally likely in both classes.
+- An n-gram of symbols that does not pass the test gives both models the same pooled count, and with
+  it the same continuation counts to back off to.
+- After a word that a class hardly knows, its model predicts as it does after all other words.
+
+A logistic curve, fitted on counts that leave each example out, turns evidence into a probability.
 """
 
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,62 +24,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.llm.arrays import changes, runs
+from shopwatch.llm.arrays import changes, octets_at, runs
 from shopwatch.llm.frames import Batches, batch_portions, text_bytes, text_portions, workspace
-from shopwatch.llm.grams import N_SYMBOLS, byte_grams, look_up, shortened
+from shopwatch.llm.kneser_ney import SYMBOL_BITS, KneserNey
+from shopwatch.llm.shingle_groups import shingles_of
+from shopwatch.llm.words import words_of
+
+STEM_BYTES = (7, 6, 5, 4)
 
-DISCOUNT = 0.75
-_FOLDS = 4
+_BOUNDARY, _OTHER = 0, 1
+_MAX_VOCABULARY = (1 << SYMBOL_BITS) - 2
+_NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+_FOLDS = 8
 _CELLS = range(2 * _FOLDS)
 """Examples are counted per cell: twice their fold, plus one if they are toxic."""
-_ROW_BITS = 23
-
-
-class KneserNeyPair:
-    """Interpolated Kneser-Ney models of both classes, from counts of the longest n-grams.
 
-    `counts` has one row per gram, with its ordinary and its toxic count.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int) -> None:
-        self._order, self._levels = order, []
-        for length in range(order, -1, -1) if len(grams) else ():
-            if length < order:
-                # Below the top, a gram counts the different bytes that it has followed.
-                grams, longer = np.unique(shortened(grams, length), return_inverse=True)
-                counts = np.stack([np.bincount(longer, seen > 0) for seen in counts.T], axis=1)
-            starts, sizes = runs(grams >> 8)
-            totals = np.maximum(np.add.reduceat(counts, starts), 1)
-            own = np.maximum(counts - DISCOUNT, 0) / np.repeat(totals, sizes, axis=0)
-            backoff = 1 - np.add.reduceat(own, starts)
-            self._levels.insert(0, (grams, own, grams[starts] >> 8, backoff))
-
-    def probabilities(self, wanted: np.ndarray) -> np.ndarray:
-        """The probability of each gram's last byte in the ordinary and in the toxic model."""
-        result = np.full((len(wanted), 2), 1 / N_SYMBOLS)
-        for length, (grams, own, contexts, backoff) in enumerate(self._levels):
-            short = shortened(wanted, length)
-            context, context_known = look_up(contexts, short >> 8)
-            gram, gram_known = look_up(grams, short)
-            result *= np.where(context_known[:, None], backoff[context], 1)
-            result += own[gram] * gram_known[:, None]
-        return result
-
-    def evidence(self, texts: list[bytes]) -> np.ndarray:
-        """Each text's toxic less its ordinary log-likelihood, per byte with the end counted."""
-        grams, offsets = byte_grams(texts, self._order)
-        codes, present = pd.factorize(grams, sort=True)
-        ordinary, toxic = np.log(self.probabilities(present)).T
-        return np.add.reduceat((toxic - ordinary)[codes], offsets[:-1]) / np.diff(offsets)
+_Keys = tuple[np.ndarray, np.ndarray]
+"""The keys of some texts in a row, and the offsets at which each text's begin."""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     order: int
+    vocabulary: np.ndarray
     grams: np.ndarray
     counts: np.ndarray
-    intercept: float
-    slope: float
+    """For each gram, its count in the ordinary and in the toxic model."""
+    intercept: float = 0.0
+    slope: float = 1.0
+    unit: float = 1.0
+    """Evidence beyond this counts only by its logarithm, so that extremes do not bend the curve."""
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability from 0 to 1 that the whole ``text`` is toxic.
@@ -89,82 +67,146 @@ class ToxicityModel:
         """The rows that score under `threshold`, with their columns unchanged."""
         return docs.where(self._probability(docs) < threshold)
 
+    def weigher(self) -> Callable[[list[bytes]], np.ndarray]:
+        """A function for each text's toxic less its ordinary log-likelihood, per word and end."""
+        models = KneserNey(self.grams, self.counts, self.order, shared=_OTHER)
+        vocabulary = pd.Index(self.vocabulary)
+
+        def evidence(texts: list[bytes]) -> np.ndarray:
+            grams, offsets = _grams_of(texts, vocabulary, self.order)
+            codes, present = pd.factorize(grams)
+            ordinary, toxic = np.log(models.probabilities(present)).T
+            return np.add.reduceat((toxic - ordinary)[codes], offsets[:-1]) / np.diff(offsets)
+
+        return evidence
+
     def _probability(self, docs: DataFrame) -> Column:
-        tables = docs.sparkSession.sparkContext.broadcast((self.grams, self.counts, self.order))
+        fields = docs.sparkSession.sparkContext.broadcast(vars(self))
 
         @F.arrow_udf("double")
         def evidence(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            models = KneserNeyPair(*tables.value)
+            weigh = ToxicityModel(**fields.value).weigher()
             for batch in batches:
-                yield pa.array(np.concatenate([[], *map(models.evidence, text_portions(batch))]))
+                yield pa.array(np.concatenate([[], *map(weigh, text_portions(batch))]))
 
-        return 1 / (1 + F.exp(-self.intercept - self.slope * evidence(text_bytes())))
+        damped = F.asinh(evidence(text_bytes()) / self.unit)
+        return 1 / (1 + F.exp(-self.intercept - self.slope * damped))
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    order: int = 4,
+    order: int = 1,
     significance: float = 15.0,
     max_examples: int = 40_000,
-    max_grams: int = 1 << 19,
+    max_grams: int = 1 << 17,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks by ``doc_id`` as ``toxic`` 0 or 1.
 
-    The fit takes at most `max_examples` labelled ids, chosen by hash, with their whole texts, and
-    keeps their `max_grams` most widespread n-grams of `order` + 1 bytes. These two bound what is
-    collected and broadcast. `significance` is the G statistic from which the classes differ.
+    The fit takes at most `max_examples` labelled ids, chosen by hash, with their whole texts. It
+    keeps their 8,190 most telling words and stems, and the `max_grams` most widespread n-grams with
+    `order` words of context. That bounds what is collected and broadcast. `significance` is the G
+    statistic from which the classes count as different.
 
-    Null ids and labels are ignored. Equal texts are one example, toxic if any of its labels says
-    so. Without examples of both classes, every text gets the same score: about 1 if all examples
-    are toxic, and otherwise about 0.
+    Null ids and labels are ignored. Copies and most near copies with one label are one example.
+    Without examples of both classes, every text gets the same score: about 1 if all examples are
+    toxic, and otherwise about 0.
     """
-    if not 0 <= order <= 4:
-        raise ValueError("order must be from 0 to 4.")
+    if not 0 <= order <= 3:
+        raise ValueError("order must be from 0 to 3.")
     with workspace() as keep:
         examples = keep(_examples(docs, labels, max_examples))
         sizes = dict(examples.groupBy("cell").count().collect())
         n_examples = np.reshape([sizes.get(cell, 0) for cell in _CELLS], (_FOLDS, 2))
-        ordinary, toxic = n_examples.sum(axis=0)
+        ordinary, toxic = n_examples.sum(axis=0).tolist()
         if not ordinary or not toxic:
-            intercept = 20.0 if toxic else -20.0
-            return ToxicityModel(order, np.empty(0, np.int64), np.empty((0, 2)), intercept, 0.0)
-        grams, occurrences, holders = _gather_grams(examples, order, max_grams)
+            nothing, intercept = np.empty(0, np.int64), 20.0 if toxic else -20.0
+            return ToxicityModel(order, nothing, nothing, np.empty((0, 2)), intercept)
+        vocabulary = _telling_keys(examples, ordinary, toxic, significance)
+        grams, occurrences, holders = _gather_grams(examples, vocabulary, order, max_grams)
 
         def counts_of(folds: np.ndarray) -> np.ndarray:
             tallies = (each[folds].sum(axis=0) for each in (occurrences, holders, n_examples))
-            return class_counts(*tallies, significance)
+            return class_counts(grams, *tallies, significance)
 
-        folds = np.arange(_FOLDS)
-        unseen = [counts_of(folds != fold).astype(np.float32) for fold in folds]
-        curve = _logistic_curve(*_unseen_evidence(examples, grams, unseen, order))
-    return ToxicityModel(order, grams, counts_of(folds), *curve)
+        folds, model = np.arange(_FOLDS), partial(ToxicityModel, order, vocabulary, grams)
+        unseen = [model(counts_of(folds != fold)) for fold in folds]
+        return model(counts_of(folds), *_logistic_curve(*_unseen_evidence(examples, unseen)))
 
 
 def class_counts(
-    occurrences: np.ndarray, holders: np.ndarray, n_examples: np.ndarray, significance: float
+    grams: np.ndarray,
+    occurrences: np.ndarray,
+    holders: np.ndarray,
+    n_examples: np.ndarray,
+    significance: float,
 ) -> np.ndarray:
     """Each gram's count in both models: its own where the classes differ, else the pooled one.
 
-    Per class, `occurrences` counts each gram, and `holders` the examples that hold it. Own counts
-    are scaled to the size of the pool, so that the discount weighs the same in both models.
+    Per class, `occurrences` counts each of the sorted `grams`, and `holders` the examples that hold
+    it. Own counts are scaled to the size of the pool, so that the discount weighs the same in both
+    models. Pooled counts are scaled to how common their context is in each class.
     """
-    observed = np.stack([holders, n_examples[:, None] - holders]).astype(np.float32)
-    expected = observed.sum(axis=1, keepdims=True) * (n_examples / max(n_examples.sum(), 1))[:, None]
+    observed = np.stack([holders, n_examples[:, None] - holders]).astype(float)
+    shares = n_examples / max(n_examples.sum(), 1)
+    expected = observed.sum(axis=1, keepdims=True) * shares[:, None]
     ratio = np.divide(observed, expected, out=np.ones_like(observed), where=observed > 0)
     differs = 2 * (observed * np.log(ratio)).sum(axis=(0, 1)) >= significance
     totals = occurrences.sum(axis=1, keepdims=True)
     own = occurrences * (totals.sum() / np.maximum(totals, 1))
-    return np.where(differs, own, occurrences.sum(axis=0)).T
+    pooled, (starts, sizes) = occurrences.sum(axis=0), runs(grams >> SYMBOL_BITS)
+    weights = np.add.reduceat(own, starts, axis=1) / np.maximum(np.add.reduceat(pooled, starts), 1)
+    return np.where(differs, own, pooled * np.repeat(weights, sizes, axis=1)).T
+
+
+def _keys_of(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The keys of all words, then those of their stems by falling length; and each text's range.
+
+    Punctuation separates words, and a word that is repeated at once counts once.
+    """
+    words = words_of([text.translate(_NO_PUNCTUATION) for text in texts])
+    owners = np.repeat(np.arange(len(texts)), np.diff(words.offsets))
+    counted = np.flatnonzero(changes(words.hashes, owners))
+    heads = octets_at(words.data.tobytes())[words.starts[counted]]
+    levels = (words.hashes[counted], *(heads << 64 - 8 * size | size for size in STEM_BYTES))
+    return [keys.view(np.int64) for keys in levels], np.searchsorted(counted, words.offsets)
+
+
+def _words_and_stems(texts: list[bytes]) -> _Keys:
+    levels, offsets = _keys_of(texts)
+    return np.stack(levels, axis=1).ravel(), offsets * len(levels)
+
+
+def _grams_of(texts: list[bytes], vocabulary: pd.Index, order: int) -> _Keys:
+    """The n-gram of symbols that ends with each word, and with the end of each text."""
+    levels, offsets = _keys_of(texts)
+    symbols = np.full(offsets[-1], _OTHER)
+    for keys in reversed(levels):
+        places = vocabulary.get_indexer(keys)
+        symbols[places >= 0] = _OTHER + 1 + places[places >= 0]
+    symbols = np.insert(symbols, offsets[1:], _BOUNDARY)
+    grams, offsets = symbols, offsets + np.arange(len(offsets))
+    for _ in range(order):
+        contexts = np.roll(grams, 1)
+        contexts[offsets[:-1]] = _BOUNDARY
+        grams = contexts << SYMBOL_BITS | symbols
+    return grams, offsets
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    @F.arrow_udf("long")
+    def least_shingle(texts: pa.Array) -> pa.Array:
+        shingled = (each for some in text_portions(texts) for each in shingles_of(some, 8))
+        return pa.array([each.view(np.int64).min(initial=2**63 - 1) for each in shingled], "int64")
+
     toxic = F.max(F.col("toxic").cast("int")).alias("toxic")
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     chosen = known.groupBy("doc_id").agg(toxic).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-    cell = (2 * F.pmod(F.xxhash64("text"), _FOLDS) + F.col("toxic")).alias("cell")
-    return texts.groupBy("text").agg(toxic).select(cell, "text").sortWithinPartitions("cell")
+    # Near copies would make each rare word of their original look telling. Most share this key.
+    families = texts.withColumn("family", least_shingle("text")).groupBy("family", "toxic")
+    cell = (2 * F.pmod("family", _FOLDS) + F.col("toxic")).alias("cell")
+    return families.agg(F.max("text").alias("text")).select(cell, "text").sortWithinPartitions("cell")
 
 
 def _texts_by_cell(batches: Batches) -> Iterator[tuple[int, list[bytes]]]:
@@ -174,61 +216,79 @@ def _texts_by_cell(batches: Batches) -> Iterator[tuple[int, list[bytes]]]:
             yield cells[start], batch["text"].slice(start, size).to_pylist()
 
 
-def _count_grams(batches: Batches, order: int) -> Batches:
-    for cell, texts in _texts_by_cell(batches):
-        grams, offsets = byte_grams(texts, order)
-        pairs = np.sort(grams << _ROW_BITS | np.repeat(np.arange(len(texts)), np.diff(offsets)))
-        starts, occurrences = runs(pairs >> _ROW_BITS)
-        yield pa.record_batch(
-            {
-                "gram": pairs[starts] >> _ROW_BITS,
-                "cell": np.full(len(starts), cell),
-                "occurrences": occurrences,
-                "holders": np.add.reduceat(changes(pairs), starts),
-            }
-        )
+def _counted(examples: DataFrame, keys_of: Callable[[list[bytes]], _Keys]) -> DataFrame:
+    """Partial counts per ``key`` and ``cell``: its ``occurrences``, and its ``holders``."""
 
-
-def _gather_grams(examples: DataFrame, order: int, max_grams: int) -> tuple[np.ndarray, ...]:
+    def count(batches: Batches) -> Batches:
+        for cell, texts in _texts_by_cell(batches):
+            keys, offsets = keys_of(texts)
+            codes, present = pd.factorize(keys)
+            pairs = np.sort(codes << 32 | np.repeat(np.arange(len(texts)), np.diff(offsets)))
+            yield pa.record_batch(
+                {
+                    "key": present,
+                    "cell": np.full(len(present), cell),
+                    "occurrences": np.bincount(codes),
+                    "holders": np.bincount(pairs[changes(pairs)] >> 32),
+                }
+            )
+
+    return examples.mapInArrow(count, "key long, cell long, occurrences long, holders long")
+
+
+def _telling_keys(examples: DataFrame, ordinary: int, toxic: int, significance: float) -> np.ndarray:
+    """The words and stems that the examples of one class hold significantly more often."""
+    by_class = examples.withColumn("cell", F.col("cell") % 2).sortWithinPartitions("cell")
+    holders = (F.sum(F.when(F.col("cell") == c, F.col("holders")).otherwise(0)) for c in (0, 1))
+    keys = _counted(by_class, _words_and_stems).groupBy("key").agg(*holders).toDF("key", "a", "b")
+
+    def surprise(in_ordinary: Column, in_toxic: Column) -> Column:
+        rate = (in_ordinary + in_toxic) / (ordinary + toxic)
+        sides = ((in_ordinary, ordinary), (in_toxic, toxic))
+        return sum(F.when(seen > 0, seen * F.log(seen / rate / n)).otherwise(0) for seen, n in sides)
+
+    g = 2 * (surprise(F.col("a"), F.col("b")) + surprise(ordinary - F.col("a"), toxic - F.col("b")))
+    telling = keys.where(g >= significance).orderBy(g.desc(), "key").take(_MAX_VOCABULARY)
+    return np.array([row.key for row in telling], np.int64)
+
+
+def _gather_grams(
+    examples: DataFrame, vocabulary: np.ndarray, order: int, max_grams: int
+) -> tuple[np.ndarray, ...]:
     """The sorted grams, and their occurrences and holders by fold, class and gram."""
-    schema = "gram long, cell long, occurrences long, holders long"
     tallies = [
-        F.sum(F.when(F.col("cell") == cell, F.col(name)).otherwise(0)).cast("float")
+        F.sum(F.when(F.col("cell") == cell, F.col(name)).otherwise(0))
         for name in ("occurrences", "holders")
         for cell in _CELLS
     ]
-    counted = examples.mapInArrow(partial(_count_grams, order=order), schema)
-    totals = counted.groupBy("gram").agg(F.sum("holders").alias("spread"), *tallies)
-    widespread = totals.orderBy(F.desc("spread"), "gram").limit(max_grams).drop("spread")
-    grams, *columns = (column.to_numpy() for column in widespread.toArrow().sort_by("gram").columns)
+    counted = _counted(examples, partial(_grams_of, vocabulary=pd.Index(vocabulary), order=order))
+    totals = counted.groupBy("key").agg(F.sum("holders").alias("spread"), *tallies)
+    widespread = totals.orderBy(F.desc("spread"), "key").limit(max_grams).drop("spread")
+    grams, *columns = (column.to_numpy() for column in widespread.toArrow().sort_by("key").columns)
     return grams, *np.reshape(columns, (2, _FOLDS, 2, len(grams)))
 
 
-def _unseen_evidence(
-    examples: DataFrame, grams: np.ndarray, counts: list[np.ndarray], order: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each example's evidence under the `counts` that leave its fold out, and its label."""
-    tables = examples.sparkSession.sparkContext.broadcast((grams, counts))
+def _unseen_evidence(examples: DataFrame, models: list[ToxicityModel]) -> list[np.ndarray]:
+    """Each example's evidence under the model that leaves its fold out, and its label."""
+    fields = examples.sparkSession.sparkContext.broadcast(list(map(vars, models)))
 
-    def weigh(batches: Batches) -> Batches:
-        fold, models = None, None
+    def weigh_all(batches: Batches) -> Batches:
+        weighers = [ToxicityModel(**each).weigher() for each in fields.value]
         for cell, texts in _texts_by_cell(batches):
-            if cell // 2 != fold:
-                fold = cell // 2
-                models = KneserNeyPair(tables.value[0], tables.value[1][fold].astype(float), order)
             labels = np.full(len(texts), cell % 2)
-            yield pa.record_batch({"evidence": models.evidence(texts), "toxic": labels})
+            yield pa.record_batch({"evidence": weighers[cell // 2](texts), "toxic": labels})
 
-    weighed = examples.mapInArrow(weigh, "evidence double, toxic long").toArrow()
-    tables.destroy()
-    return tuple(column.to_numpy() for column in weighed.sort_by("evidence").columns)
+    weighed = examples.mapInArrow(weigh_all, "evidence double, toxic long").toArrow()
+    fields.destroy()
+    in_order = weighed.sort_by([(name, "ascending") for name in weighed.column_names])
+    return [column.to_numpy() for column in in_order.columns]
 
 
-def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by Newton's method. A slight ridge keeps a clean separation finite."""
-    scale = max(np.abs(evidence[toxic == 1]).mean(), np.abs(evidence).mean(), 1e-6)
-    inputs = np.stack([np.ones(len(evidence)), evidence / scale])
-    ridge = np.array([1e-6, 1e-3])
+def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
+    """Intercept, slope and unit, by Newton's method. A slight ridge keeps the slope finite."""
+    unit = max(0.3 * np.median(np.abs(evidence[toxic == 1])), 1e-3)
+    inputs = np.stack([np.ones(len(evidence)), np.arcsinh(evidence / unit)])
+    ridge = np.array([1e-6, 1e-2])
 
     def loss(weights: np.ndarray) -> float:
         logits = weights @ inputs
@@ -244,4 +304,4 @@ def _logistic_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, flo
         weights -= step
         if np.abs(step).max() < 1e-8:
             break
-    return float(weights[0]), float(weights[1] / scale)
+    return float(weights[0]), float(weights[1]), float(unit)

@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shopwatch.llm.grams import byte_grams
-from shopwatch.llm.toxicity import DISCOUNT, KneserNeyPair, class_counts, fit_toxicity
+from shopwatch.llm.kneser_ney import DISCOUNT, SYMBOL_BITS, KneserNey
+from shopwatch.llm.toxicity import class_counts, fit_toxicity
 from tests.llm.support import corpus, extras_survive, prose, word
 from tests.support import frame, rows_of
 
@@ -22,15 +22,19 @@ def text_of(rng: random.Random, toxic: bool, n_words: int) -> str:
     return " ".join(rng.sample(words, len(words)))
 
 
-def kneser_ney(counts: Counter, gram: bytes) -> float:
+def kneser_ney(counts: Counter, gram: tuple) -> float:
     shorter = Counter(seen[1:] for seen in counts)
-    lower = kneser_ney(shorter, gram[1:]) if len(gram) > 1 else 1 / 255
+    lower = kneser_ney(shorter, gram[1:]) if len(gram) > 1 else 2**-SYMBOL_BITS
     following = [n for seen, n in counts.items() if seen[:-1] == gram[:-1]]
     if not following:
         return lower
     return (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * len(following) * lower) / sum(following)
 
 
+def packed(grams: list[tuple]) -> np.ndarray:
+    return np.array(grams) @ (1 << SYMBOL_BITS * np.arange(len(grams[0])))[::-1]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
@@ -41,24 +45,24 @@ def model(spark):
 
 
 def test_both_models_are_interpolated_kneser_ney():
-    counts = [
-        Counter(int(gram).to_bytes(3) for gram in byte_grams(texts, 2)[0])
-        for texts in ([b"abracadabra", b"cadence"], [b"barbara", b""])
-    ]
+    counts = [Counter(zip(text, text[1:], text[2:])) for text in (b"abracadabra", b"barbara")]
     grams = sorted(counts[0] | counts[1])
     table = np.array([[each[gram] for each in counts] for gram in grams], float)
-    pair = KneserNeyPair(np.array(list(map(int.from_bytes, grams))), table, 2)
-    for context in (b"ab", b"ar", b"xa", b"xy", b"\xff\xff"):
-        wanted = [context + bytes([symbol]) for symbol in range(255)]
-        found = pair.probabilities(np.array(list(map(int.from_bytes, wanted))))
+    models = KneserNey(packed(grams), table, 2)
+    for context in (b"ab", b"ar", b"xa", b"xy"):
+        wanted = [(*context, symbol) for symbol in range(2**SYMBOL_BITS)]
+        found = models.probabilities(packed(wanted))
         assert np.allclose(found, [[kneser_ney(each, gram) for each in counts] for gram in wanted])
         assert np.allclose(found.sum(axis=0), 1)
+        sharing = KneserNey(packed(grams), table, 2, shared=ord("a"))
+        assert np.allclose(sharing.probabilities(packed(wanted)).sum(axis=0), 1)
 
 
 def test_only_grams_in_which_the_classes_differ_keep_their_own_counts():
     # A common gram, one in 20 of 30 toxic examples, and one that a single example repeats.
-    occurrences, holders = np.array([[300, 0, 0], [30, 20, 50]]), np.array([[300, 0, 0], [30, 20, 1]])
-    counts = class_counts(occurrences, holders, np.array([300, 30]), 15)
+    occurrences = np.array([[300, 0, 0], [30, 20, 50]])
+    holders = np.array([[300, 0, 0], [30, 20, 1]])
+    counts = class_counts(np.arange(3), occurrences, holders, np.array([300, 30]), 15)
     assert counts.tolist() == [[330, 330], [0, 80], [50, 50]]
 
 
@@ -75,7 +79,7 @@ def test_odd_rows(spark, model):
     rng = random.Random(3)
     clean = prose(rng, 200_000)
     rows = [(1, None), (2, ""), (3, clean), (4, f"{clean} {'grolkka snerfmi ' * 6000}")]
-    rows += [(None, "grolkka lo"), (5, "grolkka lo"), (5, "grolkka lo")]
+    rows += [(None, "lo grolkka lo"), (5, "Lo, GROLKKA lo!"), (5, "Lo, GROLKKA lo!")]
     scored = model.score(corpus(spark, rows).selectExpr("*", "'x' AS score", "1 AS toxic"))
     unnamed, null, empty, long_clean, late, first, second = (
         row[1] for row in rows_of(scored, "doc_id", "score")
