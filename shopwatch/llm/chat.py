@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.operators.ordered import Running, with_running
+from shopwatch.operators.skew import salted_join
 
 _SLICE_BITS = 8
 
@@ -125,8 +126,10 @@ def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         allowed = allowed.when(state == speaker, role.isin(*next_roles))
     rows = rows.fillna(0, "position").withColumn("in_order", allowed.otherwise(False))
     accepted = F.bool_and("in_order") & F.max(step)["role"].isin(*template.last_roles)
-    verdicts = rows.groupBy(F.col("conv_id").alias("judged")).agg(accepted.alias("valid"))
-    return rows.join(verdicts, F.col("conv_id").eqNullSafe(F.col("judged")))
+    # Inside a struct, a null id joins like any other.
+    rows, ids = (each.withColumn("judged", F.struct("conv_id")) for each in (rows, turns))
+    verdicts = rows.groupBy("judged").agg(accepted.alias("valid"))
+    return salted_join(rows, verdicts, ["judged"], like=ids)
 
 
 def pack_segments(segments: DataFrame, turns_per_piece: int = 256) -> DataFrame:

@@ -20,6 +20,7 @@ from shopwatch.llm.arrays import spanning_links
 from shopwatch.llm.binary_codes import Codebook, fit_codebook, unit_rows
 from shopwatch.llm.components import component_table, with_component
 from shopwatch.llm.frames import map_tuples, saved, workspace
+from shopwatch.operators.skew import salted_join
 
 _VECTORS_PER_BUCKET = 16
 _BUCKET = ("scope", "table", "key")
@@ -112,7 +113,7 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
     sizes = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
     n_blocks = F.ceil(F.col("count") / block_size)
-    spread = entries.join(sizes, list(_BUCKET)).withColumns(
+    spread = salted_join(entries, sizes, _BUCKET).withColumns(
         {
             "block": F.pmod(F.xxhash64("content"), n_blocks),
             "other": F.explode(F.sequence(F.lit(0), n_blocks - 1)),
