@@ -50,11 +50,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's rough idea of the size of `rows`. Runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def concurrently(spark: SparkSession, action: Callable[[T], object], items: Iterable[T]) -> None:
     """Run the independent Spark `action` for each of a few `items` at the same time."""
     with ThreadPoolExecutor() as pool:
