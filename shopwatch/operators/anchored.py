@@ -3,7 +3,8 @@
 Where a window begins depends on all earlier events, so no window frame can express it. To split a
 long key all the same, its events are cut into pieces of time. Only the first few events of a piece
 can open its first window. Each piece works out which deadline it hands on in each of those cases,
-and chaining these small tables tells every piece the deadline that it really inherits.
+and chaining these small tables tells every piece the deadline that it really inherits. Blocks of
+pieces are summarised and chained in the same way, so no array grows with a key's history.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,9 +14,15 @@ from pyspark.sql import functions as F
 
 from shopwatch.functions.times import MINUTE, Duration, floor_div, micros
 
+Step = Callable[[Column, Column], Column]
+
 PIECE_LENGTH = 15 * MINUTE
 """A piece has one entry per instant with events: at most 900 for times in whole seconds."""
 
+PIECES_PER_BLOCK = 660
+"""With this many to a block, three levels reach from the year 1970 to 9999."""
+
+_LEVELS = 3
 _NO_DEADLINE = -(2**63)
 
 
@@ -35,10 +42,14 @@ def anchored_windows(
         .groupBy(*keys, piece)
         .agg(F.sort_array(F.collect_list(F.struct("at", *counts))).alias("instants"))
     )
-    inherited = F.coalesce("inherited", F.lit(_NO_DEADLINE))
-    deadlines = _scan(F.col("instants.at"), inherited, lambda last, at: _deadline(last, at, length))
+    times = F.col("instants.at")
+
+    def advance(last: Column, at: Column) -> Column:
+        return F.when(at > last, at + length).otherwise(last)
+
+    deadlines = _scan(times, F.col("inherited"), advance)
     return (
-        pieces.join(_inherited_deadlines(pieces, keys, length), [*keys, "piece"], "left")
+        _with_inherited(pieces, keys, length, times, times, advance, _LEVELS)
         .withColumn("deadline", F.slice(deadlines, 2, F.size("instants")))
         .select(*keys, F.inline(F.arrays_zip("instants", "deadline")))
         .groupBy(*keys, "deadline")
@@ -51,39 +62,55 @@ def anchored_windows(
     )
 
 
-def _inherited_deadlines(pieces: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
-    """The deadline of the last window before each piece, for keys with several pieces."""
-    times = F.col("times")
+def _with_inherited(
+    pieces: DataFrame,
+    keys: Sequence[str],
+    length: int,
+    times: Column,
+    items: Column,
+    advance: Step,
+    levels: int,
+) -> DataFrame:
+    """Add to each piece the deadline of the last window before it, as ``inherited``.
+
+    A piece hands on what `advance` makes of a deadline over its `items`. Its first window opens at
+    one of the sorted `times`.
+    """
+    if not levels:
+        return pieces.withColumn("inherited", F.lit(_NO_DEADLINE))
 
     def can_open(_at: Column, position: Column) -> Column:
-        return (position == 0) | (F.get(times, position - 1) < times[0] + length)
+        return (position == 0) | (F.get("times", position - 1) < F.col("times")[0] + length)
 
     def outcome(opens: Column) -> Column:
-        hands_on = F.aggregate(times, opens + length, lambda last, at: _deadline(last, at, length))
+        hands_on = F.aggregate(items, opens - 1, advance)
         return F.struct(opens.alias("opens"), hands_on.alias("hands_on"))
 
-    def handed_on(deadline: Column, piece: Column) -> Column:
-        later = F.filter(piece["outcomes"], lambda case: case["opens"] > deadline)
-        return F.coalesce(F.get(later, 0)["hands_on"], deadline)
-
-    chains = (
-        pieces.withColumn("times", F.col("instants.at"))
-        .withColumn("outcomes", F.transform(F.filter(times, can_open), outcome))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("piece", "outcomes"))).alias("chain"))
-        .where(F.size("chain") > 1)
+    chain = F.col("chain")
+    outcomes = F.transform(F.filter("times", can_open), outcome).alias("outcomes")
+    block = floor_div(F.col("summary.piece"), PIECES_PER_BLOCK) if levels > 1 else F.lit("all")
+    blocks = (
+        pieces.withColumn("times", times)
+        .select(*keys, F.struct("piece", outcomes).alias("summary"))
+        .groupBy(*keys, block.alias("piece"))
+        .agg(F.sort_array(F.collect_list("summary")).alias("chain"))
     )
-    deadlines = _scan(F.col("chain"), F.lit(_NO_DEADLINE), handed_on)
-    listed = chains.select(*keys, "chain.piece", deadlines.alias("inherited"))
-    return listed.select(*keys, F.inline(F.arrays_zip("piece", "inherited")))
+    openings = F.flatten(chain["outcomes"])["opens"]
+    blocks = _with_inherited(blocks, keys, length, openings, chain, _handed_on, levels - 1)
+    deadlines = F.slice(_scan(chain, F.col("inherited"), _handed_on), 1, F.size(chain))
+    listed = blocks.select(*keys, "chain.piece", deadlines.alias("inherited"))
+    inherited = listed.select(*keys, F.inline(F.arrays_zip("piece", "inherited")))
+    heirs = inherited.where(F.col("inherited") > _NO_DEADLINE)
+    known = F.coalesce("inherited", F.lit(_NO_DEADLINE))
+    return pieces.join(heirs, [*keys, "piece"], "left").withColumn("inherited", known)
 
 
-def _deadline(last: Column, at: Column, length: int) -> Column:
-    """The deadline of the window that holds the instant `at`, given the `last` deadline."""
-    return F.when(at > last, at + length).otherwise(last)
+def _handed_on(deadline: Column, summary: Column) -> Column:
+    later = F.filter(summary["outcomes"], lambda case: case["opens"] > deadline)
+    return F.coalesce(F.get(later, 0)["hands_on"], deadline)
 
 
-def _scan(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+def _scan(items: Column, start: Column, step: Step) -> Column:
     """`start`, followed by the state after folding in each of `items`."""
     return F.aggregate(
         items,

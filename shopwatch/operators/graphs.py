@@ -1,7 +1,9 @@
 """Iterative graph algorithms. Each pass is written to the shared folder, which cuts lineage."""
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,12 @@ from shopwatch.session import materialize, shuffle_partitions
 STEPS_PER_PASS = 4
 """PageRank steps between two checks for convergence."""
 
+PLAIN_PASSES = 6
+"""A search that lasts longer than this is following chains, and starts to build shortcuts."""
+
+_FEW_NEIGHBOURS = 8
+_SCORES_PER_TASK = 2_000_000
+
 
 def smallest_reachable(pairs: DataFrame) -> DataFrame:
     """For edges in two columns, each node ``high`` that reaches a smaller, and the least, ``low``.
@@ -21,7 +29,7 @@ def smallest_reachable(pairs: DataFrame) -> DataFrame:
     the longest chain. Loops and edges with a null end are ignored.
     """
     ends = pairs.toDF("one", "other").where("one != other")
-    edges = ends.select(F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low"))
+    edges = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     edges = materialize(edges, "components")
     moved = True
     while moved:
@@ -61,28 +69,60 @@ def _star_steps(edges: DataFrame) -> DataFrame:
 
 
 def hops_from(sources: DataFrame, links: DataFrame, member: str, hub: str) -> DataFrame:
-    """Each `member` reachable from `sources` over shared hubs, by breadth-first search.
+    """Each `member` reachable from `sources` over shared hubs.
 
     ``hops`` counts the fewest hubs on the way, and ``source`` is the smallest source that near.
+
+    In each pass, the members whose way has just improved offer it to their neighbours, until
+    nothing improves. Along chains they also offer it over shortcuts, whose length keeps
+    doubling. Shortcuts are real paths, so they save passes and cannot change the result.
     """
-    by_member = HotKeys(links, [member])
-    by_hub = HotKeys(links, [hub])
+    links = links.select(member, hub).toDF("member", "hub")
+    by_member, by_hub = HotKeys(links, ["member"]), HotKeys(links, ["hub"])
     # Most hubs have a single member and lead nowhere, so no pass needs to read them.
-    shared = links.groupBy(hub).count().where(F.col("count") > 1)
-    links = materialize(by_hub.join(links, shared, "left_semi"), "shared-links")
-    nearest = F.min("source").alias("source")
-    frontier = sources.select(member, F.col(member).alias("source")).distinct()
-    levels: list[DataFrame] = []
-    while True:
-        level = materialize(frontier.withColumn("hops", F.lit(len(levels))), "hops")
-        levels.append(level)
-        if level.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        hubs = by_member.join(links, level).groupBy(hub).agg(nearest)
-        reached = by_hub.join(links, hubs).groupBy(member).agg(nearest)
-        # Links run both ways, so a level can only lead back to itself or the one before.
-        seen = reduce(DataFrame.unionByName, levels[-2:])
-        frontier = reached.join(seen, member, "left_anti")
+    shared = links.groupBy("hub").count().where(F.col("count") > 1)
+    links = materialize(by_hub.join(links, shared), "shared-links")
+    start = sources.select(member, F.struct(F.lit(0).alias("hops"), F.col(member).alias("source")))
+    improved = materialize(start.toDF("member", "way").distinct(), "hops")
+    best = F.min("way").alias("way")
+
+    def extended(by: Column) -> Column:
+        return F.col("way").withField("hops", F.col("way.hops") + by).alias("way")
+
+    found, shortcuts, doublings = [improved], [], _shortcuts(links)
+    while not improved.isEmpty():
+        if len(found) > PLAIN_PASSES:
+            shortcuts.extend(islice(doublings, 2))
+        hubs = by_member.join(links, improved).groupBy("hub").agg(best)
+        offers = by_hub.join(links, hubs).select("member", extended(F.lit(1)))
+        if shortcuts:
+            jumps = reduce(DataFrame.union, shortcuts).join(improved, "member")
+            offers = offers.union(jumps.select("other", extended(F.col("length"))))
+        known = reduce(DataFrame.union, found).toDF("known_member", "known_way")
+        no_better = F.expr("member = known_member AND known_way <= way")
+        improved = offers.groupBy("member").agg(best).join(known, no_better, "left_anti")
+        found.append(improved := materialize(improved, "hops"))
+    ways = reduce(DataFrame.union, found).groupBy("member").agg(best)
+    return ways.select(F.col("member").alias(member), "way.source", "way.hops")
+
+
+def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+    """Paths of ``length`` 2, 4, 8, ... from each ``member`` with few of them to an ``other``."""
+
+    def sparse(paths: DataFrame) -> DataFrame:
+        paths = paths.where("member != other").distinct()
+        few = paths.groupBy("member").count().where(F.col("count") <= _FEW_NEIGHBOURS)
+        return materialize(paths.join(few, "member", "left_semi"), "shortcuts")
+
+    small = links.where(F.col("count") <= _FEW_NEIGHBOURS).select("member", "hub")
+    paths = sparse(small.join(small.toDF("other", "hub"), "hub").select("member", "other"))
+    # No shortest way along these hubs has more hops than they have links.
+    for doubling in range(1, min(small.count().bit_length(), 30)):
+        halves = paths.toDF("member", "middle").join(paths.toDF("middle", "other"), "middle")
+        paths = sparse(halves.select("member", "other"))
+        if paths.isEmpty():
+            return
+        yield paths.withColumn("length", F.lit(2**doubling))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -100,7 +140,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     # A loop that carries nothing keeps a node in the scores when no edge leads to it.
     shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))), "shares")
     # Cached in the layout of the join, the edges stay in place while only scores are shuffled.
-    partitions = shuffle_partitions(edges.sparkSession)
+    # Each task holds its scores in a hash table, so there are enough tasks to keep that small.
+    partitions = max(shuffle_partitions(edges.sparkSession), nodes.count() // _SCORES_PER_TASK + 1)
     shares = hot.scattered(shares).repartition(partitions, *hot.join_keys).persist()
     try:
         return _converged_scores(nodes, shares, hot, damping, tolerance)

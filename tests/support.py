@@ -91,6 +91,6 @@ def splitting_everything() -> Iterator[None]:
         patch.setattr(skew, "FEWEST_SIGHTINGS", 1)
         patch.setattr(ordered, "SLICE_BITS", 3)
         patch.setattr(windows, "WINDOWS_PER_BLOCK", 32)
-        patch.setattr(windows, "LARGE_INPUT_BYTES", 0)
         patch.setattr(anchored, "PIECE_LENGTH", 5 * SECOND)
+        patch.setattr(anchored, "PIECES_PER_BLOCK", 2)
         yield
