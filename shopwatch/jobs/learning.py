@@ -80,19 +80,33 @@ def page_view_forecast(run: JobRun, actions: str, *, day: str | None = None) ->
     run.write("quality", forecast.forecast_quality(forecasts))
 
 
-def user_segments(run: JobRun, actions: str, *, count: int = 5, seed: int = 1) -> None:
+def user_segments(
+    run: JobRun, actions: str, *, count: int = 5, seed: int = 1, iterations: int = 100
+) -> None:
     """Write each user's segment to the table ``users``, and the segments to ``centres``."""
     run.require_batch()
     profiles = materialize(segments.user_profiles(run.read(USER_ACTIONS, actions)), "profiles")
-    run.write("users", segments.with_segment(profiles, count, seed))
+    run.write("users", segments.with_segment(profiles, count, seed, iterations))
     run.write("centres", segments.segment_centres(run.table("users").read()))
 
 
-def client_anomaly_scores(run: JobRun, log: str, *, time_zone: str = "UTC") -> None:
-    """Write how unusual each address's day of requests is to the table ``scores``."""
+def client_anomaly_scores(
+    run: JobRun,
+    log: str,
+    *,
+    time_zone: str = "UTC",
+    longest_pause_s: int = anomalies.LONGEST_PAUSE_S,
+    typical_share: float = anomalies.TYPICAL_SHARE,
+) -> None:
+    """Write how unusual each address's day of requests is to the table ``scores``.
+
+    Timing ignores pauses over `longest_pause_s`, and the most usual `typical_share` sets the norm.
+    """
     run.require_batch()
-    clients = materialize(anomalies.client_features(run.read(AccessLog(time_zone), log)), "clients")
-    run.write("scores", anomalies.anomaly_scores(clients, anomalies.learn_norms(clients)))
+    features = anomalies.client_features(run.read(AccessLog(time_zone), log), longest_pause_s)
+    clients = materialize(features, "clients")
+    norms = anomalies.learn_norms(clients, typical_share)
+    run.write("scores", anomalies.anomaly_scores(clients, norms))
 
 
 def _target_day(day: str | None, dated: DataFrame) -> date | None:

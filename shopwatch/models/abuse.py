@@ -30,15 +30,16 @@ FEATURES = [
 ]
 
 
-def account_labels(reviews: DataFrame) -> DataFrame:
-    """Each checked user's latest verdict as ``label``; the newest third has the split ``test``."""
+def latest_verdicts(reviews: DataFrame) -> DataFrame:
+    """Each checked user's latest verdict as ``label``, with its ``epoch_s``. Abusive wins a tie."""
     verdict = F.struct("epoch_s", F.col("abusive").cast("int").alias("label"))
-    verdicts = (
-        reviews.where(F.col("abusive").isin(0, 1))
-        .groupBy("user_id")
-        .agg(F.max(verdict).alias("latest"))
-        .select("user_id", "latest.*")
-    )
+    users = reviews.where(F.col("abusive").isin(0, 1)).groupBy("user_id")
+    return users.agg(F.max(verdict).alias("latest")).select("user_id", "latest.*")
+
+
+def account_labels(reviews: DataFrame) -> DataFrame:
+    """The `latest_verdicts`, of which the newest third has the split ``test``."""
+    verdicts = latest_verdicts(reviews)
     count = verdicts.count()
     days_then_seconds = [floor_div(F.col("epoch_s"), 86_400), F.col("epoch_s")]
     position = {"earlier": Running(F.sum, F.lit(1))}

@@ -27,10 +27,11 @@ BOT_DIRECTIONS = {
     "non_get_share": 1,
 }
 
+LONGEST_PAUSE_S = 1800
+TYPICAL_SHARE = 0.98
+
 _CLIENT_DAY = ["ip", "event_date"]
 _NIGHT_ENDS_S = 6 * 3600
-_LONGEST_PAUSE_S = 1800
-_TYPICAL_SHARE = 0.98
 _SMALLEST_VARIANCE = 0.05**2
 
 
@@ -41,10 +42,11 @@ class Norm(NamedTuple):
     variance: tuple[float, float]
 
 
-def client_features(requests: DataFrame) -> DataFrame:
+def client_features(requests: DataFrame, longest_pause_s: int = LONGEST_PAUSE_S) -> DataFrame:
     """The timing and URL mix of each address and day.
 
     Timing is taken from the distinct seconds with a request, so no group outgrows a day's seconds.
+    A pause of over `longest_pause_s` lies between visits and says nothing about a client's rhythm.
     """
     requests = requests.where(F.isnotnull("ip")).withColumn("event_date", utc_date("ts"))
     count, total = F.col("count"), F.sum("count")
@@ -58,7 +60,7 @@ def client_features(requests: DataFrame) -> DataFrame:
     pause = second - F.lag(second).over(Window.partitionBy(_CLIENT_DAY).orderBy(second))
     timing = (
         seconds.count()
-        .withColumn("log_pause", F.when(pause <= _LONGEST_PAUSE_S, F.log(pause)))
+        .withColumn("log_pause", F.when(pause <= longest_pause_s, F.log(pause)))
         .groupBy(_CLIENT_DAY)
         .agg(
             total.alias("request_count"),
@@ -82,10 +84,10 @@ def client_features(requests: DataFrame) -> DataFrame:
     return timing.join(mix, _CLIENT_DAY)
 
 
-def learn_norms(clients: DataFrame) -> dict[str, Norm]:
-    """Fit all clients, then again without the most unusual, so that bots do not set the norm."""
+def learn_norms(clients: DataFrame, typical_share: float = TYPICAL_SHARE) -> dict[str, Norm]:
+    """Fit all clients, then the most usual `typical_share` of them, so that bots set no norm."""
     scored = clients.withColumn("score", reduce(F.hypot, _deviations(_fit(clients)).values()))
-    cutoff = scored.agg(F.percentile_approx("score", _TYPICAL_SHARE)).first()[0]
+    cutoff = scored.agg(F.percentile_approx("score", typical_share)).first()[0]
     return _fit(scored.where(F.col("score") <= F.lit(cutoff)))
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from shopwatch.analytics.traffic import VIEW
 from shopwatch.functions.times import DAY, HOUR, time_bucket, utc_date
 from shopwatch.models.common import day_literal
+from shopwatch.operators.days import with_regular
 
 COLUMNS = ["category_id", "window_end", "forecast_pv", "actual_pv"]
 
+RECENT_DAYS = 28
+"""The daily curve is that of this many of the latest regular days."""
+
 _SMOOTHING = {-1: 0.2, 0: 0.6, 1: 0.2}
 
 
@@ -32,7 +36,7 @@ def forecast(hourly: DataFrame, day: date | None) -> DataFrame:
     pv = F.col("pv")
     history = hourly.where(age > 0)
     days, views = history.agg(F.count_distinct("event_date"), F.sum(pv)).first()
-    curve = F.lit(_daily_curve(history, days))
+    curve = F.lit(_daily_curve(history))
     categories = history.groupBy("category_id").agg(F.sum(pv).alias("views")).where("views > 0")
     observed = hourly.groupBy("category_id", "hour").agg(
         F.sum(F.when(age == 0, pv)).alias("actual_pv"),
@@ -63,13 +67,17 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
     return forecasts.agg(*map(error, ("forecast", "day_before", "mean")))
 
 
-def _daily_curve(history: DataFrame, days: int) -> list[float]:
+def _daily_curve(history: DataFrame) -> list[float]:
     """The site's usual views in each hour of the day.
 
-    From three days on, an hour's best and worst day are left out, so that one flash sale or outage
-    does not bend the curve. Neighbouring hours then smooth each other.
+    Days with only a few stray views take no part. From three days on, an hour's best and worst day
+    are left out, so that one flash sale or outage does not bend the curve. Neighbouring hours then
+    smooth each other.
     """
-    site = history.groupBy("event_date", "hour").agg(F.sum("pv").alias("pv"))
+    volumes = with_regular(history.groupBy("event_date").agg(F.sum("pv").alias("pv")), "pv")
+    latest = volumes.where("regular").orderBy(F.desc("event_date")).take(RECENT_DAYS)
+    days, recent = len(latest), F.col("event_date").isin([row.event_date for row in latest])
+    site = history.where(recent).groupBy("event_date", "hour").agg(F.sum("pv").alias("pv"))
     worst = F.when(F.count("*") == days, F.min("pv")).otherwise(0)
     usual = (F.sum("pv") - F.max("pv") - worst) / (days - 2) if days > 2 else F.sum("pv") / days
     by_hour = dict(site.groupBy("hour").agg(usual).collect())

@@ -21,6 +21,7 @@ PRIOR_ITEMS = 10.0
 """Everyone's taste counts as much as this many items that the user viewed."""
 
 _WHOLE_SHOP = ""
+_MOST_VIEWED = "most viewed"
 
 
 class Recommender(NamedTuple):
@@ -30,6 +31,7 @@ class Recommender(NamedTuple):
         viewed: The distinct pairs of ``user_id`` and ``item_id``, with the item's ``shelf``.
         shelves: Each ``item_id`` at its ``position`` by viewers, with its ``share`` of the shelf's
             and ``shop_share`` of all viewers. A shelf is a category or, if empty, the whole shop.
+            One more shelf, for the baseline, counts views in place of viewers.
     """
 
     viewed: DataFrame
@@ -47,15 +49,22 @@ class Recommender(NamedTuple):
 def train(actions: DataFrame) -> Recommender:
     """Learn from the views in `actions`. An item is shelved where most of its viewers found it."""
     by_pair = only_views(actions).groupBy("user_id", "item_id")
-    pairs = materialize(by_pair.agg(F.min("category_id").alias("category_id")), "pairs")
+    pairs = by_pair.agg(F.min("category_id").alias("category_id"), F.count("*").alias("views"))
+    pairs = materialize(pairs, "pairs")
     shelf = F.mode("category_id", deterministic=True).cast("string").alias("shelf")
-    items = materialize(pairs.groupBy("item_id").agg(shelf, F.count("*").alias("viewers")), "items")
-    listed = items.union(items.withColumn("shelf", F.lit(_WHOLE_SHOP)))
+    counts = F.count("*").alias("viewers"), F.sum("views").alias("views")
+    items = materialize(pairs.groupBy("item_id").agg(shelf, *counts), "items")
+    by_views = items.withColumns({"shelf": F.lit(_MOST_VIEWED), "viewers": F.col("views")})
+    listed = items.union(items.withColumn("shelf", F.lit(_WHOLE_SHOP))).union(by_views)
     totals = listed.groupBy("shelf").agg(F.sum("viewers").alias("shelf_viewers"))
 
-    # Ties are broken by a hash, whose leading bits slice the long tail of rarely viewed items.
-    keyed = listed.withColumns({"rarity": -F.col("viewers"), "lot": F.xxhash64("item_id")})
-    slices = [F.col("rarity"), F.shiftright("lot", 52)]
+    # Ties are broken by a hash, or for the baseline by the id. The leading bits of either slice the
+    # long tail of rarely viewed items.
+    is_baseline = F.col("shelf") == _MOST_VIEWED
+    lot = F.when(is_baseline, F.col("item_id")).otherwise(F.xxhash64("item_id"))
+    keyed = listed.withColumns({"rarity": -F.col("viewers"), "lot": lot})
+    tail = F.when(is_baseline, F.shiftright("lot", 22)).otherwise(F.shiftright("lot", 52))
+    slices = [F.col("rarity"), tail]
     position = {"position": Running(F.sum, F.lit(1))}
     ranked = with_running(keyed, position, ["shelf"], ["rarity", "lot", "item_id"], slices)
     shelves = salted_join(ranked, totals, ["shelf"], like=listed).select(
@@ -72,9 +81,9 @@ def train(actions: DataFrame) -> Recommender:
 def recommend(model: Recommender, n: int = 10, personal: bool = True) -> DataFrame:
     """Each user's `n` best items not viewed yet: ``user_id``, ``rank``, ``item_id``, ``score``.
 
-    Without `personal`, these are simply the most popular ones, as a baseline.
+    Without `personal`, these are simply the most viewed ones, ties by id, as a baseline.
     """
-    shelves = F.array("shelf", F.lit(_WHOLE_SHOP)) if personal else F.lit([_WHOLE_SHOP])
+    shelves = F.array("shelf", F.lit(_WHOLE_SHOP)) if personal else F.lit([_MOST_VIEWED])
     tastes = model.viewed.select("user_id", F.explode(shelves).alias("shelf"))
     liking = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("count") * F.col("share")).otherwise(0.0)
     score = liking + PRIOR_ITEMS * F.col("shop_share")

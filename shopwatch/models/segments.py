@@ -18,8 +18,10 @@ def user_profiles(actions: DataFrame) -> DataFrame:
     return actions.groupBy("user_id").agg(*counts)
 
 
-def with_segment(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Add a ``segment`` by k-means on the logarithms of the counts.
+def with_segment(
+    profiles: DataFrame, segments: int = 5, seed: int = 1, iterations: int = 100
+) -> DataFrame:
+    """Add a ``segment`` by at most `iterations` steps of k-means on the logarithms of the counts.
 
     Users with equal counts are one weighted point. The points are laid out by their values alone,
     so the same input gives the same segments on any cluster.
@@ -30,9 +32,8 @@ def with_segment(profiles: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     if not partitions:
         return profiles.withColumn("segment", F.lit(0))
     laid_out = points.repartition(partitions, *COUNTS).sortWithinPartitions(*COUNTS)
-    k_means = KMeans(
-        k=segments, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=0.005
-    )
+    columns = {"weightCol": "count", "predictionCol": "segment"}
+    k_means = KMeans(k=segments, seed=seed, maxIter=iterations, tol=0.005, **columns)
     model = k_means.fit(laid_out.select(point, "count"))
     return model.transform(profiles.select("*", point)).drop("features")
 

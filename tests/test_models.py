@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from shopwatch.jobs import learning
+from shopwatch.models import forecast as forecasting
+from shopwatch.models import recommendations
+from shopwatch.models.common import last_day
 from shopwatch.plans.catalog import QUERIES
 from shopwatch.plans.plain_sql import over_feeds
 from shopwatch.plans.shop import Shop
+from shopwatch.session import materialize
 from shopwatch.streaming.runs import JobRun
-from tests.support import T0, database, rows_of, run_together, selected
+from tests.support import T0, database, frame, rows_of, run_together, selected
 
 LAST_DAY = "(SELECT max(t) // 86400 FROM actions)"
 HOLDING_OUT_A_DAY = ["item_recommendations", "purchase_propensity", "page_view_forecast"]
@@ -176,6 +180,26 @@ def test_the_forecast_beats_both_baselines(shop, runs, blind_runs):
     assert [row[:3] for row in blind] == [row[:3] for row in forecast]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_stray_old_views_do_not_spoil_the_forecast(spark, data_root, scale):
+    actions = Shop(spark, data_root / scale).read("user_actions")
+    hourly = materialize(forecasting.hourly_views(actions), "hourly")
+    day = last_day(hourly)
+    for n_days in (1, 8, 100):
+        strays = [(1, day - timedelta(10 + 3 * n), n % 24, 1) for n in range(n_days)]
+        spoilt = hourly.union(frame(spark, "c long, d date, h int, pv long", strays))
+        error, *baselines = forecasting.forecast_quality(forecasting.forecast(spoilt, day)).first()
+        assert error < min(baselines)
+
+
+def test_the_recommendation_baseline_ranks_by_views_and_then_by_id(spark):
+    views = [(1, 9)] * 3 + [(user, item) for user in (1, 2) for item in (8, 7, 6)] + [(3, 6)]
+    rows = [(*view, 1, "pv") for view in views]
+    actions = frame(spark, "user_id long, item_id long, category_id long, behavior string", rows)
+    baseline = recommendations.recommend(recommendations.train(actions), n=2, personal=False)
+    assert rows_of(baseline, "user_id", "rank", "item_id") == [(2, 1, 9), (3, 1, 9), (3, 2, 7)]
+
+
 def test_a_day_after_the_data_is_forecast_without_its_flash_sale(spark, tmp_path):
     hours = [hour for hour in range(72) for _ in range(500 if hour == 36 else 4)]
     (tmp_path / "views.csv").write_text("".join(f"1,1,9,pv,{T0 + 3600 * h}\n" for h in hours))
