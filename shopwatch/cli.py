@@ -92,7 +92,7 @@ def show(spark: SparkSession, table: str, *, rows: int = 20) -> None:
 
 
 def compact(spark: SparkSession, table: str) -> None:
-    """Rewrite a table as one version, while no job writes to it or streams from it."""
+    """Merge a table's versions into one copy, which is faster to read."""
     Table(spark, table).compact()
 
 

@@ -66,6 +66,8 @@ def strict_file_load(run: JobRun, delivery: str) -> None:
     """Load each delivered file whole or not at all into its feed's table, and keep a ``manifest``.
 
     A feed's table names the file of every row, and so itself tells which files are loaded already.
+    If such a file comes again with other content, the delivery is refused before anything is
+    written. A rejected file may come again mended.
     """
     run.require_batch()
     lines = run.read_table(delivery, DELIVERY_SCHEMA)
@@ -73,6 +75,11 @@ def strict_file_load(run: JobRun, delivery: str) -> None:
     manifest = materialize(file_manifest(check_delivery(lines)), "manifest")
     by_file = HotKeys(lines, file_key)
 
+    def verify(feed: Feed) -> None:
+        if (table := run.table(feed.name)).exists():
+            delivered = feed.check_lines(lines.where(F.col("feed") == feed.name))
+            _refuse_changed_files(feed, delivered, table.read())
+
     def load(feed: Feed) -> None:
         table = run.table(feed.name)
         own = F.col("feed") == feed.name
@@ -83,8 +90,23 @@ def strict_file_load(run: JobRun, delivery: str) -> None:
         events = feed.check_lines(by_file.join(lines.where(own), files, "left_semi"))
         table.append(_dated(events.select(*feed.columns, "file_name")), ["event_date"])
 
+    concurrently(run.spark, verify, DELIVERED_FEEDS)
     concurrently(run.spark, load, DELIVERED_FEEDS)
-    run.table("manifest").upsert(manifest, file_key)
+    listed, entries = run.table("manifest"), manifest
+    if listed.exists():
+        earlier = listed.read()
+        again = [earlier[name].eqNullSafe(manifest[name]) for name in file_key]
+        entries = manifest.unionByName(earlier.join(manifest, again, "left_anti"))
+    listed.replace(entries)
+
+
+def _refuse_changed_files(feed: Feed, delivered: DataFrame, loaded: DataFrame) -> None:
+    fields = [name for name in feed.columns if name != "arrival_no"]
+    content = F.struct(F.count("*"), F.sum(F.xxhash64(*fields).cast("decimal(20)")))
+    now, before = (rows.groupBy("file_name").agg(content) for rows in (delivered, loaded))
+    both = now.toDF("file_name", "now").join(before.toDF("file_name", "before"), "file_name")
+    if changed := [row.file_name for row in both.where("now != before").take(10)]:
+        raise ValueError(f"Files of {feed.name} were loaded with other content, such as {changed}.")
 
 
 def quarantine(run: JobRun, checked: DataFrame) -> None:

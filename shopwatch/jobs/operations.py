@@ -93,4 +93,7 @@ def hourly_operations_summary(
     )
     start = shifted("window_end", -HOUR)
     summary = hours.where(period.holds(start)).withColumn("event_date", utc_date(start))
-    run.table("summary").upsert(summary, ["event_date"], partition_by=["event_date"])
+    table = run.table("summary")
+    if day is not None and table.exists():
+        summary = summary.unionByName(table.read().where(~period.holds(start)))
+    table.replace(summary, partition_by=["event_date"])

@@ -1,14 +1,18 @@
 """Parquet result tables that can be appended to, upserted and replaced without a table service.
 
 Every write goes to a hidden folder and is then renamed to ``table_version=<n>``, so readers see
-all of it or nothing, and an interrupted job leaves the table as it was. Files are never changed or
-deleted: a later version supersedes earlier ones. A table takes one writer at a time and, like
-Spark's streaming checkpoints, needs a file system that renames atomically.
+all of it or nothing, and an interrupted job leaves the table as it was. A table takes one writer at
+a time and, like Spark's streaming checkpoints, needs a file system that renames atomically.
+
+Files are never changed or deleted. Replaced versions are set aside in ``_superseded``, and
+compacted copies are kept in ``_merged``. Plain Parquet readers and streams look into neither, so
+they see each written row once; in a table with a key that includes a key's earlier rows.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +22,9 @@ from pyspark.sql.types import StructField, StructType
 from shopwatch.files import Location
 
 VERSION = "table_version"
+MERGE_EVERY = 32
+"""A stream merges this many versions into one, and as many of those again, and so on."""
+
 _INFO_FILE = "_version.json"
 
 
@@ -56,13 +63,19 @@ class Table:
     """A result table at `path`.
 
     With `batch`, a write belongs to that micro-batch: repeating it after a restart changes nothing
-    and returns False, and the first write of a new streaming query starts the table afresh.
+    and returns False, and the first write of a new streaming query starts the table afresh. Without
+    `set_aside`, replaced versions stay where they are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, batch: BatchId | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, batch: BatchId | None = None, set_aside: bool = True
+    ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
+        self._merged = self._root / "_merged"
+        self._superseded = self._root / "_superseded"
         self._batch = batch
+        self._set_aside = set_aside
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -70,7 +83,7 @@ class Table:
     def latest(self) -> Version | None:
         """The newest version, or None if nothing was written yet."""
         name = self._root.last_match(f"{VERSION}=*")
-        return self._version(int(name.partition("=")[2])) if name else None
+        return _version(self._root, _number(name)) if name else None
 
     def belongs_to_another_run(self) -> bool:
         """Whether the last write was not by the streaming query of this table's micro-batch."""
@@ -85,18 +98,12 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's rows, as of `version` or else as of now."""
         version = version or self._required()
-        reader = self._spark.read.schema(_stored_schema(version))
-        folders = [str(self._folder(number)) for number in version.live]
-        rows = reader.option("basePath", str(self._root)).parquet(*folders)
-        if version.key and len(folders) > 1:
-            newest_first = Window.partitionBy(version.key).orderBy(F.desc(VERSION))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(_column_names(version))
+        return self._rows(version, self._parts(version))
 
     def read_last_write(self) -> DataFrame:
         """The rows of the newest version alone."""
         version = self._required()
-        return self.read(replace(version, first_live=version.number))
+        return self._rows(version, {version.number: self._root})
 
     def stream(self, **options: str) -> DataFrame:
         """The current rows and all later writes, as a stream. For tables that only grow."""
@@ -128,21 +135,63 @@ class Table:
         self.append(rows, partition_by)
 
     def compact(self) -> None:
-        """Rewrite the live versions as one. A stopped stream can resume writing to the result."""
-        version = self._required()
-        number = version.number + 1
-        self._publish(self.read(version), replace(version, number=number, first_live=number))
+        """Merge the live versions into one copy for `read`. No stream, in or out, is disturbed."""
+        self._merge(self._required())
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a restarted stream need, for a retention tool."""
-        needed = self._without(self._required().writer)
-        folders = map(self._folder, range(needed.first_live if needed else 0))
-        return [str(folder) for folder in folders if folder.exists()]
+        latest = self._required()
+        needed, parts = self._without(latest.writer) or latest, self._parts(latest)
+        unused = {
+            self._root: [number for number in _numbers(self._root) if number < needed.first_live],
+            self._merged: [number for number in _numbers(self._merged) if number not in parts],
+            self._superseded: _numbers(self._superseded),
+        }
+        return [str(_folder(home, number)) for home, some in unused.items() for number in some]
+
+    def _parts(self, version: Version) -> dict[int, Location]:
+        """The fewest folders that hold the live versions, by their number and their home."""
+        merged, parts, number = set(_numbers(self._merged)), {}, version.number
+        while number >= version.first_live:
+            first = _version(self._merged, number).first_live if number in merged else -1
+            usable = first >= version.first_live
+            parts[number] = self._merged if usable else self._root
+            number = (first if usable else number) - 1
+        return parts
+
+    def _rows(self, version: Version, parts: dict[int, Location]) -> DataFrame:
+        def read_from(home: Location) -> DataFrame:
+            folders = (str(_folder(home, number)) for number in parts if parts[number] is home)
+            reader = self._spark.read.schema(_stored_schema(version))
+            return reader.option("basePath", str(home)).parquet(*folders)
+
+        rows = reduce(DataFrame.unionByName, map(read_from, dict.fromkeys(parts.values())))
+        if version.key and len(parts) > 1:
+            newest_first = Window.partitionBy(version.key).orderBy(F.desc(VERSION))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.select(_column_names(version))
+
+    def _merge(self, version: Version) -> None:
+        if len(version.live) > 1 and not _folder(self._merged, version.number).exists():
+            _publish(self.read(version), version, self._merged)
+
+    def _tidy(self, version: Version) -> None:
+        """Do what follows the write of `version`. Repeating this after a crash completes it."""
+        if self._set_aside and _folder(self._root, version.first_live - 1).exists():
+            self._superseded.make_folder()
+            for number in _numbers(self._root):
+                if number < version.first_live:
+                    _folder(self._root, number).publish_as(_folder(self._superseded, number))
+        span = 1
+        while self._batch and len(version.live) % (span * MERGE_EVERY) == 0:
+            span *= MERGE_EVERY
+        self._merge(replace(version, first_live=version.number - span + 1))
 
     def _without(self, batch: BatchId | None) -> Version | None:
         version = self.latest()
         while version and version.includes(batch):
-            version = self._version(version.number - 1) if version.number else None
+            before = version.number - 1
+            version = _version(self._root, before) if _folder(self._root, before).exists() else None
         return version
 
     def _write(
@@ -150,6 +199,7 @@ class Table:
     ) -> bool:
         latest = self.latest()
         if latest and latest.includes(self._batch):
+            self._tidy(latest)
             return False
         number = latest.number + 1 if latest else 0
         if not latest or supersede or (self._batch and self._batch.query != latest.query):
@@ -164,26 +214,39 @@ class Table:
         schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
         layout = (schema.jsonValue(), [*key], [*partition_by])
         writer = self._batch or (None, None)
-        self._publish(rows, Version(number, first_live, *layout, *writer))
+        version = Version(number, first_live, *layout, *writer)
+        _publish(rows, version, self._root)
+        self._tidy(version)
         return True
 
-    def _publish(self, rows: DataFrame, version: Version) -> None:
-        draft = self._root.draft()
-        rows.write.partitionBy(*version.partition_by).parquet(str(draft))
-        (draft / _INFO_FILE).write_text(json.dumps(asdict(version)))
-        draft.publish_as(self._folder(version.number))
-
     def _required(self) -> Version:
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"No table has been written at {self._root}.")
         return version
 
-    def _folder(self, number: int) -> Location:
-        return self._root / f"{VERSION}={number:010d}"
 
-    def _version(self, number: int) -> Version:
-        return Version(**json.loads((self._folder(number) / _INFO_FILE).read_text()))
+def _publish(rows: DataFrame, version: Version, home: Location) -> None:
+    draft = home.draft()
+    rows.write.partitionBy(*version.partition_by).parquet(str(draft))
+    (draft / _INFO_FILE).write_text(json.dumps(asdict(version)))
+    draft.publish_as(_folder(home, version.number))
+
+
+def _folder(home: Location, number: int) -> Location:
+    return home / f"{VERSION}={number:010d}"
+
+
+def _number(name: str) -> int:
+    return int(name.partition("=")[2])
+
+
+def _numbers(home: Location) -> list[int]:
+    return [_number(name) for name in home.names() if name.startswith(f"{VERSION}=")]
+
+
+def _version(home: Location, number: int) -> Version:
+    return Version(**json.loads((_folder(home, number) / _INFO_FILE).read_text()))
 
 
 def _stored_schema(version: Version) -> StructType:

@@ -64,15 +64,16 @@ class Step:
         printer: Printer = print_rows,
     ) -> None:
         """Like `append`, but `rows` take the place of earlier steps' rows with the same `key`."""
-        table = self._table(self.output, name)
-        if self.continues and table.belongs_to_another_run():
-            raise ValueError(
-                f"Another run has replaced {self.output}/{name}; use a new checkpoint."
-            )
+        table = self._output(name)
         write = table.upsert if self.batch else table.replace
-        written = write(rows, key=key, partition_by=partition_by)
-        if written and self.label is not None:
-            printer(table.read_last_write(), f"{self.label} {name}".strip())
+        if write(rows, key=key, partition_by=partition_by):
+            self._print(name, table, printer)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make `rows` all of a small output table, which any Parquet reader then reads rightly."""
+        table = self._output(name)
+        if table.replace(rows):
+            self._print(name, table, print_rows)
 
     def route(self, rows: DataFrame, outputs: Mapping[str, Column]) -> None:
         """Compute `rows` once, and append to each named table those that meet its condition."""
@@ -96,7 +97,7 @@ class Step:
         """
         if not self.batch:
             return None
-        history = self._table(self.memory, name)
+        history = self._memory(name)
         version = history.before_batch()
         earlier = history.read(version).where(needed) if version else None
         if self.final:
@@ -111,18 +112,30 @@ class Step:
         """What the step before left with `carry`, if anything."""
         if not self.batch:
             return None
-        table = self._table(self.memory, name)
+        table = self._memory(name)
         version = table.before_batch()
         return table.read(version) if version else None
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Leave `rows`, and nothing older, for the next step."""
         if not self.final:
-            self._table(self.memory, name).replace(rows)
+            self._memory(name).replace(rows)
 
     def shared(self, rows: DataFrame) -> AbstractContextManager[DataFrame]:
         """Store `rows` that feed both an output and `carry`, unless nothing will be carried."""
         return nullcontext(rows) if self.final else stored(rows)
 
-    def _table(self, folder: str, name: str) -> Table:
-        return Table(self.rows.sparkSession, f"{folder}/{name}", self.batch)
+    def _output(self, name: str) -> Table:
+        path = f"{self.output}/{name}"
+        table = Table(self.rows.sparkSession, path, self.batch)
+        if self.continues and table.belongs_to_another_run():
+            raise ValueError(f"Another run has replaced {path}; use a new checkpoint.")
+        return table
+
+    def _memory(self, name: str) -> Table:
+        # A step still reads the rows that it has just replaced, so those must stay in place.
+        return Table(self.rows.sparkSession, f"{self.memory}/{name}", self.batch, set_aside=False)
+
+    def _print(self, name: str, table: Table, printer: Printer) -> None:
+        if self.label is not None:
+            printer(table.read_last_write(), f"{self.label} {name}".strip())

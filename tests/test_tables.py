@@ -24,13 +24,25 @@ def test_upsert_replaces_all_rows_of_a_key_and_no_others(spark, path, rows):
     assert rows_of(table.read()) == [(None, 6), ("a", 5), ("b", 3)]
 
 
-def test_replace_supersedes_but_deletes_nothing(spark, path, rows, tmp_path):
+def test_replace_hides_old_rows_from_plain_readers_but_deletes_nothing(spark, path, rows):
     table = Table(spark, path)
     table.append(rows(("a", 1)))
-    before = set(tmp_path.rglob("*"))
-    table.replace(rows(("b", 2)))
-    assert rows_of(table.read()) == [("b", 2)]
-    assert before < set(tmp_path.rglob("*"))
+    table.replace(table.read().selectExpr("'b' AS key", "n + 1 AS n"))
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(path), "key", "n") == [("b", 2)]
+    assert rows_of(spark.read.parquet(*table.superseded_folders())) == [("a", 1)]
+
+
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_a_long_stream_is_read_from_few_folders(spark, path, rows, monkeypatch, key):
+    monkeypatch.setattr("shopwatch.sinks.tables.MERGE_EVERY", 3)
+    written = [("ab"[number % 2], number) for number in range(13)]
+    for number, row in enumerate(written):
+        Table(spark, path, BatchId("one", number)).upsert(rows(row), key)
+    result = Table(spark, path).read()
+    assert rows_of(result) == sorted(written[-2:] if key else written)
+    # Thirteen versions are nine, three and one.
+    assert len({file.rpartition("/")[0] for file in result.inputFiles()}) == 3
+    assert spark.read.parquet(path).count() == 13
 
 
 def test_a_micro_batch_is_applied_once_and_a_new_query_starts_afresh(spark, path, rows):
@@ -76,7 +88,10 @@ def test_a_stream_resumes_on_a_compacted_table(spark, path, rows):
     upsert(1, ("repeated", 0))
     upsert(2, ("b", 3))
     assert rows_of(table.read()) == [("a", 2), ("b", 3)]
-    assert [folder[-1] for folder in table.superseded_folders()] == ["0", "1"]
+    assert table.superseded_folders() == []
+    table.compact()
+    assert rows_of(table.read()) == [("a", 2), ("b", 3)]
+    assert table.superseded_folders() == [f"{path}/_merged/table_version=0000000001"]
 
 
 def test_a_missing_table_and_a_changed_key_are_errors(spark, path, rows):
