@@ -1,6 +1,6 @@
 """Ad clicks under a daily cap per user and ad, which keeps click fraud out of counts and bills."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.analytics.traffic import BUY
@@ -37,24 +37,26 @@ def over_the_cap(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
 
 
 def number_clicks(
-    clicks: DataFrame, max_clicks: int = MAX_CLICKS, earlier: DataFrame | None = None
+    clicks: DataFrame,
+    max_clicks: int = MAX_CLICKS,
+    earlier: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Each user's clicks on an ad and day up to the first one too many, with their ``click_no``.
+    """Each user's clicks on an ad and day, at least up to the first too many, with a ``click_no``.
 
-    `earlier` holds `daily_clicks` of the clicks before these, from which the numbering goes on.
+    `earlier` holds `daily_clicks` of the clicks before these, from which the numbering goes on. A
+    row that stands for `weight` clicks gets the number of the last of them.
     """
     dated = clicks.withColumn("event_date", utc_date("ts"))
     numbered = top_n(dated, CAP_KEY, EVENT_ORDER, max_clicks + 1, "click_no")
+    if weight:
+        so_far = F.sum(weight).over(Window.partitionBy(CAP_KEY).orderBy(*EVENT_ORDER))
+        numbered = numbered.withColumn("click_no", so_far)
     if earlier is None:
         return numbered
-    relevant = earlier.join(numbered.select(CAP_KEY), CAP_KEY, "left_semi")
-    before = relevant.groupBy(CAP_KEY).agg(F.sum("click_count").alias("_before"))
-    return (
-        numbered.join(before, CAP_KEY, "left")
-        .withColumn("click_no", F.col("click_no") + F.zeroifnull("_before"))
-        .where(F.col("click_no") <= max_clicks + 1)
-        .select(numbered.columns)
-    )
+    number = F.col("click_no") + F.zeroifnull("click_count")
+    continued = numbered.join(earlier, CAP_KEY, "left").withColumn("click_no", number)
+    return continued.select(numbered.columns)
 
 
 def passed_clicks(numbered: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
@@ -63,10 +65,10 @@ def passed_clicks(numbered: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFram
 
 
 def blacklist_warnings(numbered: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
-    """One warning per user, ad and day, raised by the click of `number_clicks` beyond the cap."""
+    """One warning per user, ad and day, raised by the first of `number_clicks` beyond the cap."""
     message = F.lit(WARNING.format(max_clicks=max_clicks)).alias("message")
     excess = numbered.where(F.col("click_no") > max_clicks)
-    return excess.select(*CAP_KEY, "ts", message, "arrival_no")
+    return top_n(excess, CAP_KEY, EVENT_ORDER, 1).select(*CAP_KEY, "ts", message, "arrival_no")
 
 
 def cap_daily_clicks(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
@@ -117,6 +119,37 @@ def click_fraud_summary(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> Data
     )
 
 
+def cap_backtest(clicks: DataFrame, verdicts: DataFrame, highest_cap: int = 200) -> DataFrame:
+    """What each daily cap up to `highest_cap` would have dropped and whom it would have flagged.
+
+    `verdicts` has ``label`` 1 for some users who are abusive and 0 for some who are not. The clicks
+    are reduced to two histograms first, so trying more caps costs next to nothing.
+    """
+    count, cap, abusive = F.col("click_count"), F.col("cap"), F.col("label")
+    daily = daily_clicks(clicks).withColumn("exceeds", F.least(count - 1, F.lit(highest_cap)))
+    sizes = F.count("*").alias("groups"), F.sum(count).alias("clicks")
+    groups = daily.groupBy("exceeds").agg(*sizes)
+    peaks = daily.groupBy("user_id").agg(F.max("exceeds").alias("exceeds"))
+    users = peaks.join(verdicts, "user_id", "left").groupBy("exceeds", abusive).count()
+    every_cap = clicks.sparkSession.range(highest_cap, highest_cap + 1).toDF("exceeds")
+    bins = groups.unionByName(users, True).unionByName(every_cap, True)
+    over = F.col("exceeds") >= cap
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, value)))
+
+    guilty, innocent = (total(over & (abusive == label), F.col("count")) for label in (1, 0))
+    caps = bins.withColumn("cap", F.explode(F.sequence(F.lit(1), F.lit(highest_cap))))
+    return caps.groupBy(cap).agg(
+        total(over, F.col("clicks") - cap * F.col("groups")).alias("dropped_clicks"),
+        total(over, F.col("count")).alias("flagged_users"),
+        guilty.alias("flagged_abusive"),
+        innocent.alias("flagged_innocent"),
+        F.try_divide(guilty, guilty + innocent).alias("precision"),
+        F.try_divide(guilty, total(abusive == 1, F.col("count"))).alias("recall"),
+    )
+
+
 def province_hoppers(clicks: DataFrame, within: Duration = "10 minutes") -> DataFrame:
     """Per user and day, the clicks that follow one from another province in under `within`.
 

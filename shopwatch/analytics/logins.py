@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shopwatch.functions.times import ALL_TIME, SECOND, Duration, Period, elapsed, micros
 from shopwatch.operators.anchored import anchored_windows
-from shopwatch.operators.ordered import Running, Timeline
+from shopwatch.operators.ordered import EVENT_ORDER, Running, Timeline
 from shopwatch.operators.patterns import match_next
+from shopwatch.operators.ranking import top_n
 from shopwatch.operators.windows import Windows, each_window, events_per_row, steady_spans
 
 # The event types of a login attempt, and the messages of the two failure warnings.
@@ -70,7 +71,12 @@ def failure_bursts(
     """
     timeline = Timeline.of(logins.drop("ip"), ["user_id"])
     # A run is a stretch of failures with the other attempt that ends it. Each starts afresh.
-    attempts = timeline.add(run=Running(F.sum, F.when(~failed(), 1))).rows.fillna({"run": 0})
+    numbered = timeline.add(
+        run=Running(F.sum, F.when(~failed(), 1)),
+        failed_ts=Running(F.max, F.when(failed(), F.col("ts"))),
+    ).rows
+    may_cancel = elapsed("failed_ts", "ts") <= micros(within)
+    attempts = numbered.where(failed() | may_cancel).fillna({"run": 0})
     counts = {"fail_count": failed(), "others": ~failed()}
     bursts = anchored_windows(attempts, ["user_id", "run"], within, counts)
     return bursts.where((F.col("others") == 0) & (F.col("fail_count") >= min_failures)).select(
@@ -81,41 +87,52 @@ def failure_bursts(
     )
 
 
-def failure_runs(
-    logins: DataFrame, gap: Duration = "2 seconds", open_runs: DataFrame | None = None
-) -> DataFrame:
+def failure_runs(logins: DataFrame, gap: Duration = "2 seconds") -> DataFrame:
     """Each user's longest stretches of adjacent failures.
 
     A run has its ``first_fail_ts``, ``last_fail_ts`` and ``fail_count``. It is ``quick`` if two of
     its adjacent failures are under `gap` apart. The struct ``ended_by`` is the attempt after it,
-    or null while the run is open. `open_runs` from earlier attempts are continued.
+    or null while the run is open. A user's ``leading`` run, which would continue one from before
+    these attempts, is listed even if it is empty.
     """
-    pieces = logins.select(
-        "user_id",
-        "ts",
-        "arrival_no",
-        F.when(failed(), F.col("ts")).alias("first_fail_ts"),
-        failed().cast("long").alias("fail_count"),
-        F.lit(False).alias("quick"),
-        F.when(~failed(), F.struct("arrival_no", "event_type", "ip", "ts")).alias("ended_by"),
-    )
-    if open_runs is not None:
-        earlier = open_runs.withColumnRenamed("last_fail_ts", "ts")
-        pieces = pieces.unionByName(earlier.withColumn("arrival_no", F.lit(0)))
-    is_failure = F.isnull("ended_by")
-    timeline = Timeline.of(pieces, ["user_id"])
+    timeline = Timeline.of(logins.withColumn("failed", failed()), ["user_id"])
     numbered = timeline.add(
-        before=timeline.previous("fail_count"), run=Running(F.sum, F.when(~is_failure, 1))
+        before=timeline.previous("failed"), run=Running(F.sum, F.when(~failed(), 1))
     ).rows
-    follows_quickly = (F.col("before.fail_count") > 0) & (elapsed("before.ts", "ts") < micros(gap))
+    follows_quickly = F.col("before.failed") & (elapsed("before.ts", "ts") < micros(gap))
+    fail_ts = F.when(failed(), F.col("ts"))
+    attempt = F.struct("arrival_no", "event_type", "ip", "ts")
     runs = numbered.groupBy("user_id", "run").agg(
-        F.min("first_fail_ts").alias("first_fail_ts"),
-        F.max(F.when(is_failure, F.col("ts"))).alias("last_fail_ts"),
-        F.sum("fail_count").alias("fail_count"),
-        (F.count_if(F.col("quick") | (is_failure & follows_quickly)) > 0).alias("quick"),
-        F.max("ended_by").alias("ended_by"),
+        F.min(fail_ts).alias("first_fail_ts"),
+        F.max(fail_ts).alias("last_fail_ts"),
+        F.count(fail_ts).alias("fail_count"),
+        (F.count_if(failed() & follows_quickly) > 0).alias("quick"),
+        F.max(F.when(~failed(), attempt)).alias("ended_by"),
     )
-    return runs.where(F.col("fail_count") > 0).drop("run")
+    marked = runs.withColumn("leading", F.isnull("run")).drop("run")
+    return marked.where("leading OR fail_count > 0")
+
+
+def first_logins_by_address(logins: DataFrame) -> DataFrame:
+    """Each user's first success from each address, with the ``previous_ip`` and ``previous_ts``."""
+    successes = located_successes(logins)
+    timeline = Timeline.of(successes, ["user_id"])
+    linked = timeline.add(before=timeline.previous("ip")).rows
+    firsts = top_n(linked, ["user_id", "ip"], EVENT_ORDER, 1)
+    previous = (F.col("before")[name].alias(f"previous_{name}") for name in ("ip", "ts"))
+    return firsts.select(*successes.columns, *previous)
+
+
+def located_successes(logins: DataFrame) -> DataFrame:
+    """The successful attempts that have an address."""
+    succeeded = (F.col("event_type") == SUCCESS) & F.isnotnull("ip")
+    return logins.where(succeeded).select("arrival_no", "user_id", "ip", "ts")
+
+
+def new_address_logins(logins: DataFrame) -> DataFrame:
+    """The `first_logins_by_address` of users with earlier ones, whose number is ``known_ips``."""
+    timeline = Timeline.of(first_logins_by_address(logins), ["user_id"], like=logins)
+    return timeline.add(known_ips=Running(F.sum, F.lit(1))).rows.dropna(subset="known_ips")
 
 
 def takeover_warnings(runs: DataFrame, within: Duration = "60 seconds") -> DataFrame:

@@ -52,15 +52,20 @@ def order_timeouts(orders: DataFrame, timeout: Duration = PAYMENT_TIMEOUT) -> Da
 
 def order_times(orders: DataFrame) -> DataFrame:
     """Each order's earliest ``create_ts`` and ``pay_ts``, of which one may be null."""
+    return earliest_times(with_event_times(creates_and_pays(orders)))
+
+
+def with_event_times(events: DataFrame) -> DataFrame:
+    """Give a create its time as ``create_ts``, and a pay as ``pay_ts``."""
     kind, ts = F.col("event_type"), F.col("ts")
     times = {"create_ts": F.when(kind == CREATE, ts), "pay_ts": F.when(kind == PAY, ts)}
-    return earliest_times(creates_and_pays(orders).withColumns(times))
+    return events.withColumns(times)
 
 
-def earliest_times(times: DataFrame) -> DataFrame:
-    """Merge the `order_times` of several parts of a feed."""
+def earliest_times(times: DataFrame, *more: Column) -> DataFrame:
+    """Merge the `order_times` of several parts of a feed, and add `more` aggregates."""
     return times.groupBy("order_id").agg(
-        F.min("create_ts").alias("create_ts"), F.min("pay_ts").alias("pay_ts")
+        F.min("create_ts").alias("create_ts"), F.min("pay_ts").alias("pay_ts"), *more
     )
 
 

@@ -69,12 +69,32 @@ def reconcile(
 def reconcile_one_to_one(
     orders: DataFrame, receipts: DataFrame, tolerance: Duration = TOLERANCE
 ) -> DataFrame:
-    """`reconcile` so that each payment and receipt is used once, leaving repeats unmatched.
+    """`reconcile` so that each payment and receipt is used once, leaving repeats unmatched."""
+    return _paired_once(_transactions(orders, receipts), tolerance).drop("waiting")
 
-    A row pairs with the row before it in its transaction if that is of the other side, within
-    `tolerance`, and not paired yet. In a chain of such neighbours, every second row closes a pair.
+
+def pair_once(sides: DataFrame, tolerance: Duration = TOLERANCE) -> DataFrame:
+    """`reconcile_one_to_one` for rows of both `transaction_sides`, to be continued later.
+
+    An unmatched row that is the last of its transaction comes again as the struct ``waiting``.
+    """
+    return _paired_once(_timeline(sides), tolerance)
+
+
+def transaction_sides(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The payments and the receipts in one schema. Only payments have an ``order_id``."""
+    common = ("tx_id", "ts", "arrival_no")
+    return (
+        payments(orders).selectExpr(*common, "order_id", "STRING(NULL) AS pay_channel"),
+        receipts.selectExpr(*common, "BIGINT(NULL) AS order_id", "pay_channel"),
+    )
+
+
+def _paired_once(timeline: Timeline, tolerance: Duration) -> DataFrame:
+    """A row pairs with the row before it if that is of the other side, near, and not paired yet.
+
+    In a chain of such neighbours, every second row closes a pair.
     """
-    timeline = _transactions(orders, receipts)
     is_receipt, before = F.col("is_receipt"), F.col("before")
     close = elapsed(before.ts, "ts") <= micros(tolerance)
     linked = (F.isnotnull("tx_id") & (before.is_receipt != is_receipt) & close).eqNullSafe(True)
@@ -85,22 +105,26 @@ def reconcile_one_to_one(
     rows = numbered.add(
         chain_start=Running(F.max, F.when(~linked, position)),
         next_link=Running(F.min, F.when(linked, position), ahead=True),
+        rows_after=Running(F.sum, F.lit(1), ahead=True),
     ).rows
     closes_pair = linked & ((position - F.col("chain_start")) % 2 == 1)
     awaits_partner = F.col("next_link").eqNullSafe(position + 1)
     own = F.struct(*_PAYMENTS_FIRST, "order_id", "pay_channel")
     partner = F.when(closes_pair, before)
+    is_waiting = ~closes_pair & F.isnull("rows_after")
     pairs = rows.where(closes_pair | ~awaits_partner).select(
         "tx_id",
         F.when(is_receipt, partner).otherwise(own).alias("pay"),
         F.when(is_receipt, own).otherwise(partner).alias("receipt"),
+        F.when(is_waiting, F.struct(timeline.rows.drop("is_receipt").columns)).alias("waiting"),
     )
     stamps = [
         F.col(f"{side}.{field}").alias(f"{side}_{field}")
         for side in ("pay", "receipt")
         for field in ("arrival_no", "ts")
     ]
-    return _with_outcome(pairs.select("tx_id", "pay.order_id", "receipt.pay_channel", *stamps))
+    flat = pairs.select("tx_id", "pay.order_id", "receipt.pay_channel", "waiting", *stamps)
+    return _with_outcome(flat, "waiting")
 
 
 def with_nearest_counterpart(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -260,9 +284,12 @@ def _sides(orders: DataFrame, receipts: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _transactions(orders: DataFrame, receipts: DataFrame) -> Timeline:
-    pays = payments(orders).drop("event_type").withColumn("is_receipt", F.lit(False))
-    confirmations = receipts.withColumn("is_receipt", F.lit(True))
-    both = pays.unionByName(confirmations, allowMissingColumns=True)
+    pays, confirmations = transaction_sides(orders, receipts)
+    return _timeline(pays.unionByName(confirmations))
+
+
+def _timeline(sides: DataFrame) -> Timeline:
+    both = sides.withColumn("is_receipt", F.isnull("order_id"))
     return Timeline.of(both, ["tx_id"], _PAYMENTS_FIRST)
 
 
@@ -270,10 +297,10 @@ def _prompt(tolerance: Duration) -> Column:
     return (F.col("gap") <= micros(tolerance)).eqNullSafe(True)
 
 
-def _with_outcome(pairs: DataFrame) -> DataFrame:
+def _with_outcome(pairs: DataFrame, *more: str) -> DataFrame:
     status = (
         F.when(F.isnull("receipt_ts"), UNMATCHED_PAY)
         .when(F.isnull("pay_ts"), UNMATCHED_RECEIPT)
         .otherwise(MATCHED)
     )
-    return pairs.select(*PAIR_COLUMNS, status.alias("status"))
+    return pairs.select(*PAIR_COLUMNS, status.alias("status"), *more)

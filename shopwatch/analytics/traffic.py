@@ -1,6 +1,8 @@
 """Page views and visitors, from user actions."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER, bitmap_offset
@@ -10,11 +12,13 @@ from shopwatch.functions.times import (
     Duration,
     bucket_end,
     bucket_start,
+    floor_div,
     interval_text,
     time_bucket,
     utc_date,
 )
-from shopwatch.operators.ordered import EVENT_ORDER, Running, Timeline
+from shopwatch.operators.days import with_regular
+from shopwatch.operators.ordered import EVENT_ORDER, Running, Timeline, with_running_by_arrival
 from shopwatch.operators.ranking import top_n
 from shopwatch.operators.windows import Windows, window_counts, window_totals
 from shopwatch.session import materialize
@@ -48,27 +52,37 @@ def unique_visitors(actions: DataFrame, size: Duration = "1 hour") -> DataFrame:
     return visitors.select(F.col("window.end").alias("window_end"), "uv")
 
 
-def bitmap_segments(
-    actions: DataFrame,
-    size: Duration = "1 hour",
-    bits: int = BITMAP_BITS,
-    multiplier: int = HASH_MULTIPLIER,
+def with_bit(
+    views: DataFrame, bits: int = BITMAP_BITS, multiplier: int = HASH_MULTIPLIER
 ) -> DataFrame:
-    """Hash each window's visitors into a bitmap: ``window_end``, ``segment``, ``bits_set``.
+    """Add the ``bit`` that a view's user sets in a bitmap of `bits`. Users may share a bit."""
+    return views.withColumn("bit", bitmap_offset("user_id", bits, multiplier))
 
-    A segment is one 64-bit word. Only used words are kept, so on a stream the state is spread over
-    the cluster and stops growing at `bits` / 64 words per open window, however many users come.
-    """
-    marked = only_views(actions).withColumn("bit", bitmap_offset("user_id", bits, multiplier))
-    segments = marked.groupBy(
-        F.window("ts", interval_text(size)), F.expr("bit DIV 64").alias("segment")
-    ).agg(F.expr("bit_count(bit_or(shiftleft(1L, INT(bit % 64))))").alias("bits_set"))
-    return segments.select(F.col("window.end").alias("window_end"), "segment", "bits_set")
+
+def bitmap_visitors(new_bits: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Visitors ``uv`` per ``window_end``: one per row of `new_bits`, plus the `earlier` counts."""
+    counts = new_bits.select("window_end", F.lit(1).cast("long").alias("uv"))
+    both = counts if earlier is None else counts.unionByName(earlier)
+    return both.groupBy("window_end").agg(F.sum("uv").alias("uv"))
 
 
-def bitmap_visitors(segments: DataFrame) -> DataFrame:
-    """Visitors per window from `bitmap_segments`. Users that share a bit count once."""
-    return segments.groupBy("window_end").agg(F.sum("bits_set").alias("uv"))
+def visitors_by_arrival(
+    views: DataFrame, new_bits: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
+    """For every view, its window's ``uv`` among the views that arrived up to and including it.
+
+    `new_bits` has the ``window_end`` and ``arrival_no`` of each view that was first to set a bit,
+    and `earlier` the `bitmap_visitors` from before all of these views.
+    """
+    marks = new_bits.select("window_end", "arrival_no", F.lit(1).cast("long").alias("uv"))
+    if earlier is not None:
+        marks = marks.unionByName(earlier.withColumn("arrival_no", F.lit(-(2**63))))
+    columns = ["arrival_no", "user_id", "ts", "window_end"]
+    rows = views.select(columns).unionByName(marks, allowMissingColumns=True)
+    rows = rows.withColumn("is_view", F.isnull("uv"))
+    totals = {"uv": Running(F.sum, F.col("uv"))}
+    counted = with_running_by_arrival(rows, totals, ["window_end"], ties=["is_view"])
+    return counted.where("is_view").select(*columns, "uv")
 
 
 def running_unique_visitors(
@@ -84,7 +98,7 @@ def running_unique_visitors(
     """
     window_end = bucket_end("ts", size).alias("window_end")
     views = only_views(actions).select("arrival_no", "user_id", "ts", window_end)
-    hashed = views.withColumn("bit", bitmap_offset("user_id", bits, multiplier))
+    hashed = with_bit(views, bits, multiplier)
     marks = top_n(hashed, ["bit", "window_end"], EVENT_ORDER, 1, "mark").drop("bit")
     rows = views.withColumn("mark", F.lit(0)).unionByName(marks).withColumn("after", -F.col("mark"))
     timeline = Timeline.of(rows, ["window_end"], (*EVENT_ORDER, "after"), like=views)
@@ -129,28 +143,61 @@ def traffic_rollup(actions: DataFrame) -> DataFrame:
 
 
 def traffic_alarms(actions: DataFrame, factor: float = 2.0, min_change: int = 50) -> DataFrame:
-    """The hours with a ``surge`` or a ``drop`` in views, such as a flash sale or an outage.
+    """The times with a ``surge`` or a ``drop`` in views, such as a flash sale or an outage.
 
-    ``pv`` must differ from ``usual_pv``, the median of that hour of the day over all days with a
-    view, by more than `factor` and by at least `min_change` views. An empty hour counts as zero if
-    it lies between the first and the last view.
+    Regular days are judged by the hour, empty hours included. Days in a row with no views or next
+    to none are judged as one span of several ``hours``. Watching lasts from the first view of the
+    first regular day to the last view of all. ``pv`` must differ from ``usual_pv``, which adds up
+    each hour's median over the regular days, by more than `factor` and at least `min_change` views.
     """
+    hour, pv, usual = F.col("hour"), F.col("pv"), F.col("usual_pv")
     counts = only_views(actions).groupBy(time_bucket("ts", HOUR).alias("hour")).count()
     counts = materialize(counts, "hours")
-    first, last = counts.agg(F.min("hour"), F.max("hour")).first()
-    hour, pv, usual = F.col("hour"), F.col("pv"), F.col("usual_pv")
-    midnights = counts.select((hour - F.pmod(hour, 24)).alias("hour")).distinct()
-    hours = (
-        midnights.select(F.explode(F.sequence(hour, hour + 23)).alias("hour"))
-        .where(hour.between(F.lit(first), F.lit(last)))
-        .join(counts, "hour", "left")
-        .withColumn("pv", F.zeroifnull("count"))
-        .withColumn("usual_pv", F.median(pv).over(Window.partitionBy(F.pmod(hour, 24))))
-    )
+    days = materialize(_watched_days(counts), "days")
+    hours = days.select(F.explode(F.sequence("first", "last")).alias("hour"))
+    hours = hours.join(counts, "hour", "left").select(hour, F.zeroifnull("count").alias("pv"))
+    medians = dict(hours.groupBy(F.pmod(hour, 24)).agg(F.median(pv)).collect())
+    since_midnight = list(accumulate((medians.get(h, 0.0) for h in range(24)), initial=0.0))
+
+    def usual_before(at: Column) -> Column:
+        part_of_day = F.lit(since_midnight)[F.pmod(at, 24).cast("int")]
+        return floor_div(at, 24) * since_midnight[-1] + part_of_day
+
+    gaps = days.selectExpr("last + 1 AS hour", "views_after AS pv", "resumed AS end")
+    spans = hours.withColumn("end", hour + 1).union(gaps.where("hour < end"))
     alarm = F.when(pv > usual * factor, "surge").when(pv * factor < usual, "drop")
-    unusual = hours.where(alarm.isNotNull() & (F.abs(pv - usual) >= min_change))
-    window_end = F.timestamp_micros((hour + 1) * HOUR).alias("window_end")
-    return unusual.select(window_end, pv, usual, alarm.alias("alarm"))
+    return (
+        spans.withColumn("usual_pv", usual_before(F.col("end")) - usual_before(hour))
+        .where(alarm.isNotNull() & (F.abs(pv - usual) >= min_change))
+        .select(
+            F.timestamp_micros(F.col("end") * HOUR).alias("window_end"),
+            pv,
+            usual,
+            alarm.alias("alarm"),
+            (F.col("end") - hour).alias("hours"),
+        )
+    )
+
+
+def _watched_days(counts: DataFrame) -> DataFrame:
+    """Each regular day's ``first`` and ``last`` watched hour, and the gap that follows it."""
+    midnight, views = F.col("midnight"), F.col("views")
+    in_order, everything = Window.orderBy(midnight), Window.partitionBy()
+    days = counts.groupBy((floor_div(F.col("hour"), 24) * 24).alias("midnight")).agg(
+        F.sum("count").alias("views"), F.min("hour").alias("first"), F.max("hour").alias("last")
+    )
+    totals = {
+        "final": F.max("last").over(everything),
+        "from_here": F.sum(views).over(Window.orderBy(midnight.desc())),
+    }
+    regular = with_regular(days, "views").withColumns(totals).where("regular")
+    later_views = F.lead("from_here", default=0).over(in_order)
+    return regular.select(
+        F.nvl2(F.lag(midnight).over(in_order), midnight, "first").alias("first"),
+        F.least(midnight + 23, "final").alias("last"),
+        F.coalesce(F.lead(midnight).over(in_order), F.col("final") + 1).alias("resumed"),
+        (F.col("from_here") - views - later_views).alias("views_after"),
+    )
 
 
 def daily_visits(actions: DataFrame) -> DataFrame:

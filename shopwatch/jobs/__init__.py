@@ -28,6 +28,7 @@ JOBS = (
     traffic.unique_visitors,
     traffic.approx_unique_visitors,
     traffic.bitmap_visitors,
+    traffic.running_visitors,
     traffic.user_sessions,
     traffic.category_reach,
     traffic.returning_visitors,
@@ -42,6 +43,7 @@ JOBS = (
     logins.login_failure_pattern,
     logins.login_failure_bursts,
     logins.login_success_after_failures,
+    logins.new_address_logins,
     logins.password_spray_addresses,
     orders.order_timeouts,
     orders.order_payment_status,
@@ -49,6 +51,7 @@ JOBS = (
     orders.order_deadline_verdicts,
     payments.payment_receipt_match,
     payments.payment_reconciliation,
+    payments.reconcile_one_to_one,
     payments.reconcile_by_transaction,
     payments.settlement_ledger,
     corrections.build_order_statuses,

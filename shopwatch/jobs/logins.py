@@ -9,6 +9,7 @@ from shopwatch.analytics import logins as rules
 from shopwatch.functions.times import shifted
 from shopwatch.operators.skew import salted_join
 from shopwatch.sources.feeds import LOGIN_EVENTS
+from shopwatch.streaming import accounts
 from shopwatch.streaming.runs import JobRun
 from shopwatch.streaming.sliding import write_sliding
 from shopwatch.streaming.steps import Step
@@ -81,13 +82,23 @@ def login_success_after_failures(
     wait: str = LOGIN_WAIT,
 ) -> None:
     """Warn of a possible takeover: a successful login right after a quick run of failures."""
-
-    def publish(step: Step) -> None:
-        with step.shared(rules.failure_runs(step.rows, gap, step.carried("open_runs"))) as runs:
-            step.append("warnings", rules.takeover_warnings(runs, within))
-            step.carry("open_runs", runs.where(F.isnull("ended_by")))
-
-    run.each_settled(run.read(LOGIN_EVENTS, logins, numbered=True), wait, publish)
+    attempts = run.read(LOGIN_EVENTS, logins, numbered=True)
+    if run.streaming:
+        summaries = run.summarised(attempts, wait, partial(accounts.run_summaries, gap=gap))
+        runs = accounts.ended_quick_runs(summaries, gap)
+    else:
+        runs = rules.failure_runs(attempts, gap)
+    run.write("warnings", rules.takeover_warnings(runs, within))
+
+
+def new_address_logins(run: JobRun, logins: str, *, wait: str = LOGIN_WAIT) -> None:
+    """Warn when an account logs in from an address that it has never used before."""
+    attempts = run.read(LOGIN_EVENTS, logins, numbered=True)
+    if run.streaming:
+        summaries = run.summarised(attempts, wait, accounts.address_summaries)
+        run.write("warnings", accounts.new_address_logins(summaries))
+    else:
+        run.write("warnings", rules.new_address_logins(attempts))
 
 
 def password_spray_addresses(

@@ -1,13 +1,17 @@
 """Jobs on the app's marketing messages and on ad clicks."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.analytics import ads, marketing
-from shopwatch.functions.times import DAY, bucket_start
+from shopwatch.functions.times import DAY, bucket_start, utc_date
 from shopwatch.operators.windows import Windows
 from shopwatch.session import stored
 from shopwatch.sources.feeds import AD_CLICKS, APP_MARKETING
+from shopwatch.streaming.keyed import beside_totals
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
 from shopwatch.streaming.sliding import write_sliding
 from shopwatch.streaming.steps import Step
@@ -55,23 +59,25 @@ def capped_ad_clicks(
 ) -> None:
     """Write the billable clicks, each user's first on an ad per day, to the table ``clicks``."""
 
-    def publish(step: Step) -> None:
-        passed = ads.passed_clicks(_numbered_clicks(step, max_clicks), max_clicks)
-        step.append("clicks", passed.drop("weight"))
+    def publish(step: Step, due: DataFrame, earlier: DataFrame | None) -> None:
+        passed = ads.passed_clicks(ads.number_clicks(due, max_clicks, earlier), max_clicks)
+        step.append("clicks", passed.select(AD_CLICKS.columns))
 
-    run.each_settled(run.read(AD_CLICKS, clicks, numbered=True), wait, publish)
+    _follow_clicks(run, run.read(AD_CLICKS, clicks, numbered=True), wait, publish)
 
 
 def click_blacklist(
     run: JobRun, clicks: str, *, max_clicks: int = ads.MAX_CLICKS, wait: str = DEFAULT_WAIT
 ) -> None:
     """Write a warning to the table ``blacklist`` when a user exceeds an ad's daily cap."""
-    events = run.read(AD_CLICKS, clicks, numbered=True).drop("province", "city")
+    # Simultaneous clicks need no order here, so they merge into one row.
+    unordered = F.lit(0).alias("arrival_no")
+    events = run.read(AD_CLICKS, clicks).select("user_id", "ad_id", "ts", unordered)
 
-    def publish(step: Step) -> None:
-        _warn(step, _numbered_clicks(step, max_clicks), max_clicks)
+    def publish(step: Step, due: DataFrame, earlier: DataFrame | None) -> None:
+        _warn(step, ads.number_clicks(due, max_clicks, earlier, "weight"), max_clicks)
 
-    run.each_settled(events, wait, publish)
+    _follow_clicks(run, events, wait, publish)
 
 
 def ad_clicks_by_province(
@@ -87,23 +93,59 @@ def ad_clicks_by_province(
     events = run.read(AD_CLICKS, clicks, numbered=True).drop("city")
     pane = bucket_start("ts", Windows(size, slide).pane).alias("ts")
 
-    def publish(step: Step) -> None:
-        with stored(_numbered_clicks(step, max_clicks)) as numbered:
+    def publish(step: Step, due: DataFrame, earlier: DataFrame | None) -> None:
+        with stored(ads.number_clicks(due, max_clicks, earlier)) as numbered:
             _warn(step, numbered, max_clicks)
             fresh = ads.passed_clicks(numbered, max_clicks).groupBy("province", pane).count()
             panes = step.with_recent("panes", fresh, size)
             counts = ads.clicks_by_province(panes, size, slide, weight="count", period=step.period)
             step.append("counts", counts)
 
-    run.each_settled(events, wait, publish)
+    _follow_clicks(run, events, wait, publish)
 
 
-def _numbered_clicks(step: Step, max_clicks: int) -> DataFrame:
-    midnight = F.timestamp_micros((F.unix_date("event_date") + 1) * DAY)
-    today = step.period.reaches_back_to(midnight)
-    earlier = step.remember("daily_clicks", ads.daily_clicks(step.rows), today)
-    return ads.number_clicks(step.rows, max_clicks, earlier)
+def _follow_clicks(
+    run: JobRun,
+    clicks: DataFrame,
+    wait: str,
+    publish: Callable[[Step, DataFrame, DataFrame | None], None],
+) -> None:
+    """Call `publish` with the clicks that have waited long enough, and the daily counts before.
+
+    The daily counters are in Spark's keyed state. A click that comes later than `wait` may go
+    unbilled, but still counts towards its user's cap.
+    """
+    if not run.streaming:
+        single = clicks.withColumn("weight", F.lit(1))
+        run.each_input(single, lambda step: publish(step, step.rows, None))
+        return
+    is_total, weight = F.col("is_total"), F.col("weight")
+
+    def advance(step: Step) -> None:
+        rows, waiting = step.rows.withColumn("event_date", utc_date("ts")), step.carried("waiting")
+        earlier = None
+        if waiting is not None:
+            merged = rows.unionByName(waiting).groupBy(rows.drop("weight").columns)
+            rows = merged.agg(F.max(weight).alias("weight"))
+            counted = F.sum(F.when(is_total, weight).otherwise(-weight)).alias("click_count")
+            earlier = rows.groupBy(ads.CAP_KEY).agg(counted)
+        is_due = step.period.ends_after("ts")
+        publish(step, rows.where(~is_total & is_due), earlier)
+        staying = rows.where(~is_total & ~is_due)
+        their_keys = staying.select(ads.CAP_KEY).distinct()
+        their_totals = rows.where(is_total).join(their_keys, ads.CAP_KEY)
+        step.carry("waiting", staying.unionByName(their_totals))
+
+    count = partial(beside_totals, keys=["user_id", "ad_id"], length=DAY, weight=F.count("*"))
+    run.each_change(clicks, count, wait, advance)
 
 
 def _warn(step: Step, numbered: DataFrame, max_clicks: int) -> None:
-    step.append("blacklist", ads.blacklist_warnings(numbered, max_clicks).drop("arrival_no"))
+    """Write the warnings that are new today."""
+    warnings = ads.blacklist_warnings(numbered, max_clicks).drop("arrival_no")
+    warned = step.carried("warned")
+    fresh = warnings if warned is None else warnings.join(warned, ads.CAP_KEY, "left_anti")
+    with step.shared(fresh) as fresh:
+        step.append("blacklist", fresh)
+        known = fresh if warned is None else fresh.unionByName(warned)
+        step.carry("warned", known.where(step.period.reaches_back_to("ts", DAY)))

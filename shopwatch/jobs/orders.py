@@ -1,7 +1,12 @@
 """Jobs that watch whether orders are paid in time.
 
-A stream remembers every order, so that a payment is recognised however late it comes. `retention`
-bounds that memory: an event is then forgotten that long after the deadline it could have set.
+A stream keeps every order's first create and pay in Spark's keyed state, so a payment is recognised
+however long after its order it is made. A micro-batch reads only the orders that it touches and
+those whose deadline is still open. An event that comes later than the wait may still correct the
+order's status, but raises no alert for a time that has been reported.
+
+With `retention`, nothing is kept for good: an event is forgotten that long after the deadline it
+could have set, and each micro-batch looks back that far.
 """
 
 from collections.abc import Callable
@@ -17,7 +22,7 @@ from shopwatch.sources.feeds import ORDER_EVENTS
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
 from shopwatch.streaming.steps import Step
 
-_CHANGE_COLUMNS = ["order_id", "step", "status", "status_ts"]
+_TIMES = ("create_ts", "pay_ts")
 
 
 def order_timeouts(
@@ -46,10 +51,12 @@ def order_payment_status(
     """Keep each order's status in the table ``statuses``, and append problems to ``alerts``."""
 
     def publish(step: Step, times: DataFrame) -> None:
-        with stored(_changes(step, times, timeout)) as changes:
-            changed = changes.select(times.columns).distinct()
-            step.upsert("statuses", rules.with_payment_status(changed, timeout), ["order_id"])
-            step.append("alerts", changes.where(F.col("status") != PAID).select(_CHANGE_COLUMNS))
+        so_far = {name: F.when(step.period.ends_after(name), F.col(name)) for name in _TIMES}
+        with stored(times) as touched:
+            statuses = rules.with_payment_status(touched.withColumns(so_far), timeout)
+            decided = F.isnotnull("pay_ts") | step.period.ends_after(shifted("create_ts", timeout))
+            step.upsert("statuses", statuses.where(decided), ["order_id"])
+            step.append("alerts", _changes(step, touched, timeout).where(F.col("status") != PAID))
 
     _follow_orders(run, orders, timeout, retention, wait, publish)
 
@@ -65,7 +72,7 @@ def order_status_changes(
     """Append each order's alert, and the status that supersedes it, to the table ``history``."""
 
     def publish(step: Step, times: DataFrame) -> None:
-        step.append("history", _changes(step, times, timeout).select(_CHANGE_COLUMNS))
+        step.append("history", _changes(step, times, timeout))
 
     _follow_orders(run, orders, timeout, retention, wait, publish)
 
@@ -88,7 +95,8 @@ def order_deadline_verdicts(
 
 
 def _changes(step: Step, times: DataFrame, timeout: str) -> DataFrame:
-    return rules.status_changes(times, timeout).where(step.period.holds("status_ts"))
+    due = rules.status_changes(times, timeout).where(step.period.holds("status_ts"))
+    return due.select("order_id", "step", "status", "status_ts")
 
 
 def _follow_orders(
@@ -101,19 +109,43 @@ def _follow_orders(
 ) -> None:
     """Call `publish` with the times of the orders that have an event or a deadline in a step."""
     events = rules.creates_and_pays(run.read(ORDER_EVENTS, orders))
-
-    def advance(step: Step) -> None:
-        fresh, needed = rules.order_times(step.rows), F.lit(True)
-        if retention is not None:
-            last_event = F.greatest("create_ts", "pay_ts")
-            needed = step.period.reaches_back_to(last_event, micros(timeout) + micros(retention))
-        earlier = step.remember("order_times", fresh, needed)
-        if earlier is None:
-            publish(step, fresh)
-            return
-        due = earlier.where(step.period.holds(shifted("create_ts", timeout)))
-        affected = fresh.unionByName(due).select("order_id")
-        known = earlier.join(affected, "order_id", "left_semi")
-        publish(step, rules.earliest_times(fresh.unionByName(known)))
-
-    run.each_settled(events.select("order_id", "event_type", "ts"), wait, advance)
+    events = events.select("order_id", "event_type", "ts")
+
+    def first_times(rows: DataFrame) -> DataFrame:
+        return rules.earliest_times(rules.with_event_times(rows), F.max("ts").alias("ts"))
+
+    def from_state(step: Step) -> None:
+        last_moment = F.greatest(shifted("create_ts", timeout), "pay_ts")
+        with step.shared(_with_pending(step, step.rows.drop("ts"))) as times:
+            publish(step, times)
+            step.carry("pending", times.where(~step.period.ends_after(last_moment)))
+
+    def from_look_back(step: Step) -> None:
+        publish(step, _within_reach(step, timeout, retention))
+
+    if retention is None:
+        run.each_change(events, first_times, wait, from_state)
+    else:
+        run.each_settled(events, wait, from_look_back)
+
+
+def _with_pending(step: Step, changed: DataFrame) -> DataFrame:
+    """The `changed` orders and the pending ones, whose deadline a late create must not undo."""
+    pending = step.carried("pending")
+    if pending is None:
+        return changed
+    both = changed.join(pending.toDF("order_id", "known_create", "known_pay"), "order_id", "full")
+    punctual = F.when(step.period.reaches_back_to("create_ts"), F.col("create_ts"))
+    create_ts = F.coalesce(punctual, "known_create", "create_ts").alias("create_ts")
+    return both.select("order_id", create_ts, F.least("pay_ts", "known_pay").alias("pay_ts"))
+
+
+def _within_reach(step: Step, timeout: str, retention: str) -> DataFrame:
+    fresh, last_event = rules.order_times(step.rows), F.greatest(*_TIMES)
+    needed = step.period.reaches_back_to(last_event, micros(timeout) + micros(retention))
+    earlier = step.remember("order_times", fresh, needed)
+    if earlier is None:
+        return fresh
+    due = earlier.where(step.period.holds(shifted("create_ts", timeout)))
+    known = earlier.join(fresh.unionByName(due).select("order_id"), "order_id", "left_semi")
+    return rules.earliest_times(fresh.unionByName(known))

@@ -12,6 +12,7 @@ from shopwatch.analytics.payments import MATCHED, TOLERANCE, UNMATCHED_PAY, UNMA
 from shopwatch.functions.times import shifted
 from shopwatch.sources.feeds import ORDER_EVENTS, PAY_RECEIPTS
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
+from shopwatch.streaming.steps import Step
 
 OUTCOME_TABLES = {
     "matched": MATCHED,
@@ -40,8 +41,23 @@ def payment_reconciliation(
     """Reconcile into the tables ``matched``, ``unmatched_payments`` and ``unmatched_receipts``."""
     reconcile = partial(payments.reconcile, tolerance=tolerance)
     outcomes = _joined(run, orders, receipts, wait, reconcile)
-    outputs = {name: F.col("status") == status for name, status in OUTCOME_TABLES.items()}
-    run.each_result(outcomes, lambda step: step.route(step.rows, outputs))
+    run.each_result(outcomes, lambda step: _route(step, step.rows))
+
+
+def reconcile_one_to_one(
+    run: JobRun, orders: str, receipts: str, *, tolerance: str = TOLERANCE, wait: str = DEFAULT_WAIT
+) -> None:
+    """Reconcile into the same three tables, but use each payment and each receipt only once."""
+
+    def publish(step: Step) -> None:
+        rows, waiting = step.rows.drop("weight"), step.carried("waiting")
+        sides = rows if waiting is None else rows.unionByName(waiting)
+        decided = F.isnull("waiting") | step.period.ends_after(shifted("waiting.ts", tolerance))
+        with step.shared(payments.pair_once(sides, tolerance)) as outcomes:
+            _route(step, outcomes.where(decided).drop("waiting"))
+            step.carry("waiting", outcomes.where(~decided).select("waiting.*"))
+
+    run.each_settled(payments.transaction_sides(*_feeds(run, orders, receipts)), wait, publish)
 
 
 def reconcile_by_transaction(run: JobRun, orders: str, receipts: str) -> None:
@@ -64,6 +80,10 @@ def settlement_ledger(
     run.write("ledger", ledger, ["status"])
 
 
+def _route(step: Step, outcomes: DataFrame) -> None:
+    step.route(outcomes, {name: F.col("status") == kind for name, kind in OUTCOME_TABLES.items()})
+
+
 def _feeds(run: JobRun, orders: str, receipts: str) -> tuple[DataFrame, DataFrame]:
     read = partial(run.read, numbered=True)
     return read(ORDER_EVENTS, orders), read(PAY_RECEIPTS, receipts)

@@ -1,13 +1,13 @@
 """Jobs on user actions: traffic, popular items and visits."""
 
-from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwatch.analytics import items, reach, shoppers, traffic
-from shopwatch.files import Location
 from shopwatch.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER
+from shopwatch.functions.times import bucket_end, interval_text
 from shopwatch.operators.bloom import BloomFilter
 from shopwatch.session import materialize
 from shopwatch.sinks.reports import (
@@ -17,6 +17,7 @@ from shopwatch.sinks.reports import (
     write_report_files,
 )
 from shopwatch.sources.feeds import USER_ACTIONS
+from shopwatch.streaming.keyed import beside_totals, is_new, stamped
 from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
 from shopwatch.streaming.sliding import write_sliding
 from shopwatch.streaming.steps import Step
@@ -86,19 +87,53 @@ def bitmap_visitors(
     multiplier: int = HASH_MULTIPLIER,
     wait: str = DEFAULT_WAIT,
 ) -> None:
-    """Keep each window's bitmap count of visitors up to date in the table ``counts``."""
-    events = run.watermarked(run.read(USER_ACTIONS, actions), wait)
+    """Keep each window's bitmap count of visitors up to date in the table ``counts``.
+
+    Spark's state holds the set bits of the open windows, so at most `bits` for each however many
+    users come. A micro-batch adds the bits that it was first to set to one count per window.
+    """
+    views = traffic.only_views(run.watermarked(run.read(USER_ACTIONS, actions), wait))
+    window = F.window("ts", interval_text(size))
+    set_bits = stamped(traffic.with_bit(views, bits, multiplier)).groupBy(window, "bit")
+    new_bits = set_bits.agg(is_new().alias("is_new")).where("is_new")
+
+    def publish(step: Step) -> None:
+        with step.shared(traffic.bitmap_visitors(step.rows, step.carried("counts"))) as counts:
+            step.replace("counts", counts)
+            step.carry("counts", counts)
+
+    run.each_result(new_bits.select(F.col("window.end").alias("window_end")), publish, "update")
+
+
+def running_visitors(
+    run: JobRun,
+    actions: str,
+    *,
+    size: str = "1 hour",
+    bits: int = BITMAP_BITS,
+    multiplier: int = HASH_MULTIPLIER,
+    wait: str = DEFAULT_WAIT,
+) -> None:
+    """Append every view, as it arrives, with its window's visitors so far to the table ``views``.
+
+    A view that comes later than `wait` may get no row, but counts while its window is open.
+    """
+    views = traffic.only_views(run.read(USER_ACTIONS, actions, numbered=True))
+    hashed = traffic.with_bit(views.select("arrival_no", "user_id", "ts"), bits, multiplier)
+
+    def with_set_bits(rows: DataFrame) -> DataFrame:
+        first = F.min("arrival_no")
+        return beside_totals(stamped(rows), ["bit"], size, arrival_no=first, is_new=is_new())
 
     def publish(step: Step) -> None:
-        # The stream reports changed segments only, so the open windows' others are carried along.
-        segments, earlier = step.rows, step.carried("segments")
-        if earlier is not None:
-            both = segments.unionByName(earlier).groupBy("window_end", "segment")
-            segments = both.agg(F.max("bits_set").alias("bits_set"))
-        step.upsert("counts", traffic.bitmap_visitors(segments), ["window_end"])
-        step.carry("segments", segments.where(~step.period.ends_after("window_end")))
+        rows = step.rows.withColumn("window_end", bucket_end("ts", size))
+        new_bits, earlier = rows.where("is_total AND is_new"), step.carried("counts")
+        answers = traffic.visitors_by_arrival(rows.where("NOT is_total"), new_bits, earlier)
+        step.append("views", answers)
+        counts = traffic.bitmap_visitors(new_bits, earlier)
+        step.carry("counts", counts.where(step.period.reaches_back_to("window_end", size)))
 
-    run.each_result(traffic.bitmap_segments(events, size, bits, multiplier), publish, "update")
+    run.each_change(hashed, with_set_bits, wait, publish)
 
 
 def user_sessions(
@@ -118,24 +153,20 @@ def category_reach(run: JobRun, actions: str, *, precision: int = reach.SKETCH_P
 
 
 def returning_visitors(run: JobRun, actions: str) -> None:
-    """Mark each day's visitors as new or returning, in the table ``visitors/<day>``.
+    """Mark each day's visitors as new or returning, in the table ``visitors``.
 
-    A day is judged by its own rows and ``record/<day>`` of the day before, a Bloom filter of all
-    visitors so far. So a daily run needs only that day's actions.
+    A day is judged by its own rows and the earlier days of ``record``, a Bloom filter of all
+    visitors so far. So a daily run needs only that day's actions, and many days take one pass.
     """
     run.require_batch()
-    visits = traffic.daily_visits(run.read(USER_ACTIONS, actions))
-    visits = materialize(visits, "visits", "event_date")
-    for day in sorted(visits.agg(F.collect_set("event_date")).first()[0]):
-        record = _record_before(run, day)
-        today = visits.where(F.col("event_date") == day)
-        run.write(f"visitors/{day}", record.with_membership(today, "user_id", "seen_before"))
-        newcomers = run.table(f"visitors/{day}").read().where(~F.col("seen_before"))
-        run.table(f"record/{day}").replace(record.words_with(newcomers, "user_id"))
-
-
-def _record_before(run: JobRun, day: date) -> BloomFilter:
-    for name in reversed(Location(run.spark, f"{run.output}/record").names()):
-        if name < str(day) and (table := run.table(f"record/{name}")).exists():
-            return BloomFilter(table.read())
-    return BloomFilter()
+    record, by_day = run.table("record"), ["event_date"]
+    visits = materialize(traffic.daily_visits(run.read(USER_ACTIONS, actions)), "visits")
+    other_days = BloomFilter()
+    if record.exists():
+        days = visits.select(by_day).distinct()
+        other_days = BloomFilter(record.read().join(days, by_day, "left_anti"))
+    firsts = visits.groupBy("user_id").agg(F.min("event_date").alias("event_date"))
+    newcomers = other_days.with_membership(firsts, "user_id", "known").where("NOT known")
+    record.upsert(other_days.words_for(newcomers, "user_id"), by_day, by_day)
+    judged = BloomFilter(record.read()).with_membership(visits, "user_id", "seen_before")
+    run.table("visitors").upsert(judged, by_day, by_day)

@@ -1,6 +1,6 @@
 """A growing Bloom filter kept as a table, so that it is joined and never has to be broadcast."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS_PER_KEY = 20
@@ -12,42 +12,46 @@ _SLOT = ["generation", "word"]
 
 
 class BloomFilter:
-    """The filter stored in `words`, or an empty one.
+    """The filter stored in `words`, or an empty one, as it stood before any day.
 
     Each key sets a few bits of one 64-bit word. Whenever the number of keys doubles, a generation
     with twice the words is begun; a key is known if any generation knows it. `words` has one row
-    per used word: ``generation``, ``word``, ``bits``, and the number of ``keys`` that went into it.
+    per word and ``event_date`` on which keys went into it: ``generation``, ``word``, and the
+    ``bits`` and the number of those ``keys``.
     """
 
     def __init__(self, words: DataFrame | None = None) -> None:
         self._words = words
-        self._sizes = {} if words is None else dict(
-            words.groupBy("generation").sum("keys").collect()
-        )
 
     def with_membership(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Add `name` to distinct `rows`: true if `key` is in the filter, and rarely otherwise."""
-        if not self._sizes:
+        """Add `name` to distinct `rows`: true if `key` was added before their ``event_date``.
+
+        Otherwise it is true only rarely.
+        """
+        stored = self._words is not None and self._words.select("generation").distinct().collect()
+        if not stored:
             return rows.withColumn(name, F.lit(False))
-        known = F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
+        has_bits = F.col("bits").bitwiseAND(_bits(key)).eqNullSafe(_bits(key))
         return (
-            rows.withColumn("generation", F.explode(F.lit(list(self._sizes))))
+            rows.withColumn("generation", F.explode(F.lit([row.generation for row in stored])))
             .withColumn("word", _word(key))
-            .join(self._words, _SLOT, "left")
+            .join(self._words.withColumnRenamed("event_date", "added"), _SLOT, "left")
             .groupBy(rows.columns)
-            .agg(F.bool_or(known).alias(name))
+            .agg(F.bool_or(has_bits & (F.col("added") < F.col("event_date"))).alias(name))
         )
 
-    def words_with(self, rows: DataFrame, key: str) -> DataFrame:
-        """The filter's words after adding the `key` of each of `rows`."""
-        keys = sum(self._sizes.values()) + rows.count()
-        generation = max(_FIRST_GENERATION, keys.bit_length())
-        words = rows.withColumn("generation", F.lit(generation)).select(
-            "generation", _word(key).alias("word"), _bits(key).alias("bits"), F.lit(1).alias("keys")
-        )
+    def words_for(self, rows: DataFrame, key: str) -> DataFrame:
+        """The words to add to the filter for the `key` of each of `rows` on its ``event_date``."""
+        sizes = rows.select("event_date", F.lit(1).alias("keys"))
         if self._words is not None:
-            words = words.unionByName(self._words)
-        return words.groupBy(_SLOT).agg(F.bit_or("bits").alias("bits"), F.sum("keys").alias("keys"))
+            sizes = sizes.union(self._words.select(sizes.columns))
+        so_far = F.sum(F.sum("keys")).over(Window.orderBy("event_date"))
+        generation = F.greatest(F.lit(_FIRST_GENERATION), F.length(F.bin(so_far)))
+        days = sizes.groupBy("event_date").agg(generation.alias("generation"))
+        placed = rows.join(days, "event_date").withColumn("word", _word(key))
+        return placed.groupBy("event_date", *_SLOT).agg(
+            F.bit_or(_bits(key)).alias("bits"), F.count("*").alias("keys")
+        )
 
 
 def _word(key: str) -> Column:

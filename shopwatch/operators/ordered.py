@@ -90,12 +90,19 @@ class Timeline:
 
 
 def with_latest_arrived(events: DataFrame, name: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add, as `name`, the greatest ``ts`` among the key's events with a smaller ``arrival_no``.
+    """Add, as `name`, the greatest ``ts`` among the key's events with a smaller ``arrival_no``."""
+    return with_running_by_arrival(events, {name: Running(F.max, F.col("ts"))}, keys)
 
-    Two levels of slices leave at most 2**SLICE_BITS rows in any sorted group, the topmost too.
+
+def with_running_by_arrival(
+    rows: DataFrame, totals: dict[str, Running], keys: Sequence[str], ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add running `totals` per key in the order of ``arrival_no``, and then of `ties`.
+
+    Two levels of slices leave at most 2**SLICE_BITS numbers in any sorted group, the topmost too.
     """
     slices = [F.shiftright("arrival_no", bits) for bits in (2 * SLICE_BITS, SLICE_BITS)]
-    return with_running(events, {name: Running(F.max, F.col("ts"))}, keys, ["arrival_no"], slices)
+    return with_running(rows, totals, keys, ["arrival_no", *ties], slices)
 
 
 def with_running(

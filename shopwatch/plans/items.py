@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwatch.analytics import ads, items
+from shopwatch.analytics import ads, baskets, items
 from shopwatch.jobs import traffic as jobs
 from shopwatch.plans.shop import Shop
 
@@ -49,3 +49,8 @@ def rising_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items scored by where browsing leads."""
     return items.item_navigation_rank(Shop(spark, data_dir).read("user_actions"))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items that the same users buy, with confidence and lift."""
+    return baskets.items_bought_together(Shop(spark, data_dir).read("user_actions"))

@@ -42,3 +42,9 @@ def password_spray_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that fail against ten or more accounts within ten minutes, streamed."""
     run = Shop(spark, data_dir).stream(jobs.password_spray_addresses, "login_events")
     return run.table("warnings").read()
+
+
+def new_address_logins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins from an address that is new to their account, streamed."""
+    run = Shop(spark, data_dir).stream(jobs.new_address_logins, "login_events")
+    return run.table("warnings").read()

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwatch.analytics import ads, marketing
 from shopwatch.jobs import marketing as jobs
+from shopwatch.models.abuse import latest_verdicts
 from shopwatch.plans.shop import Shop
+from shopwatch.sources.readers import read_reviews
 
 
 def marketing_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,10 @@ def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def click_province_hoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose ad clicks change province within ten minutes, per day."""
     return ads.province_hoppers(Shop(spark, data_dir).read("ad_clicks"))
+
+
+def click_cap_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each daily click cap up to 200, how its blacklist would agree with manual reviews."""
+    shop = Shop(spark, data_dir)
+    verdicts = latest_verdicts(read_reviews(spark, shop.path("account_reviews")))
+    return ads.cap_backtest(shop.read("ad_clicks"), verdicts)

@@ -1,11 +1,15 @@
 """Queries across feeds: alerts, risk and the health of the shop."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwatch.analytics import operations, risk
 from shopwatch.jobs import operations as jobs
 from shopwatch.plans.shop import Shop, combined
-from shopwatch.sources.feeds import DELIVERED_FEEDS
+from shopwatch.sources.feeds import ACCESS_LOG, APP_MARKETING, DELIVERED_FEEDS, Feed
+
+_ALL_FEEDS = (*DELIVERED_FEEDS, ACCESS_LOG, APP_MARKETING)
 
 
 def route_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,23 +33,26 @@ def hourly_operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_disorder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each feed breaks its declared time order, per hour."""
-    return operations.disorder_audit(_ordered_feeds(spark, data_dir))
+    """How far each of the five CSV feeds breaks its declared time order, per hour."""
+    return operations.disorder_audit(_read(spark, data_dir, DELIVERED_FEEDS))
 
 
 def late_rows_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each feed's rows a stream would drop, for several lengths of its wait."""
-    return operations.late_rows_by_wait(_ordered_feeds(spark, data_dir))
+    return operations.late_rows_by_wait(_read(spark, data_dir, _ALL_FEEDS))
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pauses of over half an hour in each feed."""
-    return operations.feed_silences(_ordered_feeds(spark, data_dir))
+    return operations.feed_silences(_read(spark, data_dir, _ALL_FEEDS))
 
 
 def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each feed's rows per day repeat an earlier one."""
-    return operations.repeated_rows(_ordered_feeds(spark, data_dir))
+    """How many of each feed's rows per day repeat an earlier one under a new arrival number."""
+    feeds = _read(spark, data_dir, _ALL_FEEDS)
+    # A redelivered message keeps its number, so it is the same row and no repeat.
+    messages = feeds[APP_MARKETING.name].distinct()
+    return operations.repeated_rows(feeds | {APP_MARKETING.name: messages})
 
 
 def user_risk_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,5 +72,5 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.blacklist_link_distance(shop.read("ad_clicks"), shop.read("login_events"))
 
 
-def _ordered_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {feed.name: Shop(spark, data_dir).read(feed.name) for feed in DELIVERED_FEEDS}
+def _read(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
+    return {feed.name: Shop(spark, data_dir).read(feed.name) for feed in feeds}

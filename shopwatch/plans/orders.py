@@ -22,6 +22,12 @@ def order_payment_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table("statuses").read()
 
 
+def order_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeouts, late payments and payments without a create as they fall due, streamed."""
+    run = Shop(spark, data_dir).stream(order_jobs.order_payment_status, "order_events")
+    return run.table("alerts").read().selectExpr("order_id", "status", "status_ts AS alert_ts")
+
+
 def order_deadline_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One verdict per order at its fifteen-minute deadline, streamed."""
     run = Shop(spark, data_dir).stream(order_jobs.order_deadline_verdicts, "order_events")
@@ -76,6 +82,12 @@ def reconcile_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.reconcile_one_to_one(shop.read("order_events"), shop.read("pay_receipts"))
 
 
+def reconcile_one_to_one_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reconciliation that uses each payment and each receipt once, streamed."""
+    run = Shop(spark, data_dir).stream(payment_jobs.reconcile_one_to_one, *_BOTH_FEEDS)
+    return combined(run, payment_jobs.OUTCOME_TABLES)
+
+
 def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with no receipt within five seconds, with the nearest one at any distance."""
     shop = Shop(spark, data_dir)

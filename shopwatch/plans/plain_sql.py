@@ -7,16 +7,19 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 
+# Streamed queries that return what a batch query returns.
+_SAME_AS = {"reconcile_one_to_one_job": "reconcile_one_to_one"}
+
 
 def names() -> list[str]:
     """The queries that have a statement."""
     stems = (file.name.removesuffix(".sql") for file in _FOLDER.iterdir())
-    return sorted(stem for stem in stems if not stem.startswith("_"))
+    return sorted(stem for stem in (*stems, *_SAME_AS) if not stem.startswith("_"))
 
 
 def sql_for(name: str) -> str:
     """The complete statement for the query `name`, over the raw tables."""
-    return over_feeds((_FOLDER / f"{name}.sql").read_text())
+    return over_feeds((_FOLDER / f"{_SAME_AS.get(name, name)}.sql").read_text())
 
 
 def over_feeds(select: str) -> str:

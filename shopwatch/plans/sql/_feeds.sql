@@ -84,17 +84,6 @@ receipts AS (
     FROM pay_receipts
     WHERE epoch_s IS NOT NULL
 ),
--- The five ordered feeds together. lag_s is how far a row is behind the newest one before it.
-feed_rows AS (
-    SELECT *, max(t) OVER (PARTITION BY feed ORDER BY arrival_no) - t AS lag_s
-    FROM (
-        SELECT 'user_actions' AS feed, * FROM actions
-        UNION ALL BY NAME SELECT 'ad_clicks' AS feed, * EXCLUDE (click_no) FROM clicks
-        UNION ALL BY NAME SELECT 'login_events' AS feed, * EXCLUDE (attempt_no) FROM logins
-        UNION ALL BY NAME SELECT 'order_events' AS feed, * FROM order_rows
-        UNION ALL BY NAME SELECT 'pay_receipts' AS feed, * FROM receipts
-    )
-),
 deliveries AS (
     SELECT arrival_no, user_id, behavior, channel,
         epoch_ms // 1000 AS t, make_timestamp(epoch_ms * 1000) AS ts
@@ -119,6 +108,19 @@ requests AS (
     FROM log_tokens
     WHERE strftime(ts, '%d/%m/%Y:%H:%M:%S') = tokens[4] AND url IS NOT NULL
 ),
+-- All feeds together. lag_s is how far a row is behind the newest one before it.
+feed_rows AS (
+    SELECT *, max(t) OVER (PARTITION BY feed ORDER BY arrival_no) - t AS lag_s
+    FROM (
+        SELECT 'user_actions' AS feed, * FROM actions
+        UNION ALL BY NAME SELECT 'ad_clicks' AS feed, * EXCLUDE (click_no) FROM clicks
+        UNION ALL BY NAME SELECT 'login_events' AS feed, * EXCLUDE (attempt_no) FROM logins
+        UNION ALL BY NAME SELECT 'order_events' AS feed, * FROM order_rows
+        UNION ALL BY NAME SELECT 'pay_receipts' AS feed, * FROM receipts
+        UNION ALL BY NAME SELECT 'access_log' AS feed, * FROM requests
+        UNION ALL BY NAME SELECT 'app_marketing' AS feed, * FROM deliveries
+    )
+),
 -- Each request in each of its windows, which end at e. clock is the newest time before it.
 request_windows AS (
     SELECT *, t - (t % 5 + 5) % 5 + unnest(range(5, 601, 5)) AS e

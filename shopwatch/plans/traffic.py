@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwatch.analytics import shoppers, traffic
-from shopwatch.files import Location
 from shopwatch.jobs import general
 from shopwatch.jobs import traffic as jobs
 from shopwatch.operators.windows import window_counts
-from shopwatch.plans.shop import Shop, combined
+from shopwatch.plans.shop import Shop
 from shopwatch.sources.readers import read_events
 
 
@@ -52,6 +51,12 @@ def running_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.running_unique_visitors(Shop(spark, data_dir).read("user_actions"))
 
 
+def running_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every view as it arrives, its hour's bitmap count of visitors so far, streamed."""
+    run = Shop(spark, data_dir).stream(jobs.running_visitors, "user_actions")
+    return run.table("views").read()
+
+
 def sliding_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's views and exact visitors, every five seconds."""
     return traffic.sliding_unique_visitors(Shop(spark, data_dir).read("user_actions"))
@@ -76,11 +81,7 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's visitors as new or returning, judged by a stored Bloom filter."""
     run = Shop(spark, data_dir).batch(jobs.returning_visitors, "user_actions")
-    days = Location(spark, f"{run.output}/visitors").names()
-    if not days:
-        columns = "event_date date, user_id long, view_count long, seen_before boolean"
-        return spark.createDataFrame([], columns).limit(0)
-    return combined(run, (f"visitors/{day}" for day in days))
+    return run.table("visitors").read()
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ import json
 import logging
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from shopwatch.files import Location
 from shopwatch.functions.times import MILLISECOND, Period
@@ -38,6 +39,7 @@ _LOCAL_DISK_DEFAULTS = {
 }
 
 _STARTING = threading.Lock()
+_NOTING = threading.Lock()
 _log = logging.getLogger(__name__)
 
 
@@ -76,6 +78,21 @@ class Progress:
         mark = self.folder / f"marks/{batch.number - 1}"
         return int(mark.read_text()) if mark.exists() else None
 
+    def note_late_rows(self, reports: Iterable[StreamingQueryProgress | None]) -> None:
+        """Warn once of each micro-batch that dropped rows, and add it to the JSON in ``late_rows``.
+
+        Spark counts rows after merging equal ones, so the number is a lower bound.
+        """
+        folder = self.folder / "late_rows"
+        for report in filter(None, reports):
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
+            name = f"{report.batchId}.json"
+            with _NOTING:
+                if dropped and not (folder / name).exists():
+                    note = {"batch": report.batchId, "at": report.timestamp, "dropped": dropped}
+                    folder.publish_text(name, json.dumps(note))
+                    _log.warning("%d rows came later than the wait allows: %s", dropped, folder)
+
 
 def start_query(
     stream: DataFrame,
@@ -86,8 +103,10 @@ def start_query(
 ) -> StreamingQuery:
     """Start `stream`, to run every `trigger` or, without one, until it has caught up."""
     spark, query_id = stream.sparkSession, progress.query_id()
+    started: list[StreamingQuery] = []
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        progress.note_late_rows(query.lastProgress for query in started)
         handle(rows, BatchId(query_id, number))
 
     defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if progress.folder.is_local() else {})
@@ -100,12 +119,5 @@ def start_query(
         # Only in append mode can a batch without data have output: what the watermark releases.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(output_mode == "append")
         with overridden(spark, settings):
-            return writer.start(checkpointLocation=str(progress.checkpoint))
-
-
-def warn_of_late_rows(query: StreamingQuery) -> None:
-    """Log a warning if the query's recent micro-batches dropped rows behind the watermark."""
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
-    if dropped:
-        _log.warning("About %d rows came later than the wait allows and were dropped.", dropped)
+            started.append(writer.start(checkpointLocation=str(progress.checkpoint)))
+    return started[0]

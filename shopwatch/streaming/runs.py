@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import cached_property
+from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.files import Location
-from shopwatch.functions.times import ALL_TIME, Duration, Period
+from shopwatch.functions.times import ALL_TIME, Duration, Period, micros
 from shopwatch.sinks.console import print_rows
 from shopwatch.sinks.tables import BatchId, Table
 from shopwatch.sources.feeds import Feed, OnError
@@ -23,7 +23,7 @@ from shopwatch.sources.readers import (
     read_parquet,
     read_text,
 )
-from shopwatch.streaming.queries import Handle, OutputMode, Progress, start_query, warn_of_late_rows
+from shopwatch.streaming.queries import Handle, OutputMode, Progress, start_query
 from shopwatch.streaming.steps import Printer, Step
 from shopwatch.streaming.watermarks import END_OF_TIME, EndOfInput, settled, watermarked
 
@@ -59,6 +59,7 @@ class JobRun:
     files_per_batch: int | None = None
     label: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
+    _progress_of: dict[str, Progress] = field(default_factory=dict, init=False)
     _draining: bool = field(default=False, init=False)
 
     def __post_init__(self) -> None:
@@ -84,6 +85,8 @@ class JobRun:
         if numbered and self.input_format == "text":
             events = feed.from_lines(self.read_lines(path, feed.name), self.on_error)
             return events.where(period.holds("ts"))
+        if self.streaming and self.input_format == "loaded":
+            self._require_same_table(feed.name, path)
         return read_feed(
             self.spark,
             feed,
@@ -116,11 +119,22 @@ class JobRun:
             progress.record(batch, start + lines.count())
             Table(self.spark, landed, batch).append(number_lines(lines, start))
 
-        table = Table(self.spark, landed)
-        if not table.exists():
-            table.replace(self.spark.createDataFrame([], NUMBERED_LINES_SCHEMA).limit(0))
         self._start(text, land, progress=progress)
-        return table.stream()
+        return self._stream_from(landed, NUMBERED_LINES_SCHEMA)
+
+    def summarised(
+        self, events: DataFrame, wait: Duration, summarise: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """A stream of what the batch rule `summarise` makes of each settled period of `events`.
+
+        A first query lands the summaries in a table. The job streams from there, and so can hold
+        keyed state without sending all rows of a hot key to one task.
+        """
+        first = replace(self, output=str(self._checkpoint / "first"), checkpoint=None, label=None)
+        first.queries, first._progress_of = self.queries, self._progress_of
+        first.each_settled(events, wait, lambda step: step.append("rows", summarise(step.rows)))
+        schema = summarise(self.spark.createDataFrame([], events.schema).limit(0)).schema
+        return self._stream_from(f"{first.output}/rows", schema.toDDL())
 
     def watermarked(self, events: DataFrame, wait: Duration, name: str = "events") -> DataFrame:
         """`events` with a watermark that waits `wait` for late rows, and passes all on a drain."""
@@ -167,20 +181,28 @@ class JobRun:
         def handle(micro_batch: DataFrame, batch: BatchId) -> None:
             with self._stored(micro_batch) as rows:
                 if self._opens_tables(batch, output_mode) or not rows.isEmpty():
-                    publish(self._step(rows, batch, self._progress.watermarks(batch)))
+                    publish(self._step(rows, batch, self._progress.watermarks(batch), output_mode))
 
         self._run_to_end(result, handle, output_mode)
 
     def each_settled(
-        self, events: DataFrame, wait: Duration, publish: Publish, pane: Duration = 1
+        self,
+        events: DataFrame | Sequence[DataFrame],
+        wait: Duration,
+        publish: Publish,
+        pane: Duration = 1,
     ) -> None:
         """Call `publish` with all `events`, if any, of each period that the watermark passes.
 
         This lets a job apply order-dependent batch operators to a stream. Rows that are equal
-        within a `pane` may come merged; the added column ``weight`` counts them.
+        within a `pane` may come merged; the added column ``weight`` counts them. Several feeds come
+        as one, and wait for the slowest.
         """
+        feeds = [events] if isinstance(events, DataFrame) else events
+        timed = (self.watermarked(feed, wait, f"events_{n}") for n, feed in enumerate(feeds))
+        together = reduce(DataFrame.unionByName, timed)
         if not self.streaming:
-            publish(self._whole(events.withColumn("weight", F.lit(1).cast("long"))))
+            publish(self._whole(together.withColumn("weight", F.lit(1).cast("long"))))
             return
 
         def handle(micro_batch: DataFrame, batch: BatchId) -> None:
@@ -192,29 +214,39 @@ class JobRun:
             with self._stored(micro_batch) as rows:
                 publish(self._step(rows, batch, period))
 
-        self._run_to_end(settled(self.watermarked(events, wait), pane), handle)
+        self._run_to_end(settled(together, pane), handle)
 
     def each_arrival(self, events: DataFrame, publish: Publish) -> None:
         """Call `publish` with `events` as they come. Periods end at the newest event so far."""
         if not self.streaming:
             publish(self._whole(events))
             return
-        time = F.unix_micros("ts")
+        self._run_to_end(self._with_end(events), self._by_newest_event(publish, 0))
 
-        def handle(micro_batch: DataFrame, batch: BatchId) -> None:
-            since = self._progress.before(batch)
-            with self._stored(micro_batch) as rows:
-                until = rows.agg(F.greatest(F.max(time), F.lit(since))).first()[0]
-                self._progress.record(batch, until)
-                publish(self._step(rows.where(time < END_OF_TIME), batch, Period(since, until)))
+    def each_change(
+        self,
+        events: DataFrame,
+        aggregate: Callable[[DataFrame], DataFrame],
+        wait: Duration,
+        publish: Publish,
+    ) -> None:
+        """Keep `aggregate` of `events` in Spark's keyed state, and `publish` the changed groups.
 
-        self._run_to_end(self._with_end(events), handle)
+        The greatest ``ts`` of the result must be that of the newest event, and periods end `wait`
+        before it. `aggregate` must not filter, or it would drop the row that ends a drain.
+        """
+        if not self.streaming:
+            publish(self._whole(aggregate(events)))
+            return
+        changes = aggregate(watermarked(self._with_end(events), wait))
+        self._run_to_end(changes, self._by_newest_event(publish, wait, "update"), "update")
 
     def await_termination(self) -> None:
         """Block while the job's streams run. If one ends, stop the rest and raise its error."""
         try:
             while self.queries and not any(query.awaitTermination(1) for query in self.queries):
-                pass
+                for query in self.queries:
+                    self._progress_of[query.id].note_late_rows([query.lastProgress])
         finally:
             self.stop()
 
@@ -222,7 +254,34 @@ class JobRun:
         """Stop the job's streams. A run with the same checkpoint resumes them."""
         for query in self.queries:
             query.stop()
-            warn_of_late_rows(query)
+            self._progress_of[query.id].note_late_rows(query.recentProgress)
+
+    def _by_newest_event(
+        self, publish: Publish, wait: Duration, output_mode: OutputMode = "append"
+    ) -> Handle:
+        time = F.unix_micros("ts")
+
+        def handle(micro_batch: DataFrame, batch: BatchId) -> None:
+            since = self._progress.before(batch)
+            with self._stored(micro_batch) as rows:
+                until = rows.agg(F.greatest(F.max(time), F.lit(since))).first()[0]
+                self._progress.record(batch, until)
+                period = Period(since, until).shifted(-micros(wait))
+                publish(self._step(rows.where(time < END_OF_TIME), batch, period, output_mode))
+
+        return handle
+
+    def _stream_from(self, folder: str, schema: str) -> DataFrame:
+        Location(self.spark, folder).make_folder()
+        return self.spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+    def _require_same_table(self, name: str, path: str) -> None:
+        """A table that was replaced would give a resumed stream its rows a second time."""
+        if version := Table(self.spark, path).latest():
+            inputs = self._checkpoint / "inputs"
+            inputs.publish_text(name, str(version.first_live))
+            if (inputs / name).read_text() != str(version.first_live):
+                raise ValueError(f"{path} has been loaded anew; use a new checkpoint.")
 
     @cached_property
     def _checkpoint(self) -> Location:
@@ -260,7 +319,9 @@ class JobRun:
     def _whole(self, rows: DataFrame) -> Step:
         return Step(rows, self.output, self.label)
 
-    def _step(self, rows: DataFrame, batch: BatchId, period: Period) -> Step:
+    def _step(
+        self, rows: DataFrame, batch: BatchId, period: Period, output_mode: OutputMode = "append"
+    ) -> Step:
         final = (period.until or 0) >= END_OF_TIME
         return Step(
             rows,
@@ -270,7 +331,7 @@ class JobRun:
             final=final,
             batch=batch,
             memory=str(self._checkpoint / "memory"),
-            continues=batch.number > 0 and not self._opens_tables(batch),
+            continues=batch.number > 0 and not self._opens_tables(batch, output_mode),
         )
 
     def _run_to_end(
@@ -291,9 +352,11 @@ class JobRun:
         progress: Progress | None = None,
     ) -> None:
         trigger = self.trigger if self.mode == "stream" else None
-        query = start_query(stream, handle, progress or self._progress, output_mode, trigger)
+        progress = progress or self._progress
+        query = start_query(stream, handle, progress, output_mode, trigger)
         if self.mode == "stream":
             self.queries.append(query)
+            self._progress_of[query.id] = progress
         else:
             query.awaitTermination()
-            warn_of_late_rows(query)
+            progress.note_late_rows(query.recentProgress)

@@ -97,10 +97,23 @@ def test_a_later_run_judges_its_day_by_the_stored_record_alone(spark, tmp_path):
         path = tmp_path / f"{day}.csv"
         path.write_text("".join(f"{user},1,1,pv,{T0 + day * 86_400}\n" for user in users))
         returning_visitors(run, str(path))
-    marked = run.table("visitors/2024-01-04").read()
+    marked = run.table("visitors").read().where("event_date = '2024-01-04'")
     assert rows_of(marked, "user_id", "seen_before") == [(2, True), (4, False)]
 
 
+def test_a_year_of_returning_visitors_takes_about_as_many_jobs_as_four_days(spark, tmp_path):
+    def jobs_for(days: int) -> int:
+        path, context = tmp_path / f"{days}.csv", spark.sparkContext
+        path.write_text("".join(f"{day // 2},1,1,pv,{T0 + day * 86_400}\n" for day in range(days)))
+        context.setJobGroup(str(path), "returning visitors")
+        returning_visitors(JobRun(spark, str(tmp_path / str(days)), input_format="text"), str(path))
+        return len(context.statusTracker().getJobIdsForGroup(str(path)))
+
+    few, many = (run.result() for run in run_together(jobs_for, [4, 365]).values())
+    # Spark lists a table of many folders with a job of its own, and may plan a join otherwise.
+    assert 0 < many <= few + 3
+
+
 def test_payment_wait_quantiles(compare):
     select = f"""SELECT epoch(date_trunc('hour', create_ts)) + 3600 - {T0},
             list_sort(list(epoch(pay_ts) - epoch(create_ts)))

@@ -3,8 +3,10 @@
 All lines, the corrupted ones too, are made up for the tests.
 """
 
+from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from shopwatch.jobs import (
     corrections,
     loading,
     logins,
+    marketing,
     operations,
     orders,
     payments,
@@ -64,6 +67,10 @@ def order(order_id, kind, time):
     return f"{order_id},{kind},,{T0 + time}"
 
 
+def click(user, time):
+    return f"{user},1,north,town,{T0 + time}"
+
+
 def request(url, time):
     return f"192.0.2.1 - - 01/01/2024:00:{time // 60:02}:{time % 60:02} +0000 GET {url}"
 
@@ -78,6 +85,8 @@ def test_a_window_is_published_once_closed_and_later_rows_are_reported(spark, tm
     assert stored(job.run(view(1, 3599), view(1, 3611)), "counts") == [(3600, 2)]
     assert stored(job.run(view(1, 5), mode="drain"), "counts") == [(3600, 2), (7200, 2)]
     assert "later than the wait allows" in caplog.text
+    noted = spark.read.json(str(tmp_path / "out/_checkpoint/job/late_rows"))
+    assert rows_of(noted, "dropped") == [(1,)]
     with pytest.raises(ValueError, match="drained"):
         job.run(view(1, 9000))
 
@@ -170,6 +179,93 @@ def test_a_late_payment_supersedes_the_alert_within_retention(spark, tmp_path, r
     assert stored(run, "alerts", "status_ts", "status") == [(900, "timeout"), (90_000, status)]
 
 
+# Per job: the lines that give it one key's history, the line that needs that history hours later,
+# and what its table must then hold.
+LONG_MEMORIES = {
+    "orders": (
+        orders.order_payment_status,
+        lambda key: [order(key, "create", 0)],
+        order(1, "pay", 9000),
+        ("statuses", "status = 'paid_late'"),
+    ),
+    "click_cap": (
+        partial(marketing.click_blacklist, max_clicks=2),
+        lambda key: [click(key, 0)] * 2,
+        click(1, 9000),
+        ("blacklist", "user_id = 1"),
+    ),
+    "bitmap": (
+        partial(traffic.bitmap_visitors, size="1 day"),
+        lambda key: [view(key, 0)],
+        view(1, 9000),
+        ("counts", "uv = 500"),
+    ),
+    "login_runs": (
+        partial(logins.login_success_after_failures, within="1 day"),
+        lambda key: [attempt("fail", 0, key)] * 2,
+        attempt("success", 9000),
+        ("warnings", "fail_count = 2"),
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def long_memories(request, spark, few_state_stores, tmp_path_factory):
+    folders = {name: tmp_path_factory.mktemp(name) for name in selected(request)}
+
+    def remember(name):
+        function, history, later, (table, condition) = LONG_MEMORIES[name]
+        job = TextJob(spark, folders[name], function)
+        newest = history(0)[0].replace(str(T0), str(T0 + 5000))
+        job.run(*(line for key in range(1, 500) for line in history(key)), newest)
+        run = job.run(later, mode="drain")
+        kept = Path(run.output).glob("_checkpoint/**/memory/**/*.parquet")
+        rescanned = sum(pq.read_metadata(file).num_rows for file in kept)
+        return rescanned, run.table(table).read().where(condition).count()
+
+    return run_together(remember, folders)
+
+
+@pytest.mark.parametrize("name", LONG_MEMORIES)
+def test_history_is_looked_up_by_key_and_never_scanned_again(name, long_memories):
+    rescanned, found = long_memories[name].result()
+    assert rescanned < 5 and found == 1
+
+
+def test_a_late_click_counts_towards_the_cap_and_does_not_swallow_the_warning(spark, tmp_path):
+    job = TextJob(spark, tmp_path, marketing.click_blacklist, max_clicks=1)
+    for lines in ([click(1, 0), click(2, 5000)], [click(3, 5001)], [click(1, 1)], [click(1, 5002)]):
+        job.deliver(*lines)
+    job.run(files_per_batch=1)
+    job.run(click(1, 6000))
+    assert stored(job.run(mode="drain"), "blacklist", "user_id", "ts") == [(1, 5002)]
+
+
+def test_a_late_create_does_not_swallow_a_pending_timeout(spark, tmp_path):
+    job = TextJob(spark, tmp_path, orders.order_status_changes)
+    job.run(order(1, "create", 5000))
+    run = job.run(order(1, "create", 0), mode="drain")
+    assert stored(run, "history") == [(1, 1, "timeout", 5900)]
+
+
+def test_a_stream_survives_compaction_of_its_input_and_refuses_a_reload(spark, tmp_path):
+    job = TextJob(spark, tmp_path, loading.load_feed, feed="user_actions")
+    job.run(view(1, 0))
+    load = job.run(view(2, 1), view(3, 2))
+
+    def count_views(mode):
+        run = JobRun(spark, str(tmp_path / "views"), mode, "loaded")
+        traffic.page_views(run, f"{load.output}/events")
+        return run
+
+    count_views("catch_up")
+    load.table("events").compact()
+    assert stored(count_views("drain"), "counts") == [(3600, 3)]
+    job.run(mode="batch")
+    with pytest.raises(ValueError, match="loaded anew"):
+        count_views("drain")
+
+
 def test_a_load_counts_skipped_lines_and_feeds_other_jobs(spark, tmp_path):
     job = TextJob(spark, tmp_path, loading.load_feed, feed="user_actions")
     job.run(view(1, 0), "broken", mode="batch", on_error="skip")
@@ -257,6 +353,24 @@ def test_a_strict_load_takes_all_rows_of_good_files_and_no_others(spark, tmp_pat
     assert rows_of(loaded) == rows_of(accepted, "file_name", "line_count")
 
 
+def test_a_strict_load_takes_a_mended_file_and_refuses_a_changed_one(spark, tmp_path):
+    run = JobRun(spark, str(tmp_path / "out"))
+
+    def deliver(*lines):
+        file = {"feed": "user_actions", "file_name": "a.csv"}
+        rows = [{"arrival_no": at, **file, "line": line} for at, line in enumerate(lines)]
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / "delivery.parquet")
+        loading.strict_file_load(run, str(tmp_path / "delivery.parquet"))
+
+    deliver(view(1, 0), "broken")
+    deliver(view(1, 0))
+    for changed in ([view(1, 0), view(2, 0)], [view(1, 0), "broken"], [view(1, 1)]):
+        with pytest.raises(ValueError, match="other content.*a.csv"):
+            deliver(*changed)
+    assert stored(run, "manifest", "line_count", "status") == [(1, "loaded")]
+    assert stored(run, "user_actions", "user_id", "ts") == [(1, 0)]
+
+
 def test_only_the_chosen_detectors_run_and_a_rerun_doubles_nothing(spark, tmp_path, capsys):
     (tmp_path / "orders.csv").write_text(order(8, "create", 0))
     run = JobRun(spark, str(tmp_path / "out"), input_format="text", label="")
@@ -276,7 +390,7 @@ def test_the_ledger_has_a_folder_per_status_and_a_rerun_replaces_it(spark, tmp_p
     for _ in range(2):
         payments.settlement_ledger(run, *feeds)
     order_ids = stored(run, "ledger", "order_id")
-    assert len(order_ids) == len(set(order_ids))
+    assert len(order_ids) == len(set(order_ids)) == pq.read_table(tmp_path / "ledger").num_rows
     assert list(tmp_path.glob("ledger/*/status=paid_late"))
 
 
@@ -292,6 +406,11 @@ def test_rerunning_a_day_of_the_summary_replaces_only_that_day(spark, tmp_path,
     )
     expected = [(end, 0 if 0 < end <= 86_400 else pv, paid) for end, pv, paid in before]
     assert stored(run, "summary", "window_end", "pv", "orders_paid") == expected != before
+    for name in names:
+        pq.write_table(pq.read_table(odd_shop / f"{name}.parquet").slice(0, 0), tmp_path / name)
+    nothing = (str(tmp_path / name) for name in names)
+    operations.hourly_operations_summary(run, *nothing, day="2024-01-01")
+    assert stored(run, "summary", "window_end") == [(e,) for e, *_ in before if not 0 < e <= 86_400]
 
 
 def test_batch_jobs_refuse_to_stream(spark, tmp_path):

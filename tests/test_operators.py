@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwatch.functions.times import SECOND, Period
+from shopwatch.operators import graphs
 from shopwatch.operators.anchored import anchored_windows
 from shopwatch.operators.bloom import BloomFilter
 from shopwatch.operators.graphs import connected_members, hops_from, page_rank
@@ -76,9 +77,8 @@ def test_distinct_members_per_window(spark, size, slide):
 @pytest.mark.parametrize(("size", "slide"), SHAPES)
 @pytest.mark.parametrize("popularity", ["flat", "all tied", "steep"])
 def test_top_totals(spark, monkeypatch, size, slide, popularity):
-    # Short blocks, so that some have leaders throughout and lose their long tail, and others not.
+    # Short blocks, so that ranges cross their edges.
     monkeypatch.setattr("shopwatch.operators.windows.WINDOWS_PER_BLOCK", 256)
-    monkeypatch.setattr("shopwatch.operators.windows.LARGE_INPUT_BYTES", 0)
     pick = random.Random(3)
     windows = Windows(size * SECOND, slide * SECOND)
     draw = {
@@ -97,14 +97,14 @@ def test_top_totals(spark, monkeypatch, size, slide, popularity):
         for rank, (n, key) in enumerate(sorted((n, key) for key, n in keys.items())[:3], start=1)
     ]
     ranges = windows.ranges(events(spark, "key long", rows), ["key"], {"n": F.lit(1)})
-    result = top_totals(ranges, windows, "key", "n", 3).select(windows.end(), "rank", "key", "n")
+    result = top_totals(ranges, "key", "n", 3).select(windows.end(), "rank", "key", "n")
     assert rows_of(result) == sorted(expected)
 
 
-def test_dropping_the_tail_keeps_a_key_that_wins_by_the_tie_break_alone(spark, either_plan):
+def test_tiling_keeps_a_key_that_wins_by_the_tie_break_alone(spark, either_plan):
     rows = [("leader", 0, 4095, 5), ("equal", 10, 12, 5), ("beaten", 10, 700, 4)]
     ranges = frame(spark, "key string, first long, last long, n long", rows)
-    winners = top_totals(ranges, Windows("1 hour", "5 seconds"), "key", "n", 1)
+    winners = top_totals(ranges, "key", "n", 1)
     assert rows_of(winners.groupBy("key").count()) == [("equal", 3), ("leader", 4093)]
 
 
@@ -236,6 +236,23 @@ def test_hops_prefer_the_nearest_and_then_the_smallest_source(spark, either_plan
     assert rows_of(result, "member", "hops", "source") == sorted([(1, 0, 1), *along_the_chain])
 
 
+def test_hops_along_a_long_chain_take_few_passes(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(
+        graphs, "materialize", lambda rows, name: stored.append(name) or materialize(rows, name)
+    )
+    # Sources at both ends, a tie in the middle, and a spur that only the middle leads to.
+    chain = [2, *random.Random(10).sample(range(1000, 2000), 399), 1]
+    links = [(member, at + side) for at, member in enumerate(chain) for side in (0, 1)]
+    links += [(chain[200], -1), (5, -1), (5, -2), (6, -2)]
+    sources = frame(spark, "member long", [(1,), (2,)])
+    result = hops_from(sources, frame(spark, "member long, hub long", links), "member", "hub")
+    expected = [(member, *min((at, 2), (400 - at, 1))) for at, member in enumerate(chain)]
+    expected += [(5, 201, 1), (6, 202, 1)]
+    assert rows_of(result, "member", "hops", "source") == sorted(expected)
+    assert stored.count("hops") < 25
+
+
 def test_page_rank_solves_the_linear_system(spark, either_plan):
     pick, size = random.Random(9), 60
     weights = Counter(
@@ -259,10 +276,13 @@ def test_page_rank_solves_the_linear_system(spark, either_plan):
 
 
 def test_bloom_filter_stays_small_and_accurate_as_it_grows(spark):
-    words = None
-    for start, end in [(0, 250), (250, 4000), (4000, 30_000)]:
-        words = materialize(BloomFilter(words).words_with(spark.range(start, end), "id"), "words")
-    known = BloomFilter(words).with_membership(spark.range(80_000), "id", "known").where("known")
+    def keys(start, end, day):
+        return spark.range(start, end).withColumn("event_date", F.date_from_unix_date(F.lit(day)))
+
+    words = BloomFilter().words_for(keys(0, 250, 1).union(keys(250, 4000, 2)), "id")
+    words = materialize(words.union(BloomFilter(words).words_for(keys(4000, 30_000, 3), "id")), "w")
+    judged = BloomFilter(words).with_membership(keys(0, 80_000, 4), "id", "known")
+    known = materialize(judged.where("known"), "known")
     assert known.where("id < 30000").count() == 30_000
     assert known.where("id >= 30000").count() < 0.01 * 50_000
     assert words.count() < 30_000 / 2

@@ -53,4 +53,5 @@ def test_query_matches_its_sql_on_odd_rows_with_hot_keys(name, odd_results, odd_
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(name, empty_results):
-    assert empty_results[name].result().num_rows == 0
+    # The backtest has a row for each cap, whatever the clicks.
+    assert empty_results[name].result().num_rows == (200 if name == "click_cap_backtest" else 0)

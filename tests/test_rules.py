@@ -14,6 +14,7 @@ from shopwatch.analytics import (
     traffic,
     weblog,
 )
+from shopwatch.functions.times import HOUR, bucket_end
 from shopwatch.sinks.reports import ranking_report
 from tests.support import events, rows_of
 
@@ -22,6 +23,11 @@ def actions(spark, *rows):
     return events(spark, "user_id long, item_id long, behavior string", rows)
 
 
+def bitmap_count(views):
+    set_bits = traffic.with_bit(views, bits=64).select(bucket_end("ts", HOUR), "bit").distinct()
+    return rows_of(traffic.bitmap_visitors(set_bits.toDF("window_end", "bit")))
+
+
 def attempts(spark, *rows):
     typed = events(spark, "user_id long, event_type string", rows)
     return typed.withColumn("ip", F.lit("192.0.2.1"))
@@ -48,13 +54,13 @@ def test_an_hour_excludes_its_end_and_only_views_count(spark):
 def test_users_that_share_a_bit_count_once(spark):
     rows = actions(spark, (10, 1, "pv", 0), (23, 1, "pv", 1))
     assert rows_of(traffic.unique_visitors(rows)) == [(3600, 2)]
-    assert rows_of(traffic.bitmap_visitors(traffic.bitmap_segments(rows, bits=64))) == [(3600, 1)]
+    assert bitmap_count(rows) == [(3600, 1)]
     assert rows_of(traffic.running_unique_visitors(rows, bits=64), "uv") == [(1,), (1,)]
 
 
 def test_every_bit_of_a_full_bitmap_counts(spark):
     rows = actions(spark, *((user, 1, "pv", 0) for user in range(1000)))
-    assert rows_of(traffic.bitmap_visitors(traffic.bitmap_segments(rows, bits=64))) == [(3600, 64)]
+    assert bitmap_count(rows) == [(3600, 64)]
 
 
 def test_the_running_count_is_reported_even_when_unchanged(spark):

@@ -5,6 +5,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,6 +36,7 @@ CASES = {
     "unique_visitors": case(traffic.unique_visitors, "user_actions"),
     "approx_unique_visitors": case(traffic.approx_unique_visitors, "user_actions"),
     "bitmap_visitors": case(traffic.bitmap_visitors, "user_actions"),
+    "running_visitors": case(traffic.running_visitors, "user_actions"),
     "tumbling_counts": case(general.window_counts, "user_actions"),
     "uneven_sliding_counts": case(general.window_counts, "user_actions", slide="25 minutes"),
     "followed_by_pattern": case(general.event_pattern, "user_actions"),
@@ -55,13 +57,16 @@ CASES = {
     ),
     "failure_bursts": case(logins.login_failure_bursts, "login_events"),
     "takeovers": case(logins.login_success_after_failures, "login_events"),
+    "new_addresses": case(logins.new_address_logins, "login_events"),
     "password_sprays": case(logins.password_spray_addresses, "login_events"),
     "order_timeouts": case(orders.order_timeouts, "order_events"),
     "order_payment_status": case(orders.order_payment_status, "order_events"),
     "order_status_changes": case(orders.order_status_changes, "order_events", retention="2 days"),
+    "order_history_from_state": case(orders.order_status_changes, "order_events"),
     "order_deadline_verdicts": case(orders.order_deadline_verdicts, "order_events"),
     "payment_match": case(payments.payment_receipt_match, "order_events", "pay_receipts"),
     "reconciliation": case(payments.payment_reconciliation, "order_events", "pay_receipts"),
+    "one_to_one": case(payments.reconcile_one_to_one, "order_events", "pay_receipts"),
     "load_feed": case(loading.load_feed, "feed_lines", wait=None, feed="ad_clicks"),
     "load_access_log": case(loading.load_access_log, "access_log", wait=None),
     "load_marketing_events": case(loading.load_marketing_events, "app_marketing", wait=None),
@@ -100,7 +105,11 @@ def stream_and_batch(spark, folder: Path, example: Case) -> tuple[dict, dict]:
     def deliver(number: int) -> None:
         for source in sources:
             source.mkdir(exist_ok=True)
-            pq.write_table(deliveries(tables[source.name])[number], source / f"{number}.parquet")
+            rows = deliveries(tables[source.name])[number]
+            if example.job is traffic.running_visitors:
+                # This job answers in the order of arrival, so deliveries must keep to that.
+                rows = rows.set_column(0, "arrival_no", pc.add(rows["arrival_no"], number << 56))
+            pq.write_table(rows, source / f"{number}.parquet")
 
     def contents(job_run: JobRun) -> dict[str, pa.Table]:
         names = {path.name for path in Path(job_run.output).iterdir()} - {"_checkpoint"}
@@ -124,6 +133,7 @@ def outcomes(request, spark, few_state_stores, tmp_path_factory):
     folders = {name: tmp_path_factory.mktemp(name) for name in selected(request)}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(steps, "COMPACT_AFTER", 2)
+        patch.setattr("shopwatch.sinks.tables.MERGE_EVERY", 4)
         return run_together(
             lambda name: stream_and_batch(spark, folders[name], CASES[name]), folders
         )
