@@ -206,7 +206,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     # Near copies would make each rare word of their original look telling. Most share this key.
     families = texts.withColumn("family", least_shingle("text")).groupBy("family", "toxic")
     cell = (2 * F.pmod("family", _FOLDS) + F.col("toxic")).alias("cell")
-    return families.agg(F.max("text").alias("text")).select(cell, "text").sortWithinPartitions("cell")
+    examples = families.agg(F.max("text").alias("text"))
+    return examples.select(cell, "text").sortWithinPartitions("cell")
 
 
 def _texts_by_cell(batches: Batches) -> Iterator[tuple[int, list[bytes]]]:
@@ -236,7 +237,9 @@ def _counted(examples: DataFrame, keys_of: Callable[[list[bytes]], _Keys]) -> Da
     return examples.mapInArrow(count, "key long, cell long, occurrences long, holders long")
 
 
-def _telling_keys(examples: DataFrame, ordinary: int, toxic: int, significance: float) -> np.ndarray:
+def _telling_keys(
+    examples: DataFrame, ordinary: int, toxic: int, significance: float
+) -> np.ndarray:
     """The words and stems that the examples of one class hold significantly more often."""
     by_class = examples.withColumn("cell", F.col("cell") % 2).sortWithinPartitions("cell")
     holders = (F.sum(F.when(F.col("cell") == c, F.col("holders")).otherwise(0)) for c in (0, 1))
@@ -245,7 +248,7 @@ def _telling_keys(examples: DataFrame, ordinary: int, toxic: int, significance:
     def surprise(in_ordinary: Column, in_toxic: Column) -> Column:
         rate = (in_ordinary + in_toxic) / (ordinary + toxic)
         sides = ((in_ordinary, ordinary), (in_toxic, toxic))
-        return sum(F.when(seen > 0, seen * F.log(seen / rate / n)).otherwise(0) for seen, n in sides)
+        return sum(F.when(k > 0, k * F.log(k / rate / n)).otherwise(0) for k, n in sides)
 
     g = 2 * (surprise(F.col("a"), F.col("b")) + surprise(ordinary - F.col("a"), toxic - F.col("b")))
     telling = keys.where(g >= significance).orderBy(g.desc(), "key").take(_MAX_VOCABULARY)

@@ -65,7 +65,8 @@ def link_vectors(
         linked = with_component(members, component_table(links), "vec_id", "component_id")
         n_links = F.coalesce(F.col("weight") - 1, F.lit(0)) + F.coalesce("n_others", F.lit(0))
         kept = F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
-        return saved(linked.select("vec_id", n_links.alias("n_links"), "component_id", kept), "links")
+        result = linked.select("vec_id", n_links.alias("n_links"), "component_id", kept)
+        return saved(result, "links")
 
 
 def _with_content(vectors: DataFrame) -> DataFrame:
@@ -77,7 +78,8 @@ def _with_content(vectors: DataFrame) -> DataFrame:
     halves = (F.xxhash64(F.lit(half), scope, vector) for half in range(2))
     digest = F.unhex(F.format_string("%016x%016x", *halves))
     content = F.when(vec_id.isNotNull() & scope.isNotNull() & usable, digest)
-    return vectors.select(vec_id, scope, vector, content).toDF("vec_id", "scope", "vector", "content")
+    rows = vectors.select(vec_id, scope, vector, content)
+    return rows.toDF("vec_id", "scope", "vector", "content")
 
 
 def _codebook(
@@ -144,7 +146,7 @@ def _compare(rows: Iterator[tuple], threshold: float) -> Iterator[tuple]:
         if linked.any():
             n_links = np.concatenate([linked @ weights[right], weights[left] @ linked])
             sides = np.concatenate([left, right])
-            roots = dict(zip(sides.tolist(), spanning_links(ids[left], ids[right], linked).tolist()))
+            roots = dict(zip(sides, spanning_links(ids[left], ids[right], linked).tolist()))
             totals = np.bincount(sides, n_links)
             for member in np.flatnonzero(totals).tolist():
                 yield contents[member], int(ids[member]), roots[member], int(totals[member])

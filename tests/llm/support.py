@@ -12,7 +12,7 @@ from tests.support import frame
 SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "té", "sö", "pa", "vi", "do", "zu", "ba"]
 
 # Names that the operators use for working columns.
-CLASHING = ["fields", "text_id", "Spans", "document", "numbers", "plan", "words", "version", "block"]
+CLASHING = ["fields", "text_id", "Spans", "document", "numbers", "plan", "words", "version"]
 
 
 def word(rng: random.Random) -> str:

@@ -65,7 +65,8 @@ def test_exactly_the_items_within_their_budget_are_found(spark, rate, shard_byte
 def test_odd_rows_and_odd_items(spark):
     long_text = prose(random.Random(2), 400_000) + " " + ITEM
     shouted = ITEM.upper().replace(" ", " \n\t")
-    rows = [(1, None), (2, ""), (None, ITEM), (3, shouted), (3, shouted), (4, long_text), (5, "yes")]
+    rows = [(1, None), (2, ""), (None, ITEM), (3, shouted), (3, shouted), (4, long_text)]
+    rows += [(5, "yes")]
     docs = corpus(spark, rows).selectExpr("*", "'mine' AS leaks")
     items = [(7, ITEM), (7, ITEM + "!"), (None, ITEM), (8, None), (9, ""), (10, "yes")]
     benchmark = benchmark_of(spark, *items)

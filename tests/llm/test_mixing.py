@@ -81,7 +81,8 @@ def test_odd_rows(spark):
     ]
     mixed = mix_sources(docs, weights, budget=3)
     assert mixed.columns == docs.columns
-    assert rows_of(mixed, "doc_id", "copies") == [(n, "mine") for n in (None, None, 4, 4, 4, 4, 5, 5)]
+    taken = [None, None, 4, 4, 4, 4, 5, 5]
+    assert rows_of(mixed, "doc_id", "copies") == [(doc_id, "mine") for doc_id in taken]
 
 
 def test_an_empty_table_and_a_plan_without_python(spark, capsys):
