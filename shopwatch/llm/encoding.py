@@ -1,10 +1,12 @@
 """Encoding many texts with a ``tokenizers`` model, each distinct word only once."""
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shopwatch.llm.arrays import offsets_of
@@ -12,18 +14,21 @@ from shopwatch.llm.frames import text_portions
 
 # Every white-space character of Unicode begins with one of these bytes in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_CALL = 1 << 12
+_MEMO_BYTES = 16 << 20
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
     A byte-level tokenizer starts afresh at a space that precedes a word, whatever came before. So
-    texts are cut there, and only the distinct chunks are encoded. Other kinds of tokenizer get
-    their texts uncut.
+    texts are cut there, and a chunk is encoded only if it is not among the first few hundred
+    thousand, which are remembered. Other kinds of tokenizer get their texts uncut.
     """
 
     def __init__(self, definition: str, end_id: int, special_strings_as_text: bool) -> None:
+        # Spark already runs one task per core, and more threads only fight over it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -31,12 +36,14 @@ class Encoder:
         self._end_id = end_id
         self._id_type = np.min_scalar_type(max(end_id, self._tokenizer.get_vocab_size() - 1))
         self._begins_word = _word_leads(self._tokenizer)
+        self._known = pa.array([], pa.binary())
+        self._known_ids = self._encode_each(self._known)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all binary `texts`, each followed by the end id, and where each text ends."""
         chunks, text_ends = self._chunks(texts)
         coded = chunks.dictionary_encode()
-        encoded = self._encode_each(coded.dictionary).take(coded.indices)
+        encoded = self._ids_of(coded.dictionary).take(coded.indices)
         ends = encoded.offsets.to_numpy()[text_ends].astype(np.int64)
         tokens = np.insert(encoded.values.to_numpy(), ends, self._end_id)
         return tokens, ends + np.arange(1, len(ends) + 1)
@@ -54,6 +61,18 @@ class Encoder:
         chunks = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
         return chunks, np.searchsorted(cuts, edges[1:].astype(np.int32))
 
+    def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of each of the distinct `chunks`."""
+        matches = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        if self._known.nbytes + ids.nbytes < _MEMO_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
     def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
         lengths, tokens = [], [np.empty(0, self._id_type)]
         for part in text_portions(chunks, _BYTES_PER_CALL):

@@ -31,7 +31,7 @@ from shopwatch.llm.frames import Batches, batch_portions, parts_for, text_bytes,
 from shopwatch.session import shuffle_partitions
 
 _TOKENS_PER_BATCH = 1 << 20
-_TEXT_AT_ONCE = 16 << 20
+_TEXT_PER_TASK = 32 << 20
 _MANIFEST = "shard string, n_sequences long, n_tokens long, n_documents long"
 
 _Documents = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -50,9 +50,9 @@ def write_token_files(
     """Encode each text, append `end_id`, and write the ids to the new `folder` by ``doc_id``.
 
     `tokenizer_file` is a JSON file of the ``tokenizers`` library. No special tokens are added;
-    their strings inside a text become their ids, unless `special_strings_as_text`. A shard ends with
-    the document that takes it to `shard_tokens` ids. Executors must reach `folder` through PyArrow.
-    A shard appears under its name only when complete, so a retried task does no harm.
+    their strings inside a text become their ids, unless `special_strings_as_text`. A shard ends
+    with the document that takes it to `shard_tokens` ids. Executors must reach `folder` through
+    PyArrow. A shard appears under its name only when complete, so a retried task does no harm.
 
     A null or empty text is just `end_id`. Every row is written: equal ids in the order of their
     texts, and null ids last. Other columns are ignored. An empty table gives an empty manifest.
@@ -69,7 +69,7 @@ def write_token_files(
     batch_rows = max(1, _TOKENS_PER_BATCH // sequence_length)
 
     def write(batches: Batches) -> Batches:
-        portions = batch_portions(batches, _TEXT_AT_ONCE)
+        portions = batch_portions(batches)
         if (first := next(portions, None)) is None:
             return
         encoder = Encoder(definition.value, end_id, special_strings_as_text)
@@ -82,7 +82,7 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     # The start of the text lets the range of a much repeated id be split as well.
     order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, 16)]
-    n_parts = min(parts_for(docs, _TEXT_AT_ONCE * 7 // 8), 4 * shuffle_partitions(spark))
+    n_parts = min(parts_for(docs, _TEXT_PER_TASK), 4 * shuffle_partitions(spark))
     ordered = rows.repartitionByRange(n_parts, *order).sortWithinPartitions(order[0], "text")
     n_tokens = F.col("n_tokens")
     start = F.sum(n_tokens).over(Window.orderBy("shard")) - n_tokens
@@ -109,7 +109,8 @@ class TokenShard:
     def __init__(self, path: str) -> None:
         system, name = FileSystem.from_uri(path)
         local = isinstance(system, LocalFileSystem)
-        self._file = pa.ipc.open_file(pa.memory_map(name) if local else system.open_input_file(name))
+        source = pa.memory_map(name) if local else system.open_input_file(name)
+        self._file = pa.ipc.open_file(source)
         self._batch_rows = self._file.get_batch(0).num_rows
 
     def __len__(self) -> int:
