@@ -1,8 +1,9 @@
 """What the operators share on the Spark side: text columns, stored steps and Arrow batches."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +20,8 @@ Batches = Iterable[pa.RecordBatch]
 PORTION_BYTES = 2 << 20
 """Text that a task works on at once. Its working arrays are some tens of times as large."""
 
+_FILTER_WORDS = 1 << 20
+
 # Once a step is stored, nothing reads its shuffle files again, so their disk is given back.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -54,6 +57,23 @@ def parts_for(docs: DataFrame, bytes_per_part: int) -> int:
     return max(1, math.ceil((total or 0) / bytes_per_part))
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose `keys` occur in `wanted`, and some others, without shuffling `rows`.
+
+    Spares a later join most of the texts that it would move in vain. What is broadcast is a Bloom
+    filter of at most `_FILTER_WORDS` words; beyond some ten million keys it lets most rows pass.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 18), _FILTER_WORDS)
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    one = F.lit(1).cast("long")
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    number, bits = unused_name(rows, "filter_word"), unused_name(rows, "filter_bits")
+    words = wanted.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits))
+    passes = (word == F.col(number)) & (F.col(bits).bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def saved(rows: DataFrame, name: str) -> DataFrame:
     """Write `rows` to the shared folder, where they outlive any executor, and read them back."""
     with overridden(rows.sparkSession, _FREE_SHUFFLES):

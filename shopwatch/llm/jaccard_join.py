@@ -33,6 +33,7 @@ from shopwatch.llm.frames import (
     Batches,
     batch_portions,
     map_tuples,
+    probably_among,
     saved,
     text_bytes,
     unused_name,
@@ -41,10 +42,14 @@ from shopwatch.llm.frames import (
 from shopwatch.llm.rarity import count_tokens
 from shopwatch.llm.shingle_groups import Group, least_prefix_overlap, prefix_of, shingles_of
 from shopwatch.llm.similarity import Jaccard
+from shopwatch.operators.skew import salted_join
 
 _GROUP_SHINGLES = 1 << 18
 _POSTINGS_PER_BUCKET = 1 << 19
 _POSTING = np.dtype([*buckets.KEY_FIELDS, ("set_hash", "<i8")])
+_SHARING = np.dtype(
+    [*buckets.KEY_FIELDS, ("n_shared", "<i4"), ("holders", "<i4"), ("token", "<i8")]
+)
 _PROFILES = (
     "doc_id long, text_hash long, n_shingles long, set_hash long, set_check long,"
     " needed long, prefix binary"
@@ -86,10 +91,8 @@ def near_duplicate_classes(
         linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         first = F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
         sets = keep(linkable.groupBy("set_hash", "set_check", "n_shingles", "needed").agg(*first))
-        members = _in_parts(keep(_with_family(sets, linkable)), group_size)
-        parts = texts.join(members, ["doc_id", "text_hash"]).repartition("family", "part")
-        parts = parts.select("family", "part", "leads", "doc_id", "text_hash", "text")
-        parts = parts.sortWithinPartitions("family", "part", F.desc("leads"), "doc_id", "text_hash")
+        members = keep(_in_parts(keep(_with_family(sets, linkable)), group_size))
+        parts = _texts_by_part(members, texts)
         groups = keep(map_tuples(parts, partial(_groups, **settings), _GROUPS))
         opened = map_tuples(
             _group_pairs(groups, jaccard), partial(_open, jaccard=jaccard), "id long, root long"
@@ -138,12 +141,13 @@ def _profiles(batches: Batches, width: int, jaccard: Jaccard, rarity: Broadcast)
 def _with_family(sets: DataFrame, profiles: DataFrame) -> DataFrame:
     """The `sets` whose prefixes are shared enough, with their most shared token as ``family``."""
     n_bytes = profiles.agg(F.sum(F.length("prefix"))).first()[0] or 0
-    post = partial(_postings, n_buckets=1 + n_bytes // 8 // _POSTINGS_PER_BUCKET)
-    packed = profiles.select("set_hash", "prefix").mapInArrow(post, buckets.PACKED)
-    schema = "set_hash long, n_shared long, popularity long, token long"
-    shared = buckets.map_buckets(packed, _shared_tokens, schema).groupBy("set_hash")
-    totals = F.sum("n_shared").alias("n_shared"), F.max_by("token", "popularity").alias("family")
-    return sets.join(shared.agg(*totals), "set_hash").where("n_shared >= needed")
+    n_buckets = 1 + n_bytes // 8 // _POSTINGS_PER_BUCKET
+    post, answer = (partial(step, n_buckets=n_buckets) for step in (_postings, _shared_tokens))
+    by_token = profiles.select("set_hash", "prefix").mapInArrow(post, buckets.PACKED)
+    by_set = buckets.map_buckets(by_token, answer, buckets.PACKED)
+    schema = "set_hash long, n_shared int, family long"
+    shared = buckets.map_buckets(by_set, _sharing_totals, schema)
+    return sets.join(shared, "set_hash").where("n_shared >= needed")
 
 
 def _postings(batches: Batches, n_buckets: int) -> Batches:
@@ -157,7 +161,7 @@ def _postings(batches: Batches, n_buckets: int) -> Batches:
         yield buckets.pack(records, n_buckets)
 
 
-def _shared_tokens(_: int, data: bytes) -> pa.Table:
+def _shared_tokens(_: int, data: bytes, n_buckets: int) -> pa.Table:
     """Per set, at least how many of its tokens here another set has, and the most popular one."""
     records = buckets.by_key(data, _POSTING)
     starts, lengths = runs(records["key"])
@@ -165,20 +169,25 @@ def _shared_tokens(_: int, data: bytes) -> pa.Table:
     is_another[starts] = False
     crowded = any_in_run(records["crowded"], starts, lengths)
     shared = crowded | any_in_run(is_another, starts, lengths)
-    holders = np.where(crowded, 1 << 30, np.repeat(lengths, lengths))[shared]
-    tokens, hashes = records["key"][shared].view(np.int64), records["set_hash"][shared]
-    popularity = holders << 32 | tokens & 0xFFFFFFFF
-    order = np.lexsort([-popularity, hashes])
-    starts, n_shared = runs(hashes[order])
-    best = order[starts]
-    return pa.table(
-        {
-            "set_hash": hashes[best],
-            "n_shared": n_shared,
-            "popularity": popularity[best],
-            "token": tokens[best],
-        }
-    )
+    sharing = np.zeros(shared.sum(), _SHARING)
+    sharing["key"], sharing["token"] = records["set_hash"][shared], records["key"][shared]
+    sharing["holders"] = np.where(crowded, 1 << 30, np.repeat(lengths, lengths))[shared]
+    sharing["n_shared"] = 1
+    return pa.table(buckets.pack(_per_set(sharing), n_buckets))
+
+
+def _sharing_totals(_: int, data: bytes) -> pa.Table:
+    totals = _per_set(np.frombuffer(data, _SHARING))
+    columns = totals["key"].astype(np.int64), totals["n_shared"].copy(), totals["token"].copy()
+    return pa.table(list(columns), ["set_hash", "n_shared", "family"])
+
+
+def _per_set(sharing: np.ndarray) -> np.ndarray:
+    ordered = sharing.take(np.lexsort([sharing["token"], -sharing["holders"], sharing["key"]]))
+    starts, _ = runs(ordered["key"])
+    merged = ordered.take(starts)
+    merged["n_shared"] = np.add.reduceat(ordered["n_shared"], starts)
+    return merged
 
 
 def _in_parts(sets: DataFrame, group_size: int) -> DataFrame:
@@ -189,11 +198,20 @@ def _in_parts(sets: DataFrame, group_size: int) -> DataFrame:
     leads = (F.col("set_hash") == F.col("leader")) & (F.col("n_parts") > 1)
     every_part = F.sequence(F.lit(0), F.col("n_parts") - 1)
     parts = F.when(leads, every_part).otherwise(F.array(F.pmod("set_check", "n_parts")))
-    return sets.join(families, "family").select(
+    return salted_join(sets, families, ["family"]).select(
         "doc_id", "text_hash", "family", F.explode(parts).alias("part"), leads.alias("leads")
     )
 
 
+def _texts_by_part(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of each part in a row, its leader first."""
+    row, part = ["doc_id", "text_hash"], ["family", "part"]
+    # The members grow with the corpus, so they are not broadcast at any size.
+    fetched = probably_among(texts, members, row).join(members.hint("merge"), row)
+    gathered = fetched.select(*part, "leads", *row, "text").repartition(*part)
+    return gathered.sortWithinPartitions(*part, F.desc("leads"), *row)
+
+
 def _groups(
     rows: Iterator[tuple], width: int, jaccard: Jaccard, rarity: Broadcast
 ) -> Iterator[tuple]:
@@ -234,7 +252,7 @@ def _group_pairs(groups: DataFrame, jaccard: Jaccard) -> DataFrame:
     matrix = groups.select(F.explode("prefix").alias("token"), *about)
     lowest = matrix.groupBy("token").agg(F.min("label").alias("lowest"))
     # The groups with a token's lowest label only answer, so they never meet each other.
-    queries = matrix.join(lowest, "token").where("label > lowest")
+    queries = salted_join(matrix, lowest, ["token"]).where("label > lowest")
     queries = queries.select("token", *(F.col(name).alias(f"query_{name}") for name in about))
     smaller = F.least("largest", "query_largest")
     larger = F.greatest("smallest", "query_smallest", smaller)
