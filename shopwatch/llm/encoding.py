@@ -1,8 +1,10 @@
 """Encoding many texts with a ``tokenizers`` model, each distinct word only once."""
 
+import codecs
 import json
 import os
-from itertools import chain
+import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -10,20 +12,24 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from shopwatch.llm.arrays import offsets_of
-from shopwatch.llm.frames import text_portions
 
 # Every white-space character of Unicode begins with one of these bytes in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_BYTES_PER_CALL = 1 << 12
+# A byte-level vocabulary writes these bytes as the characters from U+0100 on, others as Latin-1.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = bytes(range(256)).decode("latin-1").translate(dict(zip(_UNPRINTABLE, range(256, 512))))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_STOPS = ".,\n"
 _MEMO_BYTES = 16 << 20
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
-    A byte-level tokenizer starts afresh at a space that precedes a word, whatever came before. So
-    texts are cut there, and a chunk is encoded only if it is not among the first few hundred
-    thousand, which are remembered. Other kinds of tokenizer get their texts uncut.
+    A byte-level tokenizer starts afresh at a space that precedes a word, and at a stop that follows
+    one, whatever lies beyond. So texts are cut there, and the ids of the first few hundred thousand
+    different chunks are remembered. A chunk that is a plain word goes straight to the tokenizer's
+    model. Other kinds of tokenizer get their texts uncut.
     """
 
     def __init__(self, definition: str, end_id: int, special_strings_as_text: bool) -> None:
@@ -35,7 +41,10 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_strings_as_text
         self._end_id = end_id
         self._id_type = np.min_scalar_type(max(end_id, self._tokenizer.get_vocab_size() - 1))
-        self._begins_word = _word_leads(self._tokenizer)
+        self._splits_at_words = _splits_at_words(self._tokenizer)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        reserved = [*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]
+        self._begins_word = ~np.isin(np.arange(256), reserved)
         self._known = pa.array([], pa.binary())
         self._known_ids = self._encode_each(self._known)
 
@@ -53,8 +62,12 @@ class Encoder:
         values = texts.to_pylist()
         data, edges = np.frombuffer(b"".join(values), np.uint8), offsets_of(list(map(len, values)))
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = self._begins_word[data[1:][spaces]]
+        if self._splits_at_words:
+            spaces = np.flatnonzero(data[:-1] == 0x20)
+            is_cut[spaces] = self._begins_word[data[1:][spaces]]
+            for stop in _STOPS.encode():
+                before_stops = np.flatnonzero(data[1:] == stop)
+                is_cut[before_stops + 1] = _IS_LETTER[data[before_stops]]
         is_cut[edges] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -74,28 +87,33 @@ class Encoder:
         return ids.take(places)
 
     def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
-        lengths, tokens = [], [np.empty(0, self._id_type)]
-        for part in text_portions(chunks, _BYTES_PER_CALL):
-            strings = [chunk.decode(errors="replace") for chunk in part]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            lengths.extend(map(len, ids))
-            tokens.append(np.fromiter(chain.from_iterable(ids), self._id_type))
-        offsets = offsets_of(lengths).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(tokens))
+        tokenize, tokens, ends = self._tokenizer.model.tokenize, array("I"), array("i", [0])
+        for chunk in chunks.to_numpy(zero_copy_only=False):
+            text = chunk.decode(errors="replace")
+            # Libraries agree on which characters of up to two bytes are letters.
+            if self._splits_at_words and text.removeprefix(" ").isalpha() and max(chunk) < 0xE0:
+                word, _ = codecs.charmap_decode(chunk, "strict", _ALPHABET)
+                tokens.fromlist([token.id for token in tokenize(word)])
+            else:
+                (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+                tokens.fromlist(encoding.ids)
+            ends.append(len(tokens))
+        return pa.ListArray.from_arrays(np.array(ends), np.array(tokens, self._id_type))
 
 
-def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether `tokenizer` is byte-level, with no added token that is a word or spans a cut."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
-    splits_at_words = (
+    return (
         tokenizer.normalizer is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
+        and not any(
+            token.lstrip
+            or token.rstrip
+            or token.content.isalpha()
+            or set(token.content) & {" ", *_STOPS}
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
-    leads = np.full(256, splits_at_words)
-    leads[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return leads

@@ -23,7 +23,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> Path:
 def test_encoding_by_chunks_gives_the_ids_of_whole_texts(name, as_text):
     rng = random.Random(1)
     bits = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "\0", "'s", "'"]
-    bits += ["a", "Word", "é", "漢", "🙂", "12", "#", "!", "<|endoftext|>", "<"]
+    bits += ["a", "Word", "é", "漢", "🙂", "12", "#", "!", "<|endoftext|>", "<", ".", ",", "Ж", "í"]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(4000)]
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
     tokenizer.encode_special_tokens = as_text
