@@ -3,9 +3,10 @@
 A text's evidence is the difference of its two log-likelihoods per word. Toxic examples are few, so
 two separate models would mostly differ by chance. They therefore share what is rare:
 
-- A word has a symbol of its own only if a likelihood-ratio test finds that the classes differ in
-  it. Otherwise it backs off to the longest stem that passes the test, and at last to one symbol for
-  all other words. Which word a symbol stands for is taken to be equally likely in both classes.
+- A word has a symbol of its own only if toxic examples hold it several times as often as others,
+  and a likelihood-ratio test rules out chance. Otherwise it backs off to the longest stem of which
+  that is true, and at last to one symbol for all other words. Which word a symbol stands for is
+  taken to be equally likely in both classes, so no choice of innocent words can offset an insult.
 - An n-gram of symbols that does not pass the test gives both models the same pooled count, and with
   it the same continuation counts to back off to.
 - After a word that a class hardly knows, its model predicts as it does after all other words.
@@ -31,6 +32,8 @@ from shopwatch.llm.shingle_groups import shingles_of
 from shopwatch.llm.words import words_of
 
 STEM_BYTES = (7, 6, 5, 4)
+LEAST_LIFT = 3
+"""How many times as often toxic examples must hold a word or stem for it to get a symbol."""
 
 _BOUNDARY, _OTHER = 0, 1
 _MAX_VOCABULARY = (1 << SYMBOL_BITS) - 2
@@ -97,7 +100,7 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     order: int = 1,
-    significance: float = 15.0,
+    significance: float = 22.0,
     max_examples: int = 40_000,
     max_grams: int = 1 << 17,
 ) -> ToxicityModel:
@@ -240,7 +243,7 @@ def _counted(examples: DataFrame, keys_of: Callable[[list[bytes]], _Keys]) -> Da
 def _telling_keys(
     examples: DataFrame, ordinary: int, toxic: int, significance: float
 ) -> np.ndarray:
-    """The words and stems that the examples of one class hold significantly more often."""
+    """The words and stems that toxic examples hold much more often, and not by chance."""
     by_class = examples.withColumn("cell", F.col("cell") % 2).sortWithinPartitions("cell")
     holders = (F.sum(F.when(F.col("cell") == c, F.col("holders")).otherwise(0)) for c in (0, 1))
     keys = _counted(by_class, _words_and_stems).groupBy("key").agg(*holders).toDF("key", "a", "b")
@@ -251,7 +254,8 @@ def _telling_keys(
         return sum(F.when(k > 0, k * F.log(k / rate / n)).otherwise(0) for k, n in sides)
 
     g = 2 * (surprise(F.col("a"), F.col("b")) + surprise(ordinary - F.col("a"), toxic - F.col("b")))
-    telling = keys.where(g >= significance).orderBy(g.desc(), "key").take(_MAX_VOCABULARY)
+    lifted = keys.where(F.col("b") / toxic >= LEAST_LIFT * F.col("a") / ordinary)
+    telling = lifted.where(g >= significance).orderBy(g.desc(), "key").take(_MAX_VOCABULARY)
     return np.array([row.key for row in telling], np.int64)
 
 
