@@ -10,6 +10,8 @@ could have set, and each micro-batch looks back that far.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +54,13 @@ def order_payment_status(
 
     def publish(step: Step, times: DataFrame) -> None:
         so_far = {name: F.when(step.period.ends_after(name), F.col(name)) for name in _TIMES}
-        with stored(times) as touched:
-            statuses = rules.with_payment_status(touched.withColumns(so_far), timeout)
-            decided = F.isnotnull("pay_ts") | step.period.ends_after(shifted("create_ts", timeout))
-            step.upsert("statuses", statuses.where(decided), ["order_id"])
-            step.append("alerts", _changes(step, touched, timeout).where(F.col("status") != PAID))
+        deadline = shifted("create_ts", timeout)
+        moments = (step.period.holds(ts) for ts in (*_TIMES, deadline))
+        changed = times.where(reduce(or_, moments, F.col("has_news"))).drop("has_news")
+        statuses = rules.with_payment_status(changed.withColumns(so_far), timeout)
+        decided = F.isnotnull("pay_ts") | step.period.ends_after(deadline)
+        step.upsert("statuses", statuses.where(decided), ["order_id"])
+        step.append("alerts", _changes(step, times, timeout).where(F.col("status") != PAID))
 
     _follow_orders(run, orders, timeout, retention, wait, publish)
 
@@ -107,7 +111,10 @@ def _follow_orders(
     wait: str,
     publish: Callable[[Step, DataFrame], None],
 ) -> None:
-    """Call `publish` with the times of the orders that have an event or a deadline in a step."""
+    """Call `publish` with the times of the orders that may have an event or a deadline in a step.
+
+    ``has_news`` tells which of them have just received an event.
+    """
     events = rules.creates_and_pays(run.read(ORDER_EVENTS, orders))
     events = events.select("order_id", "event_type", "ts")
 
@@ -116,12 +123,13 @@ def _follow_orders(
 
     def from_state(step: Step) -> None:
         last_moment = F.greatest(shifted("create_ts", timeout), "pay_ts")
-        with step.shared(_with_pending(step, step.rows.drop("ts"))) as times:
+        with step.shared(_with_pending(step, _as_news(step.rows))) as times:
             publish(step, times)
             step.carry("pending", times.where(~step.period.ends_after(last_moment)))
 
     def from_look_back(step: Step) -> None:
-        publish(step, _within_reach(step, timeout, retention))
+        with stored(_within_reach(step, timeout, retention)) as times:
+            publish(step, _as_news(times))
 
     if retention is None:
         run.each_change(events, first_times, wait, from_state)
@@ -129,15 +137,22 @@ def _follow_orders(
         run.each_settled(events, wait, from_look_back)
 
 
+def _as_news(times: DataFrame) -> DataFrame:
+    return times.select("order_id", *_TIMES, F.lit(True).alias("has_news"))
+
+
 def _with_pending(step: Step, changed: DataFrame) -> DataFrame:
     """The `changed` orders and the pending ones, whose deadline a late create must not undo."""
     pending = step.carried("pending")
     if pending is None:
         return changed
-    both = changed.join(pending.toDF("order_id", "known_create", "known_pay"), "order_id", "full")
+    known = pending.select("order_id", F.struct(*_TIMES).alias("known"))
     punctual = F.when(step.period.reaches_back_to("create_ts"), F.col("create_ts"))
-    create_ts = F.coalesce(punctual, "known_create", "create_ts").alias("create_ts")
-    return both.select("order_id", create_ts, F.least("pay_ts", "known_pay").alias("pay_ts"))
+    times = {
+        "create_ts": F.coalesce(punctual, "known.create_ts", "create_ts"),
+        "pay_ts": F.least("pay_ts", "known.pay_ts"),
+    }
+    return changed.join(known, "order_id", "full").withColumns(times).drop("known")
 
 
 def _within_reach(step: Step, timeout: str, retention: str) -> DataFrame:

@@ -110,7 +110,7 @@ requests AS (
 ),
 -- All feeds together. lag_s is how far a row is behind the newest one before it.
 feed_rows AS (
-    SELECT *, max(t) OVER (PARTITION BY feed ORDER BY arrival_no) - t AS lag_s
+    SELECT *, epoch(max(ts) OVER (PARTITION BY feed ORDER BY arrival_no) - ts) AS lag_s
     FROM (
         SELECT 'user_actions' AS feed, * FROM actions
         UNION ALL BY NAME SELECT 'ad_clicks' AS feed, * EXCLUDE (click_no) FROM clicks

@@ -1,4 +1,4 @@
-SELECT feed, lag(ts) OVER in_time AS last_ts, ts AS resumed_ts, t - lag(t) OVER in_time AS silent_s
+SELECT feed, lag(ts) OVER (PARTITION BY feed ORDER BY ts) AS last_ts, ts AS resumed_ts,
+    (epoch_ms(ts) - epoch_ms(last_ts)) // 1000 AS silent_s
 FROM feed_rows
-WINDOW in_time AS (PARTITION BY feed ORDER BY t)
-QUALIFY silent_s > 1800
+QUALIFY epoch_ms(ts) - epoch_ms(last_ts) > 1800000
