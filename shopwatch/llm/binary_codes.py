@@ -22,6 +22,8 @@ class Codebook:
     projection: np.ndarray
     """One column per bit."""
     n_tables: int
+    radius: int
+    """Two codes that meet in a table are candidates if they differ in at most this many bits."""
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """For each unit vector, its substring for each table."""
@@ -48,17 +50,19 @@ def fit_codebook(
     @cache
     def rotated(_: int) -> tuple[np.ndarray, np.ndarray]:
         projection = components @ learn_rotation(centred @ components, random)
-        return projection, (one @ projection > 0) == (other @ projection > 0)
+        return projection, (one @ projection > 0) != (other @ projection > 0)
 
     for bits in range(key_bits, 0, -1):
-        columns, met = [], np.zeros(len(one), bool)
+        columns, met, distances = [], np.zeros(len(one), bool), np.zeros(len(one), int)
         for table in range(MAX_TABLES):
             places = [divmod(table * bits + bit, components.shape[1]) for bit in range(bits)]
             columns += [rotated(block)[0][:, column] for block, column in places]
-            met |= np.all([rotated(block)[1][:, column] for block, column in places], axis=0)
+            flips = np.sum([rotated(block)[1][:, column] for block, column in places], axis=0)
+            met |= flips == 0
+            distances += flips
             if met.mean() >= recall:
-                return Codebook(mean, np.stack(columns, axis=1), table + 1)
-    return Codebook(mean, components[:, :0], 1)
+                return Codebook(mean, np.stack(columns, axis=1), table + 1, int(distances.max()))
+    return Codebook(mean, components[:, :0], 1, 0)
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -1,8 +1,11 @@
 """Near-duplicate embeddings: retrieved by binary codes, and decided by their exact cosine.
 
-Equal vectors are first merged into one with a weight. A bucket of a hash table that is too large
-for one task is cut into blocks, and each pair of blocks is one task's matrix product. A pair counts
-only in the first table in which it meets, so tasks emit one row per vector and never the pairs.
+Equal vectors are first merged into one with a weight. The hash tables hold only codes. A vector is
+fetched, and reranked, just for the buckets in which its code has a neighbour by Hamming distance.
+
+A bucket that is too large for one task is cut into blocks, and each pair of blocks is one tile. A
+pair counts only in the first table in which it meets, so tiles emit one row per vector and never
+the pairs.
 """
 
 import math
@@ -10,6 +13,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -25,6 +29,8 @@ from shopwatch.operators.skew import salted_join
 _VECTORS_PER_BUCKET = 16
 _BUCKET = ("scope", "table", "key")
 _CODED = "content binary, scope string, id long, weight long, unit binary, keys array<int>"
+_CANDIDATES = "content binary, table int, key int"
+_FOUND = "content binary, id long, root long, n_links long"
 
 
 def link_vectors(
@@ -55,9 +61,11 @@ def link_vectors(
         distinct = keep(merged.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
         codebook = _codebook(distinct, threshold, recall, sample_size, seed)
         coded = keep(map_tuples(distinct, partial(_encode, codebook=codebook), _CODED))
-        compare = partial(_compare, threshold=threshold)
-        schema = "content binary, id long, root long, n_links long"
-        found = keep(map_tuples(_tiles(coded, block_size), compare, schema))
+        indexed = coded.select("*", F.posexplode("keys").alias("table", "key"))
+        retrieve = partial(_retrieve, radius=codebook.value["radius"])
+        near = keep(map_tuples(_tiles(indexed, block_size), retrieve, _CANDIDATES).distinct())
+        tiles = _tiles(near.join(coded, "content"), block_size, "id", "weight", "unit")
+        found = keep(map_tuples(tiles, partial(_rerank, threshold=threshold), _FOUND))
         totals = found.groupBy("content").agg(F.sum("n_links").alias("n_others"))
         known = distinct.select("content", "id", "weight").join(totals, "content", "left")
         members = keep(rows.select("vec_id", "content").join(known, "content", "left"))
@@ -110,9 +118,9 @@ def _encode(rows: Iterator[tuple], codebook: Broadcast) -> Iterator[tuple]:
         yield content, scope, least_id, weight, unit.tobytes(), keys
 
 
-def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
-    """Each vector once per table and per block of its bucket, sorted by the pair of blocks."""
-    entries = coded.select("*", F.posexplode("keys").alias("table", "key"))
+def _tiles(entries: DataFrame, block_size: int, *payload: str) -> DataFrame:
+    """Each entry of a table once per block of its bucket, sorted by the pair of blocks."""
+    entries = entries.select(*_BUCKET, "content", "keys", *payload)
     sizes = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
     n_blocks = F.ceil(F.col("count") / block_size)
     spread = salted_join(entries, sizes, _BUCKET).withColumns(
@@ -126,27 +134,56 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
         *_BUCKET,
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        *("block", "content", "id", "weight", "unit"),
-        F.slice("keys", 1, F.col("table")).alias("earlier_keys"),
+        *("block", "content", "keys", *payload),
     )
     return tiles.repartition(*tile).sortWithinPartitions(*tile)
 
 
-def _compare(rows: Iterator[tuple], threshold: float) -> Iterator[tuple]:
-    for (*_, low, high), members in groupby(rows, itemgetter(slice(5))):
-        blocks, contents, ids, weights, units, earlier_keys = list(zip(*members))[5:]
-        blocks, ids, weights, earlier_keys = map(np.array, (blocks, ids, weights, earlier_keys))
-        units = np.frombuffer(b"".join(units)).reshape(len(ids), -1)
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        linked = units[left] @ units[right].T >= threshold
-        if low == high:
-            linked = np.triu(linked, 1)
-        for keys in earlier_keys.T if linked.any() else ():
-            linked &= keys[left, None] != keys[right]
+class _Tile(NamedTuple):
+    table: int
+    key: int
+    left: np.ndarray
+    right: np.ndarray
+    """The members of the two blocks, which may be the same."""
+    contents: tuple[bytes, ...]
+    keys: np.ndarray
+    payload: list[tuple]
+
+    def first_meetings(self) -> np.ndarray:
+        """Which pairs of a left and a right member are counted here and nowhere else."""
+        counted = np.ones((len(self.left), len(self.right)), bool)
+        for keys in self.keys.T[: self.table]:
+            counted &= keys[self.left, None] != keys[self.right]
+        return np.triu(counted, 1) if np.array_equal(self.left, self.right) else counted
+
+
+def _each_tile(rows: Iterator[tuple]) -> Iterator[_Tile]:
+    for (_, table, key, low, high), members in groupby(rows, itemgetter(slice(5))):
+        blocks, contents, keys, *payload = list(zip(*members))[5:]
+        left, right = (np.flatnonzero(np.equal(blocks, block)) for block in (low, high))
+        yield _Tile(table, key, left, right, contents, np.array(keys, np.int32), payload)
+
+
+def _retrieve(rows: Iterator[tuple], radius: int) -> Iterator[tuple]:
+    """The entries whose whole code is within `radius` bits of another in their bucket."""
+    for tile in _each_tile(rows):
+        distances = np.zeros((len(tile.left), len(tile.right)), np.int16)
+        for keys in tile.keys.T:
+            distances += np.bitwise_count(keys[tile.left, None] ^ keys[tile.right])
+        near = (distances <= radius) & tile.first_meetings()
+        for member in {*tile.left[near.any(axis=1)], *tile.right[near.any(axis=0)]}:
+            yield tile.contents[member], tile.table, tile.key
+
+
+def _rerank(rows: Iterator[tuple], threshold: float) -> Iterator[tuple]:
+    for tile in _each_tile(rows):
+        (ids, weights), left, right = np.array(tile.payload[:2]), tile.left, tile.right
+        units = np.frombuffer(b"".join(tile.payload[2])).reshape(len(ids), -1)
+        linked = (units[left] @ units[right].T >= threshold) & tile.first_meetings()
         if linked.any():
             n_links = np.concatenate([linked @ weights[right], weights[left] @ linked])
             sides = np.concatenate([left, right])
             roots = dict(zip(sides, spanning_links(ids[left], ids[right], linked).tolist()))
             totals = np.bincount(sides, n_links)
             for member in np.flatnonzero(totals).tolist():
-                yield contents[member], int(ids[member]), roots[member], int(totals[member])
+                yield tile.contents[member], int(ids[member]), roots[member], int(totals[member])
