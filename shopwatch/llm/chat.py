@@ -86,12 +86,14 @@ CHATML = ChatTemplate(
 )
 
 
-def chat_segments(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+def chat_segments(
+    turns: DataFrame, template: ChatTemplate = CHATML, valid_only: bool = False
+) -> DataFrame:
     """Write rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the segments of `template`.
 
     Gives ``conv_id``, the turn's ``position`` from zero, the ``segment`` number, its ``text`` and
-    ``loss`` flag, whether the machine allows the turn here, ``in_order``, and whether it accepts
-    the whole conversation, ``valid``. Filter on that to train on well-formed conversations only.
+    ``loss`` flag, and whether the machine allows the turn here, ``in_order``. With `valid_only`,
+    conversations that `check_conversations` rejects are left out.
 
     Null texts and roles are empty, and a role that the machine does not know is out of order. Rows
     without a ``conv_id`` form one conversation. Every row is a turn: those with equal numbers are
@@ -107,36 +109,55 @@ def chat_segments(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFram
         return F.struct(F.lit(number).alias("segment"), text.alias("text"), loss.alias("loss"))
 
     segments = F.inline(F.array(*starmap(written, enumerate(template.segments))))
-    checked = _run_machine(turns, template)
-    return checked.select("conv_id", "position", segments, "in_order", "valid")
+    if valid_only:
+        turns = _valid_turns(turns, template)
+    checked = _run_machine(turns, template, ["role", "text"])
+    return checked.select("conv_id", "position", segments, "in_order")
 
 
-def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The turns with their ``position``, ``in_order`` and their conversation's ``valid``."""
-    filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+def check_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+    """Per ``conv_id``, whether the machine accepts it, ``valid``, and its ``first_fault``.
+
+    That is the position of the first turn out of order. It is null if there is none, as in a
+    conversation that only ends too early. No text is read.
+    """
+    may_end = F.max_by("role", "position").isin(*template.last_roles)
+    conversations = _run_machine(turns, template, ["role"]).groupBy("conv_id")
+    return conversations.agg(
+        (F.bool_and("in_order") & may_end).alias("valid"),
+        F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_fault"),
+    )
+
+
+def _valid_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    # Inside a struct, a null id joins like any other.
+    key = F.struct("conv_id").alias("key")
+    accepted = check_conversations(turns, template).where("valid").select(key)
+    keyed = turns.select(key, "conv_id", "turn", "role", "text")
+    return salted_join(keyed, accepted, ["key"], "left_semi")
+
+
+def _run_machine(turns: DataFrame, template: ChatTemplate, columns: list[str]) -> DataFrame:
+    """The turns' `columns`, which also break ties, with their ``position`` and ``in_order``."""
+    filled = (F.coalesce(name, F.lit("")).alias(name) for name in columns)
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
     step = F.struct("turn", "role")
     totals = {"position": Running(F.sum, F.lit(1)), "previous": Running(F.max, step)}
     slices = [F.shiftright("turn", bits) for bits in (3 * _SLICE_BITS, _SLICE_BITS)]
     rows = turns.select("conv_id", number, *filled)
-    rows = with_running(rows, totals, ["conv_id"], ["turn", "role", "text"], slices)
+    rows = with_running(rows, totals, ["conv_id"], ["turn", *columns], slices)
     state, role = F.col("previous.role"), F.col("role")
     allowed = F.when(state.isNull(), role.isin(*template.first_roles))
     for speaker, next_roles in template.next_roles.items():
         allowed = allowed.when(state == speaker, role.isin(*next_roles))
-    rows = rows.fillna(0, "position").withColumn("in_order", allowed.otherwise(False))
-    accepted = F.bool_and("in_order") & F.max(step)["role"].isin(*template.last_roles)
-    # Inside a struct, a null id joins like any other.
-    rows, ids = (each.withColumn("judged", F.struct("conv_id")) for each in (rows, turns))
-    verdicts = rows.groupBy("judged").agg(accepted.alias("valid"))
-    return salted_join(rows, verdicts, ["judged"], like=ids)
+    return rows.fillna(0, "position").withColumn("in_order", allowed.otherwise(False))
 
 
 def pack_segments(segments: DataFrame, turns_per_piece: int = 256) -> DataFrame:
     """Join segments into one ``text`` per conversation, or per ``piece`` of a very long one.
 
     ``loss_spans`` holds the ``start`` and ``length``, in code points, of each segment under the
-    loss mask. ``valid`` is that of the whole conversation.
+    loss mask.
     """
     piece = F.floor(F.col("position") / turns_per_piece).alias("piece")
     length = F.length("text").cast("long")
@@ -147,7 +168,6 @@ def pack_segments(segments: DataFrame, turns_per_piece: int = 256) -> DataFrame:
     return placed.groupBy("conv_id", "piece").agg(
         F.array_join(parts["text"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
-        F.bool_and("valid").alias("valid"),
     )
 
 

@@ -73,7 +73,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     pieces = chat.read_back(chat.pack_segments(chat.chat_segments(turns)))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     texts = F.struct("piece", F.array_join(lines, "").alias("transcript"), "loss_text")
-    whole = pieces.groupBy("conv_id", "valid").agg(
+    whole = pieces.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.sort_array(F.collect_list(texts)).alias("texts"),
@@ -86,7 +86,6 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.length(loss_text).cast("long").alias("loss_chars"),
         F.sha2(loss_text, 256).alias("loss_sha256"),
         "formatted_chars",
-        "valid",
     )
 
 

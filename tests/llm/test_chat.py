@@ -6,7 +6,14 @@ from dataclasses import replace
 
 import pytest
 
-from shopwatch.llm.chat import CHATML, Segment, chat_segments, pack_segments, read_back
+from shopwatch.llm.chat import (
+    CHATML,
+    Segment,
+    chat_segments,
+    check_conversations,
+    pack_segments,
+    read_back,
+)
 from tests.support import frame, rows_of
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -43,13 +50,14 @@ def test_the_machine_accepts_exactly_its_language(spark):
         for conv_id, letters in enumerate(spoken)
         for turn, letter in enumerate(letters)
     ]
-    segments = chat_segments(frame(spark, SCHEMA, rng.sample(rows, len(rows))))
-    assert rows_of(segments.select("conv_id", "valid").distinct()) == [
+    turns = frame(spark, SCHEMA, rng.sample(rows, len(rows)))
+    verdicts = rows_of(check_conversations(turns))
+    assert [verdict[:2] for verdict in verdicts] == [
         (conv_id, bool(re.fullmatch("s?(ua(t+a)*)+", letters)))
         for conv_id, letters in enumerate(spoken)
     ]
-    faults = segments.where(f"conv_id = {len(spoken) - 1} AND NOT in_order AND segment = 0")
-    assert rows_of(faults, "position") == [(256,)]
+    faults = chat_segments(turns).where(f"conv_id = {len(spoken) - 1} AND NOT in_order")
+    assert set(rows_of(faults, "position")) == {verdicts[-1][2:]} == {(256,)}
 
 
 @pytest.mark.parametrize(("template", "ending"), [(CHATML, ""), (BRACKETS, "</s>")])
@@ -75,12 +83,13 @@ def test_odd_rows(spark):
     long_text = "lo\n" * 500_000
     rows = [(None, 0, "user", None), (None, None, "assistant", long_text), (1, 0, None, "who")]
     rows += [(2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a"), (2, -1, "system", "")]
-    turns = frame(spark, SCHEMA, rows).selectExpr("*", "0 AS position", "0 AS valid", "0 AS judged")
-    assert rows_of(read_back(pack_segments(chat_segments(turns))), "conv_id", "valid", "turns") == [
-        (None, True, [("user", ""), ("assistant", long_text)]),
-        (1, False, [("", "who")]),
-        (2, False, [("system", ""), ("user", "a"), ("user", "a"), ("user", "b")]),
+    turns = frame(spark, SCHEMA, rows).selectExpr("*", "0 AS position", "0 AS valid", "0 AS key")
+    assert rows_of(read_back(pack_segments(chat_segments(turns))), "conv_id", "turns") == [
+        (None, [("user", ""), ("assistant", long_text)]),
+        (1, [("", "who")]),
+        (2, [("system", ""), ("user", "a"), ("user", "a"), ("user", "b")]),
     ]
+    assert rows_of(chat_segments(turns, valid_only=True), "conv_id") == [(None,)] * 6
 
 
 def test_an_empty_table_and_a_plan_without_python(spark, capsys):
