@@ -4,7 +4,7 @@ Where a window begins depends on all earlier events, so no window frame can expr
 long key all the same, its events are cut into pieces of time. Only the first few events of a piece
 can open its first window. Each piece works out which deadline it hands on in each of those cases,
 and chaining these small tables tells every piece the deadline that it really inherits. Blocks of
-pieces are summarised and chained in the same way, so no array grows with a key's history.
+pieces are summarised and chained in the same way, which keeps every array short.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,10 +19,10 @@ Step = Callable[[Column, Column], Column]
 PIECE_LENGTH = 15 * MINUTE
 """A piece has one entry per instant with events: at most 900 for times in whole seconds."""
 
-PIECES_PER_BLOCK = 660
-"""With this many to a block, three levels reach from the year 1970 to 9999."""
+PIECES_PER_BLOCK = 2048
+"""Three weeks. The one array that spans a key's history gains 17 entries a year at most."""
 
-_LEVELS = 3
+_LEVELS = 2
 _NO_DEADLINE = -(2**63)
 
 
