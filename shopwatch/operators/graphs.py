@@ -15,7 +15,7 @@ from shopwatch.session import materialize, shuffle_partitions
 STEPS_PER_PASS = 4
 """PageRank steps between two checks for convergence."""
 
-PLAIN_PASSES = 6
+PLAIN_PASSES = 14
 """A search that lasts longer than this is following chains, and starts to build shortcuts."""
 
 _FEW_NEIGHBOURS = 8
@@ -98,7 +98,9 @@ def hops_from(sources: DataFrame, links: DataFrame, member: str, hub: str) -> Da
         if shortcuts:
             jumps = reduce(DataFrame.union, shortcuts).join(improved, "member")
             offers = offers.union(jumps.select("other", extended(F.col("length"))))
-        known = reduce(DataFrame.union, found).toDF("known_member", "known_way")
+        # Links run both ways, so a single hop can only lead back into the last two passes.
+        in_reach = found if shortcuts else found[-2:]
+        known = reduce(DataFrame.union, in_reach).toDF("known_member", "known_way")
         no_better = F.expr("member = known_member AND known_way <= way")
         improved = offers.groupBy("member").agg(best).join(known, no_better, "left_anti")
         found.append(improved := materialize(improved, "hops"))
