@@ -2,11 +2,14 @@
 
 A template declares a finite-state machine over roles, and the segments that a turn is written as.
 The machine's state is the role that spoke last, so every turn can be checked from its predecessor
-alone, and a very long conversation is checked in slices.
+alone, and a conversation that would overload a task is checked in slices.
+
+Without such a conversation, the texts are shuffled once: packing them, and any grouping by
+conversation after that, reuse the machine's partitioning.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwatch.operators.ordered import Running, with_running
-from shopwatch.operators.skew import salted_join
+from shopwatch.operators.skew import HotKeys, salted_join
 
 _SLICE_BITS = 8
 
@@ -129,6 +132,17 @@ def check_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> Da
     )
 
 
+def longest_apart(turns: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `work`, which treats each conversation on its own, separately to the very long ones.
+
+    The result is that of ``work(turns)``, but the others are spared the shuffles that slices need.
+    """
+    longest = HotKeys(turns, ["conv_id"])
+    if not longest:
+        return work(turns)
+    return work(turns.where(~longest.is_hot)).union(work(turns.where(longest.is_hot)))
+
+
 def _valid_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     # Inside a struct, a null id joins like any other.
     key = F.struct("conv_id").alias("key")
@@ -143,7 +157,8 @@ def _run_machine(turns: DataFrame, template: ChatTemplate, columns: list[str]) -
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
     step = F.struct("turn", "role")
     totals = {"position": Running(F.sum, F.lit(1)), "previous": Running(F.max, step)}
-    slices = [F.shiftright("turn", bits) for bits in (3 * _SLICE_BITS, _SLICE_BITS)]
+    widths = (3 * _SLICE_BITS, _SLICE_BITS) if HotKeys(turns, ["conv_id"]) else ()
+    slices = [F.shiftright("turn", bits) for bits in widths]
     rows = turns.select("conv_id", number, *filled)
     rows = with_running(rows, totals, ["conv_id"], ["turn", *columns], slices)
     state, role = F.col("previous.role"), F.col("role")

@@ -70,6 +70,10 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A SHA-256 cannot be put together from parts, so here each conversation must fit in one row.
     """
+    return chat.longest_apart(turns, _digests)
+
+
+def _digests(turns: DataFrame) -> DataFrame:
     pieces = chat.read_back(chat.pack_segments(chat.chat_segments(turns)))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     texts = F.struct("piece", F.array_join(lines, "").alias("transcript"), "loss_text")

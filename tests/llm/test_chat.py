@@ -11,10 +11,11 @@ from shopwatch.llm.chat import (
     Segment,
     chat_segments,
     check_conversations,
+    longest_apart,
     pack_segments,
     read_back,
 )
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, splitting_everything
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "x": "narrator", "-": None}
@@ -41,7 +42,7 @@ def test_segments_and_loss_flags_follow_the_template(spark):
     assert [piece.text[start : start + length] for start, length in piece.loss_spans] == ["Yes 🙂"]
 
 
-def test_the_machine_accepts_exactly_its_language(spark):
+def test_the_machine_accepts_exactly_its_language(spark, either_plan):
     rng = random.Random(1)
     spoken = {"".join(rng.choices("suuuaaatx-", k=rng.randint(1, 4))) for _ in range(300)}
     spoken = [*sorted(spoken), "suattaua", "ua" * 700, "ua" * 128 + "aua"]
@@ -79,7 +80,7 @@ def test_hostile_texts_and_roles_read_back_exactly(spark, template, ending):
     )
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, either_plan):
     long_text = "lo\n" * 500_000
     rows = [(None, 0, "user", None), (None, None, "assistant", long_text), (1, 0, None, "who")]
     rows += [(2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a"), (2, -1, "system", "")]
@@ -98,6 +99,27 @@ def test_an_empty_table_and_a_plan_without_python(spark, capsys):
     assert not re.search("Python|Pandas|InArrow|SinglePartition", capsys.readouterr().out)
 
 
+def test_ordinary_conversations_are_shuffled_once(spark, capsys):
+    turns = frame(spark, SCHEMA, [(conv_id, 0, "user", "Hi") for conv_id in range(50)])
+    pack_segments(chat_segments(turns)).groupBy("conv_id").agg({"text": "max"}).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("long_id", [None, -1])
+def test_setting_the_longest_conversation_apart_changes_no_row(spark, long_id):
+    rows = [(long_id, turn, ROLES["ua"[turn % 2]], str(turn)) for turn in range(600)]
+    rows += [(conv_id, 0, "user", "Hi") for conv_id in range(50)]
+    turns, sizes = frame(spark, SCHEMA, rows), []
+
+    def work(some):
+        sizes.append(some.count())
+        return chat_segments(some)
+
+    with splitting_everything():
+        apart = rows_of(longest_apart(turns, work))
+    assert sizes == [50, 600] and apart == rows_of(chat_segments(turns))
+
+
 def test_a_template_that_could_not_be_unescaped_is_refused():
     with pytest.raises(ValueError, match="escape"):
         replace(CHATML, escape="|")
