@@ -26,10 +26,18 @@ class Codebook:
     """Two codes that meet in a table are candidates if they differ in at most this many bits."""
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """For each unit vector, its substring for each table."""
+        """For each unit vector, its substring for each table, in the narrowest type for it."""
         bits = (vectors - self.mean) @ self.projection > 0
-        substrings = bits.reshape(len(vectors), self.n_tables, bits.shape[1] // self.n_tables)
-        return (substrings @ (1 << np.arange(substrings.shape[2]))).astype(np.int32)
+        substrings = bits.reshape(len(vectors), self.n_tables, self.key_bits)
+        return (substrings @ (1 << np.arange(self.key_bits))).astype(self.key_type)
+
+    @property
+    def key_bits(self) -> int:
+        return self.projection.shape[1] // self.n_tables
+
+    @property
+    def key_type(self) -> np.dtype:
+        return np.min_scalar_type((1 << self.key_bits) - 1)
 
 
 def fit_codebook(

@@ -2,6 +2,7 @@
 
 Equal vectors are first merged into one with a weight. The hash tables hold only codes. A vector is
 fetched, and reranked, just for the buckets in which its code has a neighbour by Hamming distance.
+It travels in the precision in which it came, and is widened to double only for the cosine.
 
 A bucket that is too large for one task is cut into blocks, and each pair of blocks is one tile. A
 pair counts only in the first table in which it meets, so tiles emit one row per vector and never
@@ -16,19 +17,24 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.llm.arrays import spanning_links
+from shopwatch.llm.arrays import portions, spanning_links
 from shopwatch.llm.binary_codes import Codebook, fit_codebook, unit_rows
+from shopwatch.llm.buckets import binary_column
 from shopwatch.llm.components import component_table, with_component
-from shopwatch.llm.frames import map_tuples, saved, workspace
+from shopwatch.llm.frames import PORTION_BYTES, Batches, map_tuples, saved, workspace
 from shopwatch.operators.skew import salted_join
 
 _VECTORS_PER_BUCKET = 16
 _BUCKET = ("scope", "table", "key")
-_CODED = "content binary, scope string, id long, weight long, unit binary, keys array<int>"
+_CODED = (
+    "content binary, scope string, id long, weight long, vector binary, code binary,"
+    " keys array<int>"
+)
 _CANDIDATES = "content binary, table int, key int"
 _FOUND = "content binary, id long, root long, n_links long"
 
@@ -55,17 +61,21 @@ def link_vectors(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    rows = _with_content(vectors)
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    component, precision = ("float", np.float32) if is_single else ("double", np.float64)
+    rows = _with_content(vectors, component)
     with workspace() as keep:
         merged = rows.dropna(subset="content").groupBy("content", "scope", "vector")
         distinct = keep(merged.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
         codebook = _codebook(distinct, threshold, recall, sample_size, seed)
-        coded = keep(map_tuples(distinct, partial(_encode, codebook=codebook), _CODED))
+        book = Codebook(**codebook.value)
+        coded = keep(distinct.mapInArrow(partial(_encode, codebook=codebook), _CODED))
         indexed = coded.select("*", F.posexplode("keys").alias("table", "key"))
-        retrieve = partial(_retrieve, radius=codebook.value["radius"])
+        retrieve = partial(_retrieve, key_type=book.key_type, radius=book.radius)
         near = keep(map_tuples(_tiles(indexed, block_size), retrieve, _CANDIDATES).distinct())
-        tiles = _tiles(near.join(coded, "content"), block_size, "id", "weight", "unit")
-        found = keep(map_tuples(tiles, partial(_rerank, threshold=threshold), _FOUND))
+        tiles = _tiles(near.join(coded, "content"), block_size, "id", "weight", "vector")
+        rerank = partial(_rerank, key_type=book.key_type, precision=precision, threshold=threshold)
+        found = keep(map_tuples(tiles, rerank, _FOUND))
         totals = found.groupBy("content").agg(F.sum("n_links").alias("n_others"))
         known = distinct.select("content", "id", "weight").join(totals, "content", "left")
         members = keep(rows.select("vec_id", "content").join(known, "content", "left"))
@@ -77,9 +87,9 @@ def link_vectors(
         return saved(result, "links")
 
 
-def _with_content(vectors: DataFrame) -> DataFrame:
+def _with_content(vectors: DataFrame, component: str) -> DataFrame:
     """Add the ``scope`` within which vectors are compared, and a digest of each usable vector."""
-    vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
+    vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{component}>")
     scope = F.concat(F.size(vector).cast("string"), F.lit(" "), F.col("label").cast("string"))
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     usable = is_finite & F.exists(vector, lambda component: component != 0)
@@ -99,28 +109,45 @@ def _codebook(
     draw = F.pmod(F.xxhash64(F.lit(seed), "content"), max(distinct.count(), 1))
     drawn = distinct.where(draw < 2 * sample_size).orderBy(draw, "content").limit(sample_size)
     vectors = (each.values.to_numpy() for each in drawn.select("vector").toArrow()["vector"])
-    sample = [_folded(unit_rows(vector), dimension) for vector in vectors] or [np.ones(dimension)]
+    sample = [_folded(vector[None], dimension)[0] for vector in vectors] or [np.ones(dimension)]
     key_bits = min(max(math.ceil(math.log2(largest / _VECTORS_PER_BUCKET)), 6), 30)
     codebook = fit_codebook(np.array(sample), threshold, recall, key_bits, seed)
     return distinct.sparkSession.sparkContext.broadcast(vars(codebook))
 
 
-def _folded(vector: np.ndarray, dimension: int) -> np.ndarray:
-    """`vector` wrapped around or padded to `dimension`, which keeps near vectors near."""
-    return np.bincount(np.arange(len(vector)) % dimension, vector, dimension)
+def _folded(vectors: np.ndarray, dimension: int) -> np.ndarray:
+    """Unit `vectors` wrapped around or padded to `dimension`, which keeps near vectors near."""
+    padded = np.pad(unit_rows(vectors.astype(float)), [(0, 0), (0, -vectors.shape[1] % dimension)])
+    return padded.reshape(len(vectors), -1, dimension).sum(axis=1)
 
 
-def _encode(rows: Iterator[tuple], codebook: Broadcast) -> Iterator[tuple]:
+def _of_equal_length(batches: Batches) -> Batches:
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().to_numpy()
+        for part in portions(lengths, PORTION_BYTES // 8):
+            for length in np.unique(lengths[part]):
+                yield batch[part].filter(lengths[part] == length)
+
+
+def _encode(batches: Batches, codebook: Broadcast) -> Batches:
     book = Codebook(**codebook.value)
-    for content, scope, vector, least_id, weight in rows:
-        unit = unit_rows(np.array(vector))
-        (keys,) = book.keys(_folded(unit, len(book.mean))[None])
-        yield content, scope, least_id, weight, unit.tobytes(), keys
+    for batch in _of_equal_length(batches):
+        vectors = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        keys = book.keys(_folded(vectors, len(book.mean)))
+        offsets = np.arange(batch.num_rows + 1) * book.n_tables
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("content", "scope", "id", "weight")},
+                "vector": binary_column(vectors),
+                "code": binary_column(keys),
+                "keys": pa.ListArray.from_arrays(offsets, keys.ravel().astype(np.int32)),
+            }
+        )
 
 
 def _tiles(entries: DataFrame, block_size: int, *payload: str) -> DataFrame:
     """Each entry of a table once per block of its bucket, sorted by the pair of blocks."""
-    entries = entries.select(*_BUCKET, "content", "keys", *payload)
+    entries = entries.select(*_BUCKET, "content", "code", *payload)
     sizes = entries.groupBy(*_BUCKET).count().where(F.col("count") > 1)
     n_blocks = F.ceil(F.col("count") / block_size)
     spread = salted_join(entries, sizes, _BUCKET).withColumns(
@@ -134,7 +161,7 @@ def _tiles(entries: DataFrame, block_size: int, *payload: str) -> DataFrame:
         *_BUCKET,
         F.least("block", "other").alias("low"),
         F.greatest("block", "other").alias("high"),
-        *("block", "content", "keys", *payload),
+        *("block", "content", "code", *payload),
     )
     return tiles.repartition(*tile).sortWithinPartitions(*tile)
 
@@ -157,16 +184,17 @@ class _Tile(NamedTuple):
         return np.triu(counted, 1) if np.array_equal(self.left, self.right) else counted
 
 
-def _each_tile(rows: Iterator[tuple]) -> Iterator[_Tile]:
+def _each_tile(rows: Iterator[tuple], key_type: np.dtype) -> Iterator[_Tile]:
     for (_, table, key, low, high), members in groupby(rows, itemgetter(slice(5))):
-        blocks, contents, keys, *payload = list(zip(*members))[5:]
+        blocks, contents, codes, *payload = list(zip(*members))[5:]
         left, right = (np.flatnonzero(np.equal(blocks, block)) for block in (low, high))
-        yield _Tile(table, key, left, right, contents, np.array(keys, np.int32), payload)
+        keys = np.frombuffer(b"".join(codes), key_type).reshape(len(codes), -1)
+        yield _Tile(table, key, left, right, contents, keys, payload)
 
 
-def _retrieve(rows: Iterator[tuple], radius: int) -> Iterator[tuple]:
+def _retrieve(rows: Iterator[tuple], key_type: np.dtype, radius: int) -> Iterator[tuple]:
     """The entries whose whole code is within `radius` bits of another in their bucket."""
-    for tile in _each_tile(rows):
+    for tile in _each_tile(rows, key_type):
         distances = np.zeros((len(tile.left), len(tile.right)), np.int16)
         for keys in tile.keys.T:
             distances += np.bitwise_count(keys[tile.left, None] ^ keys[tile.right])
@@ -175,10 +203,13 @@ def _retrieve(rows: Iterator[tuple], radius: int) -> Iterator[tuple]:
             yield tile.contents[member], tile.table, tile.key
 
 
-def _rerank(rows: Iterator[tuple], threshold: float) -> Iterator[tuple]:
-    for tile in _each_tile(rows):
+def _rerank(
+    rows: Iterator[tuple], key_type: np.dtype, precision: type, threshold: float
+) -> Iterator[tuple]:
+    for tile in _each_tile(rows, key_type):
         (ids, weights), left, right = np.array(tile.payload[:2]), tile.left, tile.right
-        units = np.frombuffer(b"".join(tile.payload[2])).reshape(len(ids), -1)
+        vectors = np.frombuffer(b"".join(tile.payload[2]), precision).reshape(len(ids), -1)
+        units = unit_rows(vectors.astype(float))
         linked = (units[left] @ units[right].T >= threshold) & tile.first_meetings()
         if linked.any():
             n_links = np.concatenate([linked @ weights[right], weights[left] @ linked])
