@@ -11,10 +11,11 @@ every member, so only groups that qualify are opened. The steps:
 3. The matrix of prefix tokens by groups names the groups that can qualify for each other's members.
 
 A large family of near copies does not cost all its pairs. Each part of it is compared with the
-family's first document, and groups that are known to be connected that way are never paired.
+family's first document, and groups that are known to be connected that way are never paired. Only
+`count_links` must do without that shortcut.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +23,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -79,20 +80,11 @@ def near_duplicate_classes(
     nothing and has no component. Other columns are dropped. An empty table gives no rows.
     """
     jaccard = Jaccard.at_least(threshold)
-    texts = docs.select(
-        F.col("doc_id").cast("long"),
-        F.xxhash64(text_bytes()).alias("text_hash"),
-        text_bytes().alias("text"),
-    )
-    rarity = count_tokens(texts, partial(_all_shingles, width=shingle_words), rarity_bits)
-    settings = {"width": shingle_words, "jaccard": jaccard, "rarity": rarity}
+    texts, settings = _prepared(docs, shingle_words, jaccard, rarity_bits)
     with workspace() as keep:
-        profiles = keep(texts.mapInArrow(partial(_profiles, **settings), _PROFILES))
-        linkable = profiles.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        first = F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash")
-        sets = keep(linkable.groupBy("set_hash", "set_check", "n_shingles", "needed").agg(*first))
+        profiles, linkable, sets = _distinct_sets(texts, settings, keep)
         members = keep(_in_parts(keep(_with_family(sets, linkable)), group_size))
-        parts = _texts_by_part(members, texts)
+        parts = _texts_by_part(members, texts, "doc_id", "text_hash")
         groups = keep(map_tuples(parts, partial(_groups, **settings), _GROUPS))
         opened = map_tuples(
             _group_pairs(groups, jaccard), partial(_open, jaccard=jaccard), "id long, root long"
@@ -117,6 +109,71 @@ def drop_near_duplicates(docs: DataFrame, **joining: float) -> DataFrame:
     return firsts.dropDuplicates(["doc_id", version]).to(docs.schema)
 
 
+def count_links(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    group_size: int = 256,
+    rarity_bits: int = 22,
+) -> DataFrame:
+    """Give each row's ``doc_id``, and with how many other rows it links directly, ``n_links``.
+
+    Links and odd rows are as in `near_duplicate_classes`, and repeated rows link with each other.
+    Equal sets are compared once, with a weight. A family of near copies costs all pairs of its
+    groups, which are spread over tasks and yield one count per member and never the pairs.
+    """
+    jaccard, a_set = Jaccard.at_least(threshold), ["set_hash", "set_check"]
+    texts, settings = _prepared(docs, shingle_words, jaccard, rarity_bits)
+    with workspace() as keep:
+        profiles, linkable, sets = _distinct_sets(texts, settings, keep)
+        members = keep(_in_parts(keep(_with_family(sets, linkable)), group_size, led=False))
+        # Rows may share an id, so here the members of a group go by the hash of their set.
+        parts = _texts_by_part(members, texts, "set_hash", "weight")
+        schema = f"{_GROUPS}, weights array<long>"
+        groups = keep(map_tuples(parts, partial(_weighted_groups, **settings), schema))
+        stored = (*_STORED, "weights")
+        between = _group_pairs(groups, jaccard, stored)
+        pairs = between.union(groups.select(*stored, *stored))
+        counts = map_tuples(pairs, partial(_tally, jaccard=jaccard), "set_hash long, others long")
+        others = counts.groupBy("set_hash").agg(F.sum("others").alias("others"))
+        n_links = (F.col("weight") - 1 + F.zeroifnull("others")).alias("n_links")
+        per_set = sets.join(others, "set_hash", "left").select(*a_set, n_links)
+        rows = salted_join(linkable.select("doc_id", *a_set), per_set, a_set)
+        unlinked = profiles.where(~_is_linkable()).select("doc_id", F.lit(0))
+        return saved(rows.select("doc_id", "n_links").union(unlinked), "link-counts")
+
+
+def _prepared(
+    docs: DataFrame, width: int, jaccard: Jaccard, rarity_bits: int
+) -> tuple[DataFrame, dict]:
+    """The texts with their hashes, and the settings under which tasks shingle them."""
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64(text_bytes()).alias("text_hash"),
+        text_bytes().alias("text"),
+    )
+    rarity = count_tokens(texts, partial(_all_shingles, width=width), rarity_bits)
+    return texts, {"width": width, "jaccard": jaccard, "rarity": rarity}
+
+
+def _is_linkable() -> Column:
+    return F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
+
+
+def _distinct_sets(
+    texts: DataFrame, settings: dict, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The profiles of all rows, those that can link, and the first of these for each set."""
+    profiles = keep(texts.mapInArrow(partial(_profiles, **settings), _PROFILES))
+    linkable = profiles.where(_is_linkable())
+    sets = linkable.groupBy("set_hash", "set_check", "n_shingles", "needed").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.min_by("text_hash", "doc_id").alias("text_hash"),
+        F.count("*").alias("weight"),
+    )
+    return profiles, linkable, keep(sets)
+
+
 def _all_shingles(texts: list[bytes], width: int) -> np.ndarray:
     return np.concatenate([np.empty(0, np.uint64), *shingles_of(texts, width)])
 
@@ -190,26 +247,28 @@ def _per_set(sharing: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _in_parts(sets: DataFrame, group_size: int) -> DataFrame:
-    """Cut families into parts. The first set of a family that is cut ``leads`` every part."""
+def _in_parts(sets: DataFrame, group_size: int, led: bool = True) -> DataFrame:
+    """Cut families into parts. If `led`, the first set of a family that is cut ``leads`` each."""
     load = F.greatest(F.count("*") / group_size, F.sum("n_shingles") / _GROUP_SHINGLES)
     leader = F.min_by("set_hash", F.struct("doc_id", "set_hash")).alias("leader")
     families = sets.groupBy("family").agg(F.ceil(load).alias("n_parts"), leader)
-    leads = (F.col("set_hash") == F.col("leader")) & (F.col("n_parts") > 1)
+    leads = (F.col("set_hash") == F.col("leader")) & (F.col("n_parts") > 1) & led
     every_part = F.sequence(F.lit(0), F.col("n_parts") - 1)
     parts = F.when(leads, every_part).otherwise(F.array(F.pmod("set_check", "n_parts")))
     return salted_join(sets, families, ["family"]).select(
-        "doc_id", "text_hash", "family", F.explode(parts).alias("part"), leads.alias("leads")
+        *("doc_id", "text_hash", "set_hash", "weight", "family"),
+        F.explode(parts).alias("part"),
+        leads.alias("leads"),
     )
 
 
-def _texts_by_part(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts of each part in a row, its leader first."""
+def _texts_by_part(members: DataFrame, texts: DataFrame, *about: str) -> DataFrame:
+    """The texts of each part in a row, its leader first, each after its columns `about`."""
     row, part = ["doc_id", "text_hash"], ["family", "part"]
     # The members grow with the corpus, so they are not broadcast at any size.
     fetched = probably_among(texts, members, row).join(members.hint("merge"), row)
-    gathered = fetched.select(*part, "leads", *row, "text").repartition(*part)
-    return gathered.sortWithinPartitions(*part, F.desc("leads"), *row)
+    gathered = fetched.select(*part, "leads", *about, "text").repartition(*part)
+    return gathered.sortWithinPartitions(*part, F.desc("leads"), *about)
 
 
 def _groups(
@@ -246,7 +305,15 @@ def _groups(
             )
 
 
-def _group_pairs(groups: DataFrame, jaccard: Jaccard) -> DataFrame:
+def _weighted_groups(rows: Iterator[tuple], **settings: object) -> Iterator[tuple]:
+    """The one group of each part without a leader, and the weights of its members."""
+    for _, part in groupby(rows, itemgetter(0, 1)):
+        members = [member for member, _ in groupby(part)]
+        (group,) = _groups(iter(members), **settings)
+        yield *group, [weight for *_, weight, _ in members]
+
+
+def _group_pairs(groups: DataFrame, jaccard: Jaccard, columns: tuple = _STORED) -> DataFrame:
     """Both stored groups of each pair that shares enough prefix tokens and is not yet connected."""
     about = ("group_id", "label", "smallest", "largest", "needed")
     matrix = groups.select(F.explode("prefix").alias("token"), *about)
@@ -263,10 +330,10 @@ def _group_pairs(groups: DataFrame, jaccard: Jaccard) -> DataFrame:
         .count()
         .where("count >= needed")
     )
-    stored = groups.select("group_id", *_STORED)
+    stored = groups.select("group_id", *columns)
     asking = stored.toDF(*(f"query_{name}" for name in stored.columns))
     both = pairs.join(asking, "query_group_id").join(stored, "group_id")
-    return both.select(*asking.columns[1:], *_STORED)
+    return both.select(*asking.columns[1:], *columns)
 
 
 def _open(pairs: Iterator[tuple], jaccard: Jaccard) -> Iterator[tuple]:
@@ -277,3 +344,15 @@ def _open(pairs: Iterator[tuple], jaccard: Jaccard) -> Iterator[tuple]:
             ids = np.concatenate([queries.ids, group.ids])
             roots = spanning_links(queries.ids, group.ids, linked)
             yield from zip(ids[ids != roots].tolist(), roots[ids != roots].tolist())
+
+
+def _tally(pairs: Iterator[tuple], jaccard: Jaccard) -> Iterator[tuple]:
+    """For each member of two groups, or of one given twice, the weight of its partners there."""
+    for pair in pairs:
+        queries, group = Group.from_columns(*pair[:3]), Group.from_columns(*pair[4:7])
+        linked = queries.links(group, jaccard)
+        if np.array_equal(queries.ids, group.ids):
+            linked = np.triu(linked, 1)
+        ids = np.concatenate([queries.ids, group.ids])
+        weights = np.concatenate([linked @ np.array(pair[7]), np.array(pair[3]) @ linked])
+        yield from zip(ids[weights > 0].tolist(), weights[weights > 0].tolist())

@@ -1,20 +1,22 @@
 """Classes of near duplicates against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from shopwatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from shopwatch.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_classes
 from shopwatch.llm.shingle_groups import Group
 from shopwatch.llm.similarity import Jaccard
 from tests.llm.support import corpus, extras_survive, least_reachable, prose, reworded, words_in
 from tests.support import in_order, rows_of
 
 
-def classes_of(texts: list[str], width: int, threshold: str) -> list[tuple[int, int, int]]:
+def from_all_pairs(texts: list[str], width: int, threshold: str) -> tuple[list, list]:
+    """The rows of `near_duplicate_classes` and of `count_links`."""
     sets = [
         {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
         for words in map(words_in, texts)
@@ -25,11 +27,13 @@ def classes_of(texts: list[str], width: int, threshold: str) -> list[tuple[int,
         if a & b and len(a & b) >= Fraction(threshold) * len(a | b)
     ]
     roots = least_reachable(range(len(texts)), links)
-    return [(doc_id, len(shingles), roots[doc_id]) for doc_id, shingles in enumerate(sets)]
+    classes = [(doc_id, len(shingles), roots[doc_id]) for doc_id, shingles in enumerate(sets)]
+    n_links = Counter(doc_id for link in links for doc_id in link)
+    return classes, [(doc_id, n_links[doc_id]) for doc_id in range(len(texts))]
 
 
 @pytest.mark.parametrize(("width", "threshold", "group_size"), [(3, "0.9", 4), (5, "0.8", 256)])
-def test_classes_are_those_of_all_pairs(spark, either_size, width, threshold, group_size):
+def test_classes_and_counts_match_all_pairs(spark, either_size, width, threshold, group_size):
     rng = random.Random(width)
     texts, passage = [], prose(rng, 60)
     for n_words in (1, 2, 4, 12, 40, 70, 150):
@@ -42,7 +46,8 @@ def test_classes_are_those_of_all_pairs(spark, either_size, width, threshold, gr
     rng.shuffle(texts)
     docs = corpus(spark, enumerate(texts))
     found = near_duplicate_classes(docs, width, float(threshold), group_size, rarity_bits=10)
-    assert rows_of(found) == classes_of(texts, width, threshold)
+    counted = count_links(docs, width, float(threshold), group_size, rarity_bits=10)
+    assert (rows_of(found), rows_of(counted)) == from_all_pairs(texts, width, threshold)
 
 
 def test_a_group_is_opened_only_if_its_union_qualifies(monkeypatch):
@@ -71,5 +76,13 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and extras_survive(kept)
 
 
+def test_links_of_odd_rows(spark):
+    text, other = " ".join(map(str, range(50_000))), " ".join(map(str, range(50_001)))
+    rows = [(1, None), (2, ""), (None, text), (3, text), (3, text), (3, other), (4, "alone")]
+    docs = corpus(spark, rows).selectExpr("*", "'mine' AS weight", "'mine' AS n_links")
+    assert rows_of(count_links(docs)) == [(None, 0), (1, 0), (2, 0), *[(3, 2)] * 3, (4, 0)]
+
+
 def test_an_empty_table(spark):
+    assert count_links(corpus(spark, [])).collect() == []
     assert drop_near_duplicates(corpus(spark, [])).collect() == []
