@@ -21,6 +21,7 @@ PORTION_BYTES = 2 << 20
 """Text that a task works on at once. Its working arrays are some tens of times as large."""
 
 _FILTER_WORDS = 1 << 20
+_PLAIN_TYPES = (pa.int32(), pa.int64(), pa.string(), pa.binary())
 
 # Once a step is stored, nothing reads its shuffle files again, so their disk is given back.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -112,7 +113,14 @@ def tuples_of(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, batch.num_rows * PORTION_BYTES // max(1, batch.nbytes))
         for start in range(0, batch.num_rows, step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+            yield from zip(*map(_values, batch.slice(start, step).columns))
+
+
+def _values(column: pa.Array) -> list:
+    # NumPy converts plain values many times as fast as Arrow, which makes a scalar of each.
+    if column.type in _PLAIN_TYPES and not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
 
 
 def map_tuples(

@@ -176,6 +176,16 @@ class _Tile(NamedTuple):
     keys: np.ndarray
     payload: list[tuple]
 
+    def distances(self) -> np.ndarray:
+        """The Hamming distance between the whole codes of each left and each right member."""
+        octets = self.keys.view(np.uint8)
+        words = np.zeros((len(octets), -(-octets.shape[1] // 8)), np.uint64)
+        words.view(np.uint8)[:, : octets.shape[1]] = octets
+        distances = np.zeros((len(self.left), len(self.right)), np.int16)
+        for word in words.T:
+            distances += np.bitwise_count(word[self.left, None] ^ word[self.right])
+        return distances
+
     def first_meetings(self) -> np.ndarray:
         """Which pairs of a left and a right member are counted here and nowhere else."""
         counted = np.ones((len(self.left), len(self.right)), bool)
@@ -195,12 +205,11 @@ def _each_tile(rows: Iterator[tuple], key_type: np.dtype) -> Iterator[_Tile]:
 def _retrieve(rows: Iterator[tuple], key_type: np.dtype, radius: int) -> Iterator[tuple]:
     """The entries whose whole code is within `radius` bits of another in their bucket."""
     for tile in _each_tile(rows, key_type):
-        distances = np.zeros((len(tile.left), len(tile.right)), np.int16)
-        for keys in tile.keys.T:
-            distances += np.bitwise_count(keys[tile.left, None] ^ keys[tile.right])
-        near = (distances <= radius) & tile.first_meetings()
-        for member in {*tile.left[near.any(axis=1)], *tile.right[near.any(axis=0)]}:
-            yield tile.contents[member], tile.table, tile.key
+        near = (tile.distances() <= radius) & (tile.left[:, None] != tile.right)
+        if near.any():
+            near &= tile.first_meetings()
+            for member in {*tile.left[near.any(axis=1)], *tile.right[near.any(axis=0)]}:
+                yield tile.contents[member], tile.table, tile.key
 
 
 def _rerank(

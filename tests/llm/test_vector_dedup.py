@@ -19,11 +19,13 @@ def turned(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.n
     return cosine * vectors + math.sqrt(1 - cosine**2) * across
 
 
-def linked(spark, vectors: np.ndarray, labels: np.ndarray, **options) -> tuple[list, np.ndarray]:
+def linked(
+    spark, vectors: np.ndarray, labels: np.ndarray, schema: str = SCHEMA, **options
+) -> tuple[list, np.ndarray]:
     rows = zip(range(len(vectors)), vectors.tolist(), labels.tolist())
     truth = (unit_rows(vectors) @ unit_rows(vectors).T >= 0.93) & (labels[:, None] == labels)
     np.fill_diagonal(truth, False)
-    return rows_of(link_vectors(frame(spark, SCHEMA, rows), **options)), truth
+    return rows_of(link_vectors(frame(spark, schema, rows), **options)), truth
 
 
 @pytest.mark.parametrize(("dimension", "offset"), [(64, 0.0), (96, 1.0), (3, 0.0)])
@@ -37,14 +39,16 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark, dimension, off
     assert n_links.sum() >= 0.95 * truth.sum() > 0
 
 
-def test_a_crowd_cut_into_blocks_and_a_chain_are_counted_exactly(spark):
+@pytest.mark.parametrize("component", ["float", "double"])
+def test_a_crowd_cut_into_blocks_and_a_chain_are_counted_exactly(spark, component):
     rng = np.random.default_rng(1)
     centre, *chain = unit_rows(rng.normal(size=(2, 1, 32)))
     for _ in range(20):
         chain.append(turned(chain[-1], 0.96, rng))
     crowd = turned(np.repeat(centre, 90, axis=0), 0.999, rng)
     vectors = rng.permutation(np.vstack([crowd, crowd[:5], 3 * crowd[:5], *chain]))
-    found, truth = linked(spark, vectors, np.zeros(len(vectors), int), block_size=16, recall=1.0)
+    labels, schema = np.zeros(len(vectors), int), SCHEMA.replace("double", component)
+    found, truth = linked(spark, vectors, labels, schema, block_size=16, recall=1.0)
     roots = least_reachable(range(len(vectors)), zip(*np.nonzero(truth)))
     assert found == [(at, n, roots[at], roots[at] == at) for at, n in enumerate(truth.sum(axis=1))]
 
