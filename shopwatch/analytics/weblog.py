@@ -56,8 +56,17 @@ def hot_urls(
     from `with_log_clock`, and each misses the windows that ended that long before it arrived.
     """
     windows = Windows(size, slide, period)
+    return rank_urls(url_ranges(requests, windows, grace), windows, n)
+
+
+def url_ranges(requests: DataFrame, windows: Windows, grace: Duration | None = None) -> DataFrame:
+    """The ``view_count`` per URL and range of `windows`: all that a ranking needs of requests."""
     still_open = None if grace is None else _first_open(windows, grace)
-    ranges = windows.ranges(requests, ["url"], {"view_count": F.lit(1)}, not_before=still_open)
+    return windows.ranges(requests, ["url"], {"view_count": F.lit(1)}, not_before=still_open)
+
+
+def rank_urls(ranges: DataFrame, windows: Windows, n: int) -> DataFrame:
+    """`hot_urls` from `url_ranges`, which may come in any number of parts."""
     ranking = top_totals(ranges, "url", "view_count", n)
     return ranking.select(windows.end(), "rank", "url", "view_count")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopwatch.analytics import weblog
 from shopwatch.functions.times import Period, micros
-from shopwatch.operators.windows import window_counts
+from shopwatch.operators.windows import Windows, window_counts
 from shopwatch.sinks.reports import ranking_printer
 from shopwatch.sources.feeds import AccessLog
 from shopwatch.streaming.runs import JobRun
@@ -28,7 +28,8 @@ def hot_urls(
     A window is published when the log has run `disorder` past its end. For another `lateness`, a
     late request replaces the window's whole ranking; after that it is missed. Lateness is judged
     line by line in arrival order, and not by Spark's watermark, which moves only between
-    micro-batches and would make the result depend on where they fall.
+    micro-batches and would make the result depend on where they fall. The stream remembers counts
+    per URL, and not requests, so a busy URL costs later steps no more than a quiet one.
     """
     publish_after = micros(disorder)
     grace = micros(disorder) + micros(lateness)
@@ -38,14 +39,16 @@ def hot_urls(
         closing = step.period.shifted(-grace)
         published = step.period.shifted(-publish_after)
         clocked = weblog.with_log_clock(step.rows, step.period.since)
-        recent = step.with_recent("requests", clocked, micros(size) + grace)
-        open_period = Period(closing.since, published.until)
-        ranking = weblog.hot_urls(recent, n, size, slide, grace=grace, period=open_period)
-        if published.since is not None:
-            revisable = Period(closing.since, published.since)
-            revised = window_counts(step.rows, [], size, slide, period=revisable)
-            ranking = _new_or_revised(ranking, published.since, revised)
-        step.upsert("rankings", ranking, ["window_end"], printer=ranking_printer("url", "url"))
+        windows = Windows(size, slide, Period(closing.since, published.until))
+        with step.shared(weblog.url_ranges(clocked, Windows(size, slide), grace)) as counts:
+            earlier = step.remember("requests", counts, windows.still_needed())
+            recent = counts if earlier is None else counts.unionByName(earlier)
+            ranking = weblog.rank_urls(windows.clipped(recent), windows, n)
+            if published.since is not None:
+                revisable = Period(closing.since, published.since)
+                revised = window_counts(step.rows, [], size, slide, period=revisable)
+                ranking = _new_or_revised(ranking, published.since, revised)
+            step.upsert("rankings", ranking, ["window_end"], printer=ranking_printer("url", "url"))
 
     run.each_arrival(requests, publish)
 

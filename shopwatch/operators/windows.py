@@ -103,6 +103,23 @@ class Windows:
         first = F.greatest(self.first_ending_after("_from"), F.col("_covered") + 1)
         return self._summed(stays, keys, first, self.last_starting_by("_to"), {name: F.lit(1)})
 
+    def clipped(self, ranges: DataFrame) -> DataFrame:
+        """The parts that lie in the period, of `ranges` that were summed for a longer one."""
+        first, last = self._within_period(F.col("first"), F.col("last"))
+        return ranges.withColumns({"first": first, "last": last}).where("first <= last")
+
+    def still_needed(self) -> Column:
+        """Whether a range reaches the period or any later time."""
+        first, _ = self._within_period(F.col("first"), F.col("last"))
+        return first <= F.col("last")
+
+    def _within_period(self, first: Column, last: Column) -> tuple[Column, Column]:
+        if self.period.since is not None:
+            first = F.greatest(first, F.lit((self.period.since - self.size) // self.slide + 1))
+        if self.period.until is not None:
+            last = F.least(last, F.lit((self.period.until - self.size) // self.slide))
+        return first, last
+
     def _summed(
         self,
         rows: DataFrame,
@@ -111,10 +128,7 @@ class Windows:
         last: Column,
         weights: dict[str, Column],
     ) -> DataFrame:
-        if self.period.since is not None:
-            first = F.greatest(first, F.lit((self.period.since - self.size) // self.slide + 1))
-        if self.period.until is not None:
-            last = F.least(last, F.lit((self.period.until - self.size) // self.slide))
+        first, last = self._within_period(first, last)
         return (
             rows.groupBy(*keys, first.alias("first"), last.alias("last"))
             .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
