@@ -13,7 +13,7 @@ import corpus_pipeline
 from shopwatch.llm import plain_sql, queries
 from shopwatch.llm.frames import saved
 from tests.llm.support import words_in
-from tests.llm.test_jaccard_join import classes_of
+from tests.llm.test_jaccard_join import from_all_pairs
 from tests.llm.test_language_model import expected_rows
 from tests.llm.test_repeats import without_repeats
 from tests.llm.test_token_files import tokenizer_file
@@ -124,7 +124,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, leaking
     assert all(set(rows) <= set(inputs[0]) for rows in inputs)
     insulting = {n for n in raw if len(re.findall("idiot|moron|loser|stupid", texts[n])) > 3}
     assert insulting and insulting.isdisjoint(polite) and len(polite) > 0.8 * len(raw)
-    classes = classes_of([texts[n] for n in polite], 5, "0.8")
+    classes = from_all_pairs([texts[n] for n in polite], 5, "0.8")[0]
     assert unique == [polite[at] for at, _, root in classes if at == root] != polite
     assert clean == [n for n in unique if n not in leaking] != unique
     assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2
