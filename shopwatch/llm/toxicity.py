@@ -109,7 +109,9 @@ def fit_toxicity(
     The fit takes at most `max_examples` labelled ids, chosen by hash, with their whole texts. It
     keeps their 8,190 most telling words and stems, and the `max_grams` most widespread n-grams with
     `order` words of context. That bounds what is collected and broadcast. `significance` is the G
-    statistic from which the classes count as different.
+    statistic from which the classes count as different. A handful of examples cannot reach it, so
+    the bar is never above half of the most telling word's statistic. Such a model may take chance
+    words for insults.
 
     Null ids and labels are ignored. Copies and most near copies with one label are one example.
     Without examples of both classes, every text gets the same score: about 1 if all examples are
@@ -125,12 +127,12 @@ def fit_toxicity(
         if not ordinary or not toxic:
             nothing, intercept = np.empty(0, np.int64), 20.0 if toxic else -20.0
             return ToxicityModel(order, nothing, nothing, np.empty((0, 2)), intercept)
-        vocabulary = _telling_keys(examples, ordinary, toxic, significance)
+        vocabulary, bar = _telling_keys(examples, ordinary, toxic, significance)
         grams, occurrences, holders = _gather_grams(examples, vocabulary, order, max_grams)
 
         def counts_of(folds: np.ndarray) -> np.ndarray:
             tallies = (each[folds].sum(axis=0) for each in (occurrences, holders, n_examples))
-            return class_counts(grams, *tallies, significance)
+            return class_counts(grams, *tallies, bar)
 
         folds, model = np.arange(_FOLDS), partial(ToxicityModel, order, vocabulary, grams)
         unseen = [model(counts_of(folds != fold)) for fold in folds]
@@ -242,8 +244,8 @@ def _counted(examples: DataFrame, keys_of: Callable[[list[bytes]], _Keys]) -> Da
 
 def _telling_keys(
     examples: DataFrame, ordinary: int, toxic: int, significance: float
-) -> np.ndarray:
-    """The words and stems that toxic examples hold much more often, and not by chance."""
+) -> tuple[np.ndarray, float]:
+    """The words and stems that toxic examples hold much more often, and the bar that they pass."""
     by_class = examples.withColumn("cell", F.col("cell") % 2).sortWithinPartitions("cell")
     holders = (F.sum(F.when(F.col("cell") == c, F.col("holders")).otherwise(0)) for c in (0, 1))
     keys = _counted(by_class, _words_and_stems).groupBy("key").agg(*holders).toDF("key", "a", "b")
@@ -255,8 +257,9 @@ def _telling_keys(
 
     g = 2 * (surprise(F.col("a"), F.col("b")) + surprise(ordinary - F.col("a"), toxic - F.col("b")))
     lifted = keys.where(F.col("b") / toxic >= LEAST_LIFT * F.col("a") / ordinary)
-    telling = lifted.where(g >= significance).orderBy(g.desc(), "key").take(_MAX_VOCABULARY)
-    return np.array([row.key for row in telling], np.int64)
+    best = lifted.select("key", g.alias("g")).orderBy(F.desc("g"), "key").take(_MAX_VOCABULARY)
+    bar = min(significance, best[0].g / 2) if best else significance
+    return np.array([row.key for row in best if row.g >= bar], np.int64), bar
 
 
 def _gather_grams(

@@ -75,6 +75,16 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert kept.columns == docs.columns
 
 
+def test_a_handful_of_examples_gives_no_blind_model(spark):
+    rng = random.Random(4)
+    rows = [(n, prose(rng, 30) + " you grolk" * (n % 10 == 0)) for n in range(130)]
+    docs, labels = corpus(spark, rows), [(n, int(n % 10 == 0)) for n in range(30)]
+    scored = fit_toxicity(docs, frame(spark, LABELS, labels)).score(docs)
+    unseen = rows_of(scored, "doc_id", "score")[30:]
+    toxic, clean = ([s for n, s in unseen if (n % 10 == 0) == label] for label in (True, False))
+    assert min(toxic) > np.median(clean)
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(3)
     clean = prose(rng, 200_000)
