@@ -95,8 +95,9 @@ def chat_segments(
     """Write rows of ``conv_id``, ``turn``, ``role`` and ``text`` as the segments of `template`.
 
     Gives ``conv_id``, the turn's ``position`` from zero, the ``segment`` number, its ``text`` and
-    ``loss`` flag, and whether the machine allows the turn here, ``in_order``. With `valid_only`,
-    conversations that `check_conversations` rejects are left out.
+    ``loss`` flag, whether the machine allows the turn here, ``in_order``, and whether it allows it
+    to be the last, ``may_end``. With `valid_only`, conversations that `check_conversations` rejects
+    are left out.
 
     Null texts and roles are empty, and a role that the machine does not know is out of order. Rows
     without a ``conv_id`` form one conversation. Every row is a turn: those with equal numbers are
@@ -115,7 +116,7 @@ def chat_segments(
     if valid_only:
         turns = _valid_turns(turns, template)
     checked = _run_machine(turns, template, ["role", "text"])
-    return checked.select("conv_id", "position", segments, "in_order")
+    return checked.select("conv_id", "position", segments, "in_order", "may_end")
 
 
 def check_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
@@ -124,11 +125,10 @@ def check_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> Da
     That is the position of the first turn out of order. It is null if there is none, as in a
     conversation that only ends too early. No text is read.
     """
-    may_end = F.max_by("role", "position").isin(*template.last_roles)
     conversations = _run_machine(turns, template, ["role"]).groupBy("conv_id")
     return conversations.agg(
-        (F.bool_and("in_order") & may_end).alias("valid"),
-        F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_fault"),
+        (F.bool_and("in_order") & F.max_by("may_end", "position")).alias("valid"),
+        _first_fault(),
     )
 
 
@@ -143,6 +143,10 @@ def longest_apart(turns: DataFrame, work: Callable[[DataFrame], DataFrame]) -> D
     return work(turns.where(~longest.is_hot)).union(work(turns.where(longest.is_hot)))
 
 
+def _first_fault() -> Column:
+    return F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_fault")
+
+
 def _valid_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     # Inside a struct, a null id joins like any other.
     key = F.struct("conv_id").alias("key")
@@ -152,7 +156,7 @@ def _valid_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _run_machine(turns: DataFrame, template: ChatTemplate, columns: list[str]) -> DataFrame:
-    """The turns' `columns`, which also break ties, with their ``position`` and ``in_order``."""
+    """The turns' `columns`, which break ties, with ``position``, ``in_order`` and ``may_end``."""
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in columns)
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
     step = F.struct("turn", "role")
@@ -165,14 +169,16 @@ def _run_machine(turns: DataFrame, template: ChatTemplate, columns: list[str]) -
     allowed = F.when(state.isNull(), role.isin(*template.first_roles))
     for speaker, next_roles in template.next_roles.items():
         allowed = allowed.when(state == speaker, role.isin(*next_roles))
-    return rows.fillna(0, "position").withColumn("in_order", allowed.otherwise(False))
+    flags = {"in_order": allowed.otherwise(False), "may_end": role.isin(*template.last_roles)}
+    return rows.fillna(0, "position").withColumns(flags)
 
 
 def pack_segments(segments: DataFrame, turns_per_piece: int = 256) -> DataFrame:
     """Join segments into one ``text`` per conversation, or per ``piece`` of a very long one.
 
     ``loss_spans`` holds the ``start`` and ``length``, in code points, of each segment under the
-    loss mask.
+    loss mask. ``first_fault`` is the position of the piece's first turn out of order, if any, and
+    ``may_end`` is that of its last turn.
     """
     piece = F.floor(F.col("position") / turns_per_piece).alias("piece")
     length = F.length("text").cast("long")
@@ -183,6 +189,8 @@ def pack_segments(segments: DataFrame, turns_per_piece: int = 256) -> DataFrame:
     return placed.groupBy("conv_id", "piece").agg(
         F.array_join(parts["text"], "").alias("text"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
+        _first_fault(),
+        F.max_by("may_end", "position").alias("may_end"),
     )
 
 

@@ -68,6 +68,9 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that the output reads as.
 
+    Every conversation gets a row, with ``valid`` and ``first_fault`` as `chat.check_conversations`
+    gives them.
+
     A SHA-256 cannot be put together from parts, so here each conversation must fit in one row.
     """
     return chat.longest_apart(turns, _digests)
@@ -81,6 +84,8 @@ def _digests(turns: DataFrame) -> DataFrame:
         F.sum(F.size("turns")).alias("n_turns"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.sort_array(F.collect_list(texts)).alias("texts"),
+        F.min("first_fault").alias("first_fault"),
+        F.max_by("may_end", "piece").alias("may_end"),
     )
     loss_text = F.array_join("texts.loss_text", "")
     return whole.select(
@@ -90,6 +95,8 @@ def _digests(turns: DataFrame) -> DataFrame:
         F.length(loss_text).cast("long").alias("loss_chars"),
         F.sha2(loss_text, 256).alias("loss_sha256"),
         "formatted_chars",
+        (F.isnull("first_fault") & F.col("may_end")).alias("valid"),
+        "first_fault",
     )
 
 

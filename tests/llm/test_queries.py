@@ -13,6 +13,7 @@ import corpus_pipeline
 from shopwatch.llm import plain_sql, queries
 from shopwatch.llm.frames import saved
 from tests.llm.support import words_in
+from tests.llm.test_chat import ROLES, SCHEMA
 from tests.llm.test_jaccard_join import from_all_pairs
 from tests.llm.test_language_model import expected_rows
 from tests.llm.test_repeats import without_repeats
@@ -80,6 +81,30 @@ def test_chat_digests(spark, data_dir):
     ]
 
 
+def test_chat_digests_judge_every_conversation(spark, either_plan):
+    # These conversations are made up for the test. The long ones span several pieces.
+    cases = [
+        (None, "ua", True, None),
+        (1, "suatta", True, None),
+        (2, "uau", False, None),
+        (3, "uaaua", False, 2),
+        (4, "a", False, 0),
+        (5, "u-xa", False, 1),
+        (6, "s" + "ua" * 300, True, None),
+        (7, "ua" * 300 + "u", False, None),
+        (8, "ua" * 128 + "a" + "ua" * 200 + "a", False, 256),
+    ]
+    rows = [
+        (conv_id, turn, ROLES[letter], "Hi")
+        for conv_id, letters, *_ in cases
+        for turn, letter in enumerate(letters)
+    ]
+    digests = queries.chat_digests(frame(spark, SCHEMA, rows[::-1]))
+    assert rows_of(digests, "conv_id", "n_turns", "valid", "first_fault") == [
+        (conv_id, len(letters), *verdict) for conv_id, letters, *verdict in cases
+    ]
+
+
 def test_source_mix(spark, data_dir, texts):
     rows, taken, largest = queries.source_mix(spark, data_dir).collect(), Counter(), Counter()
     for row in rows:
