@@ -4,12 +4,14 @@ A document leaks a test item if some part of its text is within the item's error
 distance. An item with a budget of k edits is cut into k + 1 pieces, one of which must survive
 unchanged. One automaton finds exact hits of all pieces, and Myers' bit-parallel algorithm (1999)
 verifies them: first the hit's section of the item, which fits a machine word, for all hits at once,
-and then the whole item. No match is lost on the way (Navarro and Baeza-Yates, 1999).
+and then the whole item. No match is lost on the way (Navarro and Baeza-Yates, 1999). A short item
+has no budget, so it is a single piece, whose hits only need to lie at word boundaries.
 
 The corpus is only scanned, never shuffled. Case and the amount of white space are ignored.
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -27,6 +29,12 @@ _WORD_BITS = 64
 _HITS_AT_ONCE = 1 << 14
 _LEAKS = "array<struct<item_id: long, distance: int>>"
 
+# How the Unicode names begin in scripts that put no spaces between words.
+_UNSPACED = (
+    *("CJK", "IDEOGRAPHIC", "BOPOMOFO", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "YI "),
+    *("THAI", "LAO", "KHMER", "MYANMAR", "TIBETAN", "TAI ", "NEW TAI", "JAVANESE", "BALINESE"),
+)
+
 
 def find_leaks(
     docs: DataFrame,
@@ -39,9 +47,11 @@ def find_leaks(
     """Add `column`: the sorted ``(item_id, distance)`` of the test items that a text holds.
 
     `benchmark` has an integer ``item_id`` and a ``text``. An item may differ by `error_rate` of its
-    characters. Items that are null or shorter than `min_chars` would match innocent text, so they
-    match nothing. Items that share an id, null included, are reported once, with the least
-    distance. The benchmark is broadcast in shards of about `shard_bytes`, one scan for each.
+    characters. One shorter than `min_chars` would then match innocent text, so it must occur
+    unchanged, and neither start nor end inside a word. In scripts without spaces, such as Chinese,
+    it may start and end anywhere. Only null and blank items match nothing. Items that share an id,
+    null included, are reported once, with the least distance. The benchmark is broadcast in shards
+    of about `shard_bytes`, one scan for each.
 
     Each row of `docs` is judged on its own, whatever its id and however often it is repeated. Null
     and empty texts leak nothing, and nothing leaks an empty benchmark.
@@ -55,9 +65,10 @@ def find_leaks(
         for shard in range(n_shards):
             rows = items.where(F.pmod(F.xxhash64("item_id"), n_shards) == shard).collect()
             cleaned = dict.fromkeys((item_id, normalised(text)) for item_id, text in rows)
-            usable = [item for item in cleaned if len(item[1]) >= min_chars]
+            usable = [item for item in cleaned if item[1]]
             if usable:
-                leaks = _leaks(docs.sparkSession.sparkContext.broadcast(usable), error_rate)
+                shared = docs.sparkSession.sparkContext.broadcast(usable)
+                leaks = _leaks(shared, error_rate, min_chars)
                 # Storing the rows between shards keeps one automaton in memory at a time.
                 found = keep(found) if shard else found
                 found = found.withColumn(column, F.sort_array(F.concat(column, leaks)))
@@ -71,10 +82,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: float)
     return found.where(F.size(leaks) == 0).drop(leaks)
 
 
-def _leaks(items: Broadcast, error_rate: float) -> Column:
+def _leaks(items: Broadcast, error_rate: float, min_chars: int) -> Column:
     @F.arrow_udf(_LEAKS)
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _Matcher(items.value, error_rate)
+        matcher = _Matcher(items.value, error_rate, min_chars)
         kind = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
         for batch in batches:
             parts = (matcher.leaks(list(map(normalised, texts))) for texts in text_portions(batch))
@@ -121,9 +132,15 @@ class _Matcher:
     spoil every section, and a section within its allowance has an unchanged piece.
     """
 
-    def __init__(self, items: list[tuple[int | None, str]], error_rate: float) -> None:
+    def __init__(
+        self, items: list[tuple[int | None, str]], error_rate: float, min_chars: int
+    ) -> None:
         self._items = items
-        self._budgets = [math.floor(len(text) * error_rate + 1e-9) for _, text in items]
+        self._min_chars = min_chars
+        self._budgets = [
+            math.floor(len(text) * error_rate + 1e-9) if len(text) >= min_chars else 0
+            for _, text in items
+        ]
         uses: dict[str, list[tuple]] = defaultdict(list)
         sections: list[str] = []
         for item, ((_, text), budget) in enumerate(zip(items, self._budgets)):
@@ -150,6 +167,8 @@ class _Matcher:
         found: list[dict] = [{} for _ in texts]
         for (number, item), starts in self._candidates(texts).items():
             (item_id, pattern), budget = self._items[item], self._budgets[item]
+            if len(pattern) < self._min_chars and not _stands_alone(pattern, texts[number], starts):
+                continue
             distance = _distance_near(pattern, texts[number], sorted(starts), budget)
             if distance <= budget:
                 found[number][item_id] = min(distance, found[number].get(item_id, distance))
@@ -194,6 +213,21 @@ def _low_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint8)
 
 
+def _stands_alone(pattern: str, text: str, starts: set[int]) -> bool:
+    """Whether `pattern`, which `text` holds at `starts`, is between word boundaries at any."""
+    return any(_is_boundary(text, at) and _is_boundary(text, at + len(pattern)) for at in starts)
+
+
+def _is_boundary(text: str, at: int) -> bool:
+    return at in (0, len(text)) or not all(map(_in_spaced_word, text[at - 1 : at + 1]))
+
+
+def _in_spaced_word(character: str) -> bool:
+    """Whether `character` is a letter, mark or digit of a script with spaces between words."""
+    in_word = unicodedata.category(character)[0] in "LMN"
+    return in_word and not unicodedata.name(character, "").startswith(_UNSPACED)
+
+
 def _distance_near(pattern: str, text: str, starts: list[int], budget: int) -> int:
     """The least distance of `pattern` to `text` within `budget` of any of the sorted `starts`."""
     windows: list[list[int]] = []

@@ -72,14 +72,46 @@ def test_odd_rows_and_odd_items(spark):
     benchmark = benchmark_of(spark, *items)
     found = find_leaks(docs, benchmark).selectExpr("doc_id", "inline(leaks)")
     leaking = [None, 3, 3, 4]
-    assert sorted(map(str, rows_of(found))) == sorted(
-        str((doc_id, item_id, 0)) for doc_id in leaking for item_id in (None, 7)
-    )
+    expected = [(doc_id, item_id, 0) for doc_id in leaking for item_id in (None, 7)] + [(5, 10, 0)]
+    assert sorted(map(str, rows_of(found))) == sorted(map(str, expected))
     kept = drop_contaminated(docs, benchmark)
-    assert rows_of(kept, "doc_id", "leaks") == [(1, "mine"), (2, "mine"), (5, "mine")]
+    assert rows_of(kept, "doc_id", "leaks") == [(1, "mine"), (2, "mine")]
     assert kept.columns == docs.columns and extras_survive(kept)
 
 
+def test_short_items_match_exactly_at_word_boundaries(spark):
+    # The items and texts, misspelt ones included, are made up for the test.
+    items = ["Who built Zuba?", "red ant", "哪条河向北流", "どの川が長い", "7", "แม่น้ำ", " \n", ITEM]
+    cases = [
+        ("Quiz:WHO  built\nZuba?Nobody.", [0]),
+        ("Who built Zuca?", []),
+        ("red ant", [1]),
+        ("a bored ant, red antlers and a red ant\N{COMBINING CARON}", []),
+        ("a bored ant (red ant)", [1]),
+        ("请问哪条河向北流呢", [2]),
+        ("Q7どの川が長いですか", [3]),
+        ("第7题", [4]),
+        ("17 or 71", []),
+        ("ดูแม่น้ำสายนี้", [5]),
+        (f"7. {ITEM[:-3]}", [4, 7]),
+        ("", []),
+    ]
+    docs = corpus(spark, enumerate(text for text, _ in cases))
+    benchmark = benchmark_of(spark, *enumerate(items))
+    found = rows_of(find_leaks(docs, benchmark), "doc_id", "leaks.item_id")
+    assert found == list(enumerate(leaks for _, leaks in cases))
+    kept = rows_of(drop_contaminated(docs, benchmark), "doc_id")
+    assert kept == [(doc_id,) for doc_id, leaks in found if not leaks]
+
+
+def test_edits_are_allowed_from_thirty_characters_on(spark):
+    # The second text is made up, with a deliberate misspelling.
+    docs = corpus(spark, [(1, ITEM[:29]), (2, ITEM[:29].replace("seven", "sevem"))])
+    found = find_leaks(docs, benchmark_of(spark, (29, ITEM[:29]), (30, ITEM[:30])))
+    expected = [(1, 29, 0), (1, 30, 1), (2, 30, 2)]
+    assert rows_of(found.selectExpr("doc_id", "inline(leaks)")) == expected
+
+
 def test_an_item_split_over_two_documents_is_no_leak(spark):
     docs = corpus(spark, [(1, ITEM[:28]), (2, ITEM[28:])] * 3, partitions=1)
     assert drop_contaminated(docs, benchmark_of(spark, (1, ITEM))).count() == 6
