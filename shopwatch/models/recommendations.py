@@ -4,6 +4,9 @@ A user's score for an item is P(category | user) * P(item | category), where the
 smoothed towards everyone's taste. Within a category the best items are thus the most popular
 ones, so the exact top of all items is among the first few of the user's categories and of the whole
 shop. No user is ever compared with every item.
+
+Joins of users and items ask for a merge. Spark sizes a table by its Parquet files, also after an
+explode, and so would otherwise broadcast millions of rows through the driver.
 """
 
 from typing import NamedTuple
@@ -22,6 +25,7 @@ PRIOR_ITEMS = 10.0
 
 _WHOLE_SHOP = ""
 _MOST_VIEWED = "most viewed"
+_PAGE_BITS = 4
 
 
 class Recommender(NamedTuple):
@@ -67,15 +71,15 @@ def train(actions: DataFrame) -> Recommender:
     slices = [F.col("rarity"), tail]
     position = {"position": Running(F.sum, F.lit(1))}
     ranked = with_running(keyed, position, ["shelf"], ["rarity", "lot", "item_id"], slices)
-    shelves = salted_join(ranked, totals, ["shelf"], like=listed).select(
+    shelves = salted_join(ranked, totals.hint("merge"), ["shelf"], like=listed).select(
         "shelf",
         F.zeroifnull("position").alias("position"),
         "item_id",
         (F.col("viewers") / F.col("shelf_viewers")).alias("share"),
         (F.col("viewers") / pairs.count()).alias("shop_share"),
     )
-    viewed = salted_join(pairs, items, ["item_id"]).select("user_id", "item_id", "shelf")
-    return Recommender(viewed, shelves)
+    viewed = salted_join(pairs, items.hint("merge"), ["item_id"])
+    return Recommender(viewed.select("user_id", "item_id", "shelf"), shelves)
 
 
 def recommend(model: Recommender, n: int = 10, personal: bool = True) -> DataFrame:
@@ -94,20 +98,32 @@ def recommend(model: Recommender, n: int = 10, personal: bool = True) -> DataFra
     deepest = F.col("count") + (n - 1)
     depths = tastes.groupBy("user_id", "shelf").count().withColumn("position", deepest)
     bar = F.zeroifnull(F.max(score).over(Window.partitionBy("user_id"))).alias("bar")
-    barred = salted_join(depths, model.shelves, place, "left").select(*depths.columns, bar)
-    positions = F.explode(F.sequence(F.lit(0), "position"))
-    wanted = materialize(barred, "tastes").withColumn("position", positions)
+    barred = salted_join(depths, model.shelves.hint("merge"), place, "left")
+    wanted = barred.select("user_id", "shelf", "count", deepest.alias("deepest"), bar)
     candidates = (
-        salted_join(wanted, model.shelves, place)
+        _leading_items(materialize(wanted, "tastes"), model.shelves)
         .where(score >= F.col("bar"))
         .groupBy("user_id", "item_id")
         .agg(F.max(score).alias("score"))
-        .join(model.viewed, ["user_id", "item_id"], "left_anti")
+        .join(model.viewed.hint("merge"), ["user_id", "item_id"], "left_anti")
     )
     best = top_n(candidates, ["user_id"], [F.desc("score"), "item_id"], n)
     return best.select("user_id", "rank", "item_id", "score")
 
 
+def _leading_items(wanted: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each row of `wanted` with every item of its ``shelf`` down to the position ``deepest``.
+
+    Shelves are joined a page at a time, so the row per user and item is never shuffled here.
+    """
+    entries = F.collect_list(F.struct("position", "item_id", "share", "shop_share"))
+    page = F.shiftright("position", _PAGE_BITS).alias("page")
+    pages = shelves.groupBy("shelf", page).agg(entries.alias("entries"))
+    needed = F.explode(F.sequence(F.lit(0), F.shiftright("deepest", _PAGE_BITS)))
+    opened = salted_join(wanted.withColumn("page", needed), pages.hint("merge"), ["shelf", "page"])
+    return opened.select(*wanted.columns, F.inline("entries")).where("position <= deepest")
+
+
 def hit_counts(model: Recommender, lists: DataFrame, later: DataFrame, n: int = 10) -> DataFrame:
     """One row that tells how well `lists` foresaw the views in `later` actions.
 
@@ -118,7 +134,8 @@ def hit_counts(model: Recommender, lists: DataFrame, later: DataFrame, n: int =
     offers = {"hits": lists, "popularity_hits": recommend(model, n, personal=False)}
     marked = only_views(later).select(pair).distinct()
     for name, offered in offers.items():
-        marked = marked.join(offered.select(*pair, F.lit(1).alias(name)), pair, "left")
+        hit = F.lit(1).alias(name)
+        marked = marked.hint("merge").join(offered.select(*pair, hit), pair, "left")
     users = marked.groupBy("user_id").agg(*(F.max(name).alias(name) for name in offers))
-    known = users.join(model.viewed.select("user_id").distinct(), "user_id")
+    known = users.hint("merge").join(model.viewed.select("user_id").distinct(), "user_id")
     return known.agg(F.count("*").alias("users"), *(F.count(name).alias(name) for name in offers))

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -83,6 +84,26 @@ def selected(request: pytest.FixtureRequest) -> list[str]:
     return list(dict.fromkeys(item.callspec.params["name"] for item in users))
 
 
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, its ``broadcasts`` and ``shuffled_rows`` as Spark counted them."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    store, stages = engine.statusStore(), set()
+    for job in engine.statusTracker().getJobIdsForTag(tag):
+        work["broadcasts"] += "broadcast exchange" in store.job(job).jobTags().mkString(",")
+        stages.update(context.statusTracker().getJobInfo(job).stageIds)
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(context.statusTracker().getStageInfo, stages):
+        work["shuffled_rows"] += store.lastStageAttempt(stage).shuffleWriteRecords()
+
+
 @contextmanager
 def splitting_everything() -> Iterator[None]:
     """Shrink the thresholds so that a few rows take the paths meant for huge groups."""

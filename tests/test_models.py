@@ -18,7 +18,7 @@ from shopwatch.plans.plain_sql import over_feeds
 from shopwatch.plans.shop import Shop
 from shopwatch.session import materialize
 from shopwatch.streaming.runs import JobRun
-from tests.support import T0, database, frame, rows_of, run_together, selected
+from tests.support import T0, database, frame, recorded_work, rows_of, run_together, selected
 
 LAST_DAY = "(SELECT max(t) // 86400 FROM actions)"
 HOLDING_OUT_A_DAY = ["item_recommendations", "purchase_propensity", "page_view_forecast"]
@@ -133,6 +133,22 @@ def test_lists_are_short_only_where_items_run_out(spark, odd_shop):
     assert min(map(len, offered.values())) < 10
 
 
+def test_recommending_broadcasts_no_users_or_items(spark):
+    # User u has viewed the first 15 * u items, so lists begin on different pages of the shelves.
+    views = [(user, item, 1, "pv") for user in range(1, 5) for item in range(15 * user)]
+    schema = "user_id long, item_id long, category_id long, behavior string"
+    later = frame(spark, schema, [(user, 15 * user, 1, "pv") for user in range(1, 5)])
+    with recorded_work(spark) as work:
+        model = recommendations.train(frame(spark, schema, views))
+        model = model._make(materialize(rows, "model") for rows in model)
+        lists = materialize(recommendations.recommend(model, 15), "lists")
+        quality = rows_of(recommendations.hit_counts(model, lists, later, 15))
+    expected = [(user, 15 * user + at) for user in range(1, 4) for at in range(15)]
+    assert rows_of(lists, "user_id", "item_id") == expected
+    assert quality == [(4, 3, 3)]
+    assert work["broadcasts"] == 0
+
+
 def test_purchase_propensity_ranks_and_is_calibrated(shop, runs, blind_runs):
     run = runs["purchase_propensity"]
     select = f"""SELECT user_id, count(*) FILTER (behavior = 'buy' AND t // 86400 = {LAST_DAY}) > 0
