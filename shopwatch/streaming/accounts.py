@@ -5,8 +5,11 @@ busy account costs a few rows per stretch, and only accounts with new attempts a
 travel as microseconds, which no time zone can disturb.
 """
 
+import json
 import sys
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
@@ -21,6 +24,15 @@ from shopwatch.operators.ranking import top_n
 # Tasks carry the processors' code with them, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+ACCOUNT_GROUPS = 1 << 15
+"""Known addresses are kept per group of accounts, as each state access is a call to the JVM.
+
+A checkpoint holds the groups, so another number needs a new checkpoint.
+"""
+
+LISTED_ADDRESSES = 16
+"""An account's further addresses get a state entry each, so that none can bloat its group."""
+
 _RUN = "first_fail_ts long, last_fail_ts long, fail_count long, quick boolean"
 _ATTEMPT = "arrival_no long, event_type string, ip string, ts long"
 
@@ -55,8 +67,9 @@ def new_address_logins(summaries: DataFrame) -> DataFrame:
         "arrival_no long, user_id long, ip string, ts long,"
         " previous_ip string, previous_ts long, known_ips long"
     )
-    users = summaries.groupBy("user_id")
-    return _as_timestamps(users.transformWithState(_KnownAddresses(), schema, "append", "none"))
+    group = F.pmod(F.xxhash64("user_id"), ACCOUNT_GROUPS).cast("int")
+    groups = summaries.withColumn("group", group).groupBy("group")
+    return _as_timestamps(groups.transformWithState(_KnownAddresses(), schema, "append", "none"))
 
 
 class _OpenRun(StatefulProcessor):
@@ -105,24 +118,42 @@ class _OpenRun(StatefulProcessor):
 
 
 class _KnownAddresses(StatefulProcessor):
+    """A group's accounts, each with its latest login, number of addresses and the first of them."""
+
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._addresses = handle.getMapState("addresses", "ip string", "since long")
-        self._latest = handle.getValueState("latest", "ip string, ts long, known_ips long")
+        self._accounts = handle.getValueState("accounts", "json string")
+        self._further = handle.getMapState("addresses", "user_id long, ip string", "since long")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        ip, ts, known = self._latest.get() or (None, None, 0)
-        for row in sorted(rows, key=lambda row: (row.ts, row.arrival_no, row.closes)):
-            if row.closes:
-                ip, ts = row.ip, row.ts
-            elif not known or not self._addresses.containsKey((row.ip,)):
-                self._addresses.updateValue((row.ip,), (row.ts,))
-                if row.previous_ts is not None:
-                    ip, ts = row.previous_ip, row.previous_ts
-                if known:
-                    login = {name: row[name] for name in ("arrival_no", "user_id", "ip", "ts")}
-                    yield Row(**login, previous_ip=ip, previous_ts=ts, known_ips=known)
-                known += 1
-        self._latest.update((ip, ts, known))
+        stored = self._accounts.get()
+        accounts = json.loads(stored[0]) if stored else {}
+        in_order = sorted(rows, key=itemgetter("user_id", "ts", "arrival_no", "closes"))
+        for user_id, own in groupby(in_order, itemgetter("user_id")):
+            ip, ts, known, listed = accounts.get(str(user_id)) or (None, None, 0, [])
+            for row in own:
+                if row.closes:
+                    ip, ts = row.ip, row.ts
+                elif self._learn(row, listed):
+                    if row.previous_ts is not None:
+                        ip, ts = row.previous_ip, row.previous_ts
+                    if known:
+                        login = {name: row[name] for name in ("arrival_no", "user_id", "ip", "ts")}
+                        yield Row(**login, previous_ip=ip, previous_ts=ts, known_ips=known)
+                    known += 1
+            accounts[str(user_id)] = ip, ts, known, listed
+        self._accounts.update((json.dumps(accounts),))
+
+    def _learn(self, login: Row, listed: list[str]) -> bool:
+        """Remember the address of `login`, and tell whether it was new to the account."""
+        if login.ip in listed:
+            return False
+        if len(listed) < LISTED_ADDRESSES:
+            listed.append(login.ip)
+        elif self._further.containsKey((login.user_id, login.ip)):
+            return False
+        else:
+            self._further.updateValue((login.user_id, login.ip), (login.ts,))
+        return True
 
 
 def _as_micros(rows: DataFrame) -> DataFrame:
