@@ -253,6 +253,16 @@ def test_hops_along_a_long_chain_take_few_passes(spark, monkeypatch):
     assert stored.count("hops") < 25
 
 
+def test_hops_broadcast_nothing(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(graphs, "PLAIN_PASSES", 1)
+    chain = [(member, member + side) for member in range(7) for side in (0, 1)]
+    links = frame(spark, "member long, hub long", chain)
+    with recorded_work(spark) as work:
+        result = hops_from(frame(spark, "member long", [(0,)]), links, "member", "hub")
+        assert rows_of(result, "member", "hops", "source") == [(at, at, 0) for at in range(7)]
+    assert work["broadcasts"] == 0
+
+
 def test_page_rank_solves_the_linear_system(spark, either_plan):
     pick, size = random.Random(9), 60
     weights = Counter(
