@@ -22,6 +22,9 @@ from shopwatch.streaming.runs import DEFAULT_WAIT, JobRun
 from shopwatch.streaming.sliding import write_sliding
 from shopwatch.streaming.steps import Step
 
+SESSION_SPLIT_BYTES = 8 << 20
+"""A task sorts all that it reads to merge sessions, in some 30 times the room of the Parquet."""
+
 
 def hot_items(
     run: JobRun,
@@ -140,8 +143,8 @@ def user_sessions(
     run: JobRun, actions: str, *, gap: str = "30 minutes", wait: str = DEFAULT_WAIT
 ) -> None:
     """Write each user's visits to the table ``sessions`` as they end."""
-    events = run.watermarked(run.read(USER_ACTIONS, actions), wait)
-    run.write("sessions", shoppers.user_sessions(events, gap))
+    events = run.read(USER_ACTIONS, actions, split_bytes=SESSION_SPLIT_BYTES)
+    run.write("sessions", shoppers.user_sessions(run.watermarked(events, wait), gap))
 
 
 def category_reach(run: JobRun, actions: str, *, precision: int = reach.SKETCH_PRECISION) -> None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopwatch.files import Location
 from shopwatch.functions.times import ALL_TIME, Duration, Period, micros
+from shopwatch.session import read_in_splits
 from shopwatch.sinks.console import print_rows
 from shopwatch.sinks.tables import BatchId, Table
 from shopwatch.sources.feeds import Feed, OnError
@@ -79,24 +80,36 @@ class JobRun:
             raise ValueError(f"This job runs as a batch only, not in mode {self.mode!r}.")
 
     def read(
-        self, feed: Feed, path: str, *, numbered: bool = False, period: Period = ALL_TIME
+        self,
+        feed: Feed,
+        path: str,
+        *,
+        numbered: bool = False,
+        period: Period = ALL_TIME,
+        split_bytes: int | None = None,
     ) -> DataFrame:
-        """The events of `feed`. With `numbered`, those from text files get arrival numbers."""
+        """The events of `feed`. With `numbered`, those from text files get arrival numbers.
+
+        Otherwise, `split_bytes` limits how much of a stream's files goes to one task.
+        """
         if numbered and self.input_format == "text":
             events = feed.from_lines(self.read_lines(path, feed.name), self.on_error)
             return events.where(period.holds("ts"))
         if self.streaming and self.input_format == "loaded":
             self._require_same_table(feed.name, path)
-        return read_feed(
-            self.spark,
-            feed,
-            path,
+        read = partial(
+            read_feed,
+            feed=feed,
+            path=path,
             input_format=self.input_format,
             on_error=self.on_error,
             streaming=self.streaming,
             files_per_batch=self.files_per_batch,
             period=period,
         )
+        if self.streaming and split_bytes:
+            return read_in_splits(self.spark, split_bytes, read)
+        return read(self.spark)
 
     def read_table(self, path: str, schema: str) -> DataFrame:
         """The rows of a Parquet table, unchecked."""
