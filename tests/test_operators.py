@@ -17,8 +17,8 @@ from shopwatch.operators.ordered import Running, Timeline, with_latest_arrived
 from shopwatch.operators.ranking import top_n
 from shopwatch.operators.skew import HotKeys, salted_join
 from shopwatch.operators.windows import Windows, top_totals, window_counts, window_totals
-from shopwatch.session import materialize
-from tests.support import T0, events, frame, in_order, rows_of
+from shopwatch.session import materialize, overridden
+from tests.support import T0, events, frame, in_order, recorded_work, rows_of
 
 SHAPES = [(60, 60), (60, 25), (60, 5), (100, 7), (300, 1)]
 
@@ -285,6 +285,41 @@ def test_page_rank_solves_the_linear_system(spark, either_plan):
     assert result[:, 3].sum() == pytest.approx(1)
 
 
+def test_page_rank_leaves_settled_nodes_out_of_late_steps(spark, either_plan, monkeypatch):
+    monkeypatch.setattr(graphs, "FEWEST_SETTLED", 0, raising=False)
+    size = 400
+    moves = (np.random.default_rng(11).random((size, size)) < 0.25).astype(int)
+    # A dense graph settles at once, but not the last two nodes, which only lead to each other.
+    moves[-4:] = moves[:, -3:] = 0
+    moves[-3, -2] = moves[-2, -1] = moves[-1, -2] = 1
+    edges = [(source, target, 1) for source, target in np.argwhere(moves).tolist()]
+    handed_on = np.where(moves.sum(1, keepdims=True) > 0, moves, 1.0)
+    handed_on /= handed_on.sum(1, keepdims=True)
+    solution = np.linalg.solve(np.eye(size) - 0.7 * handed_on.T, np.full(size, 0.3 / size))
+    graph = frame(spark, "source long, target long, weight long", edges)
+    stored = []
+    monkeypatch.setattr(
+        graphs, "materialize", lambda rows, name: stored.append(name) or materialize(rows, name)
+    )
+    scores = [score for _, score in rows_of(page_rank(graph, 0.7), "node", "score")]
+    assert scores == pytest.approx(solution, rel=1e-3)
+    assert sum(scores) == pytest.approx(1)
+    whole_passes = stored.count("scores") - stored.count("limits")
+    assert whole_passes <= 4
+
+
+def test_page_rank_shuffles_no_more_with_more_shuffle_partitions(spark):
+    size, shuffled = 150, {}
+    edges = [(source, target, 1 + target % 3) for source in range(size) for target in range(size)]
+    graph = frame(spark, "source long, target long, weight long", edges)
+    for partitions in (4, 100):
+        width = {"spark.sql.shuffle.partitions": str(partitions)}
+        with overridden(spark, width), recorded_work(spark) as work:
+            page_rank(graph)
+        shuffled[partitions] = work["shuffled_rows"]
+    assert 0 < shuffled[100] < 1.1 * shuffled[4]
+
+
 def test_bloom_filter_stays_small_and_accurate_as_it_grows(spark):
     def keys(start, end, day):
         return spark.range(start, end).withColumn("event_date", F.date_from_unix_date(F.lit(day)))
