@@ -1,7 +1,10 @@
 """Token files against the tokenizer's own ids."""
 
+import mmap
 import os
 import random
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +37,25 @@ def test_encoding_by_chunks_gives_the_ids_of_whole_texts(name, as_text):
     ]
 
 
+def resident_after_each_encoder(name: str, n_encoders: int) -> list[int]:
+    """The bytes that this process holds after each of as many tasks, with an encoder for each."""
+    definition, resident = tokenizer_file(name).read_text(encoding="utf-8"), []
+    texts = pa.array([prose(random.Random(3), 50_000).encode()])
+    for _ in range(n_encoders):
+        Encoder(definition, 2, False).encode(texts)
+        pa.default_memory_pool().release_unused()
+        resident.append(int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE)
+    return resident
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_worker_does_not_grow_with_the_tasks_that_it_encodes(name):
+    # In a used process, memory that other tests have freed would hide the growth.
+    with ProcessPoolExecutor(1, get_context("spawn")) as worker:
+        resident = worker.submit(resident_after_each_encoder, name, 20).result()
+    assert min(resident[-4:]) - min(resident[2:6]) < 16 << 20
+
+
 def test_odd_rows_come_back_exactly_and_in_order_from_many_shards(spark, tmp_path):
     rng = random.Random(2)
     rows = [(-5, None), (0, ""), (1, "# ##"), (1, "a"), (1, "a"), (2, prose(rng, 40_000))]
