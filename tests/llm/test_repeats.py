@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shopwatch.llm.repeats import remove_repeats, repeat_groups
+from shopwatch.llm.suffix_sieve import sparse_suffixes
 from tests.llm.support import corpus, extras_survive, prose, reworded
 from tests.support import in_order, rows_of
 
@@ -93,6 +94,34 @@ def test_odd_rows_at_the_usual_length(spark):
     assert extras_survive(cut)
 
 
+def test_periodic_texts_sort_fewer_bytes_than_they_hold(spark, monkeypatch):
+    sorted_bytes = []
+
+    def measured(*args, **kwargs):
+        suffixes = sparse_suffixes(*args, **kwargs)
+        sorted_bytes.append(suffixes.selectExpr("sum(length(data))").first()[0])
+        return suffixes
+
+    monkeypatch.setattr("shopwatch.llm.repeats.sparse_suffixes", measured)
+    rng = random.Random(4)
+    # This spam, a few words over and over, is made up for the test.
+    texts = [f"{prose(rng, n_words)} " * 2000 + prose(rng, 100) for n_words in (1, 2, 3)]
+    cut = remove_repeats(corpus(spark, enumerate(texts)))
+    found = rows_of(cut.selectExpr("doc_id", "kept", "size(removed)"))
+    assert [row[1:] for row in found] == without_repeats(texts, 400)
+    assert 0 < sum(sorted_bytes) < sum(map(len, texts))
+
+
+def test_a_repeat_goes_on_past_the_starts_of_shorter_ones_inside_it(spark, either_size):
+    rng = random.Random(6)
+    passage = prose(rng, 1000)
+    quotes = [f"[{passage[at : at + 450]}]" for at in (1, 2, 3, 400, 700, 4000)]
+    texts = [f"<{passage}>", f"({passage})", *quotes]
+    cut = remove_repeats(corpus(spark, enumerate(texts)))
+    found = rows_of(cut.selectExpr("doc_id", "kept", "size(removed)"))
+    assert [row[1:] for row in found] == [(b"<>", 1), (b"()", 1), *[(b"[]", 1)] * len(quotes)]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
     assert repeat_groups(corpus(spark, [])).collect() == []
