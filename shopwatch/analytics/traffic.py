@@ -66,20 +66,18 @@ def bitmap_visitors(new_bits: DataFrame, earlier: DataFrame | None = None) -> Da
     return both.groupBy("window_end").agg(F.sum("uv").alias("uv"))
 
 
-def visitors_by_arrival(
-    views: DataFrame, new_bits: DataFrame, earlier: DataFrame | None = None
-) -> DataFrame:
+def visitors_by_arrival(arrivals: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """For every view, its window's ``uv`` among the views that arrived up to and including it.
 
-    `new_bits` has the ``window_end`` and ``arrival_no`` of each view that was first to set a bit,
-    and `earlier` the `bitmap_visitors` from before all of these views.
+    `arrivals` has the views, with ``is_view``, and one more row without it for each view that was
+    first to set a bit. `earlier` has the `bitmap_visitors` from before all of these views.
     """
-    marks = new_bits.select("window_end", "arrival_no", F.lit(1).cast("long").alias("uv"))
-    if earlier is not None:
-        marks = marks.unionByName(earlier.withColumn("arrival_no", F.lit(-(2**63))))
     columns = ["arrival_no", "user_id", "ts", "window_end"]
-    rows = views.select(columns).unionByName(marks, allowMissingColumns=True)
-    rows = rows.withColumn("is_view", F.isnull("uv"))
+    mark = F.when(~F.col("is_view"), F.lit(1).cast("long"))
+    rows = arrivals.select(*columns, "is_view", mark.alias("uv"))
+    if earlier is not None:
+        opening = earlier.withColumns({"arrival_no": F.lit(-(2**63)), "is_view": F.lit(False)})
+        rows = rows.unionByName(opening, allowMissingColumns=True)
     totals = {"uv": Running(F.sum, F.col("uv"))}
     counted = with_running_by_arrival(rows, totals, ["window_end"], ties=["is_view"])
     return counted.where("is_view").select(*columns, "uv")

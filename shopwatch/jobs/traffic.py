@@ -125,14 +125,14 @@ def running_visitors(
     hashed = traffic.with_bit(views.select("arrival_no", "user_id", "ts"), bits, multiplier)
 
     def with_set_bits(rows: DataFrame) -> DataFrame:
-        first = F.min("arrival_no")
-        return beside_totals(stamped(rows), ["bit"], size, arrival_no=first, is_new=is_new())
+        measures = {"arrival_no": F.min("arrival_no"), "is_new": is_new()}
+        return beside_totals(stamped(rows), ["bit"], size, one_pass=True, **measures)
 
     def publish(step: Step) -> None:
         rows = step.rows.withColumn("window_end", bucket_end("ts", size))
         new_bits, earlier = rows.where("is_total AND is_new"), step.carried("counts")
-        answers = traffic.visitors_by_arrival(rows.where("NOT is_total"), new_bits, earlier)
-        step.append("views", answers)
+        arrivals = rows.withColumn("is_view", ~F.col("is_total")).where("is_view OR is_new")
+        step.append("views", traffic.visitors_by_arrival(arrivals, earlier))
         counts = traffic.bitmap_visitors(new_bits, earlier)
         step.carry("counts", counts.where(step.period.reaches_back_to("window_end", size)))
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwatch.functions.times import Duration, interval_text
+from shopwatch.functions.times import Duration, bucket_end, interval_text, micros, shifted
 
 _STAMP = "batch_ts"
 
@@ -25,24 +25,45 @@ def is_new() -> Column:
 
 
 def beside_totals(
-    events: DataFrame, keys: Sequence[str], length: Duration, **measures: Column
+    events: DataFrame,
+    keys: Sequence[str],
+    length: Duration,
+    *,
+    one_pass: bool = False,
+    **measures: Column,
 ) -> DataFrame:
     """Aggregate `measures` over equal events, and also per `keys` and tumbling window of `length`.
 
     Rows of the second kind have ``is_total``, the window's start as ``ts``, and null in the other
     columns. Under a watermark, an event leaves the state once passed and a total with its window.
+
+    Each kind reads `events` in tasks of its own. With `one_pass` they are read once and a task
+    holds both kinds, which suits totals that are far fewer than the events.
     """
     details = [name for name in events.columns if name not in ("ts", _STAMP, *keys)]
+    is_total = F.isnull("details")
 
-    def rows(span: Duration, is_total: bool) -> DataFrame:
-        own = F.when(F.lit(not is_total), F.struct(*details)).alias("details")
+    def rows(span: Duration, total: bool) -> DataFrame:
+        own = F.when(F.lit(not total), F.struct(*details)).alias("details")
         return events.select("*", F.window("ts", interval_text(span)), own).drop("ts")
 
-    groups = rows(1, False).union(rows(length, True)).groupBy("window", *keys, "details")
+    if one_pass:
+        # A window is known by its end alone. The metadata of ``ts`` puts it under the watermark.
+        end = F.when(is_total, bucket_end("ts", length)).otherwise(shifted("ts", 1))
+        both = (
+            events.where(F.isnotnull("ts"))
+            .withColumn("details", F.explode(F.array(F.struct(*details), F.lit(None))))
+            .select("*", end.alias("window", metadata=events.schema["ts"].metadata))
+            .drop("ts")
+        )
+        ts = F.when(is_total, shifted("window", -micros(length))).otherwise(shifted("window", -1))
+    else:
+        both, ts = rows(1, False).union(rows(length, True)), F.col("window.start")
+    groups = both.groupBy("window", *keys, "details")
     return groups.agg(*(measure.alias(name) for name, measure in measures.items())).select(
         *keys,
         *(f"details.{name}" for name in details if name not in measures),
-        F.col("window.start").alias("ts"),
-        F.isnull("details").alias("is_total"),
+        ts.alias("ts"),
+        is_total.alias("is_total"),
         *measures,
     )

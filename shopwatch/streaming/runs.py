@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, partial, reduce
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -275,9 +275,10 @@ class JobRun:
         time = F.unix_micros("ts")
 
         def handle(micro_batch: DataFrame, batch: BatchId) -> None:
-            since = self._progress.before(batch)
-            with self._stored(micro_batch) as rows:
-                until = rows.agg(F.greatest(F.max(time), F.lit(since))).first()[0]
+            since, written = self._progress.before(batch), Observation()
+            newest = F.greatest(F.max(time), F.lit(since)).alias("newest")
+            with self._stored(micro_batch.observe(written, newest)) as rows:
+                until = written.get["newest"]
                 self._progress.record(batch, until)
                 period = Period(since, until).shifted(-micros(wait))
                 publish(self._step(rows.where(time < END_OF_TIME), batch, period, output_mode))

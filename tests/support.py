@@ -86,7 +86,7 @@ def selected(request: pytest.FixtureRequest) -> list[str]:
 
 @contextmanager
 def recorded_work(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block ends, its ``broadcasts`` and ``shuffled_rows`` as Spark counted them."""
+    """After the block, Spark's count of its ``broadcasts``, ``read_rows`` and ``shuffled_rows``."""
     context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -101,6 +101,7 @@ def recorded_work(spark: SparkSession) -> Iterator[Counter]:
         stages.update(context.statusTracker().getJobInfo(job).stageIds)
     # Spark soon forgets the stages that it skipped.
     for stage in filter(context.statusTracker().getStageInfo, stages):
+        work["read_rows"] += store.lastStageAttempt(stage).inputRecords()
         work["shuffled_rows"] += store.lastStageAttempt(stage).shuffleWriteRecords()
 
 
