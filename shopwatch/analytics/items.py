hot_items_job: rank a backlog by stretches of time

Symptom: Catching up on a backlog shuffled six times the size of the input.
Evidence: 37 MB of actions caused 221 MB of shuffle. Of that, 42 MB summed pane counts that the stream had already summed (2,919,449 rows in and out), and 64 MB were local winners, as every task held items of every hour.
Fix: Pane counts that span a window or more now go straight to tasks that each take a stretch of time, twice as many tasks as the session's partitions; a crowded stretch is still split by item. Short micro-batches and batch runs, where the sum does merge rows, keep their plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1317 -> 1224 s, shuffle 2.82 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7339 -> 5822 s, shuffle 16.64 -> 6.61 GB, spill 3.28 -> 2.55 GB, read 3.44 -> 3.69 GB, longest task 70 -> 41 s, peak JVM execution memory of a task 1275 -> 1141 MB; with hot keys, at 1 GB of input CPU 1150 -> 1035 s, shuffle 2.50 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.73 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 373 -> 369 MB.

@@ -43,15 +43,20 @@ def hot_items(
     *,
     weight: str | None = None,
     period: Period = ALL_TIME,
+    per_pane: bool = False,
 ) -> DataFrame:
     """The `n` most viewed items of each sliding window that ends in `period`.
 
     Columns: ``window_end``, ``rank``, ``item_id``, ``view_count``. Ties go to the lower id.
+
+    `per_pane` says that `actions` are stored counts, one per item and pane. Over a long period
+    they have nothing left to merge, and they are cheap to read twice.
     """
     windows = Windows(size, slide, period)
-    views = only_views(actions)
-    ranges = windows.ranges(views, ["item_id"], {"view_count": events_per_row(weight)})
-    ranking = top_totals(ranges, "item_id", "view_count", n)
+    backlog = per_pane and windows.long_period
+    views, counts = only_views(actions), {"view_count": events_per_row(weight)}
+    ranges = windows.ranges(views, ["item_id"], counts, merge=not backlog)
+    ranking = top_totals(ranges, "item_id", "view_count", n, by_time=backlog)
     return ranking.select(windows.end(), "rank", "item_id", "view_count")
 
 

@@ -37,7 +37,7 @@ def hot_items(
 ) -> None:
     """Write the most viewed items of each sliding window to the table ``rankings``."""
     views = traffic.only_views(run.read(USER_ACTIONS, actions)).select("item_id", "behavior", "ts")
-    rule = partial(items.hot_items, n=n)
+    rule = partial(items.hot_items, n=n, per_pane=run.streaming)
     printer = ranking_printer("item_id", "item")
     write_sliding(run, "rankings", views, rule, size, slide, wait, printer)
 

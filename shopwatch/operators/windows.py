@@ -56,6 +56,12 @@ class Windows:
         """The most windows that can hold one event."""
         return -(-self.size // self.slide)
 
+    @property
+    def long_period(self) -> bool:
+        """Whether the period lasts a window or longer, so that each pane has a range of its own."""
+        since, until = self.period.since, self.period.until
+        return since is None or until is None or until - since >= self.size
+
     def first_ending_after(self, ts: Column | str) -> Column:
         """The number of the first window that holds `ts`."""
         return floor_div(F.unix_micros(ts) - self.size, self.slide) + 1
@@ -79,13 +85,17 @@ class Windows:
         weights: dict[str, Column],
         ts: str = "ts",
         not_before: Column | None = None,
+        merge: bool = True,
     ) -> DataFrame:
-        """Sum `weights` per key and range. An event misses the windows below `not_before`."""
+        """Sum `weights` per key and range. An event misses the windows below `not_before`.
+
+        Without `merge`, each event keeps its own row, which saves a shuffle and changes no total.
+        """
         first = self.first_ending_after(ts)
         if not_before is not None:
             first = F.greatest(first, not_before)
         timed = events.where(F.isnotnull(ts))
-        return self._summed(timed, keys, first, self.last_starting_by(ts), weights)
+        return self._summed(timed, keys, first, self.last_starting_by(ts), weights, merge)
 
     def presence(self, events: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
         """Ranges whose weight `name` adds up to each window's exact number of distinct `member`.
@@ -127,13 +137,17 @@ class Windows:
         first: Column,
         last: Column,
         weights: dict[str, Column],
+        merge: bool = True,
     ) -> DataFrame:
         first, last = self._within_period(first, last)
-        return (
-            rows.groupBy(*keys, first.alias("first"), last.alias("last"))
-            .agg(*(F.sum(weight).alias(name) for name, weight in weights.items()))
-            .where("first <= last")
-        )
+        named = (weight.alias(name) for name, weight in weights.items())
+        ranges = rows.select(*keys, first.alias("first"), last.alias("last"), *named)
+        return (merged(ranges, keys, list(weights)) if merge else ranges).where("first <= last")
+
+
+def merged(ranges: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Sum the `weights` of each key's equal ranges, which bounds the rows of a hot key."""
+    return ranges.groupBy(*keys, "first", "last").agg(*(F.sum(w).alias(w) for w in weights))
 
 
 def _cut(ranges: DataFrame, width: int, name: str) -> DataFrame:
@@ -145,21 +159,29 @@ def _cut(ranges: DataFrame, width: int, name: str) -> DataFrame:
     )
 
 
-def _spread_by_block(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _spread_by_block(ranges: DataFrame, keys: Sequence[str], by_time: bool) -> DataFrame:
     # A fixed number of partitions, because few ranges can unfold into very many windows.
     partitions = shuffle_partitions(ranges.sparkSession)
-    return _cut(ranges, WINDOWS_PER_BLOCK, "block").repartition(partitions, *keys, "block")
+    pieces = _cut(ranges, WINDOWS_PER_BLOCK, "block")
+    if by_time:
+        # Ranges of quiet hours unfold further than those of busy ones; smaller tasks allow for it.
+        return pieces.repartitionByRange(2 * partitions, "block", *keys)
+    return pieces.repartition(partitions, *keys, "block")
 
 
-def steady_spans(ranges: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def steady_spans(
+    ranges: DataFrame, keys: Sequence[str], weights: Sequence[str], by_time: bool = False
+) -> DataFrame:
     """Turn overlapping ranges into disjoint ones that carry each key's total `weights`.
 
-    Stretches in which all totals are zero are left out; a null weight counts as zero.
+    Stretches in which all totals are zero are left out; a null weight counts as zero. With
+    `by_time`, a task takes many keys of few blocks instead of few keys of every block. Spark reads
+    `ranges` once more to balance such tasks, and still splits a crowded block by key.
     """
     at = F.when(F.col("_sign") == 1, F.col("first")).otherwise(F.col("last") + 1)
     steps = [(F.zeroifnull(name) * F.col("_sign")).alias(name) for name in weights]
     changes = (
-        _spread_by_block(ranges, keys)
+        _spread_by_block(ranges, keys, by_time)
         .withColumn("_sign", F.explode(F.lit([1, -1])))
         .select(*keys, "block", at.alias("first"), *steps)
     )
@@ -184,17 +206,23 @@ def window_totals(ranges: DataFrame, keys: Sequence[str], weights: Sequence[str]
     return each_window(steady_spans(ranges, keys, weights))
 
 
-def top_totals(ranges: DataFrame, key: str, weight: str, n: int) -> DataFrame:
+def top_totals(
+    ranges: DataFrame, key: str, weight: str, n: int, by_time: bool = False
+) -> DataFrame:
     """The `n` non-null keys with the highest total `weight` per ``window``, with their ``rank``.
 
     Listing every key in every window only to keep a few would dwarf the input. Instead each span
     is tiled with aligned runs of 1, 2, 4, ... windows. A key that `n` others beat throughout a tile
     ranks in none of its windows, so only each tile's winners are unfolded. That leaves at most
     `n` rows per window and tile size, however many keys there are and however they tie.
+
+    Every task sends on its own winners of each tile that it meets. Over many blocks, `by_time`
+    makes those far fewer; see `steady_spans`.
     """
     ranges = ranges.where(F.isnotnull(key))
     best_first = [F.desc(weight), key]
-    winners = top_n(_tiles(steady_spans(ranges, [key], [weight])), ["first", "last"], best_first, n)
+    spans = steady_spans(ranges, [key], [weight], by_time)
+    winners = top_n(_tiles(spans), ["first", "last"], best_first, n)
     return top_n(each_window(winners.drop("rank")), ["window"], best_first, n)
 
 
