hot_items_by_visitors: stop shuffling each view over and over

Symptom: The ranking shuffled seven times the size of its input.
Evidence: Of 339 MB, 97 MB moved all views twice for a join with 755 bans, 132 MB were visits with their exact times, and 54 MB took views and visitors of the same windows to the running sum in separate rows.
Fix: Only what the ranking needs is shuffled. The ban list is stored first, so Spark picks the join by its true size; nothing is forced to broadcast, and a long list costs one shuffle of the views instead of two. Visits carry window numbers instead of times, and views and visitors are summed into one row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 651 -> 599 s, shuffle 3.73 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 3535 -> 2493 s, shuffle 22.75 -> 11.82 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 6.55 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 438 MB; with hot keys, at 1 GB of input CPU 742 -> 550 s, shuffle 3.45 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -21,10 +21,12 @@ from shopwatch.operators.skew import salted_join
 from shopwatch.operators.windows import (
     Windows,
     events_per_row,
+    merged,
     top_totals,
     window_counts,
     window_totals,
 )
+from shopwatch.session import materialize
 
 
 def item_view_counts(
@@ -84,12 +86,14 @@ def hot_items_by_visitors(
     user_day = ["user_id", "event_date"]
     day = utc_date("ts").alias("event_date")
     dated = only_views(actions).select("arrival_no", "user_id", "item_id", "ts", day)
-    views = salted_join(dated, banned.select(user_day).distinct(), user_day, "left_anti")
-    windows = Windows(size, slide)
-    ranges = windows.ranges(views, ["item_id"], {"view_count": F.lit(1)}).unionByName(
-        windows.presence(views, ["item_id"], "user_id", "visitors"), allowMissingColumns=True
+    # Knowing the list's true size, Spark shuffles the views for this join only if the list is long.
+    bans = materialize(banned.select(user_day).distinct(), "bans")
+    views = salted_join(dated, bans, user_day, "left_anti")
+    windows, item, weights = Windows(size, slide), ["item_id"], ["visitors", "view_count"]
+    ranges = windows.ranges(views, item, {"view_count": F.lit(1)}, merge=False).unionByName(
+        windows.presence(views, item, "user_id", "visitors", merge=False), allowMissingColumns=True
     )
-    totals = window_totals(ranges, ["item_id"], ["visitors", "view_count"])
+    totals = window_totals(merged(ranges, item, weights), item, weights)
     ranking = top_n_per_window(totals.select("*", windows.end()), "item_id", n, by="visitors")
     return ranking.select("window_end", "rank", "item_id", "visitors", "view_count")
 

@@ -97,21 +97,23 @@ class Windows:
         timed = events.where(F.isnotnull(ts))
         return self._summed(timed, keys, first, self.last_starting_by(ts), weights, merge)
 
-    def presence(self, events: DataFrame, keys: Sequence[str], member: str, name: str) -> DataFrame:
+    def presence(
+        self, events: DataFrame, keys: Sequence[str], member: str, name: str, merge: bool = True
+    ) -> DataFrame:
         """Ranges whose weight `name` adds up to each window's exact number of distinct `member`.
 
-        A member's events within one window length lie in consecutive windows, so only the first
-        and the last of them are shuffled. Each range then leaves out what the one before covers.
+        A member's events within one window length lie in consecutive windows, so only the numbers
+        of the first and the last window are shuffled, which compress far better than times. Each
+        range then leaves out what the one before covers. `merge` is as for `ranges`.
         """
         stays = (
-            events.dropna(subset=["ts", member])
+            self.ranges(events.where(F.isnotnull(member)), [*keys, member, "ts"], {}, merge=False)
             .groupBy(*keys, member, time_bucket("ts", self.size))
-            .agg(F.min("ts").alias("_from"), F.max("ts").alias("_to"))
+            .agg(F.min("first").alias("_from"), F.max("last").alias("_to"))
         )
-        stay_before = F.lag("_to").over(Window.partitionBy(*keys, member).orderBy("_from"))
-        stays = stays.withColumn("_covered", self.last_starting_by(stay_before))
-        first = F.greatest(self.first_ending_after("_from"), F.col("_covered") + 1)
-        return self._summed(stays, keys, first, self.last_starting_by("_to"), {name: F.lit(1)})
+        covered = F.lag("_to").over(Window.partitionBy(*keys, member).orderBy("_from", "_to"))
+        stays = stays.withColumn("_from", F.greatest("_from", covered + 1))
+        return self._summed(stays, keys, F.col("_from"), F.col("_to"), {name: F.lit(1)}, merge)
 
     def clipped(self, ranges: DataFrame) -> DataFrame:
         """The parts that lie in the period, of `ranges` that were summed for a longer one."""
@@ -140,8 +142,8 @@ class Windows:
         merge: bool = True,
     ) -> DataFrame:
         first, last = self._within_period(first, last)
-        named = (weight.alias(name) for name, weight in weights.items())
-        ranges = rows.select(*keys, first.alias("first"), last.alias("last"), *named)
+        names = [*keys, "first", "last", *weights]
+        ranges = rows.select(*keys, first, last, *weights.values()).toDF(*names)
         return (merged(ranges, keys, list(weights)) if merge else ranges).where("first <= last")
 
 

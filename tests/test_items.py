@@ -4,14 +4,16 @@ All rows, the broken ones too, are made up for the tests.
 """
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopwatch.analytics import items
+from shopwatch.analytics import ads, items
 from shopwatch.functions.times import ALL_TIME, SECOND, Period
 from shopwatch.jobs import traffic
 from shopwatch.operators import windows
+from shopwatch.session import materialize, overridden
 from shopwatch.sources.feeds import USER_ACTIONS
 from shopwatch.streaming.runs import JobRun
 from tests.support import T0, events, frame, recorded_work, rows_of
@@ -61,3 +63,44 @@ def test_one_crowded_block_is_split_among_tasks(spark):
     spans = windows.steady_spans(ranges, ["key"], ["n"], by_time=True)
     per_task = spans.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count")).first()[0] < 20_000 / 8
+
+
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("16k", 0), ("-1", 1)])
+def test_views_are_shuffled_for_a_long_ban_list_only_and_then_once(
+    spark, broadcast_limit, shuffles
+):
+    views = 50_000
+    rows = spark.range(views).selectExpr(
+        "id AS arrival_no",
+        "id % 5 AS user_id",
+        "id % 2 AS item_id",
+        "IF(id % 5 = 0, 0, id) AS ad_id",
+        "'pv' AS behavior",
+        f"timestamp_seconds({T0} + id % 300) AS ts",
+    )
+    rows = materialize(rows, "rows").where(F.isnotnull("user_id"))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with overridden(spark, limit), recorded_work(spark) as work:
+        ranking = rows_of(items.hot_items_by_visitors(rows, ads.over_the_cap(rows)))
+    assert ranking[:2] == [(300, 1, 0, 4, 20_000), (300, 2, 1, 4, 20_000)]
+    assert work["shuffled_rows"] // views == shuffles
+
+
+def test_visitors_of_null_and_repeated_views_around_a_ban(spark, either_plan):
+    rows = [(1, 7, "pv", 0), (1, 7, "pv", 0), (1, 7, "pv", -1), (2, 7, "pv", -1), (2, 7, "pv", 0)]
+    rows += [(None, 8, "pv", 0), (3, None, "pv", 0), (3, 7, None, 0), (4, 7, "pv", 0)]
+    actions = events(spark, "user_id long, item_id long, behavior string", rows)
+    actions = actions.withColumn("ts", F.when(F.col("arrival_no") < 8, F.col("ts")))
+    day = date(2024, 1, 1)
+    bans = frame(spark, "user_id long, event_date date", [(2, day), (None, day), (1, None)] * 2)
+    assert rows_of(items.hot_items_by_visitors(actions, bans, size="10 minutes")) == [
+        (0, 1, 7, 2, 2),
+        (300, 1, 7, 2, 4),
+        (300, 2, None, 1, 1),
+        (300, 3, 8, 0, 1),
+        (600, 1, None, 1, 1),
+        (600, 2, 7, 1, 2),
+        (600, 3, 8, 0, 1),
+    ]
+    unbanned = items.hot_items_by_visitors(actions, bans.limit(0), n=1, size="10 minutes")
+    assert rows_of(unbanned) == [(0, 1, 7, 2, 2), (300, 1, 7, 2, 5), (600, 1, 7, 2, 3)]
